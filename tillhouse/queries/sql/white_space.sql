@@ -1,0 +1,4 @@
+-- The characters with the Unicode White_Space property, as one text.
+SELECT string_agg(chr(code::INTEGER), '') AS characters
+FROM range(1, 12289) AS codes(code)
+WHERE regexp_matches(chr(code::INTEGER), '[\t-\r\x{85}\p{Z}]')
