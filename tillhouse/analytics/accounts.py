@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions.text import card_token, null_tokens, optional_id
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.joins import salted_join
+from tillhouse.operators.projection import aggregate, derive, project
 from tillhouse.operators.skew import find_hot_keys
 from tillhouse.runtime import materialize
 
@@ -21,27 +21,20 @@ def linked_accounts(profiles: DataFrame, cards: DataFrame) -> DataFrame:
     Each account is linked only to the least holder of each of its cards and devices, so a card shared by n
     accounts makes n links, not n squared. Cards are tokenized at the scan.
     """
-    user_id = optional_id("user_id").alias("user_id")
-    device = null_tokens(F.lower(optional_id("device_address")), PLACEHOLDER_DEVICE)
-    held = profiles.select(user_id, F.concat(F.lit("device:"), device).alias("mark")).union(
-        cards.select(user_id, card_token(optional_id("credit_card_number")))
-    )
-    holdings = materialize(held).where(F.isnotnull("user_id"))
-
-    marked = holdings.where(F.isnotnull("mark"))
-    holders = marked.groupBy("mark").agg(F.min("user_id").alias("least"), F.max("user_id").alias("greatest"))
-    shared = holders.where(F.col("least") != F.col("greatest"))
-    links = salted_join(marked.distinct(), shared, "mark", "inner", find_hot_keys(marked, "mark")["mark"], "user_id")
-    members = component_roots(links, "user_id", "least").toDF("user_id", "group_id")
-
-    groups = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
+    device = null_tokens(f"lower({optional_id('device_address')})", PLACEHOLDER_DEVICE)
+    devices = project(profiles, user_id=optional_id("user_id"), mark=f"'device:' || {device}")
+    tokens = project(cards, user_id=optional_id("user_id"), mark=card_token(optional_id("credit_card_number")))
+    holdings = materialize(devices.union(tokens)).where("user_id IS NOT NULL")
+
+    marked = holdings.where("mark IS NOT NULL")
+    holders = aggregate(marked, "mark", first_holder="min(user_id)", last_holder="max(user_id)")
+    shared, hot_marks = holders.where("first_holder != last_holder"), find_hot_keys(marked, "mark")["mark"]
+    links = salted_join(marked.distinct(), shared, "mark", "inner", hot_marks, "user_id")
+    members = component_roots(links, "user_id", "first_holder").toDF("user_id", "group_id")
+
+    groups = aggregate(members, "group_id", group_size="count(*) + 1")
     hot_groups = find_hot_keys(members, "group_id")["group_id"]
-    grouped = salted_join(members, groups, "group_id", "inner", hot_groups, "user_id").unionByName(
-        groups.withColumn("user_id", F.col("group_id"))
-    )
-    accounts = holdings.select("user_id").distinct().join(grouped, "user_id", "left")
-    return accounts.select(
-        "user_id",
-        F.coalesce("group_id", "user_id").alias("group_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-    )
+    followers = salted_join(members, groups, "group_id", "inner", hot_groups, "user_id")
+    grouped = followers.unionByName(derive(groups, user_id="group_id"))
+    accounts = project(holdings, "user_id").distinct().join(grouped, "user_id", "left")
+    return project(accounts, "user_id", group_id="coalesce(group_id, user_id)", group_size="coalesce(group_size, 1)")

@@ -4,53 +4,51 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillhouse.analytics.rates import RateModel
-from tillhouse.functions.dates import timestamp_literal
+from tillhouse.functions.literals import Sql, literal
 from tillhouse.operators.joins import lookup_keys
+from tillhouse.operators.projection import project
 from tillhouse.operators.skew import find_hot_keys
 from tillhouse.runtime import materialize
 
 
-def _score_later(orders: DataFrame, cutoff: datetime, label: str, score: str, **features: Column) -> DataFrame:
-    is_past = (F.col("transaction_date") < timestamp_literal(cutoff)).alias("is_past")
-    described = (value.alias(name) for name, value in features.items())
-    examples = materialize(orders.select("order_id", label, is_past, *described))
+def _score_later(orders: DataFrame, cutoff: datetime, label: str, score: str, **features: Sql) -> DataFrame:
+    is_past = f"transaction_date < {literal(cutoff)}"
+    examples = materialize(project(orders, "order_id", label, is_past=is_past, **features))
     model = RateModel.fit(examples.where("is_past"), label, list(features), "order_id")
-    return model.score(examples.where(~F.col("is_past")), score, "order_id").select("order_id", label, score)
+    return project(model.score(examples.where("NOT is_past"), score, "order_id"), "order_id", label, score)
 
 
 def delay_risk(orders: DataFrame, cutoff: datetime) -> DataFrame:
     """The chance that each core order from `cutoff` on arrives late."""
-    placed = F.to_date("transaction_date")
     return _score_later(
         orders,
         cutoff,
         "is_delayed",
         "delay_risk",
-        promised_days=F.datediff(F.to_date("estimated_arrival"), placed),
-        merchant=F.col("merchant_id"),
-        month=F.month(placed),
-        weekday=F.weekday(placed),
+        promised_days="datediff(date(estimated_arrival), date(transaction_date))",
+        merchant="merchant_id",
+        month="month(transaction_date)",
+        weekday="weekday(transaction_date)",
     )
 
 
 def campaign_uptake(orders: DataFrame, campaigns: DataFrame, users: DataFrame, cutoff: datetime) -> DataFrame:
     """The chance that the discount is taken on each campaign order from `cutoff` on."""
     needed = ("order_id", "user_id", "campaign_id", "transaction_date", "availed")
-    offered = materialize(orders.where(F.isnotnull("campaign_id")).select(*needed))
+    offered = materialize(project(orders.where("campaign_id IS NOT NULL"), *needed))
     lookups = {
-        "campaign_id": campaigns.select("campaign_id", "discount"),
-        "user_id": users.select("user_id", "user_type"),
+        "campaign_id": project(campaigns, "campaign_id", "discount"),
+        "user_id": project(users, "user_id", "user_type"),
     }
     return _score_later(
         lookup_keys(offered, lookups, find_hot_keys(offered, *lookups), "order_id"),
         cutoff,
         "availed",
         "uptake_chance",
-        discount=F.col("discount"),
-        user_type=F.col("user_type"),
-        month=F.month("transaction_date"),
+        discount="discount",
+        user_type="user_type",
+        month="month(transaction_date)",
     )

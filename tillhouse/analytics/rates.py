@@ -8,13 +8,14 @@ value, or a whole feature that is only noise, moves the score little or not at a
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from tillhouse.functions.literals import Sql
 from tillhouse.operators.joins import lookup_keys
+from tillhouse.operators.projection import aggregate, derive, project
 from tillhouse.operators.skew import HotKeys, find_hot_keys
 from tillhouse.runtime import materialize
 
@@ -24,13 +25,13 @@ _MAX_LOG_ODDS = 15.0
 _PLACES = 9
 
 
-def _log_odds(chance: Column) -> Column:
-    return F.log(chance / (1 - chance))
+def _log_odds(chance: Sql) -> Sql:
+    return f"ln({chance} / (1 - {chance}))"
 
 
-def _levels(features: Sequence[str]) -> dict[str, Column]:
+def _levels(features: Iterable[str]) -> dict[str, Sql]:
     """Each feature's value as a join key, with null as a value of its own."""
-    return {f"_{name}_level": F.xxhash64(name) for name in features}
+    return {f"_{name}_level": f"xxhash64({name})" for name in features}
 
 
 @dataclass
@@ -43,7 +44,7 @@ class RateModel:
     @classmethod
     def fit(cls, examples: DataFrame, label: str, features: Sequence[str], row_id: str) -> RateModel:
         """Fit on a plain scan of rows with a boolean `label`. Name the strongest features first."""
-        rows, hits = examples.agg(F.count("*"), F.count_if(label)).first()
+        rows, hits = aggregate(examples, rows="count(*)", hits=f"count_if({label})").first()
         model = cls(math.log((hits + 1) / (rows - hits + 1)))
         hot = find_hot_keys(examples, **_levels(features))
         for feature in features:
@@ -53,30 +54,30 @@ class RateModel:
 
     def score(self, rows: DataFrame, name: str, row_id: str) -> DataFrame:
         """Add a probability strictly between 0 and 1. A value never seen in training has no effect."""
-        scored = self._with_chance(rows, name, find_hot_keys(rows, **_levels(list(self.effects))), row_id)
-        return scored.withColumn(name, F.round(name, _PLACES))
+        scored = self._with_chance(rows, name, find_hot_keys(rows, **_levels(self.effects)), row_id)
+        return derive(scored, **{name: f"round({name}, {_PLACES})"})
 
     def _with_chance(self, rows: DataFrame, name: str, hot: Mapping[str, HotKeys], row_id: str) -> DataFrame:
-        levels = _levels(list(self.effects))
-        joined = lookup_keys(rows.withColumns(levels), dict(zip(levels, self.effects.values())), hot, row_id)
-        log_odds = sum((F.zeroifnull(f"_{feature}_effect") for feature in self.effects), F.lit(self.base_log_odds))
-        bounded = F.greatest(F.least(log_odds, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
-        return joined.select(*rows.columns, (1 / (1 + F.exp(-bounded))).alias(name))
+        levels = _levels(self.effects)
+        joined = lookup_keys(derive(rows, **levels), dict(zip(levels, self.effects.values())), hot, row_id)
+        terms = [f"double({self.base_log_odds})", *(f"zeroifnull(_{each}_effect)" for each in self.effects)]
+        log_odds = f"greatest(least({' + '.join(terms)}, {_MAX_LOG_ODDS}), -{_MAX_LOG_ODDS})"
+        return project(joined, *rows.columns, **{name: f"1 / (1 + exp(-{log_odds}))"})
 
 
 def _fit_effects(scored: DataFrame, label: str, feature: str) -> DataFrame:
-    ((level, value),) = _levels([feature]).items()
-    chance = F.col("_chance")
-    groups = materialize(
-        scored.groupBy(value.alias(level)).agg(
-            F.count("*").alias("rows"),
-            F.avg(chance).alias("expected"),
-            (F.count_if(label) - F.sum(chance)).alias("surplus"),
-            F.sum(chance * (1 - chance)).alias("variance"),
-        )
+    level = _levels([feature])
+    summed = aggregate(
+        derive(scored, **level),
+        *level,
+        seen="count(*)",
+        expected="avg(_chance)",
+        surplus=f"count_if({label}) - sum(_chance)",
+        noise="sum(_chance * (1 - _chance))",
     )
+    groups = materialize(summed)
     # How much the groups scatter beyond chance, by the method of moments, gives the weight of the prior.
-    excess, repeats = groups.agg(F.sum(groups.surplus**2 / groups.variance - 1), F.sum(groups.rows - 1)).first()
+    excess, repeats = aggregate(groups, excess="sum(surplus * surplus / noise - 1)", repeats="sum(seen - 1)").first()
     prior_rows = max(repeats / excess - 1, _MIN_PRIOR_ROWS) if repeats and excess > 0 else math.inf
-    rate = groups.expected + groups.surplus / (groups.rows + prior_rows)
-    return groups.select(level, (_log_odds(rate) - _log_odds(groups.expected)).alias(f"_{feature}_effect"))
+    rate = f"(expected + surplus / (seen + double('{prior_rows}')))"
+    return project(groups, *level, f"{_log_odds(rate)} - {_log_odds('expected')} AS _{feature}_effect")

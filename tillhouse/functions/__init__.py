@@ -1 +1,9 @@
-"""Column expressions that read dirty text. All run in the JVM, and none raises on bad input."""
+"""Rules for reading dirty text. All run in the JVM, and none raises on bad input.
+
+Each takes and returns Spark SQL expressions, for `selectExpr`, `where` or `expr`:
+
+    staged.selectExpr(f"{to_cents(money('price'))} AS price")
+
+An expression reaches the JVM in one call, where the same rule as a `Column` tree takes hundreds. A stream
+rebuilds its plans for every batch, so that difference is a large part of its latency.
+"""

@@ -4,14 +4,11 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from tillhouse.functions.text import WHITE_SPACE, as_column
+from tillhouse.functions.literals import Sql, literal
+from tillhouse.functions.text import PADDING, extract, matches
 from tillhouse.tables import TIMESTAMP
 
 _MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
-_PADDING = f"[{WHITE_SPACE}]*+"
 _YEAR = r"(?!0000)\d{4}"
 _ISO_DAY = rf"{_YEAR}-\d\d-\d\d"
 _TIME = r"(?:[ T]\d\d?:\d\d(?::\d\d(?:\.\d{1,6})?)?)?"
@@ -26,8 +23,8 @@ _OTHER_DAY_FORMS = (
     (rf"[A-Za-z]{{3}} (\d\d?), ({_YEAR})", "dy"),
     (rf"(\d\d?) [A-Za-z]{{3}} ({_YEAR})", "dy"),
 )
-_ISO_FORM = rf"^{_PADDING}({_ISO_DAY}{_TIME}){_PADDING}\z"
-_OTHER_FORM = rf"^{_PADDING}(?:{'|'.join(form for form, _ in _OTHER_DAY_FORMS)})({_TIME}){_PADDING}\z"
+_ISO_FORM = rf"^{PADDING}({_ISO_DAY}{_TIME}){PADDING}\z"
+_OTHER_FORM = rf"^{PADDING}(?:{'|'.join(form for form, _ in _OTHER_DAY_FORMS)})({_TIME}){PADDING}\z"
 _GROUP_PARTS = "".join(parts for _, parts in _OTHER_DAY_FORMS) + "t"
 
 
@@ -36,71 +33,51 @@ def _groups(part: str) -> str:
     return "".join(f"${group}" for group, found in enumerate(_GROUP_PARTS, 1) if found == part)
 
 
-def parse_timestamp(text: Column | str) -> Column:
+def parse_timestamp(text: Sql) -> Sql:
     """Read a day in any accepted form, with an optional time; null if it names no real moment.
 
     The forms are `2024-03-09`, `2024/3/9`, `3/9/2024`, `25/3/2024`, `20240309`, `Mar 9, 2024` and
     `9 Mar 2024`. A time follows a space or `T` as `H:mm`, `H:mm:ss` or with up to six fraction digits.
     """
-    text = as_column(text)
-    month_name = F.lower(F.regexp_extract(text, "[A-Za-z]{3}", 0))
-    named_month = F.nullif(F.find_in_set(month_name, F.lit(_MONTHS)), F.lit(0)).cast("string")
-    as_iso = F.concat(
-        F.lit(f"{_groups('y')}-"),
-        F.coalesce(named_month, F.lit(_groups("m"))),
-        F.lit(f"-{_groups('d')}{_groups('t')}"),
-    )
-    return F.coalesce(
-        F.nullif(F.regexp_extract(text, _ISO_FORM, 1), F.lit("")),
-        F.when(text.rlike(_OTHER_FORM), F.regexp_replace(text, F.lit(_OTHER_FORM), as_iso)),
-    ).try_cast(TIMESTAMP)
-
-
-def iso_day(text: Column | str) -> Column:
-    """The real yyyy-MM-dd day that the untrimmed text starts with, whatever follows; else null."""
-    text = as_column(text)
-    return F.when(text.rlike(f"^{_ISO_DAY}"), F.substring(text, 1, 10).try_cast("date"))
+    named_month = f"nullif(find_in_set(lower({extract(text, '([A-Za-z]{3})')}), '{_MONTHS}'), 0)"
+    month = f"coalesce(CAST({named_month} AS string), '{_groups('m')}')"
+    as_iso = f"concat_ws('-', '{_groups('y')}', {month}, '{_groups('d')}{_groups('t')}')"
+    rewritten = f"if({matches(text, _OTHER_FORM)}, regexp_replace({text}, {literal(_OTHER_FORM)}, {as_iso}), NULL)"
+    return f"try_cast(coalesce({extract(text, _ISO_FORM)}, {rewritten}) AS {TIMESTAMP})"
 
 
-def date_key(moment: Column | str) -> Column:
-    """The calendar key of a day or timestamp: the integer yyyyMMdd."""
-    day = as_column(moment).cast("date")
-    return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
-
-
-def timestamp_literal(moment: datetime) -> Column:
-    """A wall-clock time as a literal that no session or machine time zone shifts."""
-    return F.lit(moment.replace(tzinfo=None).isoformat()).cast(TIMESTAMP)
+def iso_day(text: Sql) -> Sql:
+    """The real yyyy-MM-dd day that the untrimmed text starts with, whatever follows; else null."""
+    return f"if({matches(text, '^' + _ISO_DAY)}, try_cast(substring({text}, 1, 10) AS date), NULL)"
 
 
-def day_literal(day: date) -> Column:
-    return F.lit(day.isoformat()).cast("date")
+def date_key(moment: Sql) -> Sql:
+    """The calendar key of a day or timestamp: the integer yyyyMMdd."""
+    return f"(year({moment}) * 10000 + month({moment}) * 100 + day({moment}))"
 
 
-def on_days(moment: Column | str, first: date, last: date) -> Column:
+def on_days(moment: Sql, first: date, last: date) -> Sql:
     """Whether a day or timestamp falls in a range of whole days, both ends included."""
-    return as_column(moment).cast("date").between(day_literal(first), day_literal(last))
+    return f"(date({moment}) >= {literal(first)} AND date({moment}) <= {literal(last)})"
 
 
-def bounded(moment: Column | str, earliest: datetime, latest: datetime) -> Column:
+def bounded(moment: Sql, earliest: datetime, latest: datetime) -> Sql:
     """The timestamp if it is plausible, else null."""
-    moment = as_column(moment)
-    return F.when(moment.between(timestamp_literal(earliest), timestamp_literal(latest)), moment)
+    return f"if({moment} BETWEEN {literal(earliest)} AND {literal(latest)}, {moment}, NULL)"
 
 
-def add_days(moment: Column | str, days: Column | str) -> Column:
+def add_days(moment: Sql, days: Sql) -> Sql:
     """Shift a timestamp by whole days, keeping its time; null if the result leaves the years 1 to 9999."""
-    moment, days = as_column(moment), as_column(days)
-    day_number = F.datediff(moment.cast("date"), day_literal(date.min)).cast("bigint") + days
-    return F.when(day_number.between(0, (date.max - date.min).days), moment + F.make_dt_interval(days))
+    least, most = (f"datediff({literal(limit)}, date({moment}))" for limit in (date.min, date.max))
+    return f"if({days} BETWEEN {least} AND {most}, {moment} + make_dt_interval({days}), NULL)"
 
 
-def is_bare_iso_day(text: Column | str) -> Column:
+def is_bare_iso_day(text: Sql) -> Sql:
     """Whether the trimmed text has the shape yyyy-MM-dd and nothing more."""
-    return as_column(text).rlike(rf"^{_PADDING}{_ISO_DAY}{_PADDING}\z")
+    return matches(text, rf"^{PADDING}{_ISO_DAY}{PADDING}\z")
 
 
-def duration_days(text: Column | str) -> Column:
+def duration_days(text: Sql) -> Sql:
     """The number of days in a duration such as `13days` or `1 Day`; null for other text."""
-    digits = F.regexp_extract(text, rf"^{_PADDING}(\d++){_PADDING}(?i:days?){_PADDING}\z", 1)
-    return F.nullif(digits, F.lit("")).try_cast("int")
+    digits = extract(text, rf"^{PADDING}(\d++){PADDING}(?i:days?){PADDING}\z")
+    return f"try_cast({digits} AS int)"

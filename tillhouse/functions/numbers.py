@@ -7,92 +7,100 @@ conversion that gives null for a non-null number text has overflowed.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from tillhouse.functions.text import WHITE_SPACE, as_column
-from tillhouse.tables import MONEY, PERCENT
+from tillhouse.functions.literals import Sql
+from tillhouse.functions.text import PADDING, extract, matches, substitute
+from tillhouse.tables import MONEY, MONEY_TOTAL, PERCENT
 
 # Currency signs and the thousands separator that prices may carry.
 PRICE_SYMBOLS = "$,₱"
 
-_PADDING = f"[{WHITE_SPACE}]*+"
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 
-def _extract(text: Column | str, pattern: str) -> Column:
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
-
-
-def number(text: Column | str) -> Column:
+def number(text: Sql) -> Sql:
     """The trimmed text if it is a plain or exponent decimal, else null. `nan` and `4d` are not."""
-    return _extract(text, rf"^{_PADDING}({_NUMBER}){_PADDING}\z")
+    return extract(text, rf"^{PADDING}({_NUMBER}){PADDING}\z")
 
 
-def money(text: Column | str) -> Column:
+def money(text: Sql) -> Sql:
     """The number text of a price such as `$1,234.50`."""
-    return number(F.regexp_replace(text, f"[{PRICE_SYMBOLS}]", ""))
+    return number(substitute(text, f"[{PRICE_SYMBOLS}]"))
 
 
-def strict_quantity(text: Column | str) -> Column:
+def strict_quantity(text: Sql) -> Sql:
     """The number text of a quantity: the whole text if it is a number, else its leading digits."""
-    return _extract(text, rf"^{_PADDING}({_NUMBER}(?={_PADDING}\z)|\d++)")
+    return extract(text, rf"^{PADDING}({_NUMBER}(?={PADDING}\z)|\d++)")
 
 
-def lenient_quantity(text: Column | str) -> Column:
+def lenient_quantity(text: Sql) -> Sql:
     """The first digits found anywhere in a quantity, or `1` if there are none."""
-    return F.coalesce(_extract(text, r"(\d++)"), F.lit("1"))
+    return f"coalesce({extract(text, '([0-9]++)')}, '1')"
 
 
-def is_positive(number_text: Column | str) -> Column:
+def is_positive(number_text: Sql) -> Sql:
     """Whether the number exceeds 0, however slightly; false for null."""
-    return F.coalesce(as_column(number_text).rlike(r"^\+?[0.]*+[1-9]"), F.lit(False))
+    return f"({matches(number_text, '^[+]?[0.]*+[1-9]')} IS TRUE)"
 
 
-def is_nonzero(number_text: Column | str) -> Column:
+def is_nonzero(number_text: Sql) -> Sql:
     """Whether the number differs from 0, however slightly; false for null."""
-    return F.coalesce(as_column(number_text).rlike(r"^[+-]?[0.]*+[1-9]"), F.lit(False))
+    return f"({matches(number_text, '^[+-]?[0.]*+[1-9]')} IS TRUE)"
+
 
+def _has_exponent(number_text: Sql) -> Sql:
+    return f"(contains({number_text}, 'e') OR contains({number_text}, 'E'))"
 
-def _to_decimal(number_text: Column, decimal_type: str) -> Column:
+
+def _to_decimal(number_text: Sql, decimal_type: str) -> Sql:
     # An extreme exponent is settled by magnitude: the cast would expand it digit by digit.
-    size = F.abs(number_text.try_cast("double"))
-    return F.when(size < 1e-30, "0").when(size < 1e38, number_text).try_cast(decimal_type)
+    size = f"abs(try_cast({number_text} AS double))"
+    return f"""try_cast(
+        CASE WHEN NOT {_has_exponent(number_text)} THEN {number_text}
+             WHEN {size} < 1e-30 THEN '0'
+             WHEN {size} < 1e38 THEN {number_text}
+        END AS {decimal_type})"""
 
 
-def to_cents(number_text: Column | str) -> Column:
+def to_cents(number_text: Sql) -> Sql:
     """The number as money, rounded half up."""
-    return _to_decimal(as_column(number_text), MONEY)
+    return _to_decimal(number_text, MONEY)
 
 
-def to_whole(number_text: Column | str) -> Column:
+def to_whole(number_text: Sql) -> Sql:
     """The number as an integer, truncated toward zero."""
-    number_text = as_column(number_text)
     scaled = _to_decimal(number_text, "decimal(38,27)")
-    plain = F.concat(F.substring_index(number_text, ".", 1), F.lit(".0")).try_cast("double")
-    has_exponent = number_text.contains("e") | number_text.contains("E")
-    return F.when(has_exponent, scaled.try_cast("int")).otherwise(plain.try_cast("int"))
+    plain = f"try_cast(substring_index({number_text}, '.', 1) || '.0' AS double)"
+    return f"if({_has_exponent(number_text)}, try_cast({scaled} AS int), try_cast({plain} AS int))"
 
 
-def has_whole_part(number_text: Column | str) -> Column:
+def has_whole_part(number_text: Sql) -> Sql:
     """Whether the number truncates to something other than 0; false for null."""
-    return F.isnotnull(number_text) & ~to_whole(number_text).eqNullSafe(0)
+    return f"({number_text} IS NOT NULL AND {to_whole(number_text)} IS DISTINCT FROM 0)"
 
 
-def percent(text: Column | str) -> Column:
+def percent(text: Sql) -> Sql:
     """A discount such as `15%`, clamped to 0..100; anything unreadable counts as 0."""
-    number_text = number(F.replace(text, F.lit("%")))
-    size = number_text.try_cast("double")
-    return _to_decimal(F.when(size >= 100, "100").when(size > 0, number_text).otherwise("0"), PERCENT)
+    number_text = number(f"replace({text}, '%')")
+    size = f"try_cast({number_text} AS double)"
+    clamped = f"CASE WHEN {size} >= 100 THEN '100' WHEN {size} > 0.001 THEN {number_text} ELSE '0' END"
+    return f"CAST({clamped} AS {PERCENT})"
 
 
-def line_amount(quantity: Column | str = "quantity", price: Column | str = "price") -> Column:
+def line_amount(quantity: Sql = "quantity", price: Sql = "price") -> Sql:
     """Quantity times unit price, exact and wide enough for any pair of values."""
-    return as_column(quantity).cast("decimal(10,0)") * as_column(price)
+    return f"(CAST({quantity} AS decimal(10,0)) * {price})"
 
 
-def discount_amount(total: Column, discount: Column, availed: Column) -> Column:
+def discount_amount(total: Sql, discount: Sql, availed: Sql) -> Sql:
     """The exact, unrounded discount on a total: 0 unless it was availed and its percentage is known."""
-    return total * F.coalesce(F.when(availed, discount), F.lit(Decimal(0))) * F.lit(Decimal("0.01"))
+    return f"({total} * zeroifnull(if({availed}, {discount}, NULL)) * 0.01)"
+
+
+def total(amount: Sql) -> Sql:
+    """The aggregate sum of money, exact to the cent."""
+    return f"sum(CAST({amount} AS {MONEY_TOTAL}))"
+
+
+def mean(value: Sql) -> Sql:
+    """The aggregate mean from an exact sum. `avg` would cut decimals short and add integers as floats."""
+    return f"try_divide(CAST(sum({value}) AS double), count({value}))"

@@ -2,78 +2,88 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tillhouse.functions.literals import Sql, is_in, literal
 
 # The characters with the Unicode White_Space property.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+# Any run of them, in a regular expression.
+PADDING = r"\p{IsWhite_Space}*+"
 
 
-def as_column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def matches(text: Sql, pattern: str) -> Sql:
+    return f"({text} RLIKE {literal(pattern)})"
 
 
-def trim(text: Column | str) -> Column:
+def extract(text: Sql, pattern: str) -> Sql:
+    """The pattern's first group, or null if it does not match or is empty."""
+    return f"nullif(regexp_extract({text}, {literal(pattern)}, 1), '')"
+
+
+def substitute(text: Sql, pattern: str, replacement: str = "") -> Sql:
+    return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
+
+
+def trim(text: Sql) -> Sql:
     """Strip Unicode white space from both ends; Spark's own `trim` strips plain spaces only."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return f"btrim({text}, {literal(WHITE_SPACE)})"
 
 
-def null_tokens(text: Column | str, *tokens: str, any_case: bool = False) -> Column:
+def null_tokens(text: Sql, *tokens: str, any_case: bool = False) -> Sql:
     """Turn the given spellings of a missing value into null."""
-    text = as_column(text)
-    return F.when(~(F.lower(text) if any_case else text).isin(*tokens), text)
+    compared = f"lower({text})" if any_case else text
+    return f"if({is_in(compared, tokens)}, NULL, {text})"
 
 
-def restrict_to(text: Column, *allowed: str) -> Column:
+def restrict_to(text: Sql, *allowed: str) -> Sql:
     """Keep the listed values and turn all others into null."""
-    return F.when(text.isin(*allowed), text)
+    return f"if({is_in(text, allowed)}, {text}, NULL)"
 
 
-def is_missing(text: Column | str) -> Column:
+def is_missing(text: Sql) -> Sql:
     """Whether a required field is null, blank or the exported marker `nan`."""
-    return F.isnull(text) | (trim(text) == "") | (F.lower(text) == "nan")
+    return f"({text} IS NULL OR {trim(text)} = '' OR lower({text}) = 'nan')"
 
 
-def optional_id(text: Column | str) -> Column:
+def optional_id(text: Sql) -> Sql:
     """A trimmed id, or null where the export holds a blank, `nan` or `none` in its place."""
     return null_tokens(trim(text), "", "nan", "none", any_case=True)
 
 
-def title_case(text: Column | str) -> Column:
+def title_case(text: Sql) -> Sql:
     """A capital at the start and after every non-letter: `non-binary` gives `Non-Binary`.
 
     `initcap` starts words at spaces only, so each non-letter is given a space for the duration.
     """
-    spaced = F.regexp_replace(text, r"(\P{L})", "$1 ")
-    return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
+    spaced = substitute(text, r"(\P{L})", "$1 ")
+    return substitute(f"initcap({spaced})", r"(\P{L}) ", "$1")
 
 
-def category(text: Column | str) -> Column:
+def category(text: Sql) -> Sql:
     """A label in its standard spelling: trimmed and title-cased, with `nan` as null."""
-    return F.nullif(title_case(trim(text)), F.lit("Nan"))
+    return f"nullif({title_case(trim(text))}, 'Nan')"
 
 
-def attribute(text: Column | str) -> Column:
+def attribute(text: Sql) -> Sql:
     """Descriptive text as dimensions hold it: trimmed, with `nan` and `None` as null."""
     return null_tokens(trim(text), "nan", "None")
 
 
-def card_token(number: Column | str) -> Column:
+def card_token(number: Sql) -> Sql:
     """A stable stand-in for a card number, by which cards can be joined.
 
     The hash is unsalted and card numbers can be enumerated, so this is not anonymisation.
     """
-    return F.sha2(null_tokens(number, "nan", any_case=True), 256)
+    return f"sha2({null_tokens(number, 'nan', any_case=True)}, 256)"
 
 
-def normalize_header(header: Column) -> Column:
+def normalize_header(header: Sql) -> Sql:
     """One spelling for a column name: ` Delay in-Days` gives `delay_in_days`."""
-    return F.regexp_replace(F.lower(trim(header)), "[ _-]+", "_")
+    return substitute(f"lower({trim(header)})", "[ _-]+", "_")
 
 
-def name_index_header(header: Column) -> Column:
+def name_index_header(header: Sql) -> Sql:
     """Call a normalised header `raw_index` if it marks the nameless index column of an exported frame."""
-    return F.when((header == "") | header.startswith("unnamed:"), "raw_index").otherwise(header)
+    return substitute(header, r"(?s)^(unnamed:.*)?\z", "raw_index")

@@ -9,12 +9,13 @@ from datetime import date, datetime, time, timedelta
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillhouse.functions.dates import on_days, timestamp_literal
+from tillhouse.functions.dates import on_days
+from tillhouse.functions.literals import Sql, literal
 from tillhouse.jobs.star import extend_calendar, load_order_facts, load_sales_facts
 from tillhouse.operators.constraints import conform
+from tillhouse.operators.projection import aggregate, derive, project
 from tillhouse.plans import weeks
 from tillhouse.plans.line_items import hot_line_ids, weekly_line_items
 from tillhouse.plans.orders import order_load_days, weekly_orders
@@ -101,8 +102,8 @@ class Backfill:
 
     def resume(self) -> list[int]:
         """Finish what the stored ledger still owes; return the numbers of the windows that failed."""
-        pending = F.count_if(F.col("status") == weeks.PENDING)
-        last_run, unvalidated = self.tracker().agg(F.max("last_run"), pending).first()
+        pending = f"count_if(status = '{weeks.PENDING}')"
+        last_run, unvalidated = aggregate(self.tracker(), last_run="max(last_run)", pending=pending).first()
         if last_run is None:
             return self.run()
         self._run_no = last_run + 1
@@ -117,17 +118,17 @@ class Backfill:
         """Reset the ledger to the windows of the staged orders, all pending."""
         self._run_no = 1
         windows = weeks.plan_windows(self.staging.read(RAW_ORDERS), self.days)
-        self.store.replace(WEEK_LEDGER, self._stamped(windows, F.lit(weeks.PENDING)))
+        self.store.replace(WEEK_LEDGER, self._stamped(windows, literal(weeks.PENDING)))
 
     def validate(self) -> None:
-        planned = self.store.read(WEEK_LEDGER).where(F.col("status") == weeks.PENDING)
+        planned = self.store.read(WEEK_LEDGER).where(f"status = '{weeks.PENDING}'")
         validated = weeks.validate_windows(planned, self.staging.read(RAW_ORDERS))
-        self.store.append(WEEK_LEDGER, self._stamped(validated, F.col("status")))
+        self.store.append(WEEK_LEDGER, self._stamped(validated, "status"))
 
     def owed_weeks(self) -> list[Week]:
         """The ready weeks that are not complete, newest first. The calendar bounds their number."""
-        ready = self.tracker().where(~F.col("status").isin(weeks.PENDING, weeks.SKIPPED))
-        rows = sorted(ready.select("window_no", "start_day", "order_count", "status").collect())
+        ready = self.tracker().where(f"status NOT IN ('{weeks.PENDING}', '{weeks.SKIPPED}')")
+        rows = sorted(project(ready, "window_no", "start_day", "order_count", "status").collect())
         first_days = [*(row.start_day for row in rows[:-1]), date.min]
         last_days = [date.max, *(day - timedelta(days=1) for day in first_days[:-1])]
         return [
@@ -151,9 +152,9 @@ class Backfill:
 
     def store_facts(self, batch: Batch) -> None:
         """Append the facts of a batch's stored orders."""
-        earliest = timestamp_literal(datetime.combine(batch[-1].first_day, time.min))
-        latest = timestamp_literal(datetime.combine(batch[0].last_day, time.max))
-        orders = self.store.read(CORE_ORDERS).where(F.col("transaction_date").between(earliest, latest))
+        earliest = literal(datetime.combine(batch[-1].first_day, time.min))
+        latest = literal(datetime.combine(batch[0].last_day, time.max))
+        orders = self.store.read(CORE_ORDERS).where(f"transaction_date BETWEEN {earliest} AND {latest}")
         run_together(
             self.store.spark,
             lambda: load_order_facts(self.store, orders, Rules.WEEKLY),
@@ -200,14 +201,13 @@ class Backfill:
         self._record(batch, weeks.COMPLETE)
 
     def _record(self, batch: Batch, status: str) -> None:
-        in_batch = F.col("window_no").between(batch[0].window_no, batch[-1].window_no)
-        validated = self.store.read(WEEK_LEDGER).where(in_batch & (F.col("status") == weeks.STAGED))
-        self.store.append(WEEK_LEDGER, self._stamped(validated, F.lit(status)))
+        in_batch = f"window_no BETWEEN {batch[0].window_no} AND {batch[-1].window_no}"
+        validated = self.store.read(WEEK_LEDGER).where(f"{in_batch} AND status = '{weeks.STAGED}'")
+        self.store.append(WEEK_LEDGER, self._stamped(validated, literal(status)))
 
-    def _stamped(self, windows: DataFrame, status: Column) -> DataFrame:
-        stamp = {"status": status, "run_no": F.lit(self._run_no), "recorded_at": timestamp_literal(utc_now())}
-        return windows.withColumns(stamp)
+    def _stamped(self, windows: DataFrame, status: Sql) -> DataFrame:
+        return derive(windows, status=status, run_no=literal(self._run_no), recorded_at=literal(utc_now()))
 
 
-def _loads_in(batch: Batch) -> Column:
+def _loads_in(batch: Batch) -> Sql:
     return on_days("order_day", batch[-1].first_day, batch[0].last_day)

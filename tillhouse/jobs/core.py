@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Observation
-
+from tillhouse.operators.projection import observed
 from tillhouse.plans.core import SCREENED_TABLES, CoreView
-from tillhouse.plans.entities import outcome_counts, survivors
+from tillhouse.plans.entities import OUTCOME_COUNTS, survivors
 from tillhouse.rules import Rules
 from tillhouse.store import LoadReport, Store
 from tillhouse.tables import CORE_LINE_ITEMS, CORE_ORDERS, Table
@@ -18,9 +17,8 @@ def load_entity(store: Store, core: CoreView, table: Table) -> LoadReport:
     """
     if table not in SCREENED_TABLES:
         return store.replace(table, core.checked(table))
-    outcomes = Observation()
-    report = store.replace(table, survivors(core.screened(table).observe(outcomes, *outcome_counts())))
-    return report.verified_by(outcomes.get)
+    screened, outcomes = observed(core.screened(table), **OUTCOME_COUNTS)
+    return store.replace(table, survivors(screened)).verified_by(outcomes.get)
 
 
 def load_orders(store: Store, core: CoreView) -> LoadReport:

@@ -6,15 +6,15 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import timestamp_literal
-from tillhouse.operators.joins import without_known
+from tillhouse.functions.literals import is_in, literal
+from tillhouse.operators.joins import stack
 from tillhouse.operators.numbering import number_rows
+from tillhouse.operators.projection import aggregate, derive, project
 from tillhouse.runtime import materialize, run_each, utc_now
 from tillhouse.sources.decoding import ReadOptions, decode_files
 from tillhouse.sources.folder import read_folder
-from tillhouse.sources.landing import first_ord, judge_chunks, staging_rows, summarize_files
+from tillhouse.sources.landing import ORDS_PER_FILE, judge_chunks, staging_rows, summarize_files
 from tillhouse.sources.routing import DEPARTMENTS, discover, tables_of
 from tillhouse.store import LoadReport, Store
 from tillhouse.tables import FILE_CHECKS, FILE_LOADS, STAGING_TABLES, Table
@@ -33,8 +33,7 @@ def _decode_and_number(
     """Decode each file once. Files are numbered by path, and each gets its own time, rising in that order."""
     judged = materialize(judge_chunks(decode_files(files, options)), "target_table", spark=store.spark)
     loads = number_rows(summarize_files(judged), "file_no", ["file_path"], start=first_no)
-    ingested_at = F.timestamp_add("MICROSECOND", F.col("file_no"), timestamp_literal(at or utc_now()))
-    return judged, loads.withColumn("ingested_at", ingested_at)
+    return judged, derive(loads, ingested_at=f"timestampadd(MICROSECOND, file_no, {literal(at or utc_now())})")
 
 
 def inspect_files(store: Store, files: Files, options: ReadOptions = ReadOptions()) -> LoadReport:
@@ -61,26 +60,41 @@ def stage_files(
         return store.replace(table, staging_rows(judged, loads, table, options))
 
     reports = run_each(store.spark, replace, tables_of(*departments))
-    other_departments = store.read(FILE_LOADS).where(~F.col("department").isin(*departments))
+    other_departments = store.read(FILE_LOADS).where(f"NOT {is_in('department', departments)}")
     return [*reports, store.replace(FILE_LOADS, other_departments.unionByName(loads))]
 
 
+def _unlisted_files(store: Store, last_no: int) -> DataFrame | None:
+    """The files with rows in staging that `file_loads` does not reach; None while staging is empty."""
+    parts = [
+        project(store.read(table), "_ord", file_path=f"'{department}/' || _source_file")
+        for department in DEPARTMENTS
+        for table in tables_of(department)
+        if not store.is_empty(table)
+    ]
+    if not parts:
+        return None
+    beyond = stack(parts).where(f"_ord >= {(last_no + 1) * ORDS_PER_FILE}")
+    return materialize(aggregate(beyond, "file_path", file_no=f"max(_ord) DIV {ORDS_PER_FILE}"))
+
+
 def stage_new_files(
     store: Store, files: Files, options: ReadOptions = ReadOptions(), at: datetime | None = None
 ) -> list[LoadReport]:
     """Append the files that `file_loads` does not list yet, so that each is staged exactly once.
 
     `file_loads` is written last. Rows beyond its last file number come from an attempt that died before
-    that; a rerun with the same files recognises them and does not add them again.
+    that; their files are then listed without being staged again.
     """
-    first_no = store.last_serial(FILE_LOADS) + 1
+    last_no = store.last_serial(FILE_LOADS)
+    unlisted = _unlisted_files(store, last_no)
+    if unlisted is not None:
+        last_no = unlisted.agg({"file_no": "max"}).first()[0] or last_no
     found = store.absent(FILE_LOADS, discover(_as_frame(store, files)))
-    judged, loads = _decode_and_number(store, found, options, first_no, at)
+    judged, loads = _decode_and_number(store, found, options, last_no + 1, at)
+    unstaged = loads if unlisted is None else loads.join(unlisted, "file_path", "left_anti")
 
     def append(table: Table) -> LoadReport:
-        unlisted = store.read(table).where(F.col("_ord") >= first_ord(F.lit(first_no)))
-        named = loads.withColumn("_source_file", F.substring_index("file_path", "/", -1))
-        wanted = without_known(named, unlisted.select("_source_file").distinct(), "_source_file")
-        return store.append(table, staging_rows(judged, wanted, table, options))
+        return store.append(table, staging_rows(judged, unstaged, table, options))
 
     return [*run_each(store.spark, append, STAGING_TABLES), store.append(FILE_LOADS, loads)]

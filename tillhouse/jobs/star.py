@@ -5,11 +5,11 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillhouse.operators.constraints import REJECTED, conform
 from tillhouse.operators.numbering import number_rows
+from tillhouse.operators.projection import observed
 from tillhouse.operators.skew import HotKeys, find_hot_keys
 from tillhouse.plans import facts
 from tillhouse.plans.dimensions import build_dimension, calendar
@@ -48,10 +48,8 @@ def load_dimension(store: Store, core: TableSource, dimension: Table) -> LoadRep
             raise EmptyCatalogue("core_products is empty; dim_product was left as it is")
         log.warning("%s: nothing to load; the stored dimension is kept", dimension.name)
         return LoadReport(dimension.name)
-    keys = Observation()
-    key_range = F.min(dimension.serial).alias("min_key"), F.max(dimension.serial).alias("max_key")
-    report = store.replace(dimension, members.observe(keys, *key_range))
-    return report.verified_by(keys.get)
+    members, key_range = observed(members, min_key=f"min({dimension.serial})", max_key=f"max({dimension.serial})")
+    return store.replace(dimension, members).verified_by(key_range.get)
 
 
 def fill_calendar(store: Store, first: date, last: date) -> LoadReport:
@@ -78,7 +76,7 @@ def _keyed_orders(store: Store, orders: DataFrame, fact: Table, hot: dict[str, H
 
 def _numbered(checked: DataFrame, fact: Table, *, start: int = 1, ordered: bool = False) -> DataFrame:
     order_by = [fact.key] if ordered else []
-    return number_rows(conform(checked, fact), fact.serial, order_by, start=start, skip=F.col(REJECTED))
+    return number_rows(conform(checked, fact), fact.serial, order_by, start=start, skip=REJECTED)
 
 
 def _write_facts(store: Store, fact: Table, checked: DataFrame, rules: Rules) -> LoadReport:
@@ -120,7 +118,7 @@ def load_sales_facts(store: Store, lines: DataFrame, orders: DataFrame, rules: R
 def load_response_facts(store: Store, core: TableSource) -> LoadReport:
     """Replace the campaign response fact; it is empty if no order has a campaign."""
     fact = FACT_CAMPAIGN_RESPONSE
-    orders = core.read(CORE_ORDERS).where(F.isnotnull("campaign_id"))
+    orders = core.read(CORE_ORDERS).where("campaign_id IS NOT NULL")
     checked = facts.response_facts(orders, core.read(CORE_LINE_ITEMS), core.read(CORE_CAMPAIGNS))
     keyed = _keyed_orders(store, checked, fact, _hot_members(orders, fact))
     return _verified(store, fact, store.replace(fact, _numbered(keyed, fact)))

@@ -6,7 +6,6 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse import tables
 from tillhouse.jobs import star
@@ -14,6 +13,7 @@ from tillhouse.jobs.backfill import Backfill
 from tillhouse.jobs.core import load_entity, load_line_items, load_orders
 from tillhouse.jobs.staging import Files, stage_files
 from tillhouse.operators.constraints import accepted, conform
+from tillhouse.operators.projection import project
 from tillhouse.plans.core import CoreView
 from tillhouse.reports.changes import restated_responses
 from tillhouse.reports.verification import store_contents
@@ -99,8 +99,8 @@ def load_delivery(files: Files, store: Store, options: ReadOptions = ReadOptions
     stage_files(store, files, options=options)
     delivered = materialize(conform(CoreView(store).checked(CORE_ORDERS), CORE_ORDERS))
     report = store.append(CORE_ORDERS, store.absent(CORE_ORDERS, delivered))
-    outcome = F.when(F.col("load_no") == report.load_no, "inserted").otherwise("ignored")
-    stored = store.read_with_load_no(CORE_ORDERS).select(*CORE_ORDERS.columns, outcome.alias("outcome"))
+    outcome = f"if(load_no = {report.load_no}, 'inserted', 'ignored')"
+    stored = project(store.read_with_load_no(CORE_ORDERS), *CORE_ORDERS.columns, outcome=outcome)
     return stored.join(accepted(delivered), "order_id", "left_semi")
 
 

@@ -13,9 +13,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import salted_join, stack
+from tillhouse.operators.projection import aggregate, project
 from tillhouse.operators.skew import find_hot_keys
 from tillhouse.runtime import materialize
 
@@ -40,9 +40,9 @@ def _merge_nearby(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every edge at its parent's least neighbour."""
-    least = edges.groupBy("node").agg(F.min("parent").alias("least")).withColumnRenamed("node", "parent")
+    least = aggregate(edges, "node", least="min(parent)").withColumnRenamed("node", "parent")
     joined = salted_join(edges, least, "parent", "left", find_hot_keys(edges, "parent")["parent"], "node")
-    return joined.select("node", F.coalesce("least", "parent").alias("parent"))
+    return project(joined, "node", parent="coalesce(least, parent)")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -50,18 +50,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
     After `_merge_nearby` a node has at most one parent per batch, so this join has no hot key.
     """
-    joined = edges.join(edges.groupBy("node").agg(F.min("parent").alias("least")), "node")
-    moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return joined.select(moved.alias("node"), F.col("least").alias("parent")).distinct()
+    joined = edges.join(aggregate(edges, "node", least="min(parent)"), "node")
+    return project(joined, node="if(parent = least, node, parent)", parent="least").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node has two parents, or both a parent and children."""
-    ends = stack(
-        [edges.select("node", F.lit(True).alias("is_child")), edges.select(F.col("parent").alias("node"))]
-    )
-    roles = ends.groupBy("node").agg(F.count("is_child").alias("parents"), F.count("*").alias("edges"))
-    return roles.where((F.col("parents") > 0) & (F.col("edges") > 1)).isEmpty()
+    ends = stack([project(edges, "node", is_child="true"), project(edges, node="parent")])
+    roles = aggregate(ends, "node", parents="count(is_child)", edges="count(*)")
+    return roles.where("parents > 0 AND edges > 1").isEmpty()
 
 
 def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -69,9 +66,8 @@ def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
 
     The least id itself, like any unlinked one, has no row.
     """
-    edges = links.where(F.col(left) != F.col(right)).select(
-        F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")
-    )
+    ends = f"{left}, {right}"
+    edges = project(links.where(f"{left} != {right}"), node=f"greatest({ends})", parent=f"least({ends})")
     edges = materialize(_merge_nearby(edges.distinct()))
     while not _are_stars(edges):
         edges = materialize(_merge_nearby(_small_star(_large_star(edges))))

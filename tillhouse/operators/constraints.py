@@ -6,14 +6,12 @@ reason; and `unfit_values`, the text of values that their typed column could not
 
 from __future__ import annotations
 
-import operator
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillhouse.functions.text import as_column
+from tillhouse.functions.literals import Sql, first_case, literal
+from tillhouse.operators.projection import derive, project
 from tillhouse.tables import Field, Table
 
 REJECTED = "rejected"
@@ -30,20 +28,20 @@ class Violation:
 
     column: str
     reason: str
-    when: Column
-    value: Column | None = None
+    when: Sql
+    value: Sql | None = None
 
 
-def overflow(column: str, source: Column | str) -> Violation:
+def overflow(column: str, source: Sql) -> Violation:
     """`source` had a value, but its conversion to `column` gave null."""
-    return Violation(column, "overflow", F.isnull(column) & F.isnotnull(source), as_column(source))
+    return Violation(column, "overflow", f"{column} IS NULL AND {source} IS NOT NULL", source)
 
 
 def _declared(table: Table) -> list[Violation]:
     limited = [field for field in table.fields if field.max_length]
     return [
-        Violation(table.key, "null_key", F.isnull(table.key)),
-        *(Violation(field.name, "too_long", F.length(field.name) > field.max_length) for field in limited),
+        Violation(table.key, "null_key", f"{table.key} IS NULL"),
+        *(Violation(field.name, "too_long", f"length({field.name}) > {field.max_length}") for field in limited),
     ]
 
 
@@ -53,28 +51,22 @@ def check(rows: DataFrame, table: Table, *further: Violation) -> DataFrame:
     A column that breaks several rules is reported under the first.
     """
     rules = [*_declared(table), *further]
-    rejected = F.coalesce(reduce(operator.or_, (rule.when for rule in rules)), F.lit(False))
-    findings: dict[str, list[Column]] = {}
-    for rule in rules:
-        findings.setdefault(rule.column, []).append(F.when(rule.when, f"{rule.column}:{rule.reason}"))
-    violations = F.str_to_map(F.concat_ws(",", *(F.coalesce(*found) for found in findings.values())))
-    unfit = [
-        part
-        for rule in rules
-        if rule.value is not None
-        for part in (F.lit(rule.column), F.when(rule.when, rule.value.cast("string")))
-    ]
-    return rows.withColumn(REJECTED, rejected).withColumns(
-        {
-            "violations": F.when(F.col(REJECTED), violations),
-            "unfit_values": F.when(F.col(REJECTED), F.create_map(*unfit).cast("map<string,string>")),
-        }
+    findings = (
+        first_case((rule.when, f"{column}:{rule.reason}") for rule in rules if rule.column == column)
+        for column in dict.fromkeys(rule.column for rule in rules)
+    )
+    unfit = (f"'{rule.column}', if({rule.when}, string({rule.value}), NULL)" for rule in rules if rule.value)
+    return derive(
+        rows,
+        rejected=f"({' OR '.join(f'({rule.when})' for rule in rules)}) IS TRUE",
+        violations=f"if(rejected, str_to_map(concat_ws(',', {', '.join(findings)})), NULL)",
+        unfit_values=f"if(rejected, CAST(map({', '.join(unfit)}) AS map<string,string>), NULL)",
     )
 
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The rows of a checked frame that passed."""
-    return checked.where(~F.col(REJECTED)).drop(REJECTED, "violations", "unfit_values")
+    return checked.where(f"NOT {REJECTED}").drop(REJECTED, "violations", "unfit_values")
 
 
 def conform(rows: DataFrame, table: Table, *kept: str) -> DataFrame:
@@ -90,14 +82,14 @@ def conform(rows: DataFrame, table: Table, *kept: str) -> DataFrame:
 
 def list_violations(rejects: DataFrame, table: Table) -> DataFrame:
     """One row per rejected row and offending column, with the value and the whole row as JSON."""
-    record = F.to_json(F.struct(*table.columns))
-    found = rejects.select("*", record.alias("record"), F.explode("violations").alias("column_name", "reason"))
-    stored_value = F.from_json("record", "map<string,string>")[F.col("column_name")]
-    return found.select(
-        F.lit(table.name).alias("table_name"),
+    record = f"to_json(struct({', '.join(table.columns)}))"
+    found = project(rejects, "_ord", "unfit_values", "explode(violations) AS (column_name, reason)", record=record)
+    return project(
+        found,
+        f"{literal(table.name)} AS table_name",
         "_ord",
         "column_name",
         "reason",
-        F.coalesce(F.col("unfit_values")[F.col("column_name")], stored_value).alias("value"),
+        "coalesce(unfit_values[column_name], from_json(record, 'map<string,string>')[column_name]) AS value",
         "record",
     )

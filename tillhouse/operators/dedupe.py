@@ -6,28 +6,26 @@ millions of copies sends one row per task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from tillhouse.functions.literals import Sql
+from tillhouse.operators.projection import aggregate
 
 
-def _payload(rows: DataFrame, keys: Sequence[str], totals: dict[str, Column]) -> Column:
-    return F.struct(*(name for name in rows.columns if name not in keys and name not in totals))
+def _others(rows: DataFrame, *taken: str) -> Sql:
+    return f"struct({', '.join(name for name in rows.columns if name not in taken)})"
 
 
-def keep_first(rows: DataFrame, *keys: str, by: str = "_ord", **totals: Column) -> DataFrame:
+def keep_first(rows: DataFrame, *keys: str, by: Sql = "_ord", **totals: Sql) -> DataFrame:
     """The row with the lowest `by` for each key; null keys form one group.
 
     `totals` are further aggregates over each whole group, returned beside the kept row.
     """
-    first = F.min_by(_payload(rows, keys, totals), by).alias("_kept")
-    grouped = rows.groupBy(*keys).agg(first, *(total.alias(name) for name, total in totals.items()))
-    return grouped.select(*keys, "_kept.*", *totals)
+    first = f"min_by({_others(rows, *keys, *totals)}, {by})"
+    return aggregate(rows, *keys, _kept=first, **totals).selectExpr(*keys, "_kept.*", *totals)
 
 
-def keep_latest(rows: DataFrame, *keys: str, by: str) -> DataFrame:
+def keep_latest(rows: DataFrame, *keys: str, by: Sql) -> DataFrame:
     """The row with the greatest `by` for each key; of equals, the one that arrived first."""
-    precedence = F.struct(by, F.bitwise_not("_ord"))
-    latest = F.max_by(_payload(rows, keys, {}), precedence).alias("_kept")
-    return rows.groupBy(*keys).agg(latest).select(*keys, "_kept.*")
+    latest = f"max_by({_others(rows, *keys)}, struct({by}, ~_ord))"
+    return aggregate(rows, *keys, _kept=latest).selectExpr(*keys, "_kept.*")

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.literals import literal
 from tillhouse.operators.dedupe import keep_first
+from tillhouse.operators.projection import aggregate, derive, project
 from tillhouse.operators.skew import HotKeys, is_hot, shuffle_width
 
 _MAX_SALTS = 4096
@@ -31,9 +32,9 @@ def salted_join(
     if not hot:
         return rows.join(side, key, how)
     salts = min(4 * shuffle_width(rows.sparkSession), _MAX_SALTS)
-    ways = F.when(is_hot(key, hot), salts).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), ways))
-    copies = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    ways = f"if({is_hot(key, hot)}, {salts}, 1)"
+    salted = derive(rows, _salt=f"pmod(hash({spread_by}), {ways})")
+    copies = derive(side, _salt=f"explode(sequence(0, {ways} - 1))")
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
@@ -61,8 +62,8 @@ def flag_known(
     rows: DataFrame, parents: DataFrame, key: str, flag: str, hot: HotKeys, spread_by: str
 ) -> DataFrame:
     """Add the boolean `flag`: whether `parents`, which has one row per key, holds the row's key."""
-    joined = salted_join(rows, parents.select(key, F.lit(True).alias(flag)), key, "left", hot, spread_by)
-    return joined.withColumn(flag, F.isnotnull(flag))
+    joined = salted_join(rows, project(parents, key, **{flag: "true"}), key, "left", hot, spread_by)
+    return derive(joined, **{flag: f"{flag} IS NOT NULL"})
 
 
 def count_orphans(children: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
@@ -70,17 +71,10 @@ def count_orphans(children: DataFrame, parents: Mapping[str, DataFrame]) -> Data
 
     `parents` holds the parent table under each referring column's name. Null refers to nothing.
     """
-    referred = (
-        children.unpivot([], list(parents), "column_name", "missing_id")
-        .where(F.isnotnull("missing_id"))
-        .groupBy("column_name", "missing_id")
-        .agg(F.count("*").alias("child_rows"))
-    )
-    known = stack(
-        parent.select(F.lit(column).alias("column_name"), F.col(column).alias("missing_id"))
-        for column, parent in parents.items()
-    )
-    return referred.join(known, ["column_name", "missing_id"], "left_anti")
+    reference = ["column_name", "missing_id"]
+    referred = children.unpivot([], list(parents), *reference).where("missing_id IS NOT NULL")
+    known = stack(project(parent, column_name=literal(key), missing_id=key) for key, parent in parents.items())
+    return aggregate(referred, *reference, child_rows="count(*)").join(known, reference, "left_anti")
 
 
 def without_known(rows: DataFrame, known: DataFrame, *keys: str) -> DataFrame:
@@ -89,6 +83,6 @@ def without_known(rows: DataFrame, known: DataFrame, *keys: str) -> DataFrame:
     An anti-join cannot broadcast its left side, so on its own it would shuffle a whole stored table for
     every small batch. Cutting `known` down to the batch's keys first lets it be merely scanned.
     """
-    known = known.select(*(F.col(key).alias(f"_known_{key}") for key in keys))
-    same = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(f"_known_{key}")) for key in keys))
-    return rows.join(known.join(rows.select(*keys), same, "left_semi"), same, "left_anti")
+    known = project(known, **{f"_known_{key}": key for key in keys})
+    same = F.expr(" AND ".join(f"{key} <=> _known_{key}" for key in keys))
+    return rows.join(known.join(project(rows, *keys), same, "left_semi"), same, "left_anti")

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.literals import Sql, literals
+from tillhouse.operators.projection import aggregate, derive, project
 from tillhouse.runtime import materialize
 
 # `monotonically_increasing_id` keeps a row's position in its lower 33 bits and its partition above them.
@@ -15,40 +17,31 @@ _POSITION_BITS = 33
 
 
 def number_rows(
-    rows: DataFrame,
-    name: str,
-    order_by: Sequence[Column | str] = (),
-    *,
-    start: int = 1,
-    skip: Column | None = None,
+    rows: DataFrame, name: str, order_by: Sequence[Sql] = (), *, start: int = 1, skip: Sql | None = None
 ) -> DataFrame:
-    """Number all rows from `start` without gaps, in the order given or else in any order.
+    """Number all rows from `start` without gaps, in ascending `order_by` or else in any order.
 
     Each partition numbers its own rows and is then shifted by the size of those before it; only one count
     per partition is collected. The rows are written out in between, so no retry can renumber them. Rows
     for which `skip` is true get null and use up no number. Without `order_by` nothing is shuffled.
     """
-    if order_by:
-        rows = rows.repartitionByRange(*order_by)
-    local_order = list(order_by) if skip is None else [skip, *order_by]
-    if local_order:
-        rows = rows.sortWithinPartitions(*local_order)
-    slot = F.monotonically_increasing_id()
-    slotted = materialize(rows.withColumn(name, slot if skip is None else F.when(~skip, slot)))
-
-    partition = F.shiftright(name, _POSITION_BITS).cast("int")
-    sizes = dict(slotted.where(F.isnotnull(name)).groupBy(partition).count().collect())
+    order = [F.expr(term) for term in order_by]
+    if order:
+        rows = rows.repartitionByRange(*order)
+    if skip:
+        order.insert(0, F.expr(skip))
+    if order:
+        rows = rows.sortWithinPartitions(*order)
+    slotted = materialize(derive(rows, **{name: f"if({skip or 'false'}, NULL, monotonically_increasing_id())"}))
+
+    partition = f"CAST(shiftright({name}, {_POSITION_BITS}) AS int)"
+    sizes = dict(slotted.where(f"{name} IS NOT NULL").groupBy(F.expr(partition)).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    position = F.col(name).bitwiseAND((1 << _POSITION_BITS) - 1)
-    return slotted.withColumn(name, F.get(F.lit(list(firsts)), partition) + position)
+    return derive(slotted, **{name: f"get(array({literals(firsts)}), {partition}) + {name} % {1 << _POSITION_BITS}"})
 
 
 def number_in_groups(
-    rows: DataFrame,
-    levels: Mapping[str, Sequence[str]],
-    order_by: Sequence[Column | str],
-    *,
-    huge: bool = False,
+    rows: DataFrame, levels: Mapping[str, Sequence[str]], order_by: Sequence[Sql], *, huge: bool = False
 ) -> DataFrame:
     """Number rows from 0 within groups, at one or more nested levels.
 
@@ -62,26 +55,24 @@ def number_in_groups(
     finest = max(levels.values(), key=len)
     if not huge:
         windows = {
-            name: Window.partitionBy(*keys).orderBy(*finest[len(keys) :], *order_by)
+            name: f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join([*finest[len(keys) :], *order_by])}"
             for name, keys in levels.items()
         }
-        numbers = {name: F.row_number().over(window) - 1 for name, window in windows.items()}
-        return rows.repartition(finest[0]).withColumns(numbers)
+        numbers = {name: f"row_number() OVER ({window}) - 1" for name, window in windows.items()}
+        return derive(rows.repartition(finest[0]), **numbers)
 
     numbered = placed = number_rows(rows, "_place", [*finest, *order_by])
     for name, keys in levels.items():
-        group = F.struct(*keys)
-        firsts = placed.groupBy(group.alias("_group")).agg(F.min("_place").alias("_first"))
-        numbered = (
-            numbered.join(materialize(firsts), group == F.col("_group"))
-            .withColumn(name, F.col("_place") - F.col("_first"))
-            .drop("_group", "_first")
-        )
+        group = f"struct({', '.join(keys)})"
+        firsts = materialize(aggregate(derive(placed, _group=group), "_group", _first="min(_place)"))
+        joined = numbered.join(firsts, F.expr(f"{group} = _group"))
+        numbered = derive(joined, **{name: "_place - _first"}).drop("_group", "_first")
     return numbered.drop("_place")
 
 
-def top_values(rows: DataFrame, column: str, k: int, count_as: str = "rows") -> DataFrame:
+def top_values(rows: DataFrame, column: str, k: int, count_as: str = "occurrences") -> DataFrame:
     """The `k` commonest values of a column with their positions; null is a value and sorts last."""
-    order = [F.desc(count_as), F.asc_nulls_last(column)]
-    leaders = rows.groupBy(column).agg(F.count("*").alias(count_as)).orderBy(*order).limit(k)
-    return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("position"), column, count_as)
+    counts = aggregate(rows, column, **{count_as: "count(*)"})
+    leaders = counts.orderBy(F.desc(count_as), F.asc_nulls_last(column)).limit(k)
+    position = f"row_number() OVER (ORDER BY {count_as} DESC, {column} NULLS LAST) AS position"
+    return project(leaders, position, column, count_as)

@@ -8,17 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillhouse.operators.joins import stack
+from tillhouse.operators.projection import derive
 
 SIDE = "_is_right"
 
 
 def stack_sides(left: DataFrame, right: DataFrame) -> DataFrame:
     """Both tables in one frame, told apart by the boolean column `SIDE`."""
-    return stack([left.withColumn(SIDE, F.lit(False)), right.withColumn(SIDE, F.lit(True))])
+    return stack([derive(left, **{SIDE: "false"}), derive(right, **{SIDE: "true"})])
 
 
 def pair_sides(stacked: DataFrame, slot: Sequence[str], **taken: str) -> DataFrame:
@@ -27,6 +27,6 @@ def pair_sides(stacked: DataFrame, slot: Sequence[str], **taken: str) -> DataFra
     A slot, usually a key and a number within it, holds at most one row of each side. `taken` maps each
     output column to the right row's column that fills it.
     """
-    window = Window.partitionBy(*slot).orderBy(SIDE)
-    paired = stacked.withColumns({name: F.lead(source).over(window) for name, source in taken.items()})
-    return paired.where(~F.col(SIDE)).drop(SIDE)
+    window = f"PARTITION BY {', '.join(slot)} ORDER BY {SIDE}"
+    paired = derive(stacked, **{name: f"lead({source}) OVER ({window})" for name, source in taken.items()})
+    return paired.where(f"NOT {SIDE}").drop(SIDE)

@@ -1,16 +1,51 @@
-"""Projections that keep costly expressions from being evaluated more than once."""
+"""Projections and aggregations that name their SQL expressions by keyword."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillhouse.functions.literals import Sql
+
+
+def _named(columns: Mapping[str, Sql]) -> list[Sql]:
+    return [f"{expression} AS `{name}`" for name, expression in columns.items()]
+
+
+def _all_but(rows: DataFrame, columns: Mapping[str, Sql]) -> list[Sql]:
+    replaced = [f"`{name}`" for name in rows.columns if name in columns]
+    if len(replaced) == len(rows.columns):
+        return []
+    return [f"* EXCEPT ({', '.join(replaced)})" if replaced else "*"]
+
+
+def project(rows: DataFrame, /, *kept: Sql, **columns: Sql) -> DataFrame:
+    """Only the columns given."""
+    return rows.selectExpr(*kept, *_named(columns))
 
-def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Like `withColumns`, for parsed values that later filters will test.
+
+def derive(rows: DataFrame, /, **columns: Sql) -> DataFrame:
+    """Add or replace columns. An expression sees the input's columns, and any new ones named before it."""
+    return project(rows, *_all_but(rows, columns), **columns)
+
+
+def derive_once(rows: DataFrame, /, **columns: Sql) -> DataFrame:
+    """Like `derive`, for costly values that later filters will test. Expressions see the input only.
 
     The optimizer moves a filter below a projection by copying the projected expressions into it, which
     parses each text once per mention. It does not look through a generator, here one of a single row.
     """
-    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(computed)))
+    return rows.selectExpr(*_all_but(rows, columns), f"inline(array(struct({', '.join(_named(columns))})))")
+
+
+def aggregate(rows: DataFrame, /, *keys: str, **figures: Sql) -> DataFrame:
+    """One row per key with the aggregates given; without keys, exactly one row."""
+    return rows.groupBy(*keys).agg(*map(F.expr, _named(figures)))
+
+
+def observed(rows: DataFrame, /, **figures: Sql) -> tuple[DataFrame, Observation]:
+    """The same rows, and aggregates over them that the first action on them computes on the side."""
+    observation = Observation()
+    return rows.observe(observation, *map(F.expr, _named(figures))), observation

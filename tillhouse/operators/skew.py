@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.literals import Sql, is_in
+
 # The 64-bit hashes of hot key values. Hashes have a fixed size, cover null, and disclose no value.
 HotKeys = frozenset[int]
 NO_HOT_KEYS: HotKeys = frozenset()
@@ -24,7 +26,7 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def find_hot_keys(rows: DataFrame, *columns: str, **derived: Column) -> dict[str, HotKeys]:
+def find_hot_keys(rows: DataFrame, *columns: str, **derived: Sql) -> dict[str, HotKeys]:
     """For each column, plain or derived, the values with more rows than an average shuffle partition.
 
     A value also needs `spark.tillhouse.hotKeyRows` rows to count. There are thus never more hot values per
@@ -35,24 +37,24 @@ def find_hot_keys(rows: DataFrame, *columns: str, **derived: Column) -> dict[str
     floor = int(spark.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
     fraction = min(1.0, _SIGHTINGS / floor)
     width = shuffle_width(spark)
-    keys = {**{name: F.col(name) for name in columns}, **derived}
-    hashes = F.array(*(F.xxhash64(key) for key in keys.values()))
+    keys = {**{name: name for name in columns}, **derived}
+    hashes = ", ".join(f"xxhash64({key})" for key in keys.values())
     sightings = (
         rows.sample(fraction, seed=0)
-        .select(F.posexplode(hashes).alias("column", "hash"))
-        .groupingSets([["column", "hash"], ["column"]], "column", "hash")
-        .agg(F.count("*").alias("seen"))
-        .where(F.col("seen") >= floor * fraction)
+        .selectExpr(f"posexplode(array({hashes})) AS (place, hash)")
+        .rollup("place", "hash")
+        .agg(F.expr("count(*) AS seen"))
+        .where(f"place IS NOT NULL AND seen >= {floor * fraction}")
         .orderBy(F.desc("seen"))
         .take((width + 1) * len(keys))
     )
     share = max((row.seen for row in sightings), default=0) / width
     hot = [row for row in sightings if row.hash is not None and row.seen > share]
-    return {name: frozenset(row.hash for row in hot if row.column == at) for at, name in enumerate(keys)}
+    return {name: frozenset(row.hash for row in hot if row.place == at) for at, name in enumerate(keys)}
 
 
-def is_hot(key: str, hot: HotKeys) -> Column:
-    return F.xxhash64(key).isin(sorted(hot))
+def is_hot(key: str, hot: HotKeys) -> Sql:
+    return is_in(f"xxhash64({key})", sorted(hot))
 
 
 def split_by_heat(
@@ -65,4 +67,4 @@ def split_by_heat(
     if not hot:
         return build(rows, NO_HOT_KEYS)
     heated = is_hot(key, hot)
-    return build(rows.where(~heated), NO_HOT_KEYS).unionByName(build(rows.where(heated), hot))
+    return build(rows.where(f"NOT {heated}"), NO_HOT_KEYS).unionByName(build(rows.where(heated), hot))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse import tables
 from tillhouse.operators.constraints import accepted
+from tillhouse.operators.projection import project
 from tillhouse.operators.skew import HotKeys
 from tillhouse.plans import entities, line_items, orders
 from tillhouse.rules import Rules
@@ -46,7 +47,7 @@ class CoreView:
         """The rows that loading the table would store."""
         if table in self._pinned:
             return self._pinned[table]
-        return accepted(self.checked(table)).select(table.columns)
+        return project(accepted(self.checked(table)), *table.columns)
 
     def pin(self, *reused: Table) -> None:
         """Compute tables once into scratch space, for work that reads them several times."""
@@ -91,4 +92,4 @@ class CoreView:
                 raise ValueError(f"{table.name} is not cleaned from staging")
 
     def _staged(self, table: Table) -> DataFrame:
-        return self.staging.read(table).select("_ord", *table.business_columns)
+        return project(self.staging.read(table), "_ord", *table.business_columns)

@@ -5,42 +5,43 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import date_key, day_literal
+from tillhouse.functions.dates import date_key
+from tillhouse.functions.literals import literal
 from tillhouse.functions.text import attribute
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.numbering import number_rows
+from tillhouse.operators.projection import derive, project
 from tillhouse.tables import DIM_PRODUCT, ENTITY_OF, Table, TableSource
 
 
 def dimension_members(core: TableSource, dimension: Table) -> DataFrame:
     """A dimension's rows without their keys: cleaned text, and one row per cleaned id."""
-    rows = core.read(ENTITY_OF[dimension]).select(dimension.business_columns)
+    rows = project(core.read(ENTITY_OF[dimension]), *dimension.business_columns)
     if dimension is DIM_PRODUCT:
         return rows
     texts = {field.name: attribute(field.name) for field in dimension.fields if field.type == "string"}
-    cleaned = rows.withColumns({"_core_id": F.col(dimension.key), **texts}).where(F.col(dimension.key) != "")
-    return keep_first(cleaned, dimension.key, by="_core_id").select(dimension.business_columns)
+    cleaned = derive(rows, _core_id=dimension.key, **texts).where(f"{dimension.key} != ''")
+    return project(keep_first(cleaned, dimension.key, by="_core_id"), *dimension.business_columns)
 
 
 def build_dimension(core: TableSource, dimension: Table) -> DataFrame:
     """A dimension with surrogate keys 1 to n in the order of its ids."""
     numbered = number_rows(dimension_members(core, dimension), dimension.serial, [dimension.key])
-    return numbered.select(dimension.columns)
+    return project(numbered, *dimension.columns)
 
 
 def calendar(spark: SparkSession, first: date, last: date) -> DataFrame:
     """One row per day of the inclusive range. Weeks start on Monday, which is day 1."""
     offsets = spark.range(0, (last - first).days + 1, numPartitions=1)
-    days = offsets.select(F.date_add(day_literal(first), F.col("id").cast("int")).alias("date"))
-    return days.select(
-        date_key("date").alias("date_key"),
-        "date",
-        (F.weekday("date") + 1).alias("day_of_week"),
-        F.month("date").alias("month"),
-        F.date_format("date", "MMMM").alias("month_name"),
-        F.quarter("date").alias("quarter"),
-        F.year("date").alias("year"),
-        (F.weekday("date") >= 5).alias("is_weekend"),
+    return project(
+        project(offsets, date=f"date_add({literal(first)}, int(id))"),
+        date_key=date_key("date"),
+        date="date",
+        day_of_week="weekday(date) + 1",
+        month="month(date)",
+        month_name="date_format(date, 'MMMM')",
+        quarter="quarter(date)",
+        year="year(date)",
+        is_weekend="weekday(date) >= 5",
     )

@@ -12,41 +12,51 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import bounded, parse_timestamp
+from tillhouse.functions.literals import Sql
 from tillhouse.functions.numbers import is_positive, money, percent, to_cents
 from tillhouse.functions.text import card_token, category, is_missing, null_tokens, restrict_to, trim
-from tillhouse.operators.constraints import REJECTED, check, overflow
+from tillhouse.operators.constraints import check, overflow
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.joins import attach_first_matches
-from tillhouse.operators.projection import compute_once
+from tillhouse.operators.projection import derive, derive_once, project
 from tillhouse.tables import CORE_CAMPAIGNS, CORE_MERCHANTS, CORE_PRODUCTS, CORE_STAFF, CORE_USERS
 
 # The accepted genders, in their standard spelling.
 GENDERS = ("Male", "Female", "Other", "Non-Binary", "Prefer Not To Say")
 EARLIEST_BIRTH = datetime(1900, 1, 1)
 
+# Aggregates over a screened frame that count its staged rows by outcome. They add up to the input.
+OUTCOME_COUNTS = {
+    "duplicate": "zeroifnull(sum(staged_rows - id_spellings))",
+    "missing_field": "zeroifnull(sum(if(dropped_by = 'missing_field', id_spellings, 0)))",
+    "bad_price": "zeroifnull(sum(if(dropped_by = 'bad_price', id_spellings, 0)))",
+    "duplicate_after_trim": "zeroifnull(sum(if(dropped_by IS NULL, id_spellings - 1, 0)))",
+    "rejected": "count_if(dropped_by IS NULL AND rejected)",
+    "kept": "count_if(dropped_by IS NULL AND NOT rejected)",
+}
 
-def gender(text: Column | str) -> Column:
+
+def gender(text: Sql) -> Sql:
     """An accepted gender in its standard spelling, else null."""
     return restrict_to(category(text), *GENDERS)
 
 
-def _first_per_trimmed_id(screened: DataFrame, key: str) -> DataFrame:
-    trimmed = screened.withColumn(key, trim(key))
-    return keep_first(trimmed, key, "dropped_by", staged_rows=F.sum("staged_rows"), id_spellings=F.count("*"))
+def _first_per_trimmed_id(first: DataFrame, key: str, dropped_by: Sql) -> DataFrame:
+    screened = derive_once(first, dropped_by=dropped_by, **{key: trim(key)})
+    return keep_first(screened, key, "dropped_by", staged_rows="sum(staged_rows)", id_spellings="count(*)")
 
 
 def screen_products(staged: DataFrame) -> DataFrame:
     """A product needs an id, a name and a price above 0."""
-    first = keep_first(staged, "product_id", staged_rows=F.count("*")).withColumn("amount", money("price"))
-    dropped_by = F.when(is_missing("product_id") | is_missing("product_name"), "missing_field").when(
-        ~is_positive("amount"), "bad_price"
-    )
-    products = compute_once(
-        _first_per_trimmed_id(first.withColumn("dropped_by", dropped_by), "product_id"),
+    first = derive(keep_first(staged, "product_id", staged_rows="count(*)"), amount=money("price"))
+    dropped_by = f"""
+        CASE WHEN {is_missing("product_id")} OR {is_missing("product_name")} THEN 'missing_field'
+             WHEN NOT {is_positive("amount")} THEN 'bad_price' END"""
+    products = derive_once(
+        _first_per_trimmed_id(first.drop("price"), "product_id", dropped_by),
         product_name=trim("product_name"),
         product_type=category("product_type"),
         price=to_cents("amount"),
@@ -56,22 +66,20 @@ def screen_products(staged: DataFrame) -> DataFrame:
 
 def screen_campaigns(staged: DataFrame) -> DataFrame:
     """A campaign needs an id and a name; an unreadable discount counts as 0."""
-    first = keep_first(staged, "campaign_id", staged_rows=F.count("*"))
-    dropped_by = F.when(is_missing("campaign_id") | is_missing("campaign_name"), "missing_field")
-    campaigns = _first_per_trimmed_id(first.withColumn("dropped_by", dropped_by), "campaign_id").withColumns(
-        {
-            "campaign_name": trim("campaign_name"),
-            "campaign_description": null_tokens(trim("campaign_description"), "nan", "Nan", "NaN"),
-            "discount": percent("discount"),
-        }
+    first = keep_first(staged, "campaign_id", staged_rows="count(*)")
+    dropped_by = f"if({is_missing('campaign_id')} OR {is_missing('campaign_name')}, 'missing_field', NULL)"
+    campaigns = derive(
+        _first_per_trimmed_id(first, "campaign_id", dropped_by),
+        campaign_name=trim("campaign_name"),
+        campaign_description=null_tokens(trim("campaign_description"), "nan", "Nan", "NaN"),
+        discount=percent("discount"),
     )
     return check(campaigns, CORE_CAMPAIGNS)
 
 
 def tokenize_cards(cards: DataFrame) -> DataFrame:
     """Staged card rows with a token in place of the number."""
-    token = card_token("credit_card_number").alias("credit_card_token")
-    return cards.select("_ord", "user_id", "issuing_bank", token)
+    return project(cards, "_ord", "user_id", "issuing_bank", credit_card_token=card_token("credit_card_number"))
 
 
 def screen_users(profiles: DataFrame, jobs: DataFrame, cards: DataFrame, as_of: datetime) -> DataFrame:
@@ -80,52 +88,38 @@ def screen_users(profiles: DataFrame, jobs: DataFrame, cards: DataFrame, as_of:
     Cards are tokenized at the scan, so no clear number reaches even a shuffle file.
     """
     assembled = attach_first_matches(
-        keep_first(profiles, "user_id", staged_rows=F.count("*")),
+        keep_first(profiles, "user_id", staged_rows="count(*)"),
         "user_id",
-        jobs.select("_ord", "user_id", "job_title", "job_level"),
+        project(jobs, "_ord", "user_id", "job_title", "job_level"),
         tokenize_cards(cards),
     )
-    dated = assembled.withColumns({name: parse_timestamp(name) for name in ("birthdate", "creation_date")})
-    users = dated.withColumns(
-        {
-            "dropped_by": F.when(F.isnull("user_id") | F.isnull("name"), "missing_field"),
-            "id_spellings": F.lit(1).cast("bigint"),
-            "gender": gender("gender"),
-            "user_type": category("user_type"),
-            "birthdate": bounded("birthdate", EARLIEST_BIRTH, as_of).cast("date"),
-            "creation_date": bounded("creation_date", datetime.min, as_of),
-            "job_level": F.when(F.col("job_title") == "Student", "N/A").otherwise(F.col("job_level")),
-        }
+    users = derive(
+        assembled,
+        dropped_by="if(user_id IS NULL OR name IS NULL, 'missing_field', NULL)",
+        id_spellings="1L",
+        gender=gender("gender"),
+        user_type=category("user_type"),
+        born_at=parse_timestamp("birthdate"),
+        birthdate=f"date({bounded('born_at', EARLIEST_BIRTH, as_of)})",
+        created_at=parse_timestamp("creation_date"),
+        creation_date=bounded("created_at", datetime.min, as_of),
+        job_level="if(job_title = 'Student', 'N/A', job_level)",
     )
     return check(users, CORE_USERS)
 
 
 def survivors(screened: DataFrame) -> DataFrame:
     """The checked rows that cleaning did not drop."""
-    return screened.where(F.isnull("dropped_by"))
-
-
-def outcome_counts() -> list[Column]:
-    """Aggregates over a screened frame that count its staged rows by outcome; they add up to the input."""
-    staged, spellings, dropped_by = F.col("staged_rows"), F.col("id_spellings"), F.col("dropped_by")
-    rows_by_outcome = {
-        "duplicate": staged - spellings,
-        "missing_field": F.when(dropped_by == "missing_field", spellings),
-        "bad_price": F.when(dropped_by == "bad_price", spellings),
-        "duplicate_after_trim": F.when(dropped_by.isNull(), spellings - 1),
-        "rejected": F.when(dropped_by.isNull() & F.col(REJECTED), 1),
-        "kept": F.when(dropped_by.isNull() & ~F.col(REJECTED), 1),
-    }
-    return [F.zeroifnull(F.sum(rows)).alias(outcome) for outcome, rows in rows_by_outcome.items()]
+    return screened.where("dropped_by IS NULL")
 
 
 def clean_merchants(staged: DataFrame) -> DataFrame:
     """The first row per exact merchant id, with a typed creation date."""
-    merchants = keep_first(staged, "merchant_id").withColumn("creation_date", parse_timestamp("creation_date"))
+    merchants = derive(keep_first(staged, "merchant_id"), creation_date=parse_timestamp("creation_date"))
     return check(merchants, CORE_MERCHANTS)
 
 
 def clean_staff(staged: DataFrame) -> DataFrame:
     """The first row per exact staff id, with a typed creation date and job levels in one spelling."""
-    cleaned = {"creation_date": parse_timestamp("creation_date"), "job_level": category("job_level")}
-    return check(keep_first(staged, "staff_id").withColumns(cleaned), CORE_STAFF)
+    staff = derive_once(keep_first(staged, "staff_id"), job_level=category("job_level"))
+    return check(derive(staff, creation_date=parse_timestamp("creation_date")), CORE_STAFF)

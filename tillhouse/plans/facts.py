@@ -10,12 +10,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key, on_days
 from tillhouse.functions.numbers import discount_amount, line_amount
 from tillhouse.operators.constraints import Violation, check, overflow
 from tillhouse.operators.joins import lookup_keys, salted_join
+from tillhouse.operators.projection import derive, project
 from tillhouse.operators.skew import HotKeys
 from tillhouse.plans.line_items import with_order_totals
 from tillhouse.rules import Rules
@@ -32,37 +32,34 @@ def with_dimension_keys(
 
 def _with_date_keys(rows: DataFrame, rules: Rules, **moments: str) -> DataFrame:
     """Add the calendar key of each named timestamp column; null if the calendar lacks the day."""
-    return rows.withColumns(
-        {key: F.when(on_days(moment, *rules.calendar), date_key(moment)) for key, moment in moments.items()}
-    )
+    keys = {key: f"if({on_days(at, *rules.calendar)}, {date_key(at)}, NULL)" for key, at in moments.items()}
+    return derive(rows, **keys)
 
 
-def _outside_calendar(**moments: str) -> list[Violation]:
+def _outside_calendar(rules: Rules, **moments: str) -> list[Violation]:
     return [
-        Violation(key, "outside_calendar", F.isnull(key) & F.isnotnull(moment), F.col(moment))
-        for key, moment in moments.items()
+        Violation(key, "outside_calendar", f"NOT {on_days(at, *rules.calendar)}", at) for key, at in moments.items()
     ]
 
 
 def order_facts(orders: DataFrame, rules: Rules) -> DataFrame:
     """One checked delivery fact per dated order."""
     moments = {"order_date_key": "transaction_date", "estimated_arrival_date_key": "estimated_arrival"}
-    facts = _with_date_keys(orders.where(F.isnotnull("transaction_date")), rules, **moments)
-    return check(facts, FACT_ORDERS, *(_outside_calendar(**moments) if rules is Rules.BATCH else ()))
+    facts = _with_date_keys(orders.where("transaction_date IS NOT NULL"), rules, **moments)
+    return check(facts, FACT_ORDERS, *(_outside_calendar(rules, **moments) if rules is Rules.BATCH else ()))
 
 
 def sales_facts(lines: DataFrame, orders: DataFrame, rules: Rules, hot_orders: HotKeys) -> DataFrame:
     """One checked sales fact per line of a dated order, with its amount before any discount."""
     moments = {"order_date_key": "transaction_date"}
-    dated = _with_date_keys(orders.where(F.isnotnull("transaction_date")), rules, **moments)
-    facts = salted_join(lines, dated, "order_id", "inner", hot_orders, "line_item_id").withColumns(
-        {
-            "quantity_sold": F.col("quantity"),
-            "unit_price": F.col("price"),
-            "sale_amount": line_amount().try_cast(MONEY),
-        }
+    dated = _with_date_keys(orders.where("transaction_date IS NOT NULL"), rules, **moments)
+    facts = derive(
+        salted_join(lines, dated, "order_id", "inner", hot_orders, "line_item_id"),
+        quantity_sold="quantity",
+        unit_price="price",
+        sale_amount=f"try_cast({line_amount()} AS {MONEY})",
     )
-    enforced = _outside_calendar(**moments) if rules is Rules.BATCH else ()
+    enforced = _outside_calendar(rules, **moments) if rules is Rules.BATCH else ()
     return check(facts, FACT_SALES, overflow("sale_amount", line_amount()), *enforced)
 
 
@@ -72,15 +69,14 @@ def response_facts(orders: DataFrame, lines: DataFrame, campaigns: DataFrame) ->
     Discount and net are rounded separately, so together they can exceed the total by a cent.
     """
     moments = {"transaction_date_key": "transaction_date"}
-    attributed = (
-        with_order_totals(orders.where(F.isnotnull("campaign_id")), lines)
-        .join(campaigns.select("campaign_id", "discount"), "campaign_id", "left")
-        .withColumn("order_total_amount", F.col("order_total").try_cast(MONEY))
-    )
-    total = F.col("order_total_amount")
-    discount = discount_amount(total, F.col("discount"), F.col("availed"))
-    facts = _with_date_keys(attributed, Rules.WEEKLY, **moments).withColumns(
-        {"order_discount_amount": discount.cast(MONEY), "order_net_amount": (total - discount).cast(MONEY)}
+    attributed = with_order_totals(orders.where("campaign_id IS NOT NULL"), lines)
+    offered = attributed.join(project(campaigns, "campaign_id", percentage="discount"), "campaign_id", "left")
+    facts = derive(
+        _with_date_keys(offered, Rules.WEEKLY, **moments),
+        order_total_amount=f"try_cast(order_total AS {MONEY})",
+        reduction=discount_amount("order_total_amount", "percentage", "availed"),
+        order_discount_amount=f"CAST(reduction AS {MONEY})",
+        order_net_amount=f"CAST(order_total_amount - reduction AS {MONEY})",
     )
     too_large = overflow("order_total_amount", "order_total")
-    return check(facts.drop("discount"), FACT_CAMPAIGN_RESPONSE, too_large, *_outside_calendar(**moments))
+    return check(facts, FACT_CAMPAIGN_RESPONSE, too_large, *_outside_calendar(Rules.WEEKLY, **moments))

@@ -7,51 +7,43 @@ one row, so a line's amount is right either way.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tillhouse.functions.numbers import (
-    is_positive,
-    lenient_quantity,
-    line_amount,
-    money,
-    strict_quantity,
-    to_cents,
-    to_whole,
-)
+from pyspark.sql import DataFrame
+
+from tillhouse.functions import numbers
+from tillhouse.functions.literals import Sql
 from tillhouse.functions.text import null_tokens, trim
 from tillhouse.operators.constraints import Violation, check, overflow
 from tillhouse.operators.joins import flag_known, salted_join, stack
 from tillhouse.operators.numbering import number_in_groups
 from tillhouse.operators.pairing import SIDE, pair_sides, stack_sides
-from tillhouse.operators.projection import compute_once
+from tillhouse.operators.projection import aggregate, derive, derive_once, project
 from tillhouse.operators.skew import HotKeys, find_hot_keys, split_by_heat
-from tillhouse.tables import CORE_LINE_ITEMS, MONEY_TOTAL, RAW_LINE_PRICES, RAW_LINE_PRODUCTS, TableSource
+from tillhouse.tables import CORE_LINE_ITEMS, RAW_LINE_PRICES, RAW_LINE_PRODUCTS, TableSource
 
 
 def hot_line_ids(staging: TableSource) -> dict[str, HotKeys]:
     """The values of `order_id` and of `product_id` with too many staged lines for one task."""
     sides = stack(map(staging.read, (RAW_LINE_PRICES, RAW_LINE_PRODUCTS)))
     # Rows without a product never reach a join on it, so they are kept from counting as one hot null.
-    product_id = F.coalesce(trim("product_id"), F.col("_ord").cast("string"))
+    product_id = f"coalesce({trim('product_id')}, string(_ord))"
     return find_hot_keys(sides, order_id=trim("order_id"), product_id=product_id)
 
 
-def _read_amounts(prices: DataFrame, quantity: Column) -> DataFrame:
+def _read_amounts(prices: DataFrame, quantity: Sql) -> DataFrame:
     """Type `price` and `quantity` before the shuffle; their text travels on only where it overflowed."""
-    texts = compute_once(prices, price_text=money("price"), quantity_text=quantity)
-    typed = compute_once(texts, price=to_cents("price_text"), quantity=to_whole("quantity_text"))
-    return typed.withColumns(
-        {
-            "is_priced": F.coalesce(F.col("price") > 0, F.lit(False)) | is_positive("price_text"),
-            "price_text": F.when(F.isnull("price"), F.col("price_text")),
-            "quantity_text": F.when(F.isnull("quantity"), F.col("quantity_text")),
-        }
+    texts = derive(prices, price_text=numbers.money("price"), quantity_text=quantity)
+    typed = derive(texts, price=numbers.to_cents("price_text"), quantity=numbers.to_whole("quantity_text"))
+    return derive_once(
+        typed,
+        is_priced=f"(price > 0) IS TRUE OR {numbers.is_positive('price_text')}",
+        has_units=f"coalesce(quantity > 0, {numbers.is_positive('quantity_text')})",
+        price_text="if(price IS NULL, price_text, NULL)",
+        quantity_text="if(quantity IS NULL, quantity_text, NULL)",
     )
 
 
 def _check_lines(lines: DataFrame, *references: Violation) -> DataFrame:
-    named = lines.withColumn("line_item_id", F.concat("order_id", F.lit("_item_"), "item_no"))
+    named = derive(lines, line_item_id="concat(order_id, '_item_', item_no)")
     overflows = (overflow("price", "price_text"), overflow("quantity", "quantity_text"))
     return check(named, CORE_LINE_ITEMS, *overflows, *references)
 
@@ -63,26 +55,22 @@ def batch_line_items(
 
     A line whose order is not in `orders`, or whose product is not in `products`, is rejected.
     """
-    staged_prices = staging.read(RAW_LINE_PRICES).select(
-        "_ord", trim("order_id").alias("order_id"), "price", "quantity"
-    )
-    has_units = F.coalesce(F.col("quantity") > 0, is_positive("quantity_text"))
-    prices = _read_amounts(staged_prices, strict_quantity("quantity")).where(F.col("is_priced") & has_units)
-    staged_goods = staging.read(RAW_LINE_PRODUCTS).select("_ord", "order_id", "product_id")
-    goods = compute_once(staged_goods, product_id=trim("product_id")).where(F.lower("product_id") != "nan")
+    staged_prices = project(staging.read(RAW_LINE_PRICES), "_ord", "price", "quantity", order_id=trim("order_id"))
+    prices = _read_amounts(staged_prices, numbers.strict_quantity("quantity")).where("is_priced AND has_units")
+    staged_goods = project(staging.read(RAW_LINE_PRODUCTS), "_ord", "order_id", "product_id")
+    goods = derive_once(staged_goods, product_id=trim("product_id")).where("lower(product_id) != 'nan'")
 
     def pair(sides: DataFrame, hot_here: HotKeys) -> DataFrame:
         numbered = number_in_groups(sides, {"item_no": ["order_id", SIDE]}, ["_ord"], huge=bool(hot_here))
         paired = pair_sides(numbered, ["order_id", "item_no"], product_id="product_id")
-        lines = paired.where(F.isnotnull("product_id"))
-        return flag_known(lines, orders, "order_id", "has_order", hot_here, "_ord")
+        return flag_known(paired.where("product_id IS NOT NULL"), orders, "order_id", "has_order", hot_here, "_ord")
 
-    sides = stack_sides(prices, goods).where(F.isnotnull("order_id"))
+    sides = stack_sides(prices, goods).where("order_id IS NOT NULL")
     lines = split_by_heat(sides, "order_id", hot["order_id"], pair)
     return _check_lines(
         flag_known(lines, products, "product_id", "has_product", hot["product_id"], "_ord"),
-        Violation("order_id", "unknown_parent", ~F.col("has_order")),
-        Violation("product_id", "unknown_parent", ~F.col("has_product")),
+        Violation("order_id", "unknown_parent", "NOT has_order"),
+        Violation("product_id", "unknown_parent", "NOT has_product"),
     )
 
 
@@ -92,36 +80,29 @@ def weekly_line_items(staging: TableSource, order_ids: DataFrame, hot: HotKeys)
     `order_ids` has one row per wanted `staged_id`, with its trimmed `order_id`; its other columns are
     passed on. A spare price gets a null product, and unknown products stay.
     """
-    lineage = ("_ord", "_ingested_at", F.col("order_id").alias("written_id"))
-    staged_prices = staging.read(RAW_LINE_PRICES).select(
-        *lineage, F.col("price").alias("sort_text"), "price", "quantity"
-    )
-    prices = _read_amounts(staged_prices, lenient_quantity("quantity"))
-    goods = staging.read(RAW_LINE_PRODUCTS).select(*lineage, F.col("product_id").alias("sort_text"))
+    lineage = ("_ord", "_ingested_at", "order_id AS written_id", f"{trim('order_id')} AS order_id")
+    staged_prices = project(staging.read(RAW_LINE_PRICES), *lineage, "price", "quantity", sort_text="price")
+    prices = _read_amounts(staged_prices, numbers.lenient_quantity("quantity")).drop("has_units")
+    goods = project(staging.read(RAW_LINE_PRODUCTS), *lineage, sort_text="product_id")
     levels = {"item_no": ["order_id", SIDE], "rank": ["order_id", SIDE, "written_id"]}
-    ranking = ["_ingested_at", F.asc_nulls_last("sort_text"), "_ord"]
+    ranking = ["_ingested_at", "lacks_text", "sort_text", "_ord"]
 
     # Written as a range, not an equality, so that the join is keyed on `order_id` alone and the windows
     # after it reuse its shuffle.
-    is_wanted = F.col("written_id").between(F.col("staged_id"), F.col("staged_id"))
+    is_wanted = "written_id BETWEEN staged_id AND staged_id"
 
     def pair(sides: DataFrame, hot_here: HotKeys) -> DataFrame:
         wanted = salted_join(sides, order_ids, "order_id", "inner", hot_here, "_ord").where(is_wanted)
         numbered = number_in_groups(wanted.drop("staged_id"), levels, ranking, huge=bool(hot_here))
         return pair_sides(numbered, ["order_id", "written_id", "rank"], product_id="sort_text")
 
-    sides = stack_sides(prices, goods).withColumn("order_id", trim("written_id"))
+    sides = derive(stack_sides(prices, goods), lacks_text="sort_text IS NULL")
     lines = split_by_heat(sides, "order_id", hot, pair).where("is_priced")
-    product_id = null_tokens(trim("product_id"), "nan", "None", "none", "")
-    return _check_lines(compute_once(lines, product_id=product_id))
+    return _check_lines(derive_once(lines, product_id=null_tokens(trim("product_id"), "nan", "None", "none", "")))
 
 
 def with_order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Add each order's `line_items`, `units` and exact `order_total`; all 0 for an order without lines."""
-    totals = lines.groupBy("order_id").agg(
-        F.count("*").alias("line_items"),
-        F.sum("quantity").alias("units"),
-        F.sum(line_amount().cast(MONEY_TOTAL)).alias("order_total"),
-    )
-    zeroed = {name: F.zeroifnull(name) for name in ("line_items", "units", "order_total")}
-    return orders.join(totals, "order_id", "left").withColumns(zeroed)
+    figures = {"line_items": "count(*)", "units": "sum(quantity)", "order_total": numbers.total(numbers.line_amount())}
+    joined = orders.join(aggregate(lines, "order_id", **figures), "order_id", "left")
+    return derive(joined, **{name: f"zeroifnull({name})" for name in figures})

@@ -4,28 +4,22 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import add_days, duration_days, is_bare_iso_day, iso_day, parse_timestamp
+from tillhouse.functions.literals import Sql
 from tillhouse.functions.numbers import has_whole_part, is_nonzero, number, to_whole
 from tillhouse.functions.text import is_missing, null_tokens, optional_id, trim
-from tillhouse.operators.constraints import REJECTED, check, conform, overflow
+from tillhouse.operators.constraints import check, conform, overflow
 from tillhouse.operators.dedupe import keep_first, keep_latest
 from tillhouse.operators.joins import attach_first_matches
-from tillhouse.operators.projection import compute_once
-from tillhouse.tables import (
-    CORE_ORDERS,
-    RAW_DELAYS,
-    RAW_ORDER_CAMPAIGNS,
-    RAW_ORDER_MERCHANTS,
-    TableSource,
-)
+from tillhouse.operators.projection import aggregate, derive, derive_once, project
+from tillhouse.tables import CORE_ORDERS, RAW_DELAYS, RAW_ORDER_CAMPAIGNS, RAW_ORDER_MERCHANTS, TableSource
 
 OPTIONAL_IDS = ("merchant_id", "staff_id", "campaign_id")
 
 # An estimate in any form but a bare ISO day is believed only within these years.
-ESTIMATE_YEARS = (2000, 2030)
+FIRST_ESTIMATE_YEAR, LAST_ESTIMATE_YEAR = 2000, 2030
 
 
 def orders_between(staged: DataFrame, first: date, last: date) -> DataFrame:
@@ -33,11 +27,10 @@ def orders_between(staged: DataFrame, first: date, last: date) -> DataFrame:
 
     ISO days sort as text, so the range is put to the raw column, where Parquet statistics can use it.
     """
-    text = F.col("transaction_date")
-    in_range = text >= first.isoformat()
+    staged = staged.where(f"transaction_date >= '{first}'")
     if last < date.max:
-        in_range &= text < (last + timedelta(days=1)).isoformat()
-    return staged.where(in_range).withColumn("order_day", iso_day(text)).where(F.isnotnull("order_day"))
+        staged = staged.where(f"transaction_date < '{last + timedelta(days=1)}'")
+    return derive_once(staged, order_day=iso_day("transaction_date")).where("order_day IS NOT NULL")
 
 
 def resolve_arrivals(orders: DataFrame) -> DataFrame:
@@ -46,68 +39,62 @@ def resolve_arrivals(orders: DataFrame) -> DataFrame:
     An estimate is a date or a duration from the order; `basis` tells which: iso, date, duration or none.
     An order without a readable date has no estimate.
     """
-    parsed = compute_once(
+    parsed = derive_once(
         orders,
         transaction_date=parse_timestamp("transaction_date"),
         _stated=parse_timestamp("estimated_arrival"),
         _days=duration_days("estimated_arrival"),
-    ).withColumn("_counted", add_days("transaction_date", "_days"))
-    basis = (
-        F.when(F.isnull("transaction_date"), "none")
-        .when(F.isnotnull("_counted"), "duration")
-        .when(F.isnotnull("_stated") & is_bare_iso_day("estimated_arrival"), "iso")
-        .when(F.year("_stated").between(*ESTIMATE_YEARS), "date")
-        .otherwise("none")
     )
-    estimate = F.when(F.col("basis") != "none", F.coalesce("_counted", "_stated"))
-    resolved = parsed.withColumn("basis", basis).withColumn("estimated_arrival", estimate)
-    return resolved.drop("_stated", "_days", "_counted")
+    return derive(
+        parsed,
+        _counted=add_days("transaction_date", "_days"),
+        basis=f"""
+            CASE WHEN transaction_date IS NULL THEN 'none'
+                 WHEN _counted IS NOT NULL THEN 'duration'
+                 WHEN _stated IS NOT NULL AND {is_bare_iso_day("estimated_arrival")} THEN 'iso'
+                 WHEN year(_stated) BETWEEN {FIRST_ESTIMATE_YEAR} AND {LAST_ESTIMATE_YEAR} THEN 'date'
+                 ELSE 'none' END""",
+        estimated_arrival="if(basis = 'none', NULL, coalesce(_counted, _stated))",
+    ).drop("_stated", "_days", "_counted")
 
 
 def _side_rows(staging: TableSource, key: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Delay, merchant and campaign rows, with their untrimmed order id under the name `key`."""
-    identity = ("_ord", F.col("order_id").alias(key))
+    identity = ("_ord", f"order_id AS {key}")
     return (
-        staging.read(RAW_DELAYS).select(*identity, number("delay_in_days").alias("delay")),
-        staging.read(RAW_ORDER_MERCHANTS).select(*identity, "merchant_id", "staff_id"),
-        staging.read(RAW_ORDER_CAMPAIGNS).select(*identity, "campaign_id", number("availed").alias("availed")),
+        derive_once(project(staging.read(RAW_DELAYS), *identity, delay="delay_in_days"), delay=number("delay")),
+        project(staging.read(RAW_ORDER_MERCHANTS), *identity, "merchant_id", "staff_id"),
+        project(staging.read(RAW_ORDER_CAMPAIGNS), *identity, "campaign_id", availed=number("availed")),
     )
 
 
-def _check_delivery(orders: DataFrame, has_arrived: Column) -> DataFrame:
+def _check_delivery(orders: DataFrame, has_arrived: Sql, **cleaned: Sql) -> DataFrame:
     """Derive the delivery fields from `delay`; `has_arrived` says which delays give an actual arrival."""
-    delayed = compute_once(orders, delay_in_days=to_whole(F.coalesce("delay", F.lit("0"))))
-    shift = F.when(has_arrived & F.isnotnull("estimated_arrival"), F.col("delay_in_days"))
-    delivered = delayed.withColumns(
-        {"is_delayed": F.col("delay_in_days") > 0, "actual_arrival": add_days("estimated_arrival", shift)}
+    delivered = derive(
+        derive_once(orders, delay_in_days=f"if(delay IS NULL, 0, {to_whole('delay')})", **cleaned),
+        is_delayed="delay_in_days > 0",
+        shift=f"if({has_arrived} AND estimated_arrival IS NOT NULL, delay_in_days, NULL)",
+        actual_arrival=add_days("estimated_arrival", "shift"),
     )
-    return check(delivered, CORE_ORDERS, overflow("delay_in_days", "delay"), overflow("actual_arrival", shift))
+    return check(delivered, CORE_ORDERS, overflow("delay_in_days", "delay"), overflow("actual_arrival", "shift"))
 
 
 def batch_orders(staged: DataFrame, staging: TableSource) -> DataFrame:
     """Checked orders under the batch rules: the first copy wins, and any readable date will do."""
-    complete = staged.where(~is_missing("order_id") & ~is_missing("user_id")).select(
-        "_ord",
-        trim("order_id").alias("order_id"),
-        trim("user_id").alias("user_id"),
-        "transaction_date",
-        "estimated_arrival",
-    )
-    dated = compute_once(
-        keep_first(complete, "order_id"),
-        transaction_date=parse_timestamp("transaction_date"),
-        estimated_arrival=parse_timestamp("estimated_arrival"),
-    ).where(F.isnotnull("transaction_date"))
+    complete = staged.where(f"NOT {is_missing('order_id')} AND NOT {is_missing('user_id')}")
+    dates = ("transaction_date", "estimated_arrival")
+    trimmed = project(complete, "_ord", *dates, order_id=trim("order_id"), user_id=trim("user_id"))
+    dated = derive_once(keep_first(trimmed, "order_id"), **{name: parse_timestamp(name) for name in dates})
     delays, merchants, campaigns = _side_rows(staging, "order_id")
     orders = attach_first_matches(
-        dated,
+        dated.where("transaction_date IS NOT NULL"),
         "order_id",
-        delays.where(F.isnotnull("delay")),
+        delays.where("delay IS NOT NULL"),
         merchants,
-        campaigns.withColumn("availed", has_whole_part("availed")),
+        derive(campaigns, availed=has_whole_part("availed")),
     )
     ids = {name: null_tokens(trim(name), "nan", any_case=True) for name in OPTIONAL_IDS}
-    return _check_delivery(compute_once(orders, **ids), has_arrived=F.isnotnull("delay"))
+    return _check_delivery(orders, has_arrived="delay IS NOT NULL", **ids)
 
 
 def dated_orders(staged: DataFrame) -> DataFrame:
@@ -115,9 +102,12 @@ def dated_orders(staged: DataFrame) -> DataFrame:
 
     `order_id` is trimmed, `staged_id` is the id as written, and `order_day` is the day.
     """
-    dated = compute_once(staged.where(F.col("order_id") != ""), order_day=iso_day("transaction_date"))
-    ids = {"staged_id": F.col("order_id"), "order_id": trim("order_id")}
-    return dated.where(F.isnotnull("order_day")).withColumns(ids)
+    return derive_once(
+        staged.where("order_id != ''"),
+        staged_id="order_id",
+        order_id=trim("order_id"),
+        order_day=iso_day("transaction_date"),
+    ).where("order_day IS NOT NULL")
 
 
 def order_load_days(staged: DataFrame) -> DataFrame:
@@ -125,14 +115,12 @@ def order_load_days(staged: DataFrame) -> DataFrame:
 
     That is the day of the winning copy, or the latest staged day if no copy has a user.
     """
-    spellings = dated_orders(staged).groupBy("order_id", "staged_id")
-    latest = spellings.agg(
-        F.max(F.when(F.col("user_id") != "", F.col("order_day"))).alias("with_user"),
-        F.max("order_day").alias("overall"),
+    ids = ("order_id", "staged_id")
+    spellings = aggregate(
+        dated_orders(staged), *ids, won="max(if(user_id != '', order_day, NULL))", seen="max(order_day)"
     )
-    order = Window.partitionBy("order_id")
-    order_day = F.coalesce(F.max("with_user").over(order), F.max("overall").over(order))
-    return latest.select("order_id", "staged_id", order_day.alias("order_day"))
+    per_order = "OVER (PARTITION BY order_id)"
+    return project(spellings, *ids, order_day=f"coalesce(max(won) {per_order}, max(seen) {per_order})")
 
 
 def weekly_orders(staged: DataFrame, staging: TableSource, *within: str) -> DataFrame:
@@ -141,22 +129,16 @@ def weekly_orders(staged: DataFrame, staging: TableSource, *within: str) -> Data
     Copies compete only `within` equal values of the columns given. The result also holds the winning row's
     `staged_id` and `order_day`.
     """
-    candidates = (
-        dated_orders(staged)
-        .where(F.col("user_id") != "")
-        .select(*within, "_ord", "order_id", "staged_id", "user_id", "transaction_date", "estimated_arrival")
-    )
-    latest = keep_latest(candidates, "order_id", *within, by="transaction_date")
-    resolved = resolve_arrivals(latest.withColumn("order_day", iso_day("transaction_date")))
-    delays, merchants, campaigns = _side_rows(staging, "staged_id")
-    campaigns = campaigns.withColumn("availed", is_nonzero("availed"))
-    orders = compute_once(
-        attach_first_matches(resolved, "staged_id", delays, merchants, campaigns),
+    needed = ("_ord", "order_id", "staged_id", "order_day", "user_id", "transaction_date", "estimated_arrival")
+    candidates = project(dated_orders(staged.where("user_id != ''")), *within, *needed)
+    latest = resolve_arrivals(keep_latest(candidates, "order_id", *within, by="transaction_date"))
+    return _check_delivery(
+        attach_first_matches(latest, "staged_id", *_side_rows(staging, "staged_id")),
+        has_arrived="delay_in_days > 0",
         user_id=trim("user_id"),
-        availed=F.coalesce("availed", F.lit(False)),
+        availed=is_nonzero("availed"),
         **{name: optional_id(name) for name in OPTIONAL_IDS},
     )
-    return _check_delivery(orders, has_arrived=F.col("delay_in_days") > 0)
 
 
 def first_landed_orders(staged: DataFrame, staging: TableSource) -> DataFrame:
@@ -165,7 +147,6 @@ def first_landed_orders(staged: DataFrame, staging: TableSource) -> DataFrame:
     Rows with equal `_ingested_at` form a load. The result has each id's order from the earliest load that
     yields an acceptable one, and every rejected order of every load.
     """
-    per_load = weekly_orders(staged, staging, "_ingested_at")
-    copies = conform(per_load, CORE_ORDERS, "staged_id", "_ingested_at")
-    apart = copies.withColumn("_rejected_ord", F.when(F.col(REJECTED), F.col("_ord")))
+    per_load = conform(weekly_orders(staged, staging, "_ingested_at"), CORE_ORDERS, "staged_id", "_ingested_at")
+    apart = derive(per_load, _rejected_ord="if(rejected, _ord, NULL)")
     return keep_first(apart, "order_id", "_rejected_ord", by="_ingested_at").drop("_rejected_ord")

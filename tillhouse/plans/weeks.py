@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day_literal, iso_day, parse_timestamp
+from tillhouse.functions.dates import iso_day, parse_timestamp
+from tillhouse.functions.literals import first_case, literal, literals
 from tillhouse.operators.numbering import number_rows
+from tillhouse.operators.projection import aggregate, derive, project
 from tillhouse.runtime import materialize
 
 PENDING = "pending_staging"
@@ -20,58 +22,51 @@ COMPLETE = "complete"
 STATUSES = (PENDING, SKIPPED, STAGED, CORE_LOADED, DIMS_READY, COMPLETE)
 OWED_LAYER = {STAGED: "ods", CORE_LOADED: "dims", DIMS_READY: "facts"}
 
+WINDOW_COLUMNS = ("window_no", "start_day", "end_day")
+
 
 def plan_windows(orders: DataFrame, days: int = 7) -> DataFrame:
     """The windows that hold staged orders, counted back from the latest day and numbered newest first.
 
     The oldest is clipped to the earliest day. Without any readable date there is one unbounded window.
     """
-    day = parse_timestamp("transaction_date").cast("date").alias("day")
-    per_day = materialize(orders.groupBy(day).count()).where(F.isnotnull("day"))
-    first, last = per_day.agg(F.min("day"), F.max("day")).first()
+    dated = project(orders, day=f"date({parse_timestamp('transaction_date')})")
+    per_day = materialize(aggregate(dated, "day", placed="count(*)")).where("day IS NOT NULL")
+    span = aggregate(per_day, window_no="1", start_day="min(day)", end_day="max(day)", order_count="0L")
+    _, first, last, _ = span.first()
     if last is None:
-        return per_day.agg(
-            F.lit(1).alias("window_no"),
-            F.min("day").alias("start_day"),
-            F.max("day").alias("end_day"),
-            F.count("*").alias("order_count"),
-        )
-    end_day = F.date_add("day", F.datediff(day_literal(last), "day") % days).alias("end_day")
-    windows = per_day.groupBy(end_day).agg(F.sum("count").alias("order_count"))
-    return number_rows(windows, "window_no", [F.desc("end_day")]).select(
-        F.col("window_no").cast("int"),
-        F.greatest(F.date_sub("end_day", days - 1), day_literal(first)).alias("start_day"),
-        "end_day",
-        "order_count",
+        return span
+    aged = derive(per_day, age=f"int(datediff({literal(last)}, day) DIV {days})")
+    return project(
+        number_rows(aggregate(aged, "age", placed="sum(placed)"), "window_no", ["age"]),
+        window_no="int(window_no)",
+        start_day=f"greatest(date_sub({literal(last)}, (age + 1) * {days} - 1), {literal(first)})",
+        end_day=f"date_sub({literal(last)}, age * {days})",
+        order_count="placed",
     )
 
 
+def window_days(windows: DataFrame) -> DataFrame:
+    """One row per window and `day` in it, so that days join to windows by equality; null if unbounded."""
+    return derive(windows, day="explode_outer(sequence(start_day, end_day))")
+
+
 def validate_windows(windows: DataFrame, orders: DataFrame) -> DataFrame:
     """Recount each planned window by ISO days alone, as the loader reads them, and mark it ready or skipped.
 
     An unbounded window counts every row that has an order id.
     """
-    per_day = orders.groupBy(iso_day("transaction_date").alias("day")).agg(
-        F.count("*").alias("rows"), F.count("order_id").alias("identified")
-    )
-    overall = F.grouping("day") == 1
-    loadable = (
-        per_day.rollup("day")
-        .agg(F.when(overall, F.sum("identified")).when(F.isnotnull("day"), F.sum("rows")).alias("rows"))
-        .where(F.isnotnull("rows"))
-    )
-    planned = ["window_no", "start_day", "end_day", F.col("order_count").alias("planned_count")]
-    recounted = (
-        windows.withColumn("covered", F.explode_outer(F.sequence("start_day", "end_day")))
-        .join(loadable, F.col("covered").eqNullSafe(F.col("day")), "left")
-        .groupBy(*planned)
-        .agg(F.nullif(F.sum("rows"), F.lit(0)).alias("order_count"))
-    )
-    return recounted.withColumns(
-        {
-            "order_count": F.coalesce("order_count", "planned_count"),
-            "status": F.when(F.isnull("order_count"), SKIPPED).otherwise(STAGED),
-        }
+    dated = project(orders, "order_id", order_day=iso_day("transaction_date"))
+    per_day = aggregate(dated, "order_day", placed="count(*)", identified="count(order_id)")
+    loadable = """
+        CASE WHEN grouping(order_day) = 1 THEN sum(identified)
+             WHEN order_day IS NOT NULL THEN sum(placed) END AS loadable"""
+    counts = per_day.rollup("order_day").agg(F.expr(loadable))
+    return aggregate(
+        window_days(windows).join(counts, F.expr("day <=> order_day"), "left"),
+        *WINDOW_COLUMNS,
+        order_count="if(sum(loadable) > 0, sum(loadable), max(order_count))",
+        status=f"if(sum(loadable) > 0, '{STAGED}', '{SKIPPED}')",
     )
 
 
@@ -80,32 +75,31 @@ def tracker(ledger: DataFrame) -> DataFrame:
 
     A window only moves forward, so its furthest status is its latest and repeated entries change nothing.
     """
-    status = F.col("status")
-    step = F.find_in_set(status, F.lit(",".join(STATUSES)))
+    statuses = f"array({literals(STATUSES)})"
     cleared = {"staging": STAGED, "ods": CORE_LOADED, "dims": DIMS_READY, "facts": COMPLETE}
-    return ledger.groupBy("window_no", "start_day", "end_day").agg(
-        F.min_by("order_count", step).alias("planned_count"),
-        F.max_by("order_count", step).alias("order_count"),
-        F.max_by("status", step).alias("status"),
-        F.max("run_no").alias("last_run"),
-        F.min(F.when(status == COMPLETE, F.col("run_no"))).alias("finished_in_run"),
-        *(
-            F.min(F.when(status == reached, F.col("recorded_at"))).alias(f"{layer}_loaded_at")
-            for layer, reached in cleared.items()
-        ),
+    return aggregate(
+        derive(ledger, step=f"int(array_position({statuses}, status))"),
+        *WINDOW_COLUMNS,
+        planned_count="min_by(order_count, step)",
+        order_count="max_by(order_count, step)",
+        status=f"element_at({statuses}, max(step))",
+        last_run="max(run_no)",
+        finished_in_run=f"min(run_no) FILTER (WHERE status = '{COMPLETE}')",
+        **{
+            f"{layer}_loaded_at": f"min(recorded_at) FILTER (WHERE status = '{status}')"
+            for layer, status in cleared.items()
+        },
     )
 
 
 def progress(ledger: DataFrame) -> DataFrame:
     """Windows and orders per status, with the layer that owes them work and the window it should take."""
-    owed_layer = F.coalesce(*(F.when(F.col("status") == status, layer) for status, layer in OWED_LAYER.items()))
-    return (
-        tracker(ledger)
-        .groupBy("status")
-        .agg(
-            F.count("*").alias("windows"),
-            F.sum("order_count").alias("orders"),
-            owed_layer.alias("owed_layer"),
-            F.when(owed_layer.isNotNull(), F.min("window_no")).alias("next_window_no"),
-        )
+    owed_layer = first_case((f"status = '{status}'", layer) for status, layer in OWED_LAYER.items())
+    return aggregate(
+        tracker(ledger),
+        "status",
+        windows="count(*)",
+        orders="sum(order_count)",
+        owed_layer=owed_layer,
+        next_window_no=f"if({owed_layer} IS NULL, NULL, min(window_no))",
     )

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import dates, numbers, text
+from tillhouse.operators.projection import project
 from tillhouse.plans import entities, orders
 from tillhouse.sources.exports import ExportFolder
 from tillhouse.tables import RAW_CARDS, RAW_LINE_PRICES, RAW_ORDERS, RAW_PROFILES
@@ -14,12 +15,12 @@ from tillhouse.tables import RAW_CARDS, RAW_LINE_PRICES, RAW_ORDERS, RAW_PROFILE
 
 def parse_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order date as a timestamp and calendar key, and as the stricter ISO day of weekly loads."""
-    staged = ExportFolder(spark, data_dir).read(RAW_ORDERS)
-    return staged.withColumn("parsed_at", dates.parse_timestamp("transaction_date")).select(
+    return project(
+        ExportFolder(spark, data_dir).read(RAW_ORDERS),
         "_ord",
-        "parsed_at",
-        dates.date_key("parsed_at").alias("date_key"),
-        dates.iso_day("transaction_date").alias("iso_day"),
+        parsed_at=dates.parse_timestamp("transaction_date"),
+        date_key=dates.date_key("parsed_at"),
+        iso_day=dates.iso_day("transaction_date"),
     )
 
 
@@ -31,28 +32,31 @@ def resolve_estimated_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_line_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged price, and each quantity under both rule sets; null where a value overflows."""
-    staged = ExportFolder(spark, data_dir).read(RAW_LINE_PRICES)
-    texts = staged.withColumns({"price": numbers.money("price"), "strict": numbers.strict_quantity("quantity")})
-    return texts.withColumn("lenient", numbers.lenient_quantity("quantity")).select(
+    texts = project(
+        ExportFolder(spark, data_dir).read(RAW_LINE_PRICES),
         "_ord",
-        numbers.to_cents("price").alias("price"),
-        numbers.is_positive("price").alias("price_positive"),
-        numbers.to_whole("strict").alias("quantity_batch"),
-        numbers.to_whole("lenient").alias("quantity_weekly"),
+        amount=numbers.money("price"),
+        strict=numbers.strict_quantity("quantity"),
+        lenient=numbers.lenient_quantity("quantity"),
+    )
+    return project(
+        texts,
+        "_ord",
+        price=numbers.to_cents("amount"),
+        price_positive=numbers.is_positive("amount"),
+        quantity_batch=numbers.to_whole("strict"),
+        quantity_weekly=numbers.to_whole("lenient"),
     )
 
 
 def normalize_profile_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profile's gender, account type, name and place in their standard spelling."""
-    return (
-        ExportFolder(spark, data_dir)
-        .read(RAW_PROFILES)
-        .select(
-            "_ord",
-            entities.gender("gender").alias("gender"),
-            text.category("user_type").alias("user_type"),
-            *(text.attribute(name).alias(name) for name in ("name", "city", "country")),
-        )
+    return project(
+        ExportFolder(spark, data_dir).read(RAW_PROFILES),
+        "_ord",
+        gender=entities.gender("gender"),
+        user_type=text.category("user_type"),
+        **{name: text.attribute(name) for name in ("name", "city", "country")},
     )
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tillhouse.functions.literals import literal
 from tillhouse.jobs.staging import inspect_files, stage_files
 from tillhouse.operators.joins import stack
+from tillhouse.operators.projection import derive, project
 from tillhouse.queries.setting import OWN_EXPORTS, new_store, source_files
 from tillhouse.sources.decoding import decode_files, files_of_format, read_cells
-from tillhouse.sources.landing import judge_chunks, row_index, schema_drift, summarize_files
+from tillhouse.sources.landing import ROW_INDEX, judge_chunks, schema_drift, summarize_files
 from tillhouse.sources.routing import discover, route_files, tables_of
 from tillhouse.sources.sniffing import sniff
 from tillhouse.tables import FILE_CHECKS
@@ -36,12 +37,12 @@ def read_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_json_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of JSON documents that are an array of objects or a lone object."""
-    return _cells(spark, data_dir, "json").where(F.col("layout") == "json_rows").drop("layout", "column_index")
+    return _cells(spark, data_dir, "json").where("layout = 'json_rows'").drop("layout", "column_index")
 
 
 def read_json_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of JSON documents that hold one list or labelled object per column."""
-    cells = _cells(spark, data_dir, "json").where(F.col("layout") == "json_columns")
+    cells = _cells(spark, data_dir, "json").where("layout = 'json_columns'")
     return cells.drop("layout", "column_index")
 
 
@@ -82,9 +83,9 @@ def _staged(spark: SparkSession, data_dir: str, department: str, columns: str) -
     """Stage one department and return its tables stacked, each row with its file and position."""
     store = new_store(spark)
     stage_files(store, source_files(spark, data_dir), [department], OWN_EXPORTS)
-    rows = stack(store.read(table).withColumn("target_table", F.lit(table.name)) for table in tables_of(department))
-    file_path = F.concat(F.lit(f"{department}/"), "_source_file").alias("file_path")
-    return rows.select("target_table", file_path, row_index().alias("row_index"), *columns.split())
+    rows = stack(derive(store.read(table), target_table=literal(table.name)) for table in tables_of(department))
+    placed = derive(rows, file_path=f"'{department}/' || _source_file", row_index=ROW_INDEX)
+    return project(placed, "target_table", "file_path", "row_index", *columns.split())
 
 
 def stage_business_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import tables
 from tillhouse.jobs import star, warehouse
 from tillhouse.jobs.backfill import Backfill
-from tillhouse.jobs.core import load_entity, load_line_items, load_orders
+from tillhouse.jobs.core import load_line_items, load_orders
 from tillhouse.operators.joins import stack
 from tillhouse.plans.core import CoreView
+from tillhouse.plans.weeks import WINDOW_COLUMNS
 from tillhouse.queries.setting import (
     AS_OF,
     CUTOFF,
@@ -32,7 +33,6 @@ from tillhouse.sources.views import Overlay, split_at
 from tillhouse.store import Store
 from tillhouse.tables import CORE_CAMPAIGNS, CORE_LINE_ITEMS, CORE_ORDERS, FACT_CAMPAIGN_RESPONSE, FACT_SALES
 
-_WINDOW = ("window_no", "start_day", "end_day")
 _OUTCOME = ("status", "fact_orders", "fact_sales", "sale_amount")
 
 
@@ -51,14 +51,14 @@ def plan_weekly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven-day windows that hold staged orders, newest first."""
     backfill = Backfill(ExportFolder(spark, data_dir), new_store(spark))
     backfill.plan()
-    return backfill.tracker().select(*_WINDOW, "order_count")
+    return backfill.tracker().select(*WINDOW_COLUMNS, "order_count")
 
 
 def validate_weekly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each planned window recounted by ISO days, and marked ready or skipped."""
     backfill = Backfill(ExportFolder(spark, data_dir), new_store(spark))
     backfill.start()
-    return backfill.tracker().select(*_WINDOW, "planned_count", "order_count", "status")
+    return backfill.tracker().select(*WINDOW_COLUMNS, "planned_count", "order_count", "status")
 
 
 def _started_backfill(spark: SparkSession, data_dir: str) -> Backfill:
@@ -72,7 +72,7 @@ def weekly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every ready week, and return the tracker with the facts stored for each."""
     backfill = _started_backfill(spark, data_dir)
     backfill.load(backfill.owed_weeks())
-    return with_stored_facts(backfill.tracker().select(*_WINDOW, "order_count", "status"), backfill.store)
+    return with_stored_facts(backfill.tracker().select(*WINDOW_COLUMNS, "order_count", "status"), backfill.store)
 
 
 def resume_weekly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def resume_weekly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
     second = Backfill(first.staging, Store(spark, first.store.root))
     second.resume()
-    finished = with_stored_facts(second.tracker().select(*_WINDOW, "finished_in_run", "status"), second.store)
+    finished = with_stored_facts(second.tracker().select(*WINDOW_COLUMNS, "finished_in_run", "status"), second.store)
     return at_stop.join(finished, "window_no").select("window_no", "status_at_stop", "finished_in_run", *_OUTCOME)
 
 

@@ -1,7 +1,7 @@
 """What the ready-made runs should return, stated independently in DuckDB SQL.
 
 Each `.sql` file is one SELECT, named for what it computes. It may select from the exported tables and from
-the other files, by name.
+the other files, by name. `$white_space` stands for a text of all Unicode white space characters.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ import re
 from functools import cache
 from importlib.resources import files
 
+from tillhouse.functions.text import WHITE_SPACE
+
 
 @cache
 def _statements() -> dict[str, str]:
@@ -29,7 +31,7 @@ def with_definitions(select: str) -> str:
     """One runnable statement: the SELECT, preceded by every file that it selects from."""
     parts = {**_needed(select), "result": select}
     definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in parts.items())
-    return f"WITH {definitions}\nSELECT * FROM result"
+    return f"WITH {definitions}\nSELECT * FROM result".replace("$white_space", f"'{WHITE_SPACE}'")
 
 
 def expected_sql(name: str) -> str:

@@ -1,17 +1,17 @@
 WITH priced AS (
-    SELECT _ord, trim(r.order_id, (FROM white_space)) AS order_id, quantity_batch AS quantity, a.price
+    SELECT _ord, trim(r.order_id, $white_space) AS order_id, quantity_batch AS quantity, a.price
     FROM ops_order_item_prices_raw r
     JOIN clean_line_amounts a USING (_ord)
     LEFT JOIN read_numbers ON text = r.quantity
     WHERE price_positive
-      AND coalesce(size, TRY_CAST(regexp_extract(trim(r.quantity, (FROM white_space)), '^\d+') AS DOUBLE)) >= 1
+      AND coalesce(size, TRY_CAST(regexp_extract(trim(r.quantity, $white_space), '^\d+') AS DOUBLE)) >= 1
 ), prices AS (
     SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY _ord) - 1 AS place FROM priced
 ), goods AS (
-    SELECT order_id, trim(r.product_id, (FROM white_space)) AS product_id,
+    SELECT order_id, trim(r.product_id, $white_space) AS product_id,
            row_number() OVER (PARTITION BY order_id ORDER BY _ord) - 1 AS place
     FROM ops_order_item_products_raw r
-    WHERE lower(trim(r.product_id, (FROM white_space))) <> 'nan'
+    WHERE lower(trim(r.product_id, $white_space)) <> 'nan'
 )
 SELECT order_id || '_item_' || place AS line_item_id, order_id, product_id, quantity, price,
        length(line_item_id) > 255 OR quantity IS NULL OR price IS NULL

@@ -1,5 +1,5 @@
 WITH firsts AS (
-    SELECT _ord, trim(order_id, (FROM white_space)) AS id, trim(user_id, (FROM white_space)) AS buyer,
+    SELECT _ord, trim(order_id, $white_space) AS id, trim(user_id, $white_space) AS buyer,
            estimated_arrival AS estimate
     FROM ops_orders_raw
     WHERE lower(order_id) <> 'nan' AND lower(user_id) <> 'nan'

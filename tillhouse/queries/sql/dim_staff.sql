@@ -1,6 +1,6 @@
 WITH cleaned AS (
     SELECT staff_id AS core_id,
-           nullif(nullif(trim(COLUMNS(* EXCLUDE (creation_date)), (FROM white_space)), 'nan'), 'None')
+           nullif(nullif(trim(COLUMNS(* EXCLUDE (creation_date)), $white_space), 'nan'), 'None')
     FROM core_staff
 )
 SELECT row_number() OVER (ORDER BY staff_id) AS staff_key, staff_id, name, job_level

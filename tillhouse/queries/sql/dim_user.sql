@@ -2,7 +2,7 @@ WITH cleaned AS (
     SELECT user_id AS core_id, birthdate,
            nullif(nullif(trim(COLUMNS(
                '^(user_id|name|gender|street|city|state|country|user_type|job_title|job_level)$'
-           ), (FROM white_space)), 'nan'), 'None')
+           ), $white_space), 'nan'), 'None')
     FROM core_users
 )
 SELECT row_number() OVER (ORDER BY user_id) AS user_key, user_id, name, gender, birthdate, street, city, state,

@@ -1,11 +1,11 @@
 -- Every staged product, cleaned, with the first outcome that applies to it.
 WITH screened AS (
-    SELECT _ord, trim(r.product_id, (FROM white_space)) AS product_id,
-           trim(r.product_name, (FROM white_space)) AS product_name, label AS product_type, cents AS price,
+    SELECT _ord, trim(r.product_id, $white_space) AS product_id,
+           trim(r.product_name, $white_space) AS product_name, label AS product_type, cents AS price,
            CASE WHEN _ord > min(_ord) OVER (PARTITION BY r.product_id) THEN 'duplicate'
                 WHEN coalesce(lower(r.product_id) = 'nan' OR lower(r.product_name) = 'nan'
-                              OR trim(r.product_id, (FROM white_space)) = ''
-                              OR trim(r.product_name, (FROM white_space)) = '', true) THEN 'missing_field'
+                              OR trim(r.product_id, $white_space) = ''
+                              OR trim(r.product_name, $white_space) = '', true) THEN 'missing_field'
                 WHEN coalesce(size, 0) <= 0 THEN 'bad_price' END AS dropped
     FROM biz_products_raw r
     LEFT JOIN read_numbers n ON n.text = translate(r.price, '$,₱', '')

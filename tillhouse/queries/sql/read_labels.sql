@@ -5,7 +5,7 @@ WITH texts AS (
     UNION SELECT user_type FROM cust_user_profiles_raw
     UNION SELECT job_level FROM ent_merchants_staff_raw
 ), words AS (
-    SELECT text, regexp_extract_all(trim(text, (FROM white_space)), '\p{L}+|\P{L}+') AS runs FROM texts
+    SELECT text, regexp_extract_all(trim(text, $white_space), '\p{L}+|\P{L}+') AS runs FROM texts
 )
 SELECT text,
        nullif(array_to_string([upper(run[1]) || lower(run[2:]) FOR run IN runs], ''), 'Nan') AS label

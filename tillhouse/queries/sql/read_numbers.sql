@@ -10,5 +10,5 @@ WITH texts AS (
 SELECT text, TRY_CAST(bare AS DOUBLE) AS size,
        TRY_CAST(round(TRY_CAST(bare AS DECIMAL(38, 20)), 2) AS DECIMAL(10, 2)) AS cents,
        TRY_CAST(trunc(TRY_CAST(bare AS DOUBLE)) AS INTEGER) AS whole
-FROM (SELECT text, trim(text, (FROM white_space)) AS bare FROM texts)
+FROM (SELECT text, trim(text, $white_space) AS bare FROM texts)
 WHERE regexp_full_match(bare, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')

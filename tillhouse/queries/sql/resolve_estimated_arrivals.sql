@@ -1,5 +1,5 @@
 WITH estimates AS (
-    SELECT _ord, parsed_at, moment, trim(estimated_arrival, (FROM white_space)) AS bare,
+    SELECT _ord, parsed_at, moment, trim(estimated_arrival, $white_space) AS bare,
            TRY_CAST(regexp_extract(bare, '^(\d+)[\t-\r\x{85}\p{Z}]*[dD][aA][yY][sS]?$', 1) AS INTEGER) AS span,
            CASE WHEN parsed_at IS NULL THEN 'none'
                 WHEN moment IS NOT NULL AND regexp_full_match(bare, '\d{4}-\d\d-\d\d') THEN 'iso'

@@ -32,7 +32,7 @@ WITH cells AS (
     SELECT 'ops_order_item_products_raw' AS table_name, column_name, cell
     FROM ops_order_item_products_raw UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS('^[^_]')))
 ), trimmed AS (
-    SELECT *, trim(cell, (FROM white_space)) AS bare, lower(bare) IN ('nan', 'none', 'nat') AS is_token FROM cells
+    SELECT *, trim(cell, $white_space) AS bare, lower(bare) IN ('nan', 'none', 'nat') AS is_token FROM cells
 )
 SELECT table_name, column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
        count(*) FILTER (bare = '') AS blank_count, count(*) FILTER (is_token) AS token_count,

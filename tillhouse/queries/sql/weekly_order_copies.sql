@@ -5,7 +5,7 @@ WITH delays AS (
     ORDER BY order_id, _ord
 ), copies AS (
     SELECT o._ord, o._ingested_at, o.order_id AS staged_id, o.transaction_date AS date_text,
-           trim(o.order_id, (FROM white_space)) AS order_id, trim(o.user_id, (FROM white_space)) AS user_id,
+           trim(o.order_id, $white_space) AS order_id, trim(o.user_id, $white_space) AS user_id,
            CASE WHEN lower(merchant) NOT IN ('', 'nan', 'none') THEN merchant END AS merchant_id,
            CASE WHEN lower(staff) NOT IN ('', 'nan', 'none') THEN staff END AS staff_id,
            CASE WHEN lower(campaign) NOT IN ('', 'nan', 'none') THEN campaign END AS campaign_id,

@@ -5,11 +5,11 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse import tables
 from tillhouse.jobs import star
 from tillhouse.jobs.core import load_orders
+from tillhouse.operators.projection import aggregate, project
 from tillhouse.plans.core import CoreView
 from tillhouse.plans.orders import orders_between
 from tillhouse.queries.core import load_orders_and_lines
@@ -59,9 +59,9 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     star.fill_calendar(store, *Rules.BATCH.calendar)
     star.extend_calendar(store, *Rules.WEEKLY.calendar)
     orders = orders_between(ExportFolder(spark, data_dir).read(tables.RAW_ORDERS), *Rules.WEEKLY.calendar)
-    per_day = orders.groupBy(F.col("order_day").alias("date")).count()
+    per_day = aggregate(project(orders, date="order_day"), "date", placed="count(*)")
     days = store.read(tables.DIM_DATE).join(per_day, "date", "left")
-    return days.select(*tables.DIM_DATE.columns, F.zeroifnull("count").alias("staged_orders"))
+    return project(days, *tables.DIM_DATE.columns, staged_orders="zeroifnull(placed)")
 
 
 def store_ready_for(spark: SparkSession, core: CoreView, fact: Table) -> Store:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse import tables
 from tillhouse.operators.joins import stack
 from tillhouse.operators.numbering import number_rows, top_values
+from tillhouse.operators.projection import project
 from tillhouse.plans.dimensions import build_dimension, dimension_members
 from tillhouse.plans.preview import unkeyed_facts
 from tillhouse.queries.setting import core_view
@@ -58,7 +58,7 @@ def delivery_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_response_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross revenue, discounts and net revenue on campaign orders."""
     core = core_view(spark, data_dir)
-    known = dimension_members(core, tables.DIM_CAMPAIGN).select("campaign_id", F.col("campaign_id").alias("known"))
+    known = project(dimension_members(core, tables.DIM_CAMPAIGN), "campaign_id", known="campaign_id")
     responses = unkeyed_facts(core, tables.FACT_CAMPAIGN_RESPONSE).join(known, "campaign_id", "left")
     return verification.campaign_response_stats(responses, campaign="known")
 

@@ -8,17 +8,17 @@ tables, or the business id for facts whose keys were never resolved.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import total
 from tillhouse.operators.joins import salted_join
+from tillhouse.operators.projection import aggregate, derive, project
 from tillhouse.operators.skew import NO_HOT_KEYS, HotKeys
-from tillhouse.reports.verification import revenue_figures, total
+from tillhouse.reports.verification import REVENUE_FIGURES
 
 
 def _attach(groups: DataFrame, dimension: DataFrame, on: str, *attributes: str) -> DataFrame:
     """Swap the link column for the member's attributes; all are null where the member is unknown."""
-    members = dimension.select(F.col(on).alias("_link"), *attributes)
-    return groups.withColumnRenamed(on, "_link").join(members, "_link", "left").drop("_link")
+    return groups.withColumnRenamed(on, "_link").join(project(dimension, *attributes, _link=on), "_link", "left")
 
 
 def campaign_performance(responses: DataFrame, campaigns: DataFrame, on: str = "campaign_key") -> DataFrame:
@@ -26,38 +26,31 @@ def campaign_performance(responses: DataFrame, campaigns: DataFrame, on: str = "
 
     `responses` are campaign response facts together with their order's `availed`.
     """
-    attributes = ("campaign_id", "campaign_name", "discount")
-    per_link = responses.groupBy(on).agg(
-        F.count("*").alias("responses"), F.count_if("availed").alias("availed_orders"), *revenue_figures()
-    )
-    return (
-        _attach(per_link, campaigns, on, *attributes)
-        .groupBy(*attributes)
-        .agg(
-            *(F.sum(name).alias(name) for name in ("responses", "availed_orders")),
-            *(total(name).alias(name) for name in ("gross_revenue", "discounts", "net_revenue")),
-        )
-    )
+    campaign = ("campaign_id", "campaign_name", "discount")
+    figures = {"responses": "count(*)", "availed_orders": "count_if(availed)", **REVENUE_FIGURES}
+    named = _attach(aggregate(responses, on, **figures), campaigns, on, *campaign)
+    return aggregate(named, *campaign, **{name: f"sum({name})" for name in figures})
 
 
 def merchant_scorecard(deliveries: DataFrame, merchants: DataFrame, on: str = "merchant_key") -> DataFrame:
     """How often and how badly each merchant's orders are late; unknown merchants share a null row."""
-    per_link = deliveries.groupBy(on).agg(
-        F.count("*").alias("placed"),
-        F.count_if("is_delayed").alias("late"),
-        F.sum("delay_in_days").alias("days"),
-        F.max("delay_in_days").alias("worst"),
+    merchant = ("merchant_id", "name")
+    per_link = aggregate(
+        deliveries,
+        on,
+        placed="count(*)",
+        late="count_if(is_delayed)",
+        days_late="sum(delay_in_days)",
+        worst="max(delay_in_days)",
     )
-    return (
-        _attach(per_link, merchants, on, "merchant_id", "name")
-        .groupBy("merchant_id", "name")
-        .agg(
-            F.sum("placed").alias("orders"),
-            F.sum("late").alias("delayed_orders"),
-            (F.sum("late") * 100.0 / F.sum("placed")).alias("delayed_pct"),
-            (F.sum("days") / F.sum("placed")).alias("mean_delay"),
-            F.max("worst").alias("max_delay"),
-        )
+    return aggregate(
+        _attach(per_link, merchants, on, *merchant),
+        *merchant,
+        orders="sum(placed)",
+        delayed_orders="sum(late)",
+        delayed_pct="100 * sum(late) / sum(placed)",
+        mean_delay="sum(days_late) / sum(placed)",
+        max_delay="max(worst)",
     )
 
 
@@ -66,13 +59,11 @@ def sales_by_segment(sales: DataFrame, users: DataFrame, on: str = "user_key") -
 
     An order has one buyer and a buyer one segment, so distinct counts become plain sums level by level.
     """
-    per_order = sales.groupBy("order_id", on).agg(total("sale_amount").alias("revenue"))
-    per_buyer = per_order.groupBy(on).agg(F.count("*").alias("orders"), total("revenue").alias("revenue"))
-    return (
-        _attach(per_buyer, users, on, "user_id", "country", "user_type", "gender")
-        .groupBy("country", "user_type", "gender")
-        .agg(F.count("user_id").alias("buyers"), F.sum("orders").alias("orders"), total("revenue").alias("revenue"))
-    )
+    segment = ("country", "user_type", "gender")
+    per_order = aggregate(sales, "order_id", on, revenue=total("sale_amount"))
+    per_buyer = aggregate(per_order, on, orders="count(*)", revenue="sum(revenue)")
+    buyers = _attach(per_buyer, users, on, "user_id", *segment)
+    return aggregate(buyers, *segment, buyers="count(user_id)", orders="sum(orders)", revenue="sum(revenue)")
 
 
 def monthly_sales_by_type(
@@ -82,27 +73,27 @@ def monthly_sales_by_type(
 
     Distinct orders cannot be reduced per product first, so the join spreads the `hot` values of `on`.
     """
-    typed = salted_join(sales, products.select(on, "product_type"), on, "left", hot, "line_item_id")
-    year = F.expr("order_date_key div 10000").cast("int").alias("year")
-    month = F.expr("order_date_key div 100 % 100").cast("int").alias("month")
-    return typed.groupBy(year, month, "product_type").agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.sum("quantity_sold").alias("units"),
-        total("sale_amount").alias("revenue"),
+    typed = salted_join(sales, project(products, on, "product_type"), on, "left", hot, "line_item_id")
+    return aggregate(
+        derive(typed, year="int(order_date_key DIV 10000)", month="int(order_date_key DIV 100 % 100)"),
+        "year",
+        "month",
+        "product_type",
+        orders="count(DISTINCT order_id)",
+        units="sum(quantity_sold)",
+        revenue=total("sale_amount"),
     )
 
 
 def prices_against_catalogue(lines: DataFrame, products: DataFrame, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
     """How the prices paid for each product compare with its list price; a negative gap is money given up."""
-    listed = products.select("product_id", F.col("price").alias("list_price"))
-    difference = F.col("price") - F.col("list_price")
-    return (
-        salted_join(lines, listed, "product_id", "inner", hot, "line_item_id")
-        .groupBy("product_id", "list_price")
-        .agg(
-            F.count("*").alias("line_items"),
-            F.count_if(difference < 0).alias("lines_below"),
-            F.count_if(difference > 0).alias("lines_above"),
-            total(F.col("quantity") * difference).alias("price_gap"),
-        )
+    listed = project(products, "product_id", list_price="price")
+    return aggregate(
+        salted_join(lines, listed, "product_id", "inner", hot, "line_item_id"),
+        "product_id",
+        "list_price",
+        line_items="count(*)",
+        lines_below="count_if(price < list_price)",
+        lines_above="count_if(price > list_price)",
+        price_gap=total("quantity * (price - list_price)"),
     )

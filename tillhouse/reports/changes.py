@@ -3,62 +3,60 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tillhouse.functions.literals import literal
+from tillhouse.operators.projection import aggregate, project
 from tillhouse.plans.line_items import with_order_totals
 from tillhouse.tables import CORE_LINE_ITEMS, CORE_ORDERS, FACT_SALES, Table, TableSource
 
 
 def compare_rule_sets(batch: TableSource, weekly: TableSource) -> DataFrame:
     """The orders that only one rule set keeps, or whose values or totals differ between the two."""
+    compared = sorted(name for name in CORE_ORDERS.columns if name != "order_id")
 
     def side(core: TableSource, name: str) -> DataFrame:
         orders = with_order_totals(core.read(CORE_ORDERS), core.read(CORE_LINE_ITEMS))
-        return orders.select("order_id", F.struct(*compared).alias(name), orders.order_total.alias(f"{name}_total"))
+        return project(orders, "order_id", f"struct({', '.join(compared)}) AS {name}", f"order_total AS {name}_total")
 
-    compared = sorted(name for name in CORE_ORDERS.columns if name != "order_id")
-    presence = F.when(F.isnull("weekly"), "batch_only").when(F.isnull("batch"), "weekly_only").otherwise("both")
-    in_both = F.col("presence") == "both"
-    differing = (F.when(in_both & ~F.equal_null(f"batch.{name}", f"weekly.{name}"), name) for name in compared)
-    return (
-        side(batch, "batch")
-        .join(side(weekly, "weekly"), "order_id", "full")
-        .withColumn("presence", presence)
-        .withColumn("differing_columns", F.array_compact(F.array(*differing)))
-        .where((F.array_size("differing_columns") > 0) | ~F.equal_null("batch_total", "weekly_total"))
-        .select("order_id", "presence", "differing_columns", "batch_total", "weekly_total")
-    )
+    differing = ", ".join(f"if(batch.{name} <=> weekly.{name}, NULL, '{name}')" for name in compared)
+    return project(
+        side(batch, "batch").join(side(weekly, "weekly"), "order_id", "full"),
+        "order_id",
+        presence="CASE WHEN weekly IS NULL THEN 'batch_only' WHEN batch IS NULL THEN 'weekly_only' ELSE 'both' END",
+        differing_columns=f"if(presence = 'both', array_compact(array({differing})), array())",
+        batch_total="batch_total",
+        weekly_total="weekly_total",
+        _agree="batch <=> weekly AND batch_total <=> weekly_total",
+    ).where("NOT _agree").drop("_agree")
 
 
 def key_usage(star: TableSource, dimension: Table) -> DataFrame:
     """Each member's `business_id`, `key` and number of `sales_rows`, as the tables stand now."""
-    sales = star.read(FACT_SALES).groupBy(dimension.serial).count()
-    return star.read(dimension).join(sales, dimension.serial, "left").select(
-        F.lit(dimension.name.removeprefix("dim_")).alias("dimension"),
-        F.col(dimension.key).alias("business_id"),
-        F.col(dimension.serial).alias("key"),
-        F.zeroifnull("count").alias("sales_rows"),
+    sales = aggregate(star.read(FACT_SALES), dimension.serial, sold="count(*)")
+    return project(
+        star.read(dimension).join(sales, dimension.serial, "left"),
+        dimension=literal(dimension.name.removeprefix("dim_")),
+        business_id=dimension.key,
+        key=dimension.serial,
+        sales_rows="zeroifnull(sold)",
     )
 
 
 def key_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Two results of `key_usage` side by side, for every member found in either."""
     member = ["dimension", "business_id"]
-    before = old.withColumnsRenamed({"key": "old_key", "sales_rows": "old_sales_rows"})
-    after = new.withColumnsRenamed({"key": "new_key", "sales_rows": "new_sales_rows"})
-    counts = (F.zeroifnull(name).alias(name) for name in ("old_sales_rows", "new_sales_rows"))
-    return before.join(after, member, "full").select(*member, "old_key", "new_key", *counts)
+    before = project(old, *member, old_key="key", old_sales_rows="sales_rows")
+    after = project(new, *member, new_key="key", new_sales_rows="sales_rows")
+    counts = {name: f"zeroifnull({name})" for name in ("old_sales_rows", "new_sales_rows")}
+    return project(before.join(after, member, "full"), *member, "old_key", "new_key", **counts)
 
 
 def restated_responses(before: DataFrame, after: DataFrame, campaigns: DataFrame) -> DataFrame:
     """The orders whose campaign was unknown in one build of the response fact and is known in the next."""
-    unknown = before.where(F.isnull("campaign_key")).select("order_id", before.order_net_amount.alias("net_before"))
-    return after.join(unknown, "order_id").join(campaigns, "campaign_key").select(
-        "order_id",
-        "campaign_id",
-        "campaign_key",
-        "order_total_amount",
-        "net_before",
-        F.col("order_discount_amount").alias("discount_after"),
-        F.col("order_net_amount").alias("net_after"),
+    unknown = project(before.where("campaign_key IS NULL"), "order_id", net_before="order_net_amount")
+    return project(
+        after.join(unknown, "order_id").join(campaigns, "campaign_key"),
+        *("order_id", "campaign_id", "campaign_key", "order_total_amount", "net_before"),
+        discount_after="order_discount_amount",
+        net_after="order_net_amount",
     )

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import iso_day
 from tillhouse.functions.text import optional_id
+from tillhouse.operators.projection import aggregate, derive, project
 from tillhouse.runtime import materialize
+from tillhouse.tables import MONEY_TOTAL
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -20,14 +21,16 @@ def monthly_buyers(staged_orders: DataFrame, precision: int = 15) -> DataFrame:
 
     The standard error is about 1.04 / sqrt(2 ** precision), which is 0.6% by default.
     """
-    months = (
-        staged_orders.where(iso_day("transaction_date").isNotNull())
-        .groupBy(F.substring("transaction_date", 1, 7).alias("period"))
-        .agg(F.count("*").alias("order_rows"), F.hll_sketch_agg(optional_id("user_id"), precision).alias("buyers"))
+    dated = staged_orders.where(f"{iso_day('transaction_date')} IS NOT NULL")
+    bought = project(dated, period="substring(transaction_date, 1, 7)", buyer=optional_id("user_id"))
+    months = aggregate(bought, "period", order_rows="count(*)", buyers=f"hll_sketch_agg(buyer, {precision})")
+    overall = aggregate(months, period="'all'", order_rows="sum(order_rows)", buyers="hll_union_agg(buyers)")
+    return project(
+        months.union(overall),
+        "period",
+        order_rows="zeroifnull(order_rows)",
+        approx_buyers="zeroifnull(hll_sketch_estimate(buyers))",
     )
-    overall = months.agg(F.lit("all"), F.zeroifnull(F.sum("order_rows")), F.hll_union_agg("buyers"))
-    estimate = F.zeroifnull(F.hll_sketch_estimate("buyers")).alias("approx_buyers")
-    return months.union(overall).select("period", "order_rows", estimate)
 
 
 def order_value_quantiles(orders: DataFrame, accuracy: int = 2000) -> DataFrame:
@@ -36,17 +39,14 @@ def order_value_quantiles(orders: DataFrame, accuracy: int = 2000) -> DataFrame:
     Every figure is a real order's total. The sketch works in doubles, so a total too large for one is looked
     up again by its double.
     """
-    period = F.date_format("transaction_date", "yyyy-MM").alias("period")
-    totals = materialize(orders.where(F.isnotnull("transaction_date")).select(period, "order_total"))
-    amount, exact_type = totals.order_total.cast("double"), totals.schema["order_total"].dataType
-    sketched = totals.groupBy("period").agg(
-        F.count("*").alias("orders"), F.percentile_approx(amount, list(QUANTILES.values()), accuracy).alias("at")
-    )
-    huge = totals.where(F.abs("order_total") >= _EXACT_AS_DOUBLE_BELOW)
-    originals = huge.groupBy("period", amount.alias("estimate")).agg(F.min("order_total").alias("original"))
-    found = sketched.select("period", "orders", F.posexplode("at").alias("quantile", "estimate")).join(
-        originals, ["period", "estimate"], "left"
-    )
-    value = F.coalesce("original", F.col("estimate").cast(exact_type))
-    picks = (F.max(F.when(F.col("quantile") == at, value)).alias(name) for at, name in enumerate(QUANTILES))
-    return found.groupBy("period", "orders").agg(*picks)
+    dated = orders.where("transaction_date IS NOT NULL")
+    exact = materialize(project(dated, "order_total", period="substring(string(date(transaction_date)), 1, 7)"))
+    totals = derive(exact, amount="double(order_total)")
+    sketch = f"percentile_approx(amount, array{tuple(QUANTILES.values())}, {accuracy})"
+    months = aggregate(totals, "period", orders="count(*)", amounts=sketch)
+    estimates = project(months, "period", "orders", "posexplode(amounts) AS (place, amount)")
+    huge = totals.where(f"order_total >= {_EXACT_AS_DOUBLE_BELOW}")
+    originals = aggregate(huge, "period", "amount", original="min(order_total)")
+    value = f"coalesce(original, CAST(amount AS {MONEY_TOTAL}))"
+    picks = {name: f"max({value}) FILTER (WHERE place = {place})" for place, name in enumerate(QUANTILES)}
+    return aggregate(estimates.join(originals, ["period", "amount"], "left"), "period", "orders", **picks)

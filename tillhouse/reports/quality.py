@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillhouse import tables
+from tillhouse.functions.literals import Sql, literal
 from tillhouse.functions.text import trim
 from tillhouse.operators.joins import count_orphans, stack
+from tillhouse.operators.projection import aggregate, derive, derive_once, project
 from tillhouse.plans.core import SCREENED_TABLES, CoreView
-from tillhouse.plans.entities import outcome_counts
+from tillhouse.plans.entities import OUTCOME_COUNTS
 from tillhouse.tables import Table, TableSource
 
 # The staging tables in which an id should name one thing.
@@ -26,12 +27,11 @@ IDENTIFIED_BY = {
 
 def cleaning_audit(core: CoreView) -> DataFrame:
     """How many staged products, campaigns and users end in each outcome."""
-
-    def audit(table: Table) -> DataFrame:
-        entity = F.lit(table.name.removeprefix("core_")).alias("entity")
-        return core.screened(table).agg(entity, *outcome_counts())
-
-    return stack(map(audit, SCREENED_TABLES)).unpivot("entity", None, "outcome", "row_count")
+    audits = (
+        aggregate(core.screened(table), entity=literal(table.name.removeprefix("core_")), **OUTCOME_COUNTS)
+        for table in SCREENED_TABLES
+    )
+    return stack(audits).unpivot("entity", None, "outcome", "row_count")
 
 
 def missing_values(staging: TableSource, profiled: Iterable[Table]) -> DataFrame:
@@ -39,58 +39,61 @@ def missing_values(staging: TableSource, profiled: Iterable[Table]) -> DataFrame
 
     Each value falls in one class at most. All tables are profiled in one scan and one small shuffle.
     """
+    columns = [
+        (table, name)
+        for table in profiled
+        for name in table.columns
+        if name in ("raw_index", *table.business_columns) and name != "feed"
+    ]
 
     def cells(table: Table) -> DataFrame:
-        texts = [name for name in table.columns if name in ("raw_index", *table.business_columns)]
-        rows = staging.read(table).select(F.lit(True).alias("is_real"), *texts).drop("feed")
-        # An uncounted row of nulls keeps the columns of an empty table in the result.
-        padded = stack([rows, rows.sparkSession.range(0, 1, 1, 1).select(F.lit(False).alias("is_real"))])
-        return padded.unpivot("is_real", None, "column_name", "value").withColumn("table_name", F.lit(table.name))
-
-    value, trimmed = F.col("value"), F.col("trimmed")
-    is_token = (F.octet_length(trimmed) <= 4) & F.lower(trimmed).isin("nan", "none", "nat")
-    return (
-        stack(map(cells, profiled))
-        .withColumn("trimmed", trim(value))
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.count_if("is_real").alias("row_count"),
-            F.count_if(F.col("is_real") & value.isNull()).alias("null_count"),
-            F.count_if(trimmed == "").alias("blank_count"),
-            F.count_if(is_token).alias("token_count"),
-            F.count_if((trimmed != value) & (trimmed != "") & ~is_token).alias("padded_count"),
-            F.max(F.length(value)).alias("max_length"),
-        )
-    )
+        own = [f"{number}, {name}" for number, (owner, name) in enumerate(columns) if owner is table]
+        return project(staging.read(table), f"stack({len(own)}, {', '.join(own)}) AS (column_no, value)")
+
+    trimmed = derive_once(stack(map(cells, dict(columns))), bare=trim("value"))
+    counts = {
+        "row_count": "count(*)",
+        "null_count": "count_if(value IS NULL)",
+        "blank_count": "count_if(bare = '')",
+        "token_count": "count_if(is_token)",
+        "padded_count": "count_if(bare != value AND bare != '' AND NOT is_token)",
+    }
+    classed = derive(trimmed, is_token="octet_length(bare) <= 4 AND lower(bare) IN ('nan', 'none', 'nat')")
+    found = aggregate(classed, "column_no", **counts, max_length="max(length(value))")
+    labels = ", ".join(f"({number}, '{table.name}', '{name}')" for number, (table, name) in enumerate(columns))
+    expected = found.sparkSession.sql(f"VALUES {labels} AS profiled(column_no, table_name, column_name)")
+    zeroed = {name: f"zeroifnull({name})" for name in counts}
+    profile = expected.join(found, "column_no", "left")
+    return project(profile, "table_name", "column_name", **zeroed, max_length="max_length")
 
 
 def conflicting_ids(staging: TableSource) -> DataFrame:
-    """Ids staged more than once. One version means plain re-sends; more mean that deduplication loses values."""
+    """Ids staged more than once. One version means plain re-sends; with more, deduplication loses values."""
 
     def conflicts(table: Table, key: str) -> DataFrame:
-        versions = staging.read(table).where(F.isnotnull(key)).groupBy(table.business_columns)
-        return (
-            versions.agg(F.count("*").alias("rows"), F.min("_ord").alias("low"), F.max("_ord").alias("high"))
-            .groupBy(F.lit(table.name).alias("table_name"), F.col(key).alias("id_value"))
-            .agg(
-                F.sum("rows").alias("copies"),
-                F.count("*").alias("versions"),
-                F.min("low").alias("first_ord"),
-                F.max("high").alias("last_ord"),
-            )
-        )
-
-    return stack(conflicts(table, key) for table, key in IDENTIFIED_BY.items()).where(F.col("copies") > 1)
-
-
-def _rows_per_order(staging: TableSource, order_id: Column, counted: Mapping[str, Table]) -> DataFrame:
+        rows = staging.read(table).where(f"{key} IS NOT NULL")
+        versions = aggregate(rows, *table.business_columns, sent="count(*)", low="min(_ord)", high="max(_ord)")
+        return project(versions, "sent", "low", "high", table_name=literal(table.name), id_value=key)
+
+    return aggregate(
+        stack(conflicts(table, key) for table, key in IDENTIFIED_BY.items()),
+        "table_name",
+        "id_value",
+        copies="sum(sent)",
+        versions="count(*)",
+        first_ord="min(low)",
+        last_ord="max(high)",
+    ).where("copies > 1")
+
+
+def _rows_per_order(staging: TableSource, order_id: Sql, counted: Mapping[str, Table]) -> DataFrame:
     """Count each order's rows in several tables with one aggregation, and no join that could multiply them."""
     tagged = stack(
-        staging.read(table).select(order_id.alias("order_id"), F.lit(position).alias("source"))
-        for position, table in enumerate(counted.values())
+        project(staging.read(table), order_id=order_id, source=str(number))
+        for number, table in enumerate(counted.values())
     )
-    counts = (F.count_if(F.col("source") == position).alias(name) for position, name in enumerate(counted))
-    return tagged.where(F.col("order_id") != "").groupBy("order_id").agg(*counts)
+    counts = {name: f"count_if(source = {number})" for number, name in enumerate(counted)}
+    return aggregate(tagged.where("order_id != ''"), "order_id", **counts)
 
 
 def side_row_fanout(staging: TableSource) -> DataFrame:
@@ -101,9 +104,10 @@ def side_row_fanout(staging: TableSource) -> DataFrame:
         "merchant_rows": tables.RAW_ORDER_MERCHANTS,
         "campaign_rows": tables.RAW_ORDER_CAMPAIGNS,
     }
-    joined_rows = reduce(F.try_multiply, (F.greatest(name, F.lit(1)).cast("decimal(38,0)") for name in counted))
-    counts = _rows_per_order(staging, F.col("order_id"), counted).withColumn("joined_rows", joined_rows)
-    return counts.where((F.col("order_rows") > 0) & (F.greatest(*list(counted)[1:]) > 1))
+    counts = _rows_per_order(staging, "order_id", counted)
+    multiplied = counts.where("order_rows > 0 AND greatest(delay_rows, merchant_rows, campaign_rows) > 1")
+    factors = (f"CAST(greatest({name}, 1) AS decimal(38,0))" for name in counted)
+    return derive(multiplied, joined_rows=reduce("try_multiply({}, {})".format, factors))
 
 
 def line_pairing_gaps(staging: TableSource) -> DataFrame:
@@ -113,9 +117,8 @@ def line_pairing_gaps(staging: TableSource) -> DataFrame:
         "product_rows": tables.RAW_LINE_PRODUCTS,
         "order_rows": tables.RAW_ORDERS,
     }
-    counts = _rows_per_order(staging, trim("order_id"), counted)
-    gaps = counts.where(F.col("price_rows") != F.col("product_rows"))
-    return gaps.select("order_id", "price_rows", "product_rows", (F.col("order_rows") > 0).alias("has_order"))
+    gaps = _rows_per_order(staging, trim("order_id"), counted).where("price_rows != product_rows")
+    return project(gaps, "order_id", "price_rows", "product_rows", has_order="order_rows > 0")
 
 
 def orphan_references(core: TableSource) -> DataFrame:
@@ -123,6 +126,6 @@ def orphan_references(core: TableSource) -> DataFrame:
 
     def orphans(child: Table) -> DataFrame:
         found = count_orphans(core.read(child), {parent.key: core.read(parent) for parent in child.parents})
-        return found.select(F.lit(child.name).alias("child_table"), "*")
+        return project(found, f"{literal(child.name)} AS child_table", "*")
 
     return stack(map(orphans, (tables.CORE_ORDERS, tables.CORE_LINE_ITEMS)))

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillhouse import tables
+from tillhouse.functions.literals import Sql, literal, literals
+from tillhouse.functions.numbers import mean, total
 from tillhouse.operators.joins import stack
+from tillhouse.operators.projection import aggregate, project
+from tillhouse.plans.weeks import window_days
 from tillhouse.store import Store
-from tillhouse.tables import MONEY, MONEY_TOTAL, Table
+from tillhouse.tables import MONEY, Field, Table
 
 # Per dimension: the column whose distinct values are counted, and the one that is averaged.
 _PROFILED = {
@@ -22,83 +25,64 @@ _PROFILED = {
 }
 _AMOUNTS = {tables.FACT_SALES: "sale_amount", tables.FACT_CAMPAIGN_RESPONSE: "order_net_amount"}
 
-
-def mean(column: str) -> Column:
-    """The exact sum over the count. `avg` would round decimals and add integers as floats."""
-    return F.try_divide(F.sum(column).cast("double"), F.count(column))
-
-
-def total(amount: Column | str) -> Column:
-    return F.sum(amount).cast(MONEY_TOTAL)
-
-
-def spread(column: str, name: str) -> list[Column]:
-    return [F.min(column).alias(f"min_{name}"), F.max(column).alias(f"max_{name}"), mean(column).alias(f"mean_{name}")]
-
-
-def delay_figures() -> list[Column]:
-    """How many orders were late, and the mean delay over all of them, early and punctual ones included."""
-    return [
-        F.count_if("is_delayed").alias("delayed_orders"),
-        F.try_divide(F.count_if("is_delayed") * 100.0, F.count("*")).alias("delayed_pct"),
-        mean("delay_in_days").alias("mean_delay"),
-    ]
-
-
-def delivery_figures() -> list[Column]:
-    return [F.count("*").alias("orders"), *delay_figures(), F.max("delay_in_days").alias("max_delay")]
+# The mean delay is over all orders, early and punctual ones included.
+_DELAY_FIGURES = {
+    "delayed_orders": "count_if(is_delayed)",
+    "delayed_pct": "try_divide(100 * count_if(is_delayed), count(*))",
+    "mean_delay": mean("delay_in_days"),
+}
+REVENUE_FIGURES = {
+    "gross_revenue": total("order_total_amount"),
+    "discounts": total("order_discount_amount"),
+    "net_revenue": total("order_net_amount"),
+}
 
 
-def revenue_figures() -> list[Column]:
-    return [
-        total("order_total_amount").alias("gross_revenue"),
-        total("order_discount_amount").alias("discounts"),
-        total("order_net_amount").alias("net_revenue"),
-    ]
+def _spread(column: str) -> dict[str, Sql]:
+    return {f"min_{column}": f"min({column})", f"max_{column}": f"max({column})", f"mean_{column}": mean(column)}
 
 
 def product_stats(products: DataFrame) -> DataFrame:
-    types = F.count_distinct("product_type").alias("product_types")
-    return products.agg(F.count("*").alias("products"), types, *spread("price", "price"))
+    return aggregate(products, products="count(*)", product_types="count(DISTINCT product_type)", **_spread("price"))
 
 
 def campaign_stats(campaigns: DataFrame) -> DataFrame:
-    return campaigns.agg(F.count("*").alias("campaigns"), *spread("discount", "discount"))
+    return aggregate(campaigns, campaigns="count(*)", **_spread("discount"))
 
 
 def order_stats(orders: DataFrame) -> DataFrame:
-    return orders.agg(
-        F.count("*").alias("orders"),
-        F.count_distinct("user_id").alias("users"),
-        F.min("transaction_date").alias("first_order_at"),
-        F.max("transaction_date").alias("last_order_at"),
-        *delay_figures(),
+    return aggregate(
+        orders,
+        orders="count(*)",
+        users="count(DISTINCT user_id)",
+        first_order_at="min(transaction_date)",
+        last_order_at="max(transaction_date)",
+        **_DELAY_FIGURES,
     )
 
 
 def line_item_stats(lines: DataFrame) -> DataFrame:
-    units = F.sum("quantity").alias("total_quantity")
-    return lines.agg(F.count("*").alias("line_items"), units, *spread("price", "price"))
+    return aggregate(lines, line_items="count(*)", total_quantity="sum(quantity)", **_spread("price"))
 
 
 def sales_stats(sales: DataFrame) -> DataFrame:
-    return sales.agg(
-        F.count("*").alias("sales_rows"),
-        F.count_distinct("order_id").alias("orders"),
-        F.sum("quantity_sold").alias("total_quantity"),
-        total("sale_amount").alias("total_sales"),
-        mean("unit_price").alias("mean_unit_price"),
+    return aggregate(
+        sales,
+        sales_rows="count(*)",
+        orders="count(DISTINCT order_id)",
+        total_quantity="sum(quantity_sold)",
+        total_sales=total("sale_amount"),
+        mean_unit_price=mean("unit_price"),
     )
 
 
 def delivery_stats(deliveries: DataFrame) -> DataFrame:
-    return deliveries.agg(*delivery_figures())
+    return aggregate(deliveries, orders="count(*)", **_DELAY_FIGURES, max_delay="max(delay_in_days)")
 
 
 def campaign_response_stats(responses: DataFrame, campaign: str = "campaign_key") -> DataFrame:
     """`campaign` is the column that identifies a known campaign and is null for an unknown one."""
-    campaigns = F.count_distinct(campaign).alias("campaigns")
-    return responses.agg(F.count("*").alias("responses"), campaigns, *revenue_figures())
+    return aggregate(responses, responses="count(*)", campaigns=f"count(DISTINCT {campaign})", **REVENUE_FIGURES)
 
 
 def dimension_stats(dimensions: Mapping[Table, DataFrame]) -> DataFrame:
@@ -106,16 +90,17 @@ def dimension_stats(dimensions: Mapping[Table, DataFrame]) -> DataFrame:
 
     def profile(dimension: Table, rows: DataFrame) -> DataFrame:
         counted, averaged = _PROFILED[dimension]
-        price = F.col("price") if "price" in dimension.columns else F.lit(None).cast(MONEY)
-        return rows.agg(
-            F.lit(dimension.name).alias("dimension"),
-            F.count("*").alias("row_count"),
-            F.min(dimension.serial).alias("min_key"),
-            F.max(dimension.serial).alias("max_key"),
-            (F.count_distinct(counted) if counted else F.lit(None).cast("bigint")).alias("distinct_values"),
-            (mean(averaged) if averaged else F.lit(None).cast("double")).alias("mean_value"),
-            F.min(price).alias("min_price"),
-            F.max(price).alias("max_price"),
+        price = "price" if "price" in dimension.columns else f"CAST(NULL AS {MONEY})"
+        return aggregate(
+            rows,
+            dimension=literal(dimension.name),
+            row_count="count(*)",
+            min_key=f"min({dimension.serial})",
+            max_key=f"max({dimension.serial})",
+            distinct_values=f"count(DISTINCT {counted})" if counted else "bigint(NULL)",
+            mean_value=mean(averaged) if averaged else "double(NULL)",
+            min_price=f"min({price})",
+            max_price=f"max({price})",
         )
 
     return stack(profile(dimension, rows) for dimension, rows in dimensions.items())
@@ -123,60 +108,55 @@ def dimension_stats(dimensions: Mapping[Table, DataFrame]) -> DataFrame:
 
 def first_rows(table: Table, rows: DataFrame, count: int) -> DataFrame:
     """The rows with the lowest surrogate keys, to see how business ids map to keys."""
-    names = [column for column in table.columns if column.endswith("name")]
-    shown = rows.select(
-        F.lit(table.name).alias("table_name"),
-        F.col(table.serial).alias("surrogate_key"),
-        F.col(table.key).alias("business_id"),
-        (F.col(names[0]) if names else F.lit(None).cast("string")).alias("label"),
+    label = next((column for column in table.columns if column.endswith("name")), "string(NULL)")
+    shown = project(
+        rows, table_name=literal(table.name), surrogate_key=table.serial, business_id=table.key, label=label
     )
     return shown.orderBy("surrogate_key").limit(count)
 
 
-def _labels(table: Table) -> list[Column]:
-    return [F.lit(table.layer).alias("layer"), F.lit(table.name).alias("table_name")]
-
-
 def row_counts(contents: Mapping[Table, DataFrame]) -> DataFrame:
     """The size of each table; an empty one counts 0."""
-    return stack(rows.agg(*_labels(table), F.count("*").alias("row_count")) for table, rows in contents.items())
+    return stack(
+        aggregate(rows, layer=literal(table.layer), table_name=literal(table.name), row_count="count(*)")
+        for table, rows in contents.items()
+    )
 
 
-def store_contents(store: Store, listed: Iterable[Table]) -> DataFrame:
+def store_contents(store: Store, listed: Sequence[Table]) -> DataFrame:
     """Per table: its stored and rejected rows and, for the facts that carry money, their total."""
-
-    def describe(table: Table) -> DataFrame:
-        money = _AMOUNTS.get(table)
-        rows = store.read_checked(table)
-        amount = F.zeroifnull(F.sum(F.when(~rows.rejected, F.col(money)))) if money else F.lit(None)
-        return rows.agg(
-            *_labels(table),
-            F.count_if(~rows.rejected).alias("row_count"),
-            F.count_if(rows.rejected).alias("rejected_rows"),
-            amount.cast(MONEY_TOTAL).alias("amount"),
-        )
-
-    return stack(map(describe, listed))
+    found = aggregate(
+        store.read_across(listed, *(Field(name, MONEY) for name in _AMOUNTS.values())),
+        "table_name",
+        stored="count_if(NOT rejected)",
+        set_aside="count_if(rejected)",
+        money=total(f"if(rejected, NULL, coalesce({', '.join(_AMOUNTS.values())}))"),
+    )
+    labels = ", ".join(f"({literals((table.layer, table.name))}, {table in _AMOUNTS})" for table in listed)
+    expected = store.spark.sql(f"VALUES {labels} AS listed(layer, table_name, has_money)")
+    return project(
+        expected.join(found, "table_name", "left"),
+        "layer",
+        "table_name",
+        row_count="zeroifnull(stored)",
+        rejected_rows="zeroifnull(set_aside)",
+        amount="if(has_money, zeroifnull(money), NULL)",
+    )
 
 
 def file_totals(file_loads: DataFrame) -> DataFrame:
     """Files and staged rows per department, target table and outcome."""
-    return file_loads.groupBy("department", "target_table", "status").agg(
-        F.count("*").alias("files"), F.sum("staged_rows").alias("staged_rows")
-    )
+    outcome = ("department", "target_table", "status")
+    return aggregate(file_loads, *outcome, files="count(*)", staged_rows="sum(staged_rows)")
 
 
 def with_stored_facts(tracker: DataFrame, store: Store) -> DataFrame:
     """Add to each tracked window the stored facts whose order was placed on one of its days."""
-    orders = store.read(tables.CORE_ORDERS).select("order_id", F.to_date("transaction_date").alias("day"))
-    deliveries = store.read(tables.FACT_ORDERS).select("order_id", F.lit(1).alias("fact_orders"))
-    sales = store.read(tables.FACT_SALES).select("order_id", F.lit(1).alias("fact_sales"), "sale_amount")
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("fact_orders", "fact_sales", "sale_amount")]
-    per_order = stack([orders, deliveries, sales]).groupBy("order_id").agg(F.max("day").alias("day"), *sums)
-    per_window = (
-        tracker.withColumn("day", F.explode_outer(F.sequence("start_day", "end_day")))
-        .join(per_order.groupBy("day").agg(*sums), "day", "left")
-        .groupBy(tracker.columns)
-        .agg(*sums)
-    )
-    return per_window.withColumn("sale_amount", F.col("sale_amount").cast(MONEY_TOTAL))
+    orders = project(store.read(tables.CORE_ORDERS), "order_id", day="date(transaction_date)")
+    deliveries = project(store.read(tables.FACT_ORDERS), "order_id", fact_orders="1")
+    sales = project(store.read(tables.FACT_SALES), "order_id", "sale_amount", fact_sales="1")
+    sums = {name: f"zeroifnull(sum({name}))" for name in ("fact_orders", "fact_sales")}
+    sums["sale_amount"] = f"zeroifnull({total('sale_amount')})"
+    per_order = aggregate(stack([orders, deliveries, sales]), "order_id", day="max(day)", **sums)
+    days = window_days(tracker).join(aggregate(per_order, "day", **sums), "day", "left")
+    return aggregate(days, *tracker.columns, **sums)

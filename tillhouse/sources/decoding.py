@@ -13,10 +13,11 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillhouse.functions.literals import Sql, first_case, is_in
+from tillhouse.operators.projection import derive, project
 from tillhouse.sources import formats
 from tillhouse.sources.sniffing import delimiter_of, header_line
 
@@ -26,6 +27,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SUCCESS, SKIPPED, FAILED = "success", "skipped", "failed"
 
+# Of a `file_path`: its last part, and the lower-cased text after that part's last dot, if any.
+FILE_NAME = "substring_index(file_path, '/', -1)"
+EXTENSION = r"lower(regexp_extract(file_path, r'\.([^./]*+)\z', 1))"
+
 EXTENSIONS = {
     "csv": ("csv",),
     "json": ("json",),
@@ -64,15 +69,6 @@ class ReadOptions:
     chunk_rows: int = 2000
 
 
-def file_name(path: Column | str = "file_path") -> Column:
-    return F.substring_index(path, "/", -1)
-
-
-def extension(path: Column | str = "file_path") -> Column:
-    """The lower-cased text after the name's last dot; empty if it has none."""
-    return F.lower(F.regexp_extract(path, r"\.([^./]*+)\z", 1))
-
-
 def _decode(file_format: str, content: bytes, delimiter: str | None, trusted: bool) -> formats.Sheet | None:
     if file_format == "pickle" and not trusted:
         raise PermissionError("pickles are only read when declared trusted")
@@ -144,17 +140,13 @@ def decode_files(files: DataFrame, options: ReadOptions = ReadOptions(), *, reco
 
     With `records` off, there is one row per file, with its outcome, headers and size only.
     """
-    file_format = F.coalesce(*(F.when(extension().isin(*ends), name) for name, ends in EXTENSIONS.items()))
-    prepared = (
-        _use_all_cores(files.select("file_path", "content"))
-        .withColumn("format", file_format)
-        .withColumn("header", F.when(F.col("format") == "csv", header_line("content")))
-        .select(
-            "file_path",
-            "format",
-            delimiter_of("header").alias("delimiter"),
-            F.when(F.isnotnull("format"), F.col("content")).alias("content"),
-        )
+    typed = derive(
+        _use_all_cores(project(files, "file_path", "content")),
+        format=first_case((is_in(EXTENSION, endings), name) for name, endings in EXTENSIONS.items()),
+        header=header_line("if(format = 'csv', content, NULL)"),
+    )
+    prepared = project(
+        typed, "file_path", "format", delimiter=delimiter_of("header"), content="if(format IS NULL, NULL, content)"
     )
     fields = [field for field in _CHUNK_SCHEMA if records or field.name not in ("records", "members")]
     decode = partial(
@@ -168,18 +160,17 @@ def decode_files(files: DataFrame, options: ReadOptions = ReadOptions(), *, reco
 
 def explode_records(chunks: DataFrame) -> DataFrame:
     """One row per record, with its `row_index` in the file and its cells in the array `record`."""
-    rows = chunks.select("*", F.posexplode("records").alias("offset", "record"))
-    return rows.withColumn("row_index", F.col("first_row") + F.col("offset"))
+    return derive(project(chunks, "*", "posexplode(records) AS (place, record)"), row_index="first_row + place")
 
 
-def cell_value(column_index: Column | str, options: ReadOptions) -> Column:
+def cell_value(column_index: Sql, options: ReadOptions) -> Sql:
     """One cell of an exploded record; null if it is absent or a missing marker."""
-    text = F.get("record", F.col(column_index) if isinstance(column_index, str) else column_index)
-    return F.when(~(F.col("layout").isin(*_UNTYPED_LAYOUTS) & text.isin(*options.missing_markers)), text)
+    text = f"get(record, {column_index})"
+    return f"if({is_in('layout', _UNTYPED_LAYOUTS)} AND {is_in(text, options.missing_markers)}, NULL, {text})"
 
 
 def files_of_format(files: DataFrame, file_format: str) -> DataFrame:
-    return files.where(extension().isin(*EXTENSIONS[file_format]))
+    return files.where(is_in(EXTENSION, EXTENSIONS[file_format]))
 
 
 def read_cells(files: DataFrame, file_format: str, options: ReadOptions = ReadOptions()) -> DataFrame:
@@ -187,14 +178,7 @@ def read_cells(files: DataFrame, file_format: str, options: ReadOptions = ReadOp
     if file_format == "pickle" and not options.trust_pickles:
         raise PermissionError("Unpickling runs code. Pass ReadOptions(trust_pickles=True) for trusted files.")
     records = explode_records(decode_files(files_of_format(files, file_format), options))
-    cells = records.withColumn("present", F.get("members", "offset")).select(
-        "*", F.posexplode("headers").alias("column_index", "header")
-    )
-    return cells.where(F.isnull("present") | F.array_contains("present", F.col("column_index"))).select(
-        "file_path",
-        "layout",
-        "row_index",
-        "column_index",
-        "header",
-        cell_value("column_index", options).alias("value"),
-    )
+    cells = project(records, "*", "posexplode(headers) AS (column_index, header)", present="get(members, place)")
+    found = cells.where("present IS NULL OR array_contains(present, column_index)")
+    position = ("file_path", "layout", "row_index", "column_index", "header")
+    return project(found, *position, value=cell_value("column_index", options))

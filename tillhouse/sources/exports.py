@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse import tables
 from tillhouse.tables import Field, Table, staging_table
@@ -46,7 +45,7 @@ class ExportFolder:
     def read(self, table: Table) -> DataFrame:
         if table in _STACKED:
             export, feed = _STACKED[table]
-            return self.read(export).where(F.col("feed") == feed).select(table.columns)
+            return self.read(export).where(f"feed = '{feed}'").selectExpr(*table.columns)
         return self.spark.read.schema(table.ddl).parquet(f"{self.folder}/{table.name}.parquet")
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:

@@ -9,7 +9,6 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.folders import Folder
 from tillhouse.sources.routing import DEPARTMENTS
@@ -23,8 +22,7 @@ def arrow_uri(hadoop_path: str) -> str:
 
 
 def _relative(scanned: DataFrame, root: str) -> DataFrame:
-    path = F.substr("path", F.lit(len(root) + 2))
-    return scanned.where(F.col("length") > 0).select(path.alias("file_path"), "content")
+    return scanned.where("length > 0").selectExpr(f"substring(path, {len(root) + 2}) AS file_path", "content")
 
 
 def _overlooked_files(spark: SparkSession, root: str) -> DataFrame:

@@ -2,65 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillhouse.sources.decoding import SKIPPED, SUCCESS, ReadOptions, cell_value, explode_records, file_name
+from tillhouse.functions.literals import first_case
+from tillhouse.operators.projection import derive, project
+from tillhouse.sources.decoding import FILE_NAME, SKIPPED, SUCCESS, ReadOptions, cell_value, explode_records
 from tillhouse.sources.routing import matched_headers, with_targets
 from tillhouse.tables import STAGING_TABLES, Table
 
-# `_ord` holds a file's number in its upper bits and the row's position in the file in these lower ones.
-_ROW_BITS = 32
+# A staged row's `_ord` is its file's number times this, plus its position in the file.
+ORDS_PER_FILE = 2**32
+ROW_INDEX = f"_ord % {ORDS_PER_FILE}"
 
 
 def judge_chunks(chunks: DataFrame) -> DataFrame:
     """Route decoded chunks and spell their headers for matching. A readable file with no target is skipped."""
-    unroutable = (F.col("status") == SUCCESS) & F.isnull("target_table")
-    return with_targets(chunks).withColumns(
-        {
-            "headers": matched_headers(),
-            "error": F.when(unroutable, "no route matches the file").otherwise(F.col("error")),
-            "status": F.when(unroutable, SKIPPED).otherwise(F.col("status")),
-        }
+    unroutable = f"status = '{SUCCESS}' AND target_table IS NULL"
+    return derive(
+        with_targets(chunks),
+        headers=matched_headers(),
+        error=f"if({unroutable}, 'no route matches the file', error)",
+        status=f"if({unroutable}, '{SKIPPED}', status)",
     )
 
 
 def summarize_files(judged: DataFrame) -> DataFrame:
     """One row per file: its target, outcome and size, and the columns it lacks or brings in excess."""
-    schemas = (
-        F.when(F.col("target_table") == table.name, " ".join(table.business_columns)) for table in STAGING_TABLES
+    schemas = ((f"target_table = '{table.name}'", " ".join(table.business_columns)) for table in STAGING_TABLES)
+    files = derive(
+        judged.where("first_row = 0"),
+        staged_rows=f"if(status = '{SUCCESS}', row_count, 0)",
+        expected=f"split({first_case(schemas)}, ' ')",
+        found="if(staged_rows > 0, array_remove(headers, 'raw_index'), NULL)",
     )
-    expected = F.split(F.coalesce(*schemas), " ")
-    staged_rows = F.when(F.col("status") == SUCCESS, F.col("row_count")).otherwise(0)
-    found = F.when(staged_rows > 0, F.array_remove("headers", "raw_index"))
-    return judged.where(F.col("first_row") == 0).select(
-        "file_path",
-        "department",
-        "extension",
-        "target_table",
-        "status",
-        staged_rows.alias("staged_rows"),
-        "error",
-        F.array_except(expected, found).alias("missing_columns"),
-        F.array_except(found, expected).alias("extra_columns"),
+    return project(
+        files,
+        *("file_path", "department", "extension", "target_table", "status", "staged_rows", "error"),
+        missing_columns="array_except(expected, found)",
+        extra_columns="array_except(found, expected)",
     )
 
 
 def schema_drift(summary: DataFrame) -> DataFrame:
     """One row per loaded file and column that is `missing` from it or `extra` in it."""
-    issues = F.create_map(F.lit("missing"), "missing_columns", F.lit("extra"), "extra_columns")
-    by_issue = summary.select("file_path", "target_table", F.explode(issues).alias("issue", "columns"))
-    return by_issue.select("file_path", "target_table", F.explode("columns").alias("column_name"), "issue")
-
-
-def first_ord(file_no: Column) -> Column:
-    """The `_ord` of a numbered file's first row."""
-    return F.shiftleft(file_no.cast("bigint"), _ROW_BITS)
-
-
-def row_index() -> Column:
-    """A staged row's position in its file, from 0."""
-    return F.col("_ord").bitwiseAND((1 << _ROW_BITS) - 1)
+    issues = "explode(map('missing', missing_columns, 'extra', extra_columns)) AS (issue, names)"
+    by_issue = project(summary, "file_path", "target_table", issues)
+    return project(by_issue, "file_path", "target_table", "explode(names) AS column_name", "issue")
 
 
 def staging_rows(judged: DataFrame, loads: DataFrame, table: Table, options: ReadOptions) -> DataFrame:
@@ -69,19 +56,16 @@ def staging_rows(judged: DataFrame, loads: DataFrame, table: Table, options: Rea
     Headers are matched to columns once per chunk, not per row. Of equal headers the leftmost counts.
     """
     texts = [name for name in table.columns if name in ("raw_index", *table.business_columns)]
-    places = {name: (F.array_position("headers", name) - 1).cast("int") for name in texts}
-    chunks = (
-        judged.where((F.col("target_table") == table.name) & (F.col("status") == SUCCESS))
-        .join(loads.select("target_table", "file_path", "file_no", "ingested_at"), ["target_table", "file_path"])
-        .withColumns({**places, "_source_file": file_name()})
-    )
-    values = {name: cell_value(name, options) for name in texts}
+    feeds_table = f"target_table = '{table.name}' AND status = '{SUCCESS}'"
+    files = project(loads.where(feeds_table), "file_path", "file_no", "ingested_at", _source_file=FILE_NAME)
+    places = {f"{name}_at": f"int(array_position(headers, '{name}')) - 1" for name in texts}
+    values = {name: cell_value(f"{name}_at", options) for name in texts}
     if "raw_index" in values:
-        position = F.col("row_index").cast("string")
-        values["raw_index"] = F.when(F.col("raw_index") >= 0, values["raw_index"]).otherwise(position)
-    return explode_records(chunks).select(
-        (first_ord(F.col("file_no")) + F.col("row_index")).alias("_ord"),
-        *(value.alias(name) for name, value in values.items()),
-        F.col("ingested_at").alias("_ingested_at"),
-        "_source_file",
+        values["raw_index"] = f"if(raw_index_at < 0, string(row_index), {values['raw_index']})"
+    return project(
+        explode_records(derive(judged.where(feeds_table).join(files, "file_path"), **places)),
+        _ord=f"file_no * {ORDS_PER_FILE} + row_index",
+        **values,
+        _ingested_at="ingested_at",
+        _source_file="_source_file",
     )

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillhouse import tables
-from tillhouse.functions.text import name_index_header, normalize_header
-from tillhouse.sources.decoding import ReadOptions, decode_files, extension, file_name
+from tillhouse.functions.literals import Sql, first_case, literal
+from tillhouse.functions.text import matches, name_index_header, normalize_header
+from tillhouse.operators.projection import derive
+from tillhouse.sources.decoding import EXTENSION, FILE_NAME, ReadOptions, decode_files
 from tillhouse.tables import Table
 
 
@@ -26,13 +25,13 @@ class Route:
     name_lacks: tuple[str, ...] = ()
     columns: tuple[str, ...] = ()
 
-    def matches(self, name: Column, columns: Column) -> Column:
+    def condition(self, name: Sql, columns: Sql) -> Sql:
         tests = [
-            *(name.contains(part) for part in self.name_has),
-            *(~name.contains(part) for part in self.name_lacks),
-            *(F.array_contains(columns, column) for column in self.columns),
+            *(f"contains({name}, {literal(part)})" for part in self.name_has),
+            *(f"NOT contains({name}, {literal(part)})" for part in self.name_lacks),
+            *(f"array_contains({columns}, {literal(column)})" for column in self.columns),
         ]
-        return reduce(operator.and_, tests) if tests else F.lit(True)
+        return " AND ".join(tests) or "true"
 
 
 # Each department's naming conventions. The first route that matches wins.
@@ -71,44 +70,37 @@ def tables_of(*departments: str) -> list[Table]:
     return list(dict.fromkeys(route.table for name in departments for route in ROUTES[name]))
 
 
-def department() -> Column:
-    return F.substring_index("file_path", "/", 1)
-
-
 def discover(files: DataFrame, departments: Iterable[str] = DEPARTMENTS) -> DataFrame:
     """The files that lie directly in a department's folder and are not hidden."""
-    path = F.col("file_path")
-    in_folder = reduce(operator.or_, (path.startswith(f"{name}/") for name in departments))
-    return files.where(in_folder & path.rlike(r"^[^/]++/[^./][^/]*+\z"))
+    in_folder = " OR ".join(f"startswith(file_path, {literal(name + '/')})" for name in departments)
+    return files.where(in_folder).where(matches("file_path", r"^[^/]++/[^./][^/]*+\z"))
 
 
-def matched_headers() -> Column:
+def matched_headers() -> Sql:
     """A file's headers as its department matches them: marketing and operations normalise theirs."""
-    normalized = F.transform("headers", normalize_header)
-    return (
-        F.when(department() == "marketing", F.transform(normalized, name_index_header))
-        .when(department() == "operations", normalized)
-        .otherwise(F.col("headers"))
-    )
+    normalized = normalize_header("header")
+    return f"""
+        CASE department
+            WHEN 'marketing' THEN transform(headers, header -> {name_index_header(normalized)})
+            WHEN 'operations' THEN transform(headers, header -> {normalized})
+            ELSE headers END"""
 
 
 def with_targets(files: DataFrame) -> DataFrame:
     """Add `department`, `extension` and `target_table`, null if none, to rows of `file_path` and `headers`."""
-    described = files.withColumns(
-        {
-            "department": department(),
-            "extension": extension(),
-            "_name": F.lower(file_name()),
-            "_columns": F.transform("headers", lambda header: F.lower(header)),
-        }
-    )
-    name, columns = F.col("_name"), F.col("_columns")
     targets = (
-        F.when((F.col("department") == owner) & route.matches(name, columns), route.table.name)
-        for owner, routes in ROUTES.items()
+        (f"department = '{department}' AND {route.condition('_name', '_columns')}", route.table.name)
+        for department, routes in ROUTES.items()
         for route in routes
     )
-    return described.withColumn("target_table", F.coalesce(*targets)).drop("_name", "_columns")
+    return derive(
+        files,
+        department="substring_index(file_path, '/', 1)",
+        extension=EXTENSION,
+        _name=f"lower({FILE_NAME})",
+        _columns="transform(headers, header -> lower(header))",
+        target_table=first_case(targets),
+    ).drop("_name", "_columns")
 
 
 def route_files(files: DataFrame, options: ReadOptions = ReadOptions()) -> DataFrame:

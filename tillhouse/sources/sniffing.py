@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillhouse.functions.text import name_index_header, normalize_header
+from tillhouse.functions.literals import Sql, first_case, literal
+from tillhouse.functions.text import extract, name_index_header, normalize_header, substitute
+from tillhouse.operators.projection import derive_once, project
 
 # The delimiters in use, by name. A tie goes to the earlier one.
 DELIMITERS = {"comma": ",", "tab": "\t", "semicolon": ";", "pipe": "|"}
@@ -14,40 +15,36 @@ SNIFFED_CHARACTERS = 4096
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
 
 
-def header_line(content: Column | str) -> Column:
-    """The first non-empty line at the start of a file, without any byte order mark."""
-    opening = F.make_valid_utf8(F.substring(content, 1, 4 * (SNIFFED_CHARACTERS + 1)).cast("string"))
-    text = F.substring(F.regexp_replace(opening, r"^\x{FEFF}", ""), 1, SNIFFED_CHARACTERS)
-    return F.regexp_extract(text, r"^(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)", 1)
+def header_line(content: Sql) -> Sql:
+    """The first non-empty line at the start of a file, without any byte order mark; null if there is none."""
+    opening = f"make_valid_utf8(string(substring({content}, 1, {4 * (SNIFFED_CHARACTERS + 1)})))"
+    unmarked = substitute(opening, r"^\x{FEFF}")
+    return extract(f"substring({unmarked}, 1, {SNIFFED_CHARACTERS})", r"^(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)")
 
 
-def delimiter_of(header: Column | str) -> Column:
+def delimiter_of(header: Sql) -> Sql:
     """The delimiter character that a header line uses most outside double quotes."""
-    bare = F.regexp_replace(header, r'"[^"]*+"?', "")
+    bare = substitute(header, '"[^"]*+"?')
     candidates = (
-        F.struct(
-            F.regexp_count(bare, F.lit(f"[{character}]")).alias("uses"),
-            F.lit(-position).alias("precedence"),
-            F.lit(character).alias("character"),
-        )
-        for position, character in enumerate(DELIMITERS.values())
+        f"struct(regexp_count({bare}, {literal(f'[{mark}]')}) AS uses, {-at} AS rank, {literal(mark)} AS mark)"
+        for at, mark in enumerate(DELIMITERS.values())
     )
-    return F.greatest(*candidates)["character"]
+    return f"greatest({', '.join(candidates)}).mark"
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.replace(F.regexp_extract(field, f"^{_QUOTED}", 1), F.lit('""'), F.lit('"'))
-    return F.concat(inside, F.regexp_replace(field, f"^{_QUOTED}", ""))
+def _unquote(field: Sql) -> Sql:
+    inside = substitute(f"regexp_extract({field}, {literal('^' + _QUOTED)}, 1)", '""', '"')
+    return f"concat({inside}, {substitute(field, '^' + _QUOTED)})"
 
 
 def sniff(files: DataFrame) -> DataFrame:
     """For each delimited file, the name of its delimiter and its normalised headers."""
-    lines = files.select("file_path", header_line("content").alias("line"))
-    line, character = F.col("line"), F.col("character")
-    field_pattern = F.format_string(f"[%1$s]((?:{_QUOTED})?[^%1$s]*+)", character)
-    fields = F.regexp_extract_all(F.when(line != "", F.concat(character, line)).otherwise(""), field_pattern, 1)
-    return lines.withColumn("character", delimiter_of(line)).select(
+    lines = derive_once(project(files, "file_path", line=header_line("content")), mark=delimiter_of("line"))
+    field_pattern = f"format_string({literal(f'[%1$s]((?:{_QUOTED})?[^%1$s]*+)')}, mark)"
+    fields = f"regexp_extract_all(coalesce(mark || line, ''), {field_pattern}, 1)"
+    return project(
+        lines,
         "file_path",
-        F.coalesce(*(F.when(character == used, name) for name, used in DELIMITERS.items())).alias("delimiter"),
-        F.transform(fields, lambda field: name_index_header(normalize_header(_unquote(field)))).alias("headers"),
+        delimiter=first_case((f"mark = {literal(mark)}", name) for name, mark in DELIMITERS.items()),
+        headers=f"transform({fields}, field -> {name_index_header(normalize_header(_unquote('field')))})",
     )

@@ -7,9 +7,8 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import timestamp_literal
+from tillhouse.functions.literals import literal
 from tillhouse.tables import Table, TableSource
 
 
@@ -26,7 +25,7 @@ class Overlay:
 
 def split_at(staging: TableSource, moment: datetime, *split: Table) -> tuple[Overlay, Overlay]:
     """Staging with only the rows of some tables that landed before a moment, and with only the others."""
-    earlier = F.col("_ingested_at") < timestamp_literal(moment)
+    earlier = f"_ingested_at < {literal(moment)}"
     before = {table: staging.read(table).where(earlier) for table in split}
-    since = {table: staging.read(table).where(~earlier) for table in split}
+    since = {table: staging.read(table).where(f"NOT {earlier}") for table in split}
     return Overlay(staging, before), Overlay(staging, since)

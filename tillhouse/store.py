@@ -14,18 +14,24 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.folders import Folder
 from tillhouse.operators.constraints import REJECT_FIELDS, REJECTED, conform, list_violations
 from tillhouse.operators.joins import stack, without_known
+from tillhouse.operators.projection import derive, observed
 from tillhouse.runtime import materialize
-from tillhouse.tables import CORE_TABLES, FACT_TABLES, Table, dependents
+from tillhouse.tables import CORE_TABLES, FACT_TABLES, Field, Table, dependents
 
 log = logging.getLogger(__name__)
 
 _MARKER = "_LOADED"
+# What a data file's path tells about its rows.
+_ORIGINS = {
+    "table_name": "split_part(_metadata.file_path, '/', -4)",
+    "load_no": "int(split_part(split_part(_metadata.file_path, '/', -3), '-', 1))",
+    REJECTED: f"split_part(_metadata.file_path, '/', -2) = '{REJECTED}=true'",
+}
 
 
 @dataclass
@@ -63,26 +69,27 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; empty if it was never written."""
-        return self._scan(table, self._data_folders(table, rejected=False))
+        return self._scan(table.fields, self._data_folders(table, rejected=False))
 
     def read_with_load_no(self, table: Table) -> DataFrame:
         """The table with `load_no`, the number of the write that stored each row."""
-        path = F.lit(None) if self.is_empty(table) else F.col("_metadata.file_path")
-        load_no = F.regexp_extract(path, r"/(\d++)-[a-z]++/[^/]++/[^/]++\z", 1).cast("int")
-        return self.read(table).withColumn("load_no", load_no)
+        return self._scan(table.fields, self._data_folders(table, rejected=False), "load_no")
 
-    def read_checked(self, table: Table) -> DataFrame:
-        """Accepted and rejected rows together, told apart by the column `rejected`."""
-        parts = (self.read(table), self.rejects(table).select(table.columns))
-        return stack(rows.withColumn(REJECTED, F.lit(rejected)) for rows, rejected in zip(parts, (False, True)))
+    def read_across(self, tables: Iterable[Table], *fields: Field) -> DataFrame:
+        """The accepted and rejected rows of many tables in one scan, with `table_name` and `rejected`.
+
+        A field is null in the tables that lack it.
+        """
+        folders = [folder for table in tables for folder in self._data_folders(table, rejected=None)]
+        return self._scan(fields, folders, "table_name", REJECTED)
 
     def is_empty(self, table: Table) -> bool:
         return not self._data_folders(table, rejected=False)
 
     def rejects(self, table: Table) -> DataFrame:
         """The rows that the table's current loads set aside, with their violations."""
-        layout = Table(table.layer, table.name, tuple(dict.fromkeys((*table.fields, *REJECT_FIELDS))))
-        return self._scan(layout, self._data_folders(table, rejected=True))
+        fields = dict.fromkeys((*table.fields, *REJECT_FIELDS))
+        return self._scan(fields, self._data_folders(table, rejected=True))
 
     def quarantine(self, tables: Iterable[Table] = (*CORE_TABLES, *FACT_TABLES)) -> DataFrame:
         """The rejects of several tables as one: a row per rejected row and offending column."""
@@ -90,7 +97,7 @@ class Store:
 
     def last_serial(self, table: Table) -> int:
         """The highest surrogate key in use, or 0."""
-        return 0 if self.is_empty(table) else self.read(table).agg(F.max(table.serial)).first()[0]
+        return 0 if self.is_empty(table) else self.read(table).agg({table.serial: "max"}).first()[0]
 
     def append(self, table: Table, rows: DataFrame) -> LoadReport:
         load = self._next_load(table, "append")
@@ -123,7 +130,7 @@ class Store:
         known = stack([self.read(table), self.rejects(table).withColumnRenamed("_ord", "_rejected_ord")])
         if REJECTED not in rows.columns:
             return without_known(rows, known, table.key)
-        marked = rows.withColumn("_rejected_ord", F.when(F.col(REJECTED), F.col("_ord")))
+        marked = derive(rows, _rejected_ord=f"if({REJECTED}, _ord, NULL)")
         return without_known(marked, known, table.key, "_rejected_ord").drop("_rejected_ord")
 
     def insert_absent(self, table: Table, rows: DataFrame) -> LoadReport:
@@ -146,9 +153,9 @@ class Store:
         base = max((at for at, load in enumerate(loads) if load.endswith("-replace")), default=0)
         return loads[base:]
 
-    def _data_folders(self, table: Table, rejected: bool) -> list[str]:
-        live = set(self._live_loads(table))
-        found = self._folder.glob(f"{table.layer}/{table.name}/*/{REJECTED}={str(rejected).lower()}")
+    def _data_folders(self, table: Table, rejected: bool | None) -> list[str]:
+        live, verdict = set(self._live_loads(table)), "*" if rejected is None else str(rejected).lower()
+        found = self._folder.glob(f"{table.layer}/{table.name}/*/{REJECTED}={verdict}") if live else []
         return [f"{self.root}/{folder}" for folder in found if folder.rpartition("/")[0] in live]
 
     def _next_load(self, table: Table, kind: str) -> str:
@@ -158,17 +165,16 @@ class Store:
     def _commit(self, load: str) -> None:
         self._folder.touch(f"{load}/{_MARKER}")
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        if not folders:
-            return conform(self.spark.range(0), table).limit(0)
-        return self.spark.read.schema(table.ddl).parquet(*folders)
+    def _scan(self, fields: Iterable[Field], folders: list[str], *origins: str) -> DataFrame:
+        schema = ", ".join(f"`{field.name}` {field.type}" for field in fields)
+        rows = self.spark.read.schema(schema).parquet(*folders)
+        described = derive(rows, **{name: _ORIGINS[name] for name in origins}) if origins else rows
+        return described if folders else described.limit(0)
 
     def _write(self, table: Table, rows: DataFrame, load: str) -> LoadReport:
         rows = conform(rows, table)
-        if REJECTED not in rows.columns:
-            rows = rows.withColumn(REJECTED, F.lit(False))
-        counts = Observation()
-        counted = rows.observe(counts, F.count("*").alias("rows"), F.count_if(REJECTED).alias("rejected"))
+        judged = rows if REJECTED in rows.columns else derive(rows, rejected="false")
+        counted, counts = observed(judged, rows="count(*)", rejected=f"count_if({REJECTED})")
         counted.write.partitionBy(REJECTED).parquet(f"{self.root}/{load}")
         written, rejected = counts.get["rows"], counts.get["rejected"]
         report = LoadReport(table.name, _load_no(load), written - rejected, rejected)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import iso_day
 from tillhouse.operators.joins import stack, without_known
+from tillhouse.operators.projection import aggregate, project
 from tillhouse.runtime import materialize
 from tillhouse.store import Store
 from tillhouse.streaming.batches import start_stream
@@ -38,22 +38,24 @@ def count_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
     and id, so neither a busy day nor a much repeated order rests on one task.
     """
     days = store.read(DAILY_ORDER_COUNTS)
-    if not days.where(F.col("batch_id") >= batch_id).isEmpty():
+    if not days.where(f"batch_id >= {batch_id}").isEmpty():
         return
-    grouped = batch.groupBy(iso_day("transaction_date").alias("order_day"), "order_id").agg(
-        F.count("*").alias("order_rows"), F.max("_ingested_at").alias("last_ingested_at")
+    identity = ("order_day", "order_id")
+    dated = project(batch, "order_id", "_ingested_at", order_day=iso_day("transaction_date"))
+    merged = aggregate(
+        dated, *identity, order_rows="count(*)", last_ingested_at="max(_ingested_at)", batch_id=f"{batch_id}L"
     )
-    landed = materialize(grouped.withColumn("batch_id", F.lit(batch_id)), spark=store.spark)
-    counted = store.read(COUNTED_ORDERS).where(F.col("batch_id") < batch_id)
-    first_seen = without_known(landed.where(F.col("order_id") != ""), counted, "order_day", "order_id")
-    load_no = store.append(COUNTED_ORDERS, first_seen).load_no
-    added = store.read_with_load_no(COUNTED_ORDERS).where(F.col("load_no") == load_no)
-    changes = stack([days, landed, added.select("order_day", F.lit(1).alias("distinct_orders"))])
-    updated = changes.groupBy("order_day").agg(
-        F.sum("order_rows").alias("order_rows"),
-        F.zeroifnull(F.sum("distinct_orders")).alias("distinct_orders"),
-        F.max("last_ingested_at").alias("last_ingested_at"),
-        F.max("batch_id").alias("batch_id"),
+    landed = materialize(merged, spark=store.spark)
+    counted = store.read(COUNTED_ORDERS).where(f"batch_id < {batch_id}")
+    report = store.append(COUNTED_ORDERS, without_known(landed.where("order_id != ''"), counted, *identity))
+    added = store.read_with_load_no(COUNTED_ORDERS).where(f"load_no = {report.load_no}")
+    updated = aggregate(
+        stack([days, landed, project(added, "order_day", distinct_orders="1L")]),
+        "order_day",
+        order_rows="sum(order_rows)",
+        distinct_orders="zeroifnull(sum(distinct_orders))",
+        last_ingested_at="max(last_ingested_at)",
+        batch_id="max(batch_id)",
     )
     store.replace(DAILY_ORDER_COUNTS, updated)
 

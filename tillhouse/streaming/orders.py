@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.jobs.star import load_order_facts, load_sales_facts
 from tillhouse.operators.constraints import accepted, conform
+from tillhouse.operators.projection import project
 from tillhouse.plans.line_items import hot_line_ids, weekly_line_items
 from tillhouse.plans.orders import first_landed_orders
 from tillhouse.rules import Rules
@@ -29,18 +30,18 @@ def load_landed_orders(
         store.insert_absent(CORE_ORDERS, checked)
         return
     new = materialize(store.absent(CORE_ORDERS, materialize(checked)))
-    orders = accepted(new)
+    orders = project(accepted(new), *CORE_ORDERS.columns)
 
     def store_deliveries() -> None:
-        load_order_facts(store, orders.select(CORE_ORDERS.columns), Rules.WEEKLY)
+        load_order_facts(store, orders, Rules.WEEKLY)
 
     def store_sales() -> None:
         hot = hot_line_ids(staging)["order_id"]
-        paired = weekly_line_items(staging, orders.select("order_id", "staged_id"), hot)
+        paired = weekly_line_items(staging, project(accepted(new), "order_id", "staged_id"), hot)
         lines = materialize(conform(paired, CORE_LINE_ITEMS))
         store.append(CORE_LINE_ITEMS, store.absent(CORE_LINE_ITEMS, lines))
-        sold = accepted(lines).select(CORE_LINE_ITEMS.columns)
-        load_sales_facts(store, sold, orders.select(CORE_ORDERS.columns), Rules.WEEKLY)
+        sold = project(accepted(lines), *CORE_LINE_ITEMS.columns)
+        load_sales_facts(store, sold, orders, Rules.WEEKLY)
 
     steps = {store_deliveries: deliveries, store_sales: sales}
     run_together(store.spark, *(step for step, wanted in steps.items() if wanted))
