@@ -8,11 +8,13 @@ from tillhouse.rules import Rules
 from tillhouse.runtime import session_builder
 from tillhouse.sources.decoding import ReadOptions
 from tillhouse.sources.exports import ExportFolder
+from tillhouse.sources.folder import DropFolder
 from tillhouse.store import Store
 
 __all__ = [
     "Backfill",
     "CoreView",
+    "DropFolder",
     "ExportFolder",
     "ReadOptions",
     "Rules",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,18 +13,23 @@ from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.projection import aggregate, derive, project
 from tillhouse.runtime import materialize, run_each, utc_now
 from tillhouse.sources.decoding import ReadOptions, decode_files
-from tillhouse.sources.folder import read_folder
+from tillhouse.sources.folder import DropFolder
 from tillhouse.sources.landing import ORDS_PER_FILE, judge_chunks, staging_rows, summarize_files
 from tillhouse.sources.routing import DEPARTMENTS, discover, tables_of
+from tillhouse.sources.splitting import rejoin_parts
 from tillhouse.store import LoadReport, Store
 from tillhouse.tables import FILE_CHECKS, FILE_LOADS, STAGING_TABLES, Table
 
-# A drop folder's path, or a frame with `file_path` and `content`.
-Files = DataFrame | str
+# A drop folder or its path, or a frame with `file_path` and `content`.
+Files = DropFolder | str | DataFrame
 
 
-def _as_frame(store: Store, files: Files) -> DataFrame:
-    return files if isinstance(files, DataFrame) else read_folder(store.spark, str(files))
+def _contents(store: Store, files: Files, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The content of the files that `choose` picks by path. A folder's other files are never opened."""
+    if isinstance(files, DataFrame):
+        return choose(files)
+    folder = files if isinstance(files, DropFolder) else DropFolder(store.spark, files)
+    return folder.fetch(choose(folder.list()))
 
 
 def _decode_and_number(
@@ -32,13 +37,18 @@ def _decode_and_number(
 ) -> tuple[DataFrame, DataFrame]:
     """Decode each file once. Files are numbered by path, and each gets its own time, rising in that order."""
     judged = materialize(judge_chunks(decode_files(files, options)), "target_table", spark=store.spark)
+    if "part_no" in files.columns:
+        judged = rejoin_parts(judged)
     loads = number_rows(summarize_files(judged), "file_no", ["file_path"], start=first_no)
     return judged, derive(loads, ingested_at=f"timestampadd(MICROSECOND, file_no, {literal(at or utc_now())})")
 
 
 def inspect_files(store: Store, files: Files, options: ReadOptions = ReadOptions()) -> LoadReport:
     """A dry run: record in `file_checks` what staging would make of each file, with any error."""
-    described = decode_files(discover(_as_frame(store, files)), options, records=False)
+    found = _contents(store, files, discover)
+    described = decode_files(found, options, records=False)
+    if "part_no" in found.columns:
+        described = rejoin_parts(materialize(described))
     return store.replace(FILE_CHECKS, summarize_files(judge_chunks(described)))
 
 
@@ -53,7 +63,7 @@ def stage_files(
 
     Each file's outcome goes to `file_loads`. A bad file adds no rows and stops nothing.
     """
-    found = discover(_as_frame(store, files), departments)
+    found = _contents(store, files, lambda listed: discover(listed, departments))
     judged, loads = _decode_and_number(store, found, options, store.last_serial(FILE_LOADS) + 1, at)
 
     def replace(table: Table) -> LoadReport:
@@ -90,7 +100,7 @@ def stage_new_files(
     unlisted = _unlisted_files(store, last_no)
     if unlisted is not None:
         last_no = unlisted.agg({"file_no": "max"}).first()[0] or last_no
-    found = store.absent(FILE_LOADS, discover(_as_frame(store, files)))
+    found = _contents(store, files, lambda listed: store.absent(FILE_LOADS, discover(listed)))
     judged, loads = _decode_and_number(store, found, options, last_no + 1, at)
     unstaged = loads if unlisted is None else loads.join(unlisted, "file_path", "left_anti")
 

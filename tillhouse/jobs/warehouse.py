@@ -29,7 +29,9 @@ class IncompleteBackfill(RuntimeError):
 
 
 def _load_dimensions(store: Store) -> None:
-    run_each(store.spark, partial(star.load_dimension, store, store), tables.DIMENSIONS)
+    # An entity that has never had a member leaves nothing to load and nothing to protect.
+    in_use = [each for each in tables.DIMENSIONS if not all(map(store.is_empty, (each, tables.ENTITY_OF[each])))]
+    run_each(store.spark, partial(star.load_dimension, store, store), in_use)
 
 
 def _load_by_batch_rules(store: Store, core: CoreView) -> None:

@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.literals import literal
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.projection import aggregate, derive, project
-from tillhouse.operators.skew import HotKeys, is_hot, shuffle_width
-
-_MAX_SALTS = 4096
+from tillhouse.operators.skew import HotKeys, is_hot, salt_count
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -31,8 +29,7 @@ def salted_join(
     """
     if not hot:
         return rows.join(side, key, how)
-    salts = min(4 * shuffle_width(rows.sparkSession), _MAX_SALTS)
-    ways = f"if({is_hot(key, hot)}, {salts}, 1)"
+    ways = f"if({is_hot(key, hot)}, {salt_count(rows.sparkSession)}, 1)"
     salted = derive(rows, _salt=f"pmod(hash({spread_by}), {ways})")
     copies = derive(side, _salt=f"explode(sequence(0, {ways} - 1))")
     return salted.join(copies, [key, "_salt"], how).drop("_salt")

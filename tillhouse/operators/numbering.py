@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.literals import Sql, literals
 from tillhouse.operators.projection import aggregate, derive, project
+from tillhouse.operators.skew import salt_count
 from tillhouse.runtime import materialize
 
 # `monotonically_increasing_id` keeps a row's position in its lower 33 bits and its partition above them.
@@ -61,12 +62,15 @@ def number_in_groups(
         numbers = {name: f"row_number() OVER ({window}) - 1" for name, window in windows.items()}
         return derive(rows.repartition(finest[0]), **numbers)
 
+    salts = salt_count(rows.sparkSession)
     numbered = placed = number_rows(rows, "_place", [*finest, *order_by])
     for name, keys in levels.items():
         group = f"struct({', '.join(keys)})"
-        firsts = materialize(aggregate(derive(placed, _group=group), "_group", _first="min(_place)"))
-        joined = numbered.join(firsts, F.expr(f"{group} = _group"))
-        numbered = derive(joined, **{name: "_place - _first"}).drop("_group", "_first")
+        spans = aggregate(derive(placed, _group=group), "_group", _first="min(_place)", _last="max(_place)")
+        # A copy of each group's start for every salt that its rows have keeps this join balanced too.
+        starts = materialize(derive(spans, _salt=f"explode(sequence(_first, least(_last, _first + {salts - 1})))"))
+        joined = numbered.join(starts, F.expr(f"{group} = _group AND _place % {salts} = _salt % {salts}"))
+        numbered = derive(joined, **{name: "_place - _first"}).drop(*starts.columns)
     return numbered.drop("_place")
 
 

@@ -20,12 +20,18 @@ NO_HOT_KEYS: HotKeys = frozenset()
 HOT_ROWS_SETTING = "spark.tillhouse.hotKeyRows"
 _DEFAULT_HOT_ROWS = 50_000
 _SIGHTINGS = 100
+_MAX_SALTS = 4096
 
 
 def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def salt_count(spark: SparkSession) -> int:
+    """Over how many salts a hot key is spread: enough to reach nearly every shuffle partition."""
+    return min(4 * shuffle_width(spark), _MAX_SALTS)
+
+
 def find_hot_keys(rows: DataFrame, *columns: str, **derived: Sql) -> dict[str, HotKeys]:
     """For each column, plain or derived, the values with more rows than an average shuffle partition.
 

@@ -47,6 +47,7 @@ _UNTYPED_LAYOUTS = ("csv", "excel", "html")
 _CHUNK_SCHEMA = pa.schema(
     {
         "file_path": pa.string(),
+        "part_no": pa.int64(),
         "status": pa.string(),
         "error": pa.string(),
         "layout": pa.string(),
@@ -83,16 +84,18 @@ def _decode(file_format: str, content: bytes, delimiter: str | None, trusted: bo
     return decoders[file_format](content)
 
 
-def _no_records(path: str, status: str, error: str) -> pa.Table:
-    chunk = {"file_path": path, "status": status, "error": error, "headers": [], "row_count": 0, "first_row": 0}
+def _no_records(file: dict, status: str, error: str) -> pa.Table:
+    chunk = {**file, "status": status, "error": error, "headers": [], "row_count": 0, "first_row": 0}
     return pa.Table.from_pylist([chunk], _CHUNK_SCHEMA)
 
 
-def _chunks(path: str, sheet: formats.Sheet, size: int) -> pa.Table:
-    shared = {"file_path": path, "status": SUCCESS, "layout": sheet.layout, "headers": sheet.headers}
+def _chunks(file: dict, sheet: formats.Sheet, size: int) -> pa.Table:
     chunks = [
         {
-            **shared,
+            **file,
+            "status": SUCCESS,
+            "layout": sheet.layout,
+            "headers": sheet.headers,
             "row_count": len(sheet.records),
             "first_row": first,
             "records": sheet.records[first : first + size],
@@ -104,15 +107,15 @@ def _chunks(path: str, sheet: formats.Sheet, size: int) -> pa.Table:
 
 
 def _decode_file(file: dict, trusted: bool, chunk_rows: int) -> pa.Table:
-    path = file["file_path"]
     if file["format"] is None:
-        return _no_records(path, SKIPPED, "the file type is not supported")
+        return _no_records(file, SKIPPED, "the file type is not supported")
     try:
         sheet = _decode(file["format"], file["content"], file["delimiter"], trusted)
-        return _chunks(path, sheet, chunk_rows) if sheet else _no_records(path, SKIPPED, "there is no table")
+        return _chunks(file, sheet, chunk_rows) if sheet else _no_records(file, SKIPPED, "there is no table")
     except Exception as error:
         # Damaged bytes can make a decoder raise nearly anything, and no file may stop the others.
-        return _no_records(path, FAILED, f"{type(error).__name__}: {str(error)!a:.500}")
+        reason = str(error).encode(errors="replace").decode()
+        return _no_records(file, FAILED, f"{type(error).__name__}: {reason}")
 
 
 def _decode_batches(
@@ -136,17 +139,22 @@ def _use_all_cores(files: DataFrame) -> DataFrame:
 
 
 def decode_files(files: DataFrame, options: ReadOptions = ReadOptions(), *, records: bool = True) -> DataFrame:
-    """Chunks for a frame of `file_path` and `content`. The extension picks the decoder.
+    """Chunks for a frame of `file_path`, `content` and, for split files, `part_no`. The extension picks the decoder.
 
     With `records` off, there is one row per file, with its outcome, headers and size only.
     """
     typed = derive(
-        _use_all_cores(project(files, "file_path", "content")),
+        files if "part_no" in files.columns else _use_all_cores(project(files, "file_path", "content", part_no="0L")),
         format=first_case((is_in(EXTENSION, endings), name) for name, endings in EXTENSIONS.items()),
         header=header_line("if(format = 'csv', content, NULL)"),
     )
     prepared = project(
-        typed, "file_path", "format", delimiter=delimiter_of("header"), content="if(format IS NULL, NULL, content)"
+        typed,
+        "file_path",
+        "part_no",
+        "format",
+        delimiter=delimiter_of("header"),
+        content="if(format IS NULL, NULL, content)",
     )
     fields = [field for field in _CHUNK_SCHEMA if records or field.name not in ("records", "members")]
     decode = partial(

@@ -11,7 +11,13 @@ from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.folders import Folder
+from tillhouse.functions.literals import is_in
+from tillhouse.operators.joins import stack
+from tillhouse.operators.projection import project
+from tillhouse.runtime import materialize
+from tillhouse.sources.decoding import EXTENSION, EXTENSIONS
 from tillhouse.sources.routing import DEPARTMENTS
+from tillhouse.sources.splitting import SPLITTABLE_FORMATS, read_in_parts, read_whole
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -21,44 +27,50 @@ def arrow_uri(hadoop_path: str) -> str:
     return quote(re.sub(r"^s3[an]:", "s3:", hadoop_path), safe="/:@")
 
 
-def _relative(scanned: DataFrame, root: str) -> DataFrame:
-    return scanned.where("length > 0").selectExpr(f"substring(path, {len(root) + 2}) AS file_path", "content")
-
-
-def _overlooked_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files that Spark's scans pass over: empty ones, and those whose names start with `_`."""
-    uri = arrow_uri(root)
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = FileSystem.from_uri(uri)
-        for department in (name for batch in batches for name in batch["department"].to_pylist()):
-            for entry in files.get_file_info(FileSelector(f"{base}/{department}", allow_not_found=True)):
-                if entry.is_file and (entry.size == 0 or entry.base_name.startswith("_")):
-                    yield pa.record_batch({"file_path": [f"{department}/{entry.base_name}"]})
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = FileSystem.from_uri(uri)
-        for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
-            with files.open_input_file(f"{base}/{path}") as file:
-                yield pa.record_batch({"file_path": [path], "content": [file.read()]})
-
-    departments = spark.createDataFrame(pa.table({"department": DEPARTMENTS}))
-    paths = departments.mapInArrow(list_folders, "file_path string")
-    spread = paths.repartition(spark.sparkContext.defaultParallelism, "file_path")
-    return spread.mapInArrow(fetch, "file_path string, content binary")
-
-
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_path`, relative to the folder, and `content` of every file in it."""
-    root = Folder(spark, folder).path
-    scanned = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="[!_]*").load(root)
-    return _relative(scanned, root).unionByName(_overlooked_files(spark, root))
-
-
-def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The folder's files as they are dropped. A stream does not see empty files or names starting with `_`."""
-    root = Folder(spark, folder).path
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _relative(reader.load(root), root)
+class DropFolder:
+    """Listing is kept apart from reading, so that files can be ruled out by name before a byte is fetched.
+
+    Executors reach the folder through Arrow's file systems (local, HDFS, S3, GCS and Azure). Spark's own scan
+    would pass over empty files and names that start with `_`, and cannot read a part of a file.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, part_bytes: int = 32 << 20):
+        self.spark = spark
+        self.root = Folder(spark, str(path)).path
+        self.part_bytes = part_bytes
+
+    def list(self) -> DataFrame:
+        """The `file_path` and `size` of the files now in the departments' folders."""
+        uri = arrow_uri(self.root)
+
+        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, base = FileSystem.from_uri(uri)
+            present = {entry.base_name for entry in files.get_file_info(FileSelector(base)) if not entry.is_file}
+            for department in present.intersection(name for batch in batches for name in batch[0].to_pylist()):
+                found = [entry for entry in files.get_file_info(FileSelector(f"{base}/{department}")) if entry.is_file]
+                paths = pa.array([f"{department}/{entry.base_name}" for entry in found], pa.string())
+                yield pa.record_batch({"file_path": paths, "size": pa.array([e.size for e in found], pa.int64())})
+
+        departments = self.spark.createDataFrame(pa.table({"department": DEPARTMENTS}))
+        return materialize(departments.mapInArrow(list_folders, "file_path string, size bigint"))
+
+    def watch(self, files_per_batch: int | None = None) -> DataFrame:
+        """The listing as a stream. It does not see empty files or names that start with `_`."""
+        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        dropped = reader.option("recursiveFileLookup", True).load(self.root)
+        return project(dropped, file_path=f"substring(path, {len(self.root) + 2})", size="length")
+
+    def fetch(self, listed: DataFrame) -> DataFrame:
+        """The `content` of listed files by `file_path` and `part_no`. Unsupported files are not opened."""
+        uri = arrow_uri(self.root)
+        supported = is_in(EXTENSION, (ending for endings in EXTENSIONS.values() for ending in endings))
+        split = f"(size > {self.part_bytes} AND {is_in(EXTENSION, SPLITTABLE_FORMATS)})"
+        return stack(
+            [
+                read_whole(listed.where(f"{supported} AND NOT {split}"), uri),
+                read_in_parts(listed.where(split), uri, self.part_bytes),
+                project(listed.where(f"NOT {supported}"), "file_path", part_no="0L"),
+            ]
+        )

@@ -63,7 +63,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self._folder = Folder(spark, root)
+        self._folder = Folder(spark, str(root))
         self._lock = threading.RLock()
         self.root = self._folder.path
 

@@ -6,13 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.jobs.staging import stage_new_files
+from tillhouse.runtime import materialize
 from tillhouse.sources.decoding import ReadOptions
+from tillhouse.sources.folder import DropFolder
+from tillhouse.sources.routing import discover
 from tillhouse.store import Store
 from tillhouse.streaming.batches import start_stream
 
 
 def stream_files(
-    files: DataFrame, store: Store, options: ReadOptions = ReadOptions(), *, every: str | None = None
+    files: DropFolder | DataFrame, store: Store, options: ReadOptions = ReadOptions(), *, every: str | None = None
 ) -> StreamingQuery:
-    """Stage each file of a stream of `file_path` and `content` once, and list it in `file_loads`."""
-    return start_stream(files, store, "files", lambda batch, _: stage_new_files(store, batch, options), every)
+    """Stage each arriving file once and list it in `file_loads`.
+
+    `files` is a folder to watch, or a stream of `file_path` and `content`.
+    """
+    watches_folder = isinstance(files, DropFolder)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        if watches_folder:
+            batch = files.fetch(materialize(discover(batch), spark=store.spark))
+        stage_new_files(store, batch, options)
+
+    return start_stream(files.watch() if watches_folder else files, store, "files", load, every)
