@@ -28,7 +28,8 @@ def json_rows_file(headers, rows):
 
 
 def json_columns_file(headers, rows):
-    return json.dumps({name: {str(n): row[at] for n, row in enumerate(rows)} for at, name in enumerate(headers)}).encode()
+    columns = {name: {str(n): row[at] for n, row in enumerate(rows)} for at, name in enumerate(headers)}
+    return json.dumps(columns).encode()
 
 
 def arrow_file(table, **options):

@@ -63,7 +63,7 @@ def test_quantiles_are_real_totals_of_nearly_the_right_rank(spark, data_dir):
     )
     months = dict(duck(data_dir).sql(with_definitions(select)).fetchall())
     found = tuples(business.approx_order_value_quantiles(spark, data_dir))
-    assert {period: orders for period, orders, *_ in found} == {period: len(totals) for period, totals in months.items()}
+    assert [row[:2] for row in found] == sorted((period, len(totals)) for period, totals in months.items())
     for period, orders, *estimates in found:
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
             first, last = bisect_left(months[period], estimate) + 1, bisect_right(months[period], estimate)
@@ -109,6 +109,7 @@ def test_later_outcomes_do_not_leak_into_scores(spark, data_dir):
 
 @pytest.mark.parametrize("examples", [0, 50])
 def test_every_row_gets_a_score_however_little_was_learnt(spark, examples):
-    model = RateModel.fit(spark.range(examples).selectExpr("id", "'seen' AS kind", "true AS hit"), "hit", ["kind"], "id")
+    history = spark.range(examples).selectExpr("id", "'seen' AS kind", "true AS hit")
+    model = RateModel.fit(history, "hit", ["kind"], "id")
     scored = tuples(model.score(frame(spark, id=[1, 2, 3], kind=["seen", "new", None]), "chance", "id"), "chance")
     assert len(scored) == 3 and all(0 < chance < 1 for (chance,) in scored)

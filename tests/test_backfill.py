@@ -14,7 +14,8 @@ THREE_WEEKS = {
 
 
 def planned(exports, store, *dates):
-    backfill = Backfill(exports({tables.RAW_ORDERS: records("order_id transaction_date", *(("O", d) for d in dates))}), store)
+    orders = [{"order_id": "O", "transaction_date": text} for text in dates]
+    backfill = Backfill(exports({tables.RAW_ORDERS: orders}), store)
     backfill.start()
     return tuples(backfill.tracker(), *weeks.WINDOW_COLUMNS, "planned_count", "order_count", "status")
 

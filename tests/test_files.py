@@ -160,7 +160,10 @@ def test_routing(spark):
 def test_sniffing(spark):
     cases = {
         b"": ("comma", []),
-        b"\xef\xbb\xbf\r\n\n; Delay in--Days ;Unnamed: 3\r\n1,2,3,4": ("semicolon", ["raw_index", "delay_in_days", "raw_index"]),
+        b"\xef\xbb\xbf\r\n\n; Delay in--Days ;Unnamed: 3\r\n1,2,3,4": (
+            "semicolon",
+            ["raw_index", "delay_in_days", "raw_index"],
+        ),
         b'"a,b,""c"""|d|': ("pipe", ['a,b,"c"', "d", "raw_index"]),
         b"a;b\tc": ("tab", ["a;b", "c"]),
         b"caf\xe9": ("comma", ["caf\N{REPLACEMENT CHARACTER}"]),

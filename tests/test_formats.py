@@ -53,13 +53,14 @@ def test_unreadable_json(content):
 
 
 def test_parquet_values_as_text():
+    moments = [datetime(2024, 3, 9), datetime(2024, 3, 9, 1, 2, 3, 400)]
     table = pa.table(
         {
             "whole": [2**62, None],
             "double": [1e22, float("nan")],
             "single": pa.array([0.1, None], pa.float32()),
             "day": [date(987, 6, 5), None],
-            "moment": pa.array([datetime(2024, 3, 9), datetime(2024, 3, 9, 1, 2, 3, 400)], pa.timestamp("ns", "+09:00")),
+            "moment": pa.array(moments, pa.timestamp("ns", "+09:00")),
             "text": pa.array(["nan", ""]).dictionary_encode(),
         }
     )
@@ -81,6 +82,11 @@ def test_pickled_layouts(data):
     assert formats.decode_pickle(pickle.dumps(data))[1:3] == (["a", "b"], [["007", "3.0"], [None, None]])
 
 
+def test_a_pickled_frame_may_have_typed_columns():
+    typed = pd.DataFrame({"at": pd.to_datetime(["2024-03-09 14:05", None]), "taken": [True, False]})
+    assert formats.decode_pickle(pickle.dumps(typed)).records == [["2024-03-09 14:05:00", "True"], [None, "False"]]
+
+
 @pytest.mark.parametrize("data", ["text", [1], {"a": [1], "b": []}, {"a": [[1]]}])
 def test_a_pickle_must_hold_a_table(data):
     with pytest.raises(ValueError):

@@ -14,7 +14,8 @@ CASES = {
     "trim": (text.trim("x"), {"\t a b\xa0\n": "a b", "\N{EM SPACE}": "", "\x1fa": "\x1fa", None: None}),
     "category": (
         text.category("x"),
-        {"ready_made": "Ready_Made", " KID'S  wear": "Kid'S  Wear", "3d": "3D", "éCLAIR": "Éclair", "NAN": None, "": ""},
+        {"ready_made": "Ready_Made", " KID'S  wear": "Kid'S  Wear", "3d": "3D", "éCLAIR": "Éclair"}
+        | {"NAN": None, "": ""},
     ),
     "gender": (gender("x"), {"non-binary": "Non-Binary", " MALE ": "Male", "m": None}),
     "attribute": (text.attribute("x"), {" nan": None, "None": None, "NaN": "NaN", " ": ""}),
@@ -23,8 +24,8 @@ CASES = {
     "token": (f"length({text.card_token('x')})", {"NaN": None, None: None, " nan": 64, "": 64}),
     "price": (
         numbers.to_cents(numbers.money("x")),
-        {"$1,234.50": Decimal("1234.50"), "₱ 99": 99, "33.975": Decimal("33.98"), "-.005": Decimal("-0.01"), "1.5e2": 150}
-        | {"0.004" + "9" * 50: 0, "1e-999999999": 0, "0e999": 0}
+        {"$1,234.50": Decimal("1234.50"), "₱ 99": 99, "33.975": Decimal("33.98"), "-.005": Decimal("-0.01")}
+        | {"1.5e2": 150, "0.004" + "9" * 50: 0, "1e-999999999": 0, "0e999": 0}
         | dict.fromkeys(["free", "nan", "4d", "1 2", "", "99999999.995", "1e999999999999", "١٢"]),
     ),
     "is_positive": (
@@ -38,7 +39,8 @@ CASES = {
     ),
     "strict_quantity": (
         numbers.to_whole(numbers.strict_quantity("x")),
-        {"4pcs": 4, "4.7": 4, "1e2": 100, "1e2pcs": 1, "-2": -2, "-.5": 0, "3." + "9" * 40: 3, "2147483647.9": 2**31 - 1}
+        {"4pcs": 4, "4.7": 4, "1e2": 100, "1e2pcs": 1, "-2": -2, "-.5": 0}
+        | {"3." + "9" * 40: 3, "2147483647.9": 2**31 - 1}
         | dict.fromkeys(["x3", "-2pcs", "abc", None, "2147483648"]),
     ),
     "lenient_quantity": (
@@ -49,8 +51,10 @@ CASES = {
     "weekly_flag": (numbers.is_nonzero(numbers.number("x")), {"-1": True, "0.5": True, "0.0": False, "yes": False}),
     "timestamp": (
         dates.parse_timestamp("x"),
-        dict.fromkeys(["2024-03-09", " 2024/3/9\n", "03/09/2024", "20240309", "MAR 9, 2024", "9 mar 2024"], datetime(2024, 3, 9))
-        | {"13/04/2024 7:05": datetime(2024, 4, 13, 7, 5), "2024-03-09T14:05:06.25": datetime(2024, 3, 9, 14, 5, 6, 250000)}
+        dict.fromkeys(["2024-03-09", " 2024/3/9\n", "03/09/2024", "20240309"], datetime(2024, 3, 9))
+        | dict.fromkeys(["MAR 9, 2024", "9 mar 2024"], datetime(2024, 3, 9))
+        | {"13/04/2024 7:05": datetime(2024, 4, 13, 7, 5)}
+        | {"2024-03-09T14:05:06.25": datetime(2024, 3, 9, 14, 5, 6, 250000)}
         | {"0001-01-01": datetime.min, "2018-11-04 0:30": datetime(2018, 11, 4, 0, 30)}
         | dict.fromkeys(["2024-02-30", "2024-3-9", "2024", "0000-01-01", "13/13/2024", "9 Mrz 2024", "today", None])
         | dict.fromkeys(["2024-03-09 24:00", "2024-03-09 1:02:60", "2024-03-09 1:02Z", "2024-03-09 1:02:03.1234567"]),

@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import settings
 from tillhouse import CoreView, ExportFolder, Rules, tables
+from tillhouse.plans.dimensions import dimension_members
 from tillhouse.queries import business, cleaning, files
 
 
@@ -52,3 +53,12 @@ def test_unused_columns_are_not_read(spark, data_dir, plan_of):
 
 def test_routing_by_name_reads_no_content(spark, data_dir, plan_of):
     assert "ReadSchema: struct<file_path:string>" in plan_of(files.route_source_files(spark, data_dir))
+
+
+@pytest.mark.parametrize("rules", Rules)
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, data_dir, capsys, rules):
+    core = CoreView(ExportFolder(spark, data_dir), rules)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for rows in (*map(core.checked, tables.CORE_TABLES), *(dimension_members(core, d) for d in tables.DIMENSIONS)):
+            rows.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000

@@ -9,7 +9,7 @@ from tests.support import frame, tuples
 from tillhouse import tables
 from tillhouse.operators.constraints import check, overflow
 from tillhouse.operators.projection import derive
-from tillhouse.runtime import scratch_path
+from tillhouse.runtime import run_together, scratch_path, scratch_scope
 from tillhouse.tables import CORE_LINE_ITEMS, CORE_ORDERS, CORE_PRODUCTS, CORE_USERS
 
 
@@ -45,7 +45,18 @@ def test_stored_rows_win_and_a_replay_adds_neither_rows_nor_rejects(spark, store
     later = products(spark, (3, "P1", "7"), (4, "P2", "2"), (5, "P3", "1e9"))
     reports = [store.insert_absent(CORE_PRODUCTS, later) for _ in range(2)]
     assert [(report.stored, report.rejected) for report in reports] == [(1, 1), (0, 0)]
-    assert tuples(store.read_with_load_no(CORE_PRODUCTS), "product_id", "price", "load_no") == [("P1", 1, 1), ("P2", 2, 2)]
+    stored = store.read_with_load_no(CORE_PRODUCTS)
+    assert tuples(stored, "product_id", "price", "load_no") == [("P1", 1, 1), ("P2", 2, 2)]
+
+
+def test_compaction_keeps_rows_rejects_and_dependents(spark, store):
+    store.append(CORE_PRODUCTS, products(spark, (1, "P1", "1"), (2, "P2", "1e9")))
+    store.append(CORE_PRODUCTS, products(spark, (3, "P3", "3")))
+    store.append(CORE_LINE_ITEMS, frame(spark, line_item_id=["L"]))
+    before = tuples(store.read(CORE_PRODUCTS)), tuples(store.quarantine([CORE_PRODUCTS]))
+    store.compact(CORE_PRODUCTS)
+    assert (tuples(store.read(CORE_PRODUCTS)), tuples(store.quarantine([CORE_PRODUCTS]))) == before
+    assert len(store.superseded_folders(CORE_PRODUCTS)) == 2 and not store.is_empty(CORE_LINE_ITEMS)
 
 
 def test_replacing_a_parent_empties_all_its_descendants_and_no_others(spark, store):
@@ -76,3 +87,14 @@ def test_scratch_space_is_the_shared_folder_and_a_cluster_must_name_one(spark):
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(cluster, "probe")
+
+
+def test_a_scope_releases_only_the_scratch_folders_made_inside_it(spark):
+    def made():
+        return Path(scratch_path(spark, "probe").removeprefix("file:"))
+
+    outside = made()
+    with scratch_scope():
+        inside = [made(), *run_together(spark, made, made)]
+        assert all(folder.exists() for folder in inside)
+    assert outside.exists() and not any(folder.exists() for folder in inside)

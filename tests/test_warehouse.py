@@ -1,6 +1,5 @@
 """Whole jobs on small, hand-worked inputs, and the refresh from files."""
 
-from datetime import datetime
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -20,7 +19,8 @@ from tillhouse.tables import CORE_LINE_ITEMS, CORE_ORDERS, CORE_PRODUCTS, FACT_C
 
 
 def test_a_bad_first_row_hides_later_copies_and_every_row_is_accounted_for(exports, store):
-    rows = [("P1", "a", "free"), ("P1", "a", "5"), (" P2", "b", "3"), ("P2", "b", "4"), ("P3", "nan", "1"), ("P4", "d", "1e9")]
+    rows = [("P1", "a", "free"), ("P1", "a", "5"), (" P2", "b", "3"), ("P2", "b", "4")]
+    rows += [("P3", "nan", "1"), ("P4", "d", "1e9")]
     staging = exports({tables.RAW_PRODUCTS: records("product_id product_name price", *rows)})
     report = load_entity(store, CoreView(staging), CORE_PRODUCTS)
     assert tuples(store.read(CORE_PRODUCTS), "product_id", "price") == [("P2", 3)]
@@ -41,7 +41,8 @@ def test_pairing(exports, rules, prices, expected):
     rows[tables.RAW_PRODUCTS] = records("product_id product_name price", ("A", "a", "1"), ("B", "b", "1"))
     rows[tables.RAW_LINE_PRODUCTS] = records("order_id product_id", ("O1", "A"), ("O1", "B"))
     rows[tables.RAW_LINE_PRICES] = records("order_id price quantity", *(("O1", price, "1") for price in prices))
-    assert tuples(CoreView(exports(rows), rules).read(CORE_LINE_ITEMS), "line_item_id", "product_id", "price") == expected
+    lines = CoreView(exports(rows), rules).read(CORE_LINE_ITEMS)
+    assert tuples(lines, "line_item_id", "product_id", "price") == expected
 
 
 def test_an_empty_core_table_never_wipes_a_dimension(exports, store):
@@ -57,21 +58,23 @@ def test_an_empty_core_table_never_wipes_a_dimension(exports, store):
 def test_a_late_campaign_is_restated_and_the_sales_keep_their_keys_right(exports, store):
     rows = small_shop(O1=("2024-01-10", "C1", "100", "2"), O3=("2024-01-11", "C0", "10.25", "1"))
     rebuild(exports(rows), store)
+    full, half = Decimal("10.25"), Decimal("5.13")
     amounts = ("order_id", "campaign_key", "order_discount_amount", "order_net_amount")
-    assert tuples(store.read(FACT_CAMPAIGN_RESPONSE), *amounts) == [("O1", 1, 20, 180), ("O3", None, 0, Decimal("10.25"))]
+    assert tuples(store.read(FACT_CAMPAIGN_RESPONSE), *amounts) == [("O1", 1, 20, 180), ("O3", None, 0, full)]
 
     rows[tables.RAW_CAMPAIGNS] += records("campaign_id campaign_name discount", ("C0", "Late", "50"))
     changed = restate_campaigns(store, CoreView(exports(rows)))
 
-    half = Decimal("5.13")
-    assert tuples(changed, "order_id", "net_before", "net_after") == [("O3", Decimal("10.25"), half)]
+    assert tuples(changed, "order_id", "net_before", "net_after") == [("O3", full, half)]
     assert tuples(store.read(FACT_CAMPAIGN_RESPONSE), *amounts) == [("O1", 2, 20, 180), ("O3", 1, half, half)]
     assert tuples(store.read(FACT_SALES), "order_id", "campaign_key") == [("O1", 2), ("O3", 1)]
 
 
 def test_a_delivery_inserts_new_orders_once(exports, store):
     content = b"order_id,user_id,transaction date\nO1,U9,2025-01-01\nO2,U2,2025-01-02\n"
-    delivery = records("file_path content", ("operations/order_data.csv", content), ("operations/order_data.json", b"["))
+    # The second file is cut off on purpose.
+    files = {"operations/order_data.csv": content, "operations/order_data.json": b"["}
+    delivery = records("file_path content", *files.items())
     folder = exports(small_shop(O1=("2024-01-10", None, "1", "1")) | {SOURCE_FILES: delivery})
     load_orders(store, CoreView(folder))
     first, second = (load_delivery(folder.read(SOURCE_FILES), store) for _ in range(2))
@@ -81,8 +84,8 @@ def test_a_delivery_inserts_new_orders_once(exports, store):
 
 
 def test_reloaded_dimensions_equal_two_separate_builds(spark, data_dir):
-    early = "_ingested_at < '2024-07-01'"
-    versions = duck(data_dir, biz_products_raw=early, cust_user_profiles_raw=early, cust_jobs_cards_raw=early), duck(data_dir)
+    feeds = ("biz_products_raw", "cust_user_profiles_raw", "cust_jobs_cards_raw")
+    versions = duck(data_dir, **dict.fromkeys(feeds, "_ingested_at < '2024-07-01'")), duck(data_dir)
     usage = " UNION ALL ".join(
         f"SELECT '{name}', {name}_id, {name}_key, count(sales_key) FROM dim_{name} "
         f"LEFT JOIN fact_sales_weekly USING ({name}_key) GROUP BY 2, 3"
@@ -90,8 +93,9 @@ def test_reloaded_dimensions_equal_two_separate_builds(spark, data_dir):
     )
     found = loads.reload_dimensions_with_new_members(spark, data_dir)
     for age, version in zip(("old", "new"), versions):
-        members = tuples(found.where(f"{age}_key IS NOT NULL"), "dimension", "business_id", f"{age}_key", f"{age}_sales_rows")
-        assert members == sorted(version.sql(with_definitions(usage)).fetchall())
+        members = found.where(f"{age}_key IS NOT NULL")
+        expected = sorted(version.sql(with_definitions(usage)).fetchall())
+        assert tuples(members, "dimension", "business_id", f"{age}_key", f"{age}_sales_rows") == expected
 
 
 def export_staging(store, folder):
@@ -129,7 +133,8 @@ def test_the_refresh_from_files_equals_sql_over_its_staging_and_can_be_repeated(
         for source in (duck(data_dir), staged)
     )
     assert set(tuples(loads.load_delivered_orders(spark, data_dir))) == {
-        (*stored[order_id], "ignored") if order_id in stored else (*row, "inserted") for order_id, row in delivered.items()
+        (*stored[order_id], "ignored") if order_id in stored else (*row, "inserted")
+        for order_id, row in delivered.items()
     }
     for name in ("campaign_performance", "sales_by_customer_segment", "orphan_references", "campaign_response_stats"):
         assert set(tuples(STORED_REPORTS[name](store))) == set(staged.sql(expected_sql(name)).fetchall())

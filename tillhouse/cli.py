@@ -21,7 +21,7 @@ from tillhouse.sources.routing import DEPARTMENTS
 from tillhouse.store import Store
 from tillhouse.streaming.files import stream_files
 from tillhouse.streaming.orders import stream_orders
-from tillhouse.tables import FILE_CHECKS, RAW_ORDERS, TableSource
+from tillhouse.tables import FILE_CHECKS, FILE_LOADS, RAW_ORDERS, WAREHOUSE_TABLES, TableSource
 
 Arguments = argparse.Namespace
 
@@ -89,6 +89,14 @@ def _watch_orders(store: Store, arguments: Arguments) -> DataFrame:
     return STORED_REPORTS["contents"](store)
 
 
+def _compact(store: Store, arguments: Arguments) -> DataFrame:
+    """merge each table's loads into one"""
+    for table in (*WAREHOUSE_TABLES, FILE_LOADS):
+        if not store.is_empty(table):
+            store.compact(table)
+    return STORED_REPORTS["contents"](store)
+
+
 def _report(store: Store, arguments: Arguments) -> DataFrame:
     """run a report on the stored tables"""
     return STORED_REPORTS[arguments.name](store)
@@ -117,6 +125,7 @@ _COMMANDS: dict[str, tuple[Callable[[Store, Arguments], DataFrame], str]] = {
     "restate": (_restate, "--exports"),
     "watch-files": (_watch_files, "folder --trust-pickles --every"),
     "watch-orders": (_watch_orders, "folder --every"),
+    "compact": (_compact, ""),
     "report": (_report, "name"),
 }
 

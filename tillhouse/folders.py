@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -24,9 +26,18 @@ class Folder:
         """Create an empty file, failing if it exists."""
         self._files.create(self._path_class(self._root, name), False).close()
 
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
+
+class TemporaryFolder(Folder):
+    """A folder made here under a fresh random name. It is the only kind that this library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
         if self._files.exists(self._root):
             raise FileExistsError(self.path)
         self._files.mkdirs(self._root)
         self._files.deleteOnExit(self._root)
+
+    def release(self) -> None:
+        """Remove the folder now, not when the application ends."""
+        self._files.cancelDeleteOnExit(self._root)
+        self._files.delete(self._root, True)

@@ -7,8 +7,8 @@ conversion that gives null for a non-null number text has overflowed.
 
 from __future__ import annotations
 
-from tillhouse.functions.literals import Sql
-from tillhouse.functions.text import PADDING, extract, matches, substitute
+from tillhouse.functions.literals import Sql, literal
+from tillhouse.functions.text import PADDING, extract, matches
 from tillhouse.tables import MONEY, MONEY_TOTAL, PERCENT
 
 # Currency signs and the thousands separator that prices may carry.
@@ -24,7 +24,9 @@ def number(text: Sql) -> Sql:
 
 def money(text: Sql) -> Sql:
     """The number text of a price such as `$1,234.50`."""
-    return number(substitute(text, f"[{PRICE_SYMBOLS}]"))
+    for symbol in PRICE_SYMBOLS:
+        text = f"replace({text}, {literal(symbol)})"
+    return number(text)
 
 
 def strict_quantity(text: Sql) -> Sql:

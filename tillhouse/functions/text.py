@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from tillhouse.functions.literals import Sql, is_in, literal
 
 # The characters with the Unicode White_Space property.
@@ -39,7 +41,7 @@ def null_tokens(text: Sql, *tokens: str, any_case: bool = False) -> Sql:
 
 def restrict_to(text: Sql, *allowed: str) -> Sql:
     """Keep the listed values and turn all others into null."""
-    return f"if({is_in(text, allowed)}, {text}, NULL)"
+    return extract(text, rf"^({'|'.join(map(re.escape, allowed))})\z")
 
 
 def is_missing(text: Sql) -> Sql:

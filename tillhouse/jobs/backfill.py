@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import on_days
 from tillhouse.functions.literals import Sql, literal
-from tillhouse.jobs.star import extend_calendar, load_order_facts, load_sales_facts
+from tillhouse.jobs.star import load_calendar, load_order_facts, load_sales_facts
 from tillhouse.operators.constraints import conform
 from tillhouse.operators.projection import aggregate, derive, project
 from tillhouse.plans import weeks
 from tillhouse.plans.line_items import hot_line_ids, weekly_line_items
 from tillhouse.plans.orders import order_load_days, weekly_orders
 from tillhouse.rules import Rules
-from tillhouse.runtime import materialize, run_each, run_together, utc_now
+from tillhouse.runtime import materialize, run_each, run_together, scratch_scope, utc_now
 from tillhouse.store import LoadReport, Store
 from tillhouse.tables import CORE_LINE_ITEMS, CORE_ORDERS, RAW_ORDERS, WEEK_LEDGER, Table, TableSource
 
@@ -114,6 +114,7 @@ class Backfill:
     def tracker(self) -> DataFrame:
         return weeks.tracker(self.store.read(WEEK_LEDGER))
 
+    @scratch_scope()
     def plan(self) -> None:
         """Reset the ledger to the windows of the staged orders, all pending."""
         self._run_no = 1
@@ -137,18 +138,21 @@ class Backfill:
             if row.status != weeks.COMPLETE
         ]
 
+    @scratch_scope()
     def load(self, owed: Sequence[Week]) -> list[int]:
         """Take weeks through the layers they still lack. One that fails stays as it was; the rest go on."""
         batches = list(group_weeks(owed, self.batch_orders, self.max_batch_weeks))
-        self._prepared = {}
         if sum(batch[0].status == weeks.STAGED for batch in batches) > 1:
             self._prepare(owed)
-        return [window_no for batch in batches for window_no in self._load_or_split(batch)]
+        try:
+            return [window_no for batch in batches for window_no in self._load_or_split(batch)]
+        finally:
+            self._prepared = {}
 
     def store_core(self, table: Table, batch: Batch) -> LoadReport:
         """Insert a batch's new orders or lines."""
-        rows = self._prepared[table] if self._prepared else self._core_rows(table, batch)
-        return self.store.insert_absent(table, rows.where(_loads_in(batch)))
+        rows = self._prepared[table].where(_loads_in(batch)) if self._prepared else self._core_rows(table, batch)
+        return self.store.insert_absent(table, rows)
 
     def store_facts(self, batch: Batch) -> None:
         """Append the facts of a batch's stored orders."""
@@ -195,7 +199,7 @@ class Backfill:
             run_each(self.store.spark, lambda table: self.store_core(table, batch), _CORE_TARGETS)
             self._record(batch, weeks.CORE_LOADED)
         if status != weeks.DIMS_READY:
-            extend_calendar(self.store, *Rules.WEEKLY.calendar)
+            load_calendar(self.store, Rules.WEEKLY)
             self._record(batch, weeks.DIMS_READY)
         self.store_facts(batch)
         self._record(batch, weeks.COMPLETE)

@@ -6,8 +6,9 @@ from tillhouse.operators.projection import observed
 from tillhouse.plans.core import SCREENED_TABLES, CoreView
 from tillhouse.plans.entities import OUTCOME_COUNTS, survivors
 from tillhouse.rules import Rules
+from tillhouse.runtime import run_each
 from tillhouse.store import LoadReport, Store
-from tillhouse.tables import CORE_LINE_ITEMS, CORE_ORDERS, Table
+from tillhouse.tables import CORE_LINE_ITEMS, CORE_ORDERS, ENTITY_TABLES, Table
 
 
 def load_entity(store: Store, core: CoreView, table: Table) -> LoadReport:
@@ -21,6 +22,11 @@ def load_entity(store: Store, core: CoreView, table: Table) -> LoadReport:
     return store.replace(table, survivors(screened)).verified_by(outcomes.get)
 
 
+def load_entities(store: Store, core: CoreView) -> list[LoadReport]:
+    """Replace all five entity tables, side by side."""
+    return run_each(store.spark, lambda table: load_entity(store, core, table), ENTITY_TABLES)
+
+
 def load_orders(store: Store, core: CoreView) -> LoadReport:
     """The batch rules replace the orders, which empties their lines; the weekly rules insert new ids."""
     write = store.replace if core.rules is Rules.BATCH else store.insert_absent

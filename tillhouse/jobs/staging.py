@@ -11,8 +11,8 @@ from tillhouse.functions.literals import is_in, literal
 from tillhouse.operators.joins import stack
 from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.projection import aggregate, derive, project
-from tillhouse.runtime import materialize, run_each, utc_now
-from tillhouse.sources.decoding import ReadOptions, decode_files
+from tillhouse.runtime import materialize, run_each, scratch_scope, utc_now
+from tillhouse.sources.decoding import ReadOptions, decode_files, spread_over_cores
 from tillhouse.sources.folder import DropFolder
 from tillhouse.sources.landing import ORDS_PER_FILE, judge_chunks, staging_rows, summarize_files
 from tillhouse.sources.routing import DEPARTMENTS, discover, tables_of
@@ -27,7 +27,7 @@ Files = DropFolder | str | DataFrame
 def _contents(store: Store, files: Files, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The content of the files that `choose` picks by path. A folder's other files are never opened."""
     if isinstance(files, DataFrame):
-        return choose(files)
+        return choose(spread_over_cores(files))
     folder = files if isinstance(files, DropFolder) else DropFolder(store.spark, files)
     return folder.fetch(choose(folder.list()))
 
@@ -43,6 +43,7 @@ def _decode_and_number(
     return judged, derive(loads, ingested_at=f"timestampadd(MICROSECOND, file_no, {literal(at or utc_now())})")
 
 
+@scratch_scope()
 def inspect_files(store: Store, files: Files, options: ReadOptions = ReadOptions()) -> LoadReport:
     """A dry run: record in `file_checks` what staging would make of each file, with any error."""
     found = _contents(store, files, discover)
@@ -52,6 +53,7 @@ def inspect_files(store: Store, files: Files, options: ReadOptions = ReadOptions
     return store.replace(FILE_CHECKS, summarize_files(judge_chunks(described)))
 
 
+@scratch_scope()
 def stage_files(
     store: Store,
     files: Files,
@@ -88,6 +90,7 @@ def _unlisted_files(store: Store, last_no: int) -> DataFrame | None:
     return materialize(aggregate(beyond, "file_path", file_no=f"max(_ord) DIV {ORDS_PER_FILE}"))
 
 
+@scratch_scope()
 def stage_new_files(
     store: Store, files: Files, options: ReadOptions = ReadOptions(), at: datetime | None = None
 ) -> list[LoadReport]:

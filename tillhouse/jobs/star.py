@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +14,7 @@ from tillhouse.plans import facts
 from tillhouse.plans.dimensions import build_dimension, calendar
 from tillhouse.reports import verification
 from tillhouse.rules import Rules
+from tillhouse.runtime import run_together, scratch_scope
 from tillhouse.store import LoadReport, Store
 from tillhouse.tables import (
     CORE_CAMPAIGNS,
@@ -36,6 +36,7 @@ class EmptyCatalogue(RuntimeError):
     """There are no core products, so no sale could be described."""
 
 
+@scratch_scope()
 def load_dimension(store: Store, core: TableSource, dimension: Table) -> LoadReport:
     """Replace a dimension, numbering it again from 1 and emptying the facts that hold its old keys.
 
@@ -52,14 +53,13 @@ def load_dimension(store: Store, core: TableSource, dimension: Table) -> LoadRep
     return store.replace(dimension, members).verified_by(key_range.get)
 
 
-def fill_calendar(store: Store, first: date, last: date) -> LoadReport:
-    """Write the calendar if there is none."""
-    return extend_calendar(store, first, last) if store.is_empty(DIM_DATE) else LoadReport(DIM_DATE.name)
-
-
-def extend_calendar(store: Store, first: date, last: date) -> LoadReport:
-    """Add the days of the range that the calendar lacks."""
-    return store.append(DIM_DATE, store.absent(DIM_DATE, calendar(store.spark, first, last)))
+def load_calendar(store: Store, rules: Rules) -> LoadReport:
+    """The batch rules write their calendar only if there is none; the weekly rules add any absent days."""
+    if rules is Rules.BATCH and not store.is_empty(DIM_DATE):
+        return LoadReport(DIM_DATE.name)
+    days = store.absent(DIM_DATE, calendar(store.spark, *rules.calendar))
+    has_gaps = store.is_empty(DIM_DATE) or not days.isEmpty()
+    return store.append(DIM_DATE, days) if has_gaps else LoadReport(DIM_DATE.name)
 
 
 def _order_dimensions(fact: Table) -> list[Table]:
@@ -79,6 +79,7 @@ def _numbered(checked: DataFrame, fact: Table, *, start: int = 1, ordered: bool
     return number_rows(conform(checked, fact), fact.serial, order_by, start=start, skip=REJECTED)
 
 
+@scratch_scope()
 def _write_facts(store: Store, fact: Table, checked: DataFrame, rules: Rules) -> LoadReport:
     if rules is Rules.WEEKLY:
         return store.append(fact, _numbered(checked, fact, start=store.last_serial(fact) + 1))
@@ -108,17 +109,21 @@ def load_order_facts(store: Store, orders: DataFrame, rules: Rules) -> LoadRepor
 
 def load_sales_facts(store: Store, lines: DataFrame, orders: DataFrame, rules: Rules) -> LoadReport:
     """As `load_order_facts`, for those of `lines` that belong to `orders`."""
-    hot = _hot_members(orders, FACT_SALES) | find_hot_keys(lines, "order_id", "product_id")
+    in_orders, in_lines = run_together(
+        store.spark, lambda: _hot_members(orders, FACT_SALES), lambda: find_hot_keys(lines, "order_id", "product_id")
+    )
+    hot = in_orders | in_lines
     wanted = lines if rules is Rules.BATCH else store.absent(FACT_SALES, lines)
     checked = facts.sales_facts(wanted, _keyed_orders(store, orders, FACT_SALES, hot), rules, hot["order_id"])
     keyed = facts.with_dimension_keys(checked, store, [DIM_PRODUCT], hot, "line_item_id")
     return _write_facts(store, FACT_SALES, keyed, rules)
 
 
+@scratch_scope()
 def load_response_facts(store: Store, core: TableSource) -> LoadReport:
     """Replace the campaign response fact; it is empty if no order has a campaign."""
     fact = FACT_CAMPAIGN_RESPONSE
     orders = core.read(CORE_ORDERS).where("campaign_id IS NOT NULL")
-    checked = facts.response_facts(orders, core.read(CORE_LINE_ITEMS), core.read(CORE_CAMPAIGNS))
-    keyed = _keyed_orders(store, checked, fact, _hot_members(orders, fact))
+    lines, campaigns, hot = core.read(CORE_LINE_ITEMS), core.read(CORE_CAMPAIGNS), _hot_members(orders, fact)
+    keyed = _keyed_orders(store, facts.response_facts(orders, lines, campaigns, hot["campaign_id"]), fact, hot)
     return _verified(store, fact, store.replace(fact, _numbered(keyed, fact)))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tillhouse import tables
 from tillhouse.jobs import star
 from tillhouse.jobs.backfill import Backfill
-from tillhouse.jobs.core import load_entity, load_line_items, load_orders
+from tillhouse.jobs.core import load_entities, load_line_items, load_orders
 from tillhouse.jobs.staging import Files, stage_files
 from tillhouse.operators.constraints import accepted, conform
 from tillhouse.operators.projection import project
@@ -39,8 +39,8 @@ def _load_by_batch_rules(store: Store, core: CoreView) -> None:
         load_orders(store, core)
         load_line_items(store, core)
 
-    fill_calendar = partial(star.fill_calendar, store, *core.rules.calendar)
-    run_together(store.spark, load_orders_then_lines, partial(_load_dimensions, store), fill_calendar)
+    run_together(store.spark, partial(load_entities, store, core), partial(star.load_calendar, store, core.rules))
+    run_together(store.spark, load_orders_then_lines, partial(_load_dimensions, store))
     orders, lines = store.read(CORE_ORDERS), store.read(CORE_LINE_ITEMS)
     run_together(
         store.spark,
@@ -50,20 +50,24 @@ def _load_by_batch_rules(store: Store, core: CoreView) -> None:
 
 
 def _load_by_weekly_rules(store: Store, core: CoreView) -> None:
+    def load_entities_then_dimensions() -> None:
+        load_entities(store, core)
+        _load_dimensions(store)
+
     backfill = Backfill(core.staging, store)
+    run_together(
+        store.spark, load_entities_then_dimensions, backfill.start, partial(star.load_calendar, store, core.rules)
+    )
     for fact in tables.FACT_TABLES:
         store.truncate(fact)
-    run_together(store.spark, partial(_load_dimensions, store), backfill.start)
     if failed := backfill.load(backfill.owed_weeks()):
         raise IncompleteBackfill(f"windows {failed} could not be loaded")
-    star.extend_calendar(store, *core.rules.calendar)
     star.load_response_facts(store, store)
 
 
 def _load_layers(staging: TableSource, store: Store, rules: Rules, as_of: datetime | None) -> None:
-    core = CoreView(staging, rules, as_of)
-    run_each(store.spark, partial(load_entity, store, core), tables.ENTITY_TABLES)
-    (_load_by_batch_rules if rules is Rules.BATCH else _load_by_weekly_rules)(store, core)
+    load = _load_by_batch_rules if rules is Rules.BATCH else _load_by_weekly_rules
+    load(store, CoreView(staging, rules, as_of))
 
 
 def rebuild(

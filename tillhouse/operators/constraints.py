@@ -75,7 +75,7 @@ def conform(rows: DataFrame, table: Table, *kept: str) -> DataFrame:
     verdict = (*REJECT_FIELDS, Field(REJECTED, "boolean")) if REJECTED in present else ()
     typed = [
         f"CAST({present.get(field.name, 'NULL')} AS {field.type}) AS `{field.name}`"
-        for field in (*table.fields, *verdict)
+        for field in dict.fromkeys((*table.fields, *verdict))
     ]
     return rows.selectExpr(*typed, *kept)
 

@@ -35,10 +35,13 @@ def number_rows(
         rows = rows.sortWithinPartitions(*order)
     slotted = materialize(derive(rows, **{name: f"if({skip or 'false'}, NULL, monotonically_increasing_id())"}))
 
-    partition = f"CAST(shiftright({name}, {_POSITION_BITS}) AS int)"
+    partition = f"int(shiftright({name}, {_POSITION_BITS}))"
+    position = f"{name} % {1 << _POSITION_BITS}"
+    if len(slotted.inputFiles()) <= 1:
+        return derive(slotted, **{name: f"{start} + {position}"})
     sizes = dict(slotted.where(f"{name} IS NOT NULL").groupBy(F.expr(partition)).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    return derive(slotted, **{name: f"get(array({literals(firsts)}), {partition}) + {name} % {1 << _POSITION_BITS}"})
+    return derive(slotted, **{name: f"get(array({literals(firsts)}), {partition}) + {position}"})
 
 
 def number_in_groups(

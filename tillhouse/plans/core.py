@@ -8,9 +8,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from tillhouse import tables
+from tillhouse.functions.text import trim
 from tillhouse.operators.constraints import accepted
 from tillhouse.operators.projection import project
-from tillhouse.operators.skew import HotKeys
+from tillhouse.operators.skew import HotKeys, find_hot_keys
 from tillhouse.plans import entities, line_items, orders
 from tillhouse.rules import Rules
 from tillhouse.runtime import materialize, run_each, utc_now
@@ -43,6 +44,11 @@ class CoreView:
     def hot_products(self) -> HotKeys:
         return self._hot_ids["product_id"]
 
+    @cached_property
+    def hot_campaigns(self) -> HotKeys:
+        attributions = self.staging.read(tables.RAW_ORDER_CAMPAIGNS)
+        return find_hot_keys(attributions, campaign_id=trim("campaign_id"))["campaign_id"]
+
     def read(self, table: Table) -> DataFrame:
         """The rows that loading the table would store."""
         if table in self._pinned:

@@ -87,23 +87,25 @@ def screen_users(profiles: DataFrame, jobs: DataFrame, cards: DataFrame, as_of:
 
     Cards are tokenized at the scan, so no clear number reaches even a shuffle file.
     """
+    cleaned = derive(
+        profiles,
+        gender=gender("gender"),
+        user_type=category("user_type"),
+        birthdate=parse_timestamp("birthdate"),
+        creation_date=parse_timestamp("creation_date"),
+    )
     assembled = attach_first_matches(
-        keep_first(profiles, "user_id", staged_rows="count(*)"),
+        keep_first(cleaned, "user_id", staged_rows="count(*)"),
         "user_id",
-        project(jobs, "_ord", "user_id", "job_title", "job_level"),
+        project(jobs, "_ord", "user_id", "job_title", job_level="if(job_title = 'Student', 'N/A', job_level)"),
         tokenize_cards(cards),
     )
     users = derive(
         assembled,
         dropped_by="if(user_id IS NULL OR name IS NULL, 'missing_field', NULL)",
         id_spellings="1L",
-        gender=gender("gender"),
-        user_type=category("user_type"),
-        born_at=parse_timestamp("birthdate"),
-        birthdate=f"date({bounded('born_at', EARLIEST_BIRTH, as_of)})",
-        created_at=parse_timestamp("creation_date"),
-        creation_date=bounded("created_at", datetime.min, as_of),
-        job_level="if(job_title = 'Student', 'N/A', job_level)",
+        birthdate=f"date({bounded('birthdate', EARLIEST_BIRTH, as_of)})",
+        creation_date=bounded("creation_date", datetime.min, as_of),
     )
     return check(users, CORE_USERS)
 

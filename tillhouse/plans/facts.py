@@ -63,14 +63,15 @@ def sales_facts(lines: DataFrame, orders: DataFrame, rules: Rules, hot_orders: H
     return check(facts, FACT_SALES, overflow("sale_amount", line_amount()), *enforced)
 
 
-def response_facts(orders: DataFrame, lines: DataFrame, campaigns: DataFrame) -> DataFrame:
+def response_facts(orders: DataFrame, lines: DataFrame, campaigns: DataFrame, hot_campaigns: HotKeys) -> DataFrame:
     """One checked fact per order attributed to a campaign, whether or not the discount was taken.
 
     Discount and net are rounded separately, so together they can exceed the total by a cent.
     """
     moments = {"transaction_date_key": "transaction_date"}
     attributed = with_order_totals(orders.where("campaign_id IS NOT NULL"), lines)
-    offered = attributed.join(project(campaigns, "campaign_id", percentage="discount"), "campaign_id", "left")
+    percentages = project(campaigns, "campaign_id", percentage="discount")
+    offered = salted_join(attributed, percentages, "campaign_id", "left", hot_campaigns, "order_id")
     facts = derive(
         _with_date_keys(offered, Rules.WEEKLY, **moments),
         order_total_amount=f"try_cast(order_total AS {MONEY})",

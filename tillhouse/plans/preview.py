@@ -20,4 +20,4 @@ def unkeyed_facts(core: CoreView, fact: Table) -> DataFrame:
     orders, lines = core.read(CORE_ORDERS), core.read(CORE_LINE_ITEMS)
     if fact is FACT_SALES:
         return accepted(facts.sales_facts(lines, orders, core.rules, core.hot_orders))
-    return accepted(facts.response_facts(orders, lines, core.read(CORE_CAMPAIGNS)))
+    return accepted(facts.response_facts(orders, lines, core.read(CORE_CAMPAIGNS), core.hot_campaigns))

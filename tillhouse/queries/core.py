@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import tables
-from tillhouse.jobs.core import load_entity, load_line_items, load_orders
+from tillhouse.jobs.core import load_entities, load_entity, load_line_items, load_orders
 from tillhouse.plans.core import CoreView
 from tillhouse.queries.setting import core_view, new_store
 from tillhouse.rules import Rules
-from tillhouse.runtime import run_each, run_together
+from tillhouse.runtime import run_together
 from tillhouse.store import Store
 from tillhouse.tables import Table
 
@@ -90,7 +90,7 @@ def core_line_items_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all core tables and list each rejected row's offending columns."""
     store, core = new_store(spark), core_view(spark, data_dir)
-    run_each(spark, partial(load_entity, store, core), tables.ENTITY_TABLES)
+    load_entities(store, core)
     load_orders_and_lines(store, core)
     store.replace(tables.QUARANTINE, store.quarantine(tables.CORE_TABLES))
     return store.read(tables.QUARANTINE).select("table_name", "_ord", "column_name", "reason")

@@ -9,7 +9,7 @@ from tillhouse.jobs.staging import inspect_files, stage_files
 from tillhouse.operators.joins import stack
 from tillhouse.operators.projection import derive, project
 from tillhouse.queries.setting import OWN_EXPORTS, new_store, source_files
-from tillhouse.sources.decoding import decode_files, files_of_format, read_cells
+from tillhouse.sources.decoding import decode_files, files_of_format, read_cells, spread_over_cores
 from tillhouse.sources.landing import ROW_INDEX, judge_chunks, schema_drift, summarize_files
 from tillhouse.sources.routing import discover, route_files, tables_of
 from tillhouse.sources.sniffing import sniff
@@ -75,8 +75,8 @@ def file_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each loadable file lacks, or has beyond those of its staging table."""
-    described = decode_files(discover(source_files(spark, data_dir)), OWN_EXPORTS, records=False)
-    return schema_drift(summarize_files(judge_chunks(described)))
+    found = discover(spread_over_cores(source_files(spark, data_dir)))
+    return schema_drift(summarize_files(judge_chunks(decode_files(found, OWN_EXPORTS, records=False))))
 
 
 def _staged(spark: SparkSession, data_dir: str, department: str, columns: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tillhouse.queries.setting import core_view
 from tillhouse.reports import changes, quality
 from tillhouse.rules import Rules
 from tillhouse.sources.exports import EXPORTED_TABLES, ExportFolder
-from tillhouse.tables import CORE_ORDERS
+from tillhouse.tables import CORE_LINE_ITEMS, CORE_ORDERS, RAW_ORDERS
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +26,16 @@ def conflicting_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.conflicting_ids(ExportFolder(spark, data_dir))
 
 
+def order_date_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that staged orders cover, and how many of their dates cannot be read."""
+    return quality.date_span(ExportFolder(spark, data_dir).read(RAW_ORDERS), "transaction_date")
+
+
+def rejected_line_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines and money that the batch rules would reject, by column and reason."""
+    return quality.rejected_line_reasons(core_view(spark, data_dir, Rules.BATCH).checked(CORE_LINE_ITEMS))
+
+
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids in weekly orders and lines that have no parent row."""
     core = core_view(spark, data_dir)

@@ -12,9 +12,11 @@ WITH priced AS (
            row_number() OVER (PARTITION BY order_id ORDER BY _ord) - 1 AS place
     FROM ops_order_item_products_raw r
     WHERE lower(trim(r.product_id, $white_space)) <> 'nan'
+), paired AS (
+    SELECT order_id || '_item_' || place AS line_item_id, order_id, product_id, quantity, price,
+           order_id IN (SELECT order_id FROM core_orders_batch) AS has_order,
+           product_id IN (SELECT product_id FROM core_products) AS has_product
+    FROM prices JOIN goods USING (order_id, place)
 )
-SELECT order_id || '_item_' || place AS line_item_id, order_id, product_id, quantity, price,
-       length(line_item_id) > 255 OR quantity IS NULL OR price IS NULL
-       OR order_id NOT IN (SELECT order_id FROM core_orders_batch)
-       OR product_id NOT IN (SELECT product_id FROM core_products) AS rejected
-FROM prices JOIN goods USING (order_id, place)
+SELECT *, length(line_item_id) > 255 OR quantity IS NULL OR price IS NULL OR NOT (has_order AND has_product) AS rejected
+FROM paired

@@ -56,8 +56,8 @@ def dim_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch calendar extended to the weekly one, with the number of staged order rows on each day."""
     store = new_store(spark)
-    star.fill_calendar(store, *Rules.BATCH.calendar)
-    star.extend_calendar(store, *Rules.WEEKLY.calendar)
+    star.load_calendar(store, Rules.BATCH)
+    star.load_calendar(store, Rules.WEEKLY)
     orders = orders_between(ExportFolder(spark, data_dir).read(tables.RAW_ORDERS), *Rules.WEEKLY.calendar)
     per_day = aggregate(project(orders, date="order_day"), "date", placed="count(*)")
     days = store.read(tables.DIM_DATE).join(per_day, "date", "left")
@@ -67,12 +67,11 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_ready_for(spark: SparkSession, core: CoreView, fact: Table) -> Store:
     """A new store with the calendar, dimensions, orders and lines from which a fact is built."""
     store = new_store(spark)
-    ready_calendar = star.fill_calendar if core.rules is Rules.BATCH else star.extend_calendar
     run_together(
         spark,
         partial(load_orders if fact is FACT_ORDERS else load_orders_and_lines, store, core),
         partial(seed_dimensions, store, core, *fact.parents),
-        partial(ready_calendar, store, *core.rules.calendar),
+        partial(star.load_calendar, store, core.rules),
     )
     return store
 

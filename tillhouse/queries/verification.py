@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import tables
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import salted_join, stack
 from tillhouse.operators.numbering import number_rows, top_values
 from tillhouse.operators.projection import project
 from tillhouse.plans.dimensions import build_dimension, dimension_members
@@ -59,8 +59,9 @@ def campaign_response_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross revenue, discounts and net revenue on campaign orders."""
     core = core_view(spark, data_dir)
     known = project(dimension_members(core, tables.DIM_CAMPAIGN), "campaign_id", known="campaign_id")
-    responses = unkeyed_facts(core, tables.FACT_CAMPAIGN_RESPONSE).join(known, "campaign_id", "left")
-    return verification.campaign_response_stats(responses, campaign="known")
+    responses = unkeyed_facts(core, tables.FACT_CAMPAIGN_RESPONSE)
+    marked = salted_join(responses, known, "campaign_id", "left", core.hot_campaigns, "order_id")
+    return verification.campaign_response_stats(marked, campaign="known")
 
 
 def top_product_types(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

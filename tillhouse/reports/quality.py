@@ -8,7 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from tillhouse import tables
+from tillhouse.functions.dates import parse_timestamp
 from tillhouse.functions.literals import Sql, literal
+from tillhouse.functions.numbers import line_amount, total
 from tillhouse.functions.text import trim
 from tillhouse.operators.joins import count_orphans, stack
 from tillhouse.operators.projection import aggregate, derive, derive_once, project
@@ -67,6 +69,26 @@ def missing_values(staging: TableSource, profiled: Iterable[Table]) -> DataFrame
     return project(profile, "table_name", "column_name", **zeroed, max_length="max_length")
 
 
+def date_span(staged: DataFrame, column: str) -> DataFrame:
+    """The first and last day in a column of date text, and how many rows are and are not readable."""
+    return aggregate(
+        project(staged, day=f"date({parse_timestamp(column)})"),
+        first_day="min(day)",
+        last_day="max(day)",
+        dated_rows="count(day)",
+        undated_rows="count_if(day IS NULL)",
+    )
+
+
+def rejected_line_reasons(checked_lines: DataFrame) -> DataFrame:
+    """How many lines, and how much money, each constraint keeps out. A line counts under each that it breaks.
+
+    A line whose price or quantity overflows has no amount.
+    """
+    findings = project(checked_lines, "explode(violations) AS (column_name, reason)", worth=line_amount())
+    return aggregate(findings, "column_name", "reason", line_items="count(*)", amount=f"zeroifnull({total('worth')})")
+
+
 def conflicting_ids(staging: TableSource) -> DataFrame:
     """Ids staged more than once. One version means plain re-sends; with more, deduplication loses values."""
 

@@ -47,6 +47,8 @@ STORED_REPORTS: dict[str, Report] = {
     "file_totals": _over(verification.file_totals, tables.FILE_LOADS),
     "schema_drift": _over(schema_drift, tables.FILE_LOADS),
     "quarantine": Store.quarantine,
+    "rejected_line_reasons": lambda store: quality.rejected_line_reasons(store.rejects(tables.CORE_LINE_ITEMS)),
+    "order_date_span": lambda store: quality.date_span(store.read(tables.RAW_ORDERS), "transaction_date"),
     "backfill_tracker": _over(weeks.tracker, tables.WEEK_LEDGER),
     "backfill_progress": _over(weeks.progress, tables.WEEK_LEDGER),
     "cleaning_audit": lambda store: quality.cleaning_audit(CoreView(store)),

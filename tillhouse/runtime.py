@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from datetime import datetime, timezone
 from functools import partial
 from pathlib import Path
@@ -14,7 +15,7 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.folders import Folder
+from tillhouse.folders import TemporaryFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -29,6 +30,8 @@ TUNING = {
     "spark.ui.enabled": "false",
 }
 
+_SCOPED_FOLDERS: ContextVar[list[TemporaryFolder] | None] = ContextVar("scoped_folders", default=None)
+
 
 def session_builder(app_name: str = "tillhouse") -> SparkSession.Builder:
     """A session builder with the recommended settings; master and resources are left to the caller."""
@@ -49,12 +52,26 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under `spark.checkpoint.dir`; it is removed when the application ends."""
-    folder = Folder(spark, f"{_shared_folder(spark)}/tillhouse-{purpose}-{uuid.uuid4().hex}")
-    folder.create_temporary()
+    """Make a new folder under `spark.checkpoint.dir`. It lasts until its scope, or else the application, ends."""
+    folder = TemporaryFolder(spark, _shared_folder(spark), f"tillhouse-{purpose}")
+    if (scoped := _SCOPED_FOLDERS.get()) is not None:
+        scoped.append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the scratch folders made inside, for a step whose results are all stored when it ends."""
+    folders: list[TemporaryFolder] = []
+    outer = _SCOPED_FOLDERS.set(folders)
+    try:
+        yield
+    finally:
+        _SCOPED_FOLDERS.reset(outer)
+        for folder in folders:
+            folder.release()
+
+
 def materialize(rows: DataFrame, *partition_by: str, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once into shared scratch space and return a scan of them.
 
@@ -70,7 +87,7 @@ def materialize(rows: DataFrame, *partition_by: str, spark: SparkSession | None
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at once, so that one's idle cores serve the others; return their results."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
 

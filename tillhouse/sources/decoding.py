@@ -132,19 +132,21 @@ def _decode_batches(
         yield from pa.concat_tables(pending).combine_chunks().to_batches(256)
 
 
-def _use_all_cores(files: DataFrame) -> DataFrame:
-    """Decoding costs far more per byte than scanning, so a scan of few splits is spread out first."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_path") if files.rdd.getNumPartitions() < cores else files
+def spread_over_cores(scan: DataFrame) -> DataFrame:
+    """Decoding costs far more per byte than scanning, so a file table of few splits is spread out first."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, "file_path") if scan.rdd.getNumPartitions() < cores else scan
 
 
 def decode_files(files: DataFrame, options: ReadOptions = ReadOptions(), *, records: bool = True) -> DataFrame:
-    """Chunks for a frame of `file_path`, `content` and, for split files, `part_no`. The extension picks the decoder.
+    """Chunks for a frame of `file_path`, `content` and, for split files, `part_no`.
 
-    With `records` off, there is one row per file, with its outcome, headers and size only.
+    The extension picks the decoder. With `records` off, there is one row per file or part, with its outcome,
+    headers and size only.
     """
     typed = derive(
-        files if "part_no" in files.columns else _use_all_cores(project(files, "file_path", "content", part_no="0L")),
+        files,
+        part_no="part_no" if "part_no" in files.columns else "0L",
         format=first_case((is_in(EXTENSION, endings), name) for name, endings in EXTENSIONS.items()),
         header=header_line("if(format = 'csv', content, NULL)"),
     )
@@ -185,7 +187,7 @@ def read_cells(files: DataFrame, file_format: str, options: ReadOptions = ReadOp
     """Every cell of the files of one format, whatever their columns. An unreadable file gives none."""
     if file_format == "pickle" and not options.trust_pickles:
         raise PermissionError("Unpickling runs code. Pass ReadOptions(trust_pickles=True) for trusted files.")
-    records = explode_records(decode_files(files_of_format(files, file_format), options))
+    records = explode_records(decode_files(files_of_format(spread_over_cores(files), file_format), options))
     cells = project(records, "*", "posexplode(headers) AS (column_index, header)", present="get(members, place)")
     found = cells.where("present IS NULL OR array_contains(present, column_index)")
     position = ("file_path", "layout", "row_index", "column_index", "header")

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.folders import Folder
 from tillhouse.functions.literals import is_in
 from tillhouse.operators.joins import stack
-from tillhouse.operators.projection import project
+from tillhouse.operators.projection import aggregate, derive, project
 from tillhouse.runtime import materialize
 from tillhouse.sources.decoding import EXTENSION, EXTENSIONS
 from tillhouse.sources.routing import DEPARTMENTS
-from tillhouse.sources.splitting import SPLITTABLE_FORMATS, read_in_parts, read_whole
+from tillhouse.sources.splitting import SPLITTABLE_FORMATS, Opener, read_in_parts, read_whole
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_TASK_BYTES = 128 << 20
 
 
 def arrow_uri(hadoop_path: str) -> str:
@@ -34,13 +35,17 @@ class DropFolder:
     would pass over empty files and names that start with `_`, and cannot read a part of a file.
     """
 
-    def __init__(self, spark: SparkSession, path: str, part_bytes: int = 32 << 20):
+    def __init__(self, spark: SparkSession, path: str, part_bytes: int = 32 << 20, listing: DataFrame | None = None):
+        """CSV and Parquet files over `part_bytes` are split. A `listing` narrows the folder to those files."""
         self.spark = spark
         self.root = Folder(spark, str(path)).path
         self.part_bytes = part_bytes
+        self._listing = listing
 
     def list(self) -> DataFrame:
         """The `file_path` and `size` of the files now in the departments' folders."""
+        if self._listing is not None:
+            return self._listing
         uri = arrow_uri(self.root)
 
         def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,14 +68,13 @@ class DropFolder:
         return project(dropped, file_path=f"substring(path, {len(self.root) + 2})", size="length")
 
     def fetch(self, listed: DataFrame) -> DataFrame:
-        """The `content` of listed files by `file_path` and `part_no`. Unsupported files are not opened."""
-        uri = arrow_uri(self.root)
+        """The `content` of listed files, with a `part_no` if any had to be split. Unsupported ones get null."""
         supported = is_in(EXTENSION, (ending for endings in EXTENSIONS.values() for ending in endings))
-        split = f"(size > {self.part_bytes} AND {is_in(EXTENSION, SPLITTABLE_FORMATS)})"
-        return stack(
-            [
-                read_whole(listed.where(f"{supported} AND NOT {split}"), uri),
-                read_in_parts(listed.where(split), uri, self.part_bytes),
-                project(listed.where(f"NOT {supported}"), "file_path", part_no="0L"),
-            ]
-        )
+        is_large = f"(size > {self.part_bytes} AND {is_in(EXTENSION, SPLITTABLE_FORMATS)})"
+        size, large = aggregate(listed, size="zeroifnull(sum(size))", large=f"count_if({is_large})").first()
+        opener = Opener(arrow_uri(self.root), max(size // _TASK_BYTES, self.spark.sparkContext.defaultParallelism))
+        unopened = project(listed.where(f"NOT {supported}"), "file_path")
+        whole = stack([read_whole(listed.where(f"{supported} AND NOT {is_large}"), opener), unopened])
+        if not large:
+            return whole
+        return stack([derive(whole, part_no="0L"), read_in_parts(listed.where(is_large), opener, self.part_bytes)])

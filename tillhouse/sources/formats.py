@@ -115,19 +115,21 @@ def decode_parquet(content: bytes) -> Sheet:
     return Sheet("parquet", table.column_names, list(zip(*columns)))
 
 
-def _pickled_text(value: Any) -> str | None:
-    if value is None or value is pd.NA or value is pd.NaT:
-        return None
-    if isinstance(value, bool) or not isinstance(value, str | int | float | np.integer | np.floating):
+def _frame_text(value: Any) -> str | None:
+    return None if value is pd.NA or value is pd.NaT else _typed_text(value)
+
+
+def _plain_text(value: Any) -> str | None:
+    if isinstance(value, bool) or not isinstance(value, str | int | float | np.number | None):
         raise ValueError(f"a cell holds a {type(value).__name__}, which is neither text nor a number")
     return _typed_text(value)
 
 
 def decode_pickle(content: bytes) -> Sheet:
     """Unpickling runs code, so this must only see trusted files."""
-    data = pickle.loads(content)
+    data, as_text = pickle.loads(content), _plain_text
     if isinstance(data, pd.DataFrame):
-        names, records = data.columns, data.itertuples(index=False, name=None)
+        names, records, as_text = data.columns, data.itertuples(index=False, name=None), _frame_text
     elif isinstance(data, dict) and all(isinstance(column, list) for column in data.values()):
         names, records = data, zip(*data.values(), strict=True)
     elif isinstance(data, list) and all(isinstance(item, dict) for item in data):
@@ -135,7 +137,7 @@ def decode_pickle(content: bytes) -> Sheet:
         records = (map(item.get, names) for item in data)
     else:
         raise ValueError(f"a pickled {type(data).__name__} is not a table")
-    return Sheet("pickle", list(map(str, names)), [list(map(_pickled_text, record)) for record in records])
+    return Sheet("pickle", list(map(str, names)), [list(map(as_text, record)) for record in records])
 
 
 def _rich_text(holder: ElementTree.Element) -> str:

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from tillhouse import tables
 from tillhouse.functions.literals import Sql, first_case, literal
 from tillhouse.functions.text import matches, name_index_header, normalize_header
-from tillhouse.operators.projection import derive
-from tillhouse.sources.decoding import EXTENSION, FILE_NAME, ReadOptions, decode_files
+from tillhouse.operators.joins import stack
+from tillhouse.operators.projection import derive, project
+from tillhouse.sources.decoding import EXTENSION, FILE_NAME, ReadOptions, decode_files, spread_over_cores
 from tillhouse.tables import Table
 
 
@@ -107,6 +108,6 @@ def route_files(files: DataFrame, options: ReadOptions = ReadOptions()) -> DataF
     """Where each discovered file goes. Only departments that route by columns have their files opened."""
     by_columns = [name for name, routes in ROUTES.items() if any(route.columns for route in routes)]
     by_name = [name for name in ROUTES if name not in by_columns]
-    opened = decode_files(discover(files, by_columns), options, records=False).select("file_path", "headers")
-    unopened = discover(files, by_name).select("file_path")
-    return with_targets(opened.unionByName(unopened, allowMissingColumns=True)).drop("headers")
+    opened = decode_files(discover(spread_over_cores(files), by_columns), options, records=False)
+    described = stack([project(opened, "file_path", "headers"), project(discover(files, by_name), "file_path")])
+    return with_targets(described).drop("headers")

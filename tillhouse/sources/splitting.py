@@ -13,6 +13,7 @@ import io
 import re
 import sys
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import chain
 from typing import BinaryIO
 
@@ -24,8 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.projection import aggregate, derive, project
-from tillhouse.operators.skew import shuffle_width
+from tillhouse.operators.projection import derive, project
 from tillhouse.runtime import materialize
 from tillhouse.sources.decoding import FAILED, files_of_format
 from tillhouse.sources.sniffing import delimiter_of, header_line
@@ -40,25 +40,36 @@ _MAX_PART_BYTES = 1 << 30
 _PARQUET_PART_ROWS = 250_000
 
 
-def _map_opened(tasks: DataFrame, uri: str, read: Callable[..., Iterator[dict]], columns: str) -> DataFrame:
-    """Spread rows over the cluster and call `read` with each one's opened file and its other columns."""
-    schema = StructType.fromDDL(f"file_path string, {columns}")
-    arrow_schema = to_arrow_schema(schema)
+@dataclass(frozen=True)
+class Opener:
+    """Opens the files under `uri` on executors, in as many `tasks` as their bytes call for."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = FileSystem.from_uri(uri)
-        for task in (task for batch in batches for task in batch.to_pylist()):
-            path = task.pop("file_path")
-            with io.BufferedReader(files.open_input_file(f"{base}/{path}")) as file:
-                for row in read(file, **task):
-                    yield pa.RecordBatch.from_pylist([{"file_path": path, **task, **row}], arrow_schema)
+    uri: str
+    tasks: int
 
-    return tasks.repartition(shuffle_width(tasks.sparkSession), *tasks.columns).mapInArrow(run, schema)
+    def map(self, work: DataFrame, read: Callable[..., Iterator[dict]], columns: str) -> DataFrame:
+        """Call `read` with each row's opened `file_path` and its other columns; it yields new values."""
+        uri, schema = self.uri, StructType.fromDDL(f"file_path string, {columns}")
+        arrow_schema = to_arrow_schema(schema)
 
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, base = FileSystem.from_uri(uri)
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                path = row.pop("file_path")
+                with io.BufferedReader(files.open_input_file(f"{base}/{path}")) as file:
+                    for values in read(file, **row):
+                        yield pa.RecordBatch.from_pylist([{"file_path": path, **row, **values}], arrow_schema)
 
-def read_whole(paths: DataFrame, uri: str) -> DataFrame:
-    """The content of each `file_path` under `uri`, as a file of one part."""
-    return _map_opened(project(paths, "file_path"), uri, lambda file: [{"part_no": 0, "content": file.read()}], _PARTS)
+        return work.repartition(self.tasks, *work.columns).mapInArrow(run, schema)
+
+
+def _read_all(file: BinaryIO) -> Iterator[dict]:
+    yield {"content": file.read()}
+
+
+def read_whole(files: DataFrame, opener: Opener) -> DataFrame:
+    """The `content` of each `file_path`."""
+    return opener.map(project(files, "file_path"), _read_all, "content binary")
 
 
 def _field(delimiter: str) -> str:
@@ -105,8 +116,8 @@ def _read_head(file: BinaryIO, size: int) -> Iterator[dict]:
     yield {"head": head, "header_at": re.match(rb"(?:\xef\xbb\xbf)?(?:\r?\n)*+", head).end()}
 
 
-def _csv_parts(files: DataFrame, uri: str, part_bytes: int) -> DataFrame:
-    heads = _map_opened(files, uri, _read_head, "size bigint, head binary, header_at bigint")
+def _csv_parts(files: DataFrame, opener: Opener, part_bytes: int) -> DataFrame:
+    heads = opener.map(files, _read_head, "size bigint, head binary, header_at bigint")
     starts = project(
         derive(heads, line=header_line("head")),
         "file_path",
@@ -116,9 +127,8 @@ def _csv_parts(files: DataFrame, uri: str, part_bytes: int) -> DataFrame:
         offset=f"explode(sequence(header_at, size, {part_bytes}L))",
     )
     bounds = {"start": "if(offset = header_at, 0, offset)", "stop": f"least(offset + {part_bytes}, size)"}
-    probed = _map_opened(
+    probed = opener.map(
         project(starts, "file_path", "delimiter", **bounds),
-        uri,
         _probe_block,
         "delimiter string, start bigint, stop bigint, opens boolean, stays_open boolean, resumes bigint",
     )
@@ -134,7 +144,7 @@ def _csv_parts(files: DataFrame, uri: str, part_bytes: int) -> DataFrame:
     )
     spans = derive(cuts.where("cut < size"), next_cut=f"coalesce(lead(cut) OVER ({in_file}), size)")
     parts = project(spans, "file_path", "delimiter", start="cut", stop="next_cut")
-    return _map_opened(parts, uri, _read_csv_part, _PARTS)
+    return opener.map(parts, _read_csv_part, _PARTS)
 
 
 def _count_row_groups(file: BinaryIO) -> Iterator[dict]:
@@ -160,19 +170,19 @@ def _read_row_group(file: BinaryIO, row_group: int) -> Iterator[dict]:
         yield {"part_no": part_no, "content": b""}
 
 
-def _parquet_parts(files: DataFrame, uri: str) -> DataFrame:
-    counted = _map_opened(project(files, "file_path"), uri, _count_row_groups, "row_groups bigint")
+def _parquet_parts(files: DataFrame, opener: Opener) -> DataFrame:
+    counted = opener.map(project(files, "file_path"), _count_row_groups, "row_groups bigint")
     groups = project(counted, "file_path", row_group="explode(sequence(0, greatest(row_groups, 1) - 1))")
-    return _map_opened(groups, uri, _read_row_group, _PARTS)
+    return opener.map(groups, _read_row_group, _PARTS)
 
 
-def read_in_parts(files: DataFrame, uri: str, part_bytes: int) -> DataFrame:
-    """For non-empty CSV and Parquet files under `uri`, given by `file_path` and `size`: each part's content.
+def read_in_parts(files: DataFrame, opener: Opener, part_bytes: int) -> DataFrame:
+    """For non-empty CSV and Parquet files, given by `file_path` and `size`: each part's content.
 
     `part_no` rises through a file, with gaps.
     """
-    delimited = _csv_parts(files_of_format(files, "csv"), uri, part_bytes)
-    return delimited.unionByName(_parquet_parts(files_of_format(files, "parquet"), uri))
+    delimited = _csv_parts(files_of_format(files, "csv"), opener, part_bytes)
+    return delimited.unionByName(_parquet_parts(files_of_format(files, "parquet"), opener))
 
 
 def rejoin_parts(chunks: DataFrame) -> DataFrame:

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.folders import Folder
 from tillhouse.operators.constraints import REJECT_FIELDS, REJECTED, conform, list_violations
 from tillhouse.operators.joins import stack, without_known
-from tillhouse.operators.projection import derive, observed
-from tillhouse.runtime import materialize
+from tillhouse.operators.projection import derive, observed, project
+from tillhouse.runtime import materialize, scratch_scope
 from tillhouse.tables import CORE_TABLES, FACT_TABLES, Field, Table, dependents
 
 log = logging.getLogger(__name__)
@@ -106,7 +106,7 @@ class Store:
         return report
 
     def replace(self, table: Table, rows: DataFrame, *, cascade: bool = True) -> LoadReport:
-        """Swap the table's content, and empty the tables that refer to it before the new rows show."""
+        """Swap the table's content. With `cascade`, the tables that refer to it are emptied before it shows."""
         load = self._next_load(table, "replace")
         report = self._write(table, rows, load)
         for dependent in dependents(table) if cascade else ():
@@ -133,12 +133,18 @@ class Store:
         marked = derive(rows, _rejected_ord=f"if({REJECTED}, _ord, NULL)")
         return without_known(marked, known, table.key, "_rejected_ord").drop("_rejected_ord")
 
+    @scratch_scope()
     def insert_absent(self, table: Table, rows: DataFrame) -> LoadReport:
-        """Append the rows whose key is new. A stored row always wins, so a replay adds nothing."""
+        """Of rows with distinct keys, append the new ones. A stored row always wins, so a replay adds nothing."""
         if self._live_loads(table):
             rows = self.absent(table, materialize(conform(rows, table)))
         return self.append(table, rows)
 
+    def compact(self, table: Table) -> LoadReport:
+        """Rewrite the many small loads that a stream leaves as one, keeping every row, key and reject."""
+        rows = stack([derive(self.read(table), rejected="false"), derive(self.rejects(table), rejected="true")])
+        return self.replace(table, rows, cascade=False)
+
     def superseded_folders(self, table: Table) -> list[str]:
         """The folders of replaced and unfinished loads, for a retention policy to remove between jobs."""
         live = set(self._live_loads(table))
@@ -166,14 +172,19 @@ class Store:
         self._folder.touch(f"{load}/{_MARKER}")
 
     def _scan(self, fields: Iterable[Field], folders: list[str], *origins: str) -> DataFrame:
+        if not folders:
+            nulls = {field.name: f"CAST(NULL AS {field.type})" for field in fields}
+            nothing = project(self.spark.range(0).limit(0), _metadata="named_struct('file_path', string(NULL))")
+            return project(nothing, **nulls, **{name: _ORIGINS[name] for name in origins})
         schema = ", ".join(f"`{field.name}` {field.type}" for field in fields)
         rows = self.spark.read.schema(schema).parquet(*folders)
-        described = derive(rows, **{name: _ORIGINS[name] for name in origins}) if origins else rows
-        return described if folders else described.limit(0)
+        return derive(rows, **{name: _ORIGINS[name] for name in origins}) if origins else rows
 
     def _write(self, table: Table, rows: DataFrame, load: str) -> LoadReport:
         rows = conform(rows, table)
         judged = rows if REJECTED in rows.columns else derive(rows, rejected="false")
+        if table.sorted_by:
+            judged = judged.sortWithinPartitions(REJECTED, table.sorted_by)
         counted, counts = observed(judged, rows="count(*)", rejected=f"count_if({REJECTED})")
         counted.write.partitionBy(REJECTED).parquet(f"{self.root}/{load}")
         written, rejected = counts.get["rows"], counts.get["rejected"]

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.runtime import scratch_scope
 from tillhouse.store import Store
 
 
@@ -19,4 +20,4 @@ def start_stream(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = source.writeStream.option("checkpointLocation", f"{store.root}/streams/{name}")
-    return writer.trigger(**trigger).foreachBatch(load).start()
+    return writer.trigger(**trigger).foreachBatch(scratch_scope()(load)).start()

@@ -9,7 +9,6 @@ from tillhouse.jobs.staging import stage_new_files
 from tillhouse.runtime import materialize
 from tillhouse.sources.decoding import ReadOptions
 from tillhouse.sources.folder import DropFolder
-from tillhouse.sources.routing import discover
 from tillhouse.store import Store
 from tillhouse.streaming.batches import start_stream
 
@@ -21,11 +20,11 @@ def stream_files(
 
     `files` is a folder to watch, or a stream of `file_path` and `content`.
     """
-    watches_folder = isinstance(files, DropFolder)
+    if not isinstance(files, DropFolder):
+        return start_stream(files, store, "files", lambda batch, _: stage_new_files(store, batch, options), every)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        if watches_folder:
-            batch = files.fetch(materialize(discover(batch), spark=store.spark))
-        stage_new_files(store, batch, options)
+        arrived = DropFolder(store.spark, files.root, files.part_bytes, materialize(batch, spark=store.spark))
+        stage_new_files(store, arrived, options)
 
-    return start_stream(files.watch() if watches_folder else files, store, "files", load, every)
+    return start_stream(files.watch(), store, "folder", load, every)

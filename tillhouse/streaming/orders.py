@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.jobs.star import load_order_facts, load_sales_facts
+from tillhouse.jobs.star import load_calendar, load_order_facts, load_sales_facts
 from tillhouse.operators.constraints import accepted, conform
 from tillhouse.operators.projection import project
 from tillhouse.plans.line_items import hot_line_ids, weekly_line_items
@@ -66,4 +66,6 @@ def stream_orders(
         landed = materialize(batch, spark=store.spark)
         load_landed_orders(landed, staging, store, deliveries=deliveries, sales=sales)
 
+    if deliveries or sales:
+        load_calendar(store, Rules.WEEKLY)
     return start_stream(orders, store, "orders", load, every)

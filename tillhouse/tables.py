@@ -25,7 +25,8 @@ class Table:
     """A table's place and shape.
 
     `key` is the natural key, `serial` the dense surrogate key, and `parents` are the tables whose
-    replacement makes this one stale.
+    replacement makes this one stale. Each file is written in `sorted_by` order, so that a filter on that
+    column skips most of its pages.
     """
 
     layer: str
@@ -34,6 +35,7 @@ class Table:
     key: str | None = None
     serial: str | None = None
     parents: tuple[Table, ...] = ()
+    sorted_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -267,6 +269,7 @@ FACT_ORDERS = Table(
     key="order_id",
     serial="order_key",
     parents=(DIM_USER, DIM_MERCHANT, DIM_STAFF),
+    sorted_by="order_date_key",
 )
 FACT_SALES = Table(
     "dw",
@@ -284,6 +287,7 @@ FACT_SALES = Table(
     key="line_item_id",
     serial="sales_key",
     parents=DIMENSIONS,
+    sorted_by="order_date_key",
 )
 FACT_CAMPAIGN_RESPONSE = Table(
     "dw",
@@ -300,6 +304,7 @@ FACT_CAMPAIGN_RESPONSE = Table(
     key="order_id",
     serial="response_key",
     parents=(DIM_USER, DIM_MERCHANT, DIM_CAMPAIGN),
+    sorted_by="transaction_date_key",
 )
 
 FACT_TABLES = (FACT_ORDERS, FACT_SALES, FACT_CAMPAIGN_RESPONSE)
