@@ -4,9 +4,10 @@ from pathlib import Path
 import pytest
 
 from tests.hostile import write_hostile_exports
-from tests.support import settings, write_exports
+from tests.support import CLUSTER_LIKE, settings, write_exports
 from tillhouse import ExportFolder, Store, session_builder
-from tillhouse.operators.skew import HOT_ROWS_SETTING
+
+SHORT_RUN_JVM = "-Xmn512m -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -19,10 +20,11 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", SHORT_RUN_JVM)
         .config("spark.buffer.pageSize", "1m")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.sql.ui.explainMode", "simple")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -52,11 +54,5 @@ def exports(spark, tmp_path_factory):
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Treats small groups as hot, broadcasts nothing and keeps every shuffle partition."""
-    values = {
-        HOT_ROWS_SETTING: "10",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, values):
+    with settings(spark, CLUSTER_LIKE):
         yield

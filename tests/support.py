@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tillhouse import tables
+from tillhouse.operators.skew import HOT_ROWS_SETTING
 from tillhouse.queries.sql import expected_sql
 from tillhouse.sources.exports import EXPORTED_TABLES, JOBS_AND_CARDS, MERCHANTS_AND_STAFF, SOURCE_FILES
 
@@ -18,6 +19,13 @@ _FACT_SERIALS = {fact.serial for fact in tables.FACT_TABLES}
 
 LANDED = datetime(2024, 2, 1)
 
+# Treats small groups as hot, broadcasts nothing and keeps every shuffle partition.
+CLUSTER_LIKE = {
+    HOT_ROWS_SETTING: "10",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def arrow_table(table, rows, first_ord=1):
     """Rows as dicts, in arrival order; lineage and absent columns are filled in."""

@@ -13,7 +13,7 @@ from tillhouse.plans.orders import first_landed_orders
 from tillhouse.queries.setting import seed_dimensions
 from tillhouse.streaming.daily_counts import DAILY_ORDER_COUNTS, count_batch, stream_daily_counts
 from tillhouse.streaming.files import stream_files
-from tillhouse.streaming.orders import load_landed_orders, stream_orders
+from tillhouse.streaming.orders import OrderLoader, stream_orders
 from tillhouse.tables import CORE_ORDERS, FACT_ORDERS, FACT_SALES, FILE_LOADS, RAW_ORDERS
 
 
@@ -54,7 +54,7 @@ def test_orders_lines_and_facts_are_stored_exactly_once(spark, hostile_dir, stor
     with pytest.raises(StreamingQueryException):
         stream_orders(land(6, 7), staging, DiesBefore(store, CORE_ORDERS), **wanted).awaitTermination()
     stream_orders(land(8, 9), staging, store, **wanted).awaitTermination()
-    load_landed_orders(staging.read(RAW_ORDERS), staging, store, **wanted)
+    OrderLoader(staging, store, **wanted).load(staging.read(RAW_ORDERS))
 
     assert_matches_sql(store.read(CORE_ORDERS), "stream_orders_to_core", hostile_dir)
     assert_matches_sql(store.read(FACT_ORDERS), "stream_order_facts", hostile_dir)

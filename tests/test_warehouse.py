@@ -14,6 +14,7 @@ from tillhouse.jobs.warehouse import restate_campaigns
 from tillhouse.queries import loads
 from tillhouse.queries.sql import expected_sql, with_definitions
 from tillhouse.reports.stored import STORED_REPORTS
+from tillhouse.runtime import run_each, run_together
 from tillhouse.sources.exports import JOBS_AND_CARDS, MERCHANTS_AND_STAFF, SOURCE_FILES
 from tillhouse.tables import CORE_LINE_ITEMS, CORE_ORDERS, CORE_PRODUCTS, FACT_CAMPAIGN_RESPONSE, FACT_SALES
 
@@ -72,6 +73,7 @@ def test_a_late_campaign_is_restated_and_the_sales_keep_their_keys_right(exports
 
 def test_a_delivery_inserts_new_orders_once(exports, store):
     content = b"order_id,user_id,transaction date\nO1,U9,2025-01-01\nO2,U2,2025-01-02\n"
+    content += b"O3," + b"U" * 256 + b",2025-01-03\n"
     # The second file is cut off on purpose.
     files = {"operations/order_data.csv": content, "operations/order_data.json": b"["}
     delivery = records("file_path content", *files.items())
@@ -80,7 +82,7 @@ def test_a_delivery_inserts_new_orders_once(exports, store):
     first, second = (load_delivery(folder.read(SOURCE_FILES), store) for _ in range(2))
     assert tuples(first, "order_id", "user_id", "outcome") == [("O1", "U1", "ignored"), ("O2", "U2", "inserted")]
     assert tuples(second, "outcome") == [("ignored",)] * 2
-    assert store.read(CORE_ORDERS).count() == 2
+    assert (store.read(CORE_ORDERS).count(), store.rejects(CORE_ORDERS).count()) == (2, 1)
 
 
 def test_reloaded_dimensions_equal_two_separate_builds(spark, data_dir):
@@ -114,11 +116,18 @@ def export_staging(store, folder):
 
 
 def test_the_refresh_from_files_equals_sql_over_its_staging_and_can_be_repeated(spark, data_dir, store, tmp_path):
-    files = ExportFolder(spark, data_dir).read(SOURCE_FILES)
-    rebuild(ExportFolder(spark, data_dir), store, Rules.BATCH)
-    over_old_tables = refresh(files, store, options=ReadOptions(trust_pickles=True)).drop("rejected_rows")
-    contents = tuples(loads.refresh_warehouse(spark, data_dir))
-    assert len(contents) == 29 and contents == tuples(over_old_tables)
+    def refresh_over_old_tables():
+        exported = ExportFolder(spark, data_dir)
+        rebuild(exported, store, Rules.BATCH)
+        return refresh(exported.read(SOURCE_FILES), store, options=ReadOptions(trust_pickles=True))
+
+    again, contents, outcomes = run_together(
+        spark,
+        refresh_over_old_tables,
+        lambda: tuples(loads.refresh_warehouse(spark, data_dir)),
+        lambda: tuples(loads.load_delivered_orders(spark, data_dir)),
+    )
+    assert len(contents) == 29 and contents == tuples(again.drop("rejected_rows"))
 
     staged = duck(export_staging(store, tmp_path))
     for layer, name, row_count, amount in contents:
@@ -132,13 +141,13 @@ def test_the_refresh_from_files_equals_sql_over_its_staging_and_can_be_repeated(
         {row[0]: row for row in source.sql(expected_sql("core_orders_weekly")).fetchall()}
         for source in (duck(data_dir), staged)
     )
-    assert set(tuples(loads.load_delivered_orders(spark, data_dir))) == {
+    assert set(outcomes) == {
         (*stored[order_id], "ignored") if order_id in stored else (*row, "inserted")
         for order_id, row in delivered.items()
     }
     for name in ("campaign_performance", "sales_by_customer_segment", "orphan_references", "campaign_response_stats"):
         assert set(tuples(STORED_REPORTS[name](store))) == set(staged.sql(expected_sql(name)).fetchall())
-    assert not any(report(store).isEmpty() for report in STORED_REPORTS.values())
+    assert not any(run_each(spark, lambda report: report(store).isEmpty(), STORED_REPORTS.values()))
 
 
 def test_the_command_line(exports, tmp_path, capsys):

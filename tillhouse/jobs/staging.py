@@ -65,17 +65,22 @@ def stage_files(
 
     Each file's outcome goes to `file_loads`. A bad file adds no rows and stops nothing.
     """
+    other_departments = store.read(FILE_LOADS).where(f"NOT {is_in('department', departments)}")
+    last_no = 0 if store.is_empty(FILE_LOADS) else _last_file_no(other_departments)
     found = _contents(store, files, lambda listed: discover(listed, departments))
-    judged, loads = _decode_and_number(store, found, options, store.last_serial(FILE_LOADS) + 1, at)
+    judged, loads = _decode_and_number(store, found, options, last_no + 1, at)
 
     def replace(table: Table) -> LoadReport:
         return store.replace(table, staging_rows(judged, loads, table, options))
 
     reports = run_each(store.spark, replace, tables_of(*departments))
-    other_departments = store.read(FILE_LOADS).where(f"NOT {is_in('department', departments)}")
     return [*reports, store.replace(FILE_LOADS, other_departments.unionByName(loads))]
 
 
+def _last_file_no(files: DataFrame) -> int:
+    return files.agg({"file_no": "max"}).first()[0] or 0
+
+
 def _unlisted_files(store: Store, last_no: int) -> DataFrame | None:
     """The files with rows in staging that `file_loads` does not reach; None while staging is empty."""
     parts = [
@@ -102,7 +107,7 @@ def stage_new_files(
     last_no = store.last_serial(FILE_LOADS)
     unlisted = _unlisted_files(store, last_no)
     if unlisted is not None:
-        last_no = unlisted.agg({"file_no": "max"}).first()[0] or last_no
+        last_no = max(last_no, _last_file_no(unlisted))
     found = _contents(store, files, lambda listed: store.absent(FILE_LOADS, discover(listed)))
     judged, loads = _decode_and_number(store, found, options, last_no + 1, at)
     unstaged = loads if unlisted is None else loads.join(unlisted, "file_path", "left_anti")
@@ -110,4 +115,6 @@ def stage_new_files(
     def append(table: Table) -> LoadReport:
         return store.append(table, staging_rows(judged, unstaged, table, options))
 
-    return [*run_each(store.spark, append, STAGING_TABLES), store.append(FILE_LOADS, loads)]
+    (fed,) = aggregate(loads.where("staged_rows > 0"), fed="collect_set(target_table)").first()
+    reports = run_each(store.spark, append, (table for table in STAGING_TABLES if table.name in fed))
+    return [*reports, store.append(FILE_LOADS, loads)]

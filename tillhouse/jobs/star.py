@@ -57,9 +57,7 @@ def load_calendar(store: Store, rules: Rules) -> LoadReport:
     """The batch rules write their calendar only if there is none; the weekly rules add any absent days."""
     if rules is Rules.BATCH and not store.is_empty(DIM_DATE):
         return LoadReport(DIM_DATE.name)
-    days = store.absent(DIM_DATE, calendar(store.spark, *rules.calendar))
-    has_gaps = store.is_empty(DIM_DATE) or not days.isEmpty()
-    return store.append(DIM_DATE, days) if has_gaps else LoadReport(DIM_DATE.name)
+    return store.append(DIM_DATE, store.absent(DIM_DATE, calendar(store.spark, *rules.calendar)))
 
 
 def _order_dimensions(fact: Table) -> list[Table]:

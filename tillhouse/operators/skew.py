@@ -63,6 +63,14 @@ def is_hot(key: str, hot: HotKeys) -> Sql:
     return is_in(f"xxhash64({key})", sorted(hot))
 
 
+def hot_among(rows: DataFrame, key: str, hot: HotKeys) -> HotKeys:
+    """Those of the hot keys that occur in `rows`."""
+    if not hot:
+        return hot
+    present = rows.where(is_hot(key, hot)).selectExpr(f"xxhash64({key})").distinct()
+    return frozenset(value for (value,) in present.collect())
+
+
 def split_by_heat(
     rows: DataFrame, key: str, hot: HotKeys, build: Callable[[DataFrame, HotKeys], DataFrame]
 ) -> DataFrame:

@@ -57,9 +57,9 @@ class CoreView:
 
     def pin(self, *reused: Table) -> None:
         """Compute tables once into scratch space, for work that reads them several times."""
-        plans = {table: self.read(table) for table in reused if table not in self._pinned}
-        for spark in {rows.sparkSession for rows in plans.values()}:
-            self._pinned.update(zip(plans, run_each(spark, materialize, plans.values())))
+        if wanted := [table for table in reused if table not in self._pinned]:
+            plans = [self.read(table) for table in wanted]
+            self._pinned.update(zip(wanted, run_each(plans[0].sparkSession, materialize, plans)))
 
     def checked(self, table: Table) -> DataFrame:
         """The rows that reach the table's constraints, each marked as accepted or rejected."""

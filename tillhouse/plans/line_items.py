@@ -30,10 +30,10 @@ def hot_line_ids(staging: TableSource) -> dict[str, HotKeys]:
 
 
 def _read_amounts(prices: DataFrame, quantity: Sql) -> DataFrame:
-    """Type `price` and `quantity` before the shuffle; their text travels on only where it overflowed."""
-    texts = derive(prices, price_text=numbers.money("price"), quantity_text=quantity)
-    typed = derive(texts, price=numbers.to_cents("price_text"), quantity=numbers.to_whole("quantity_text"))
-    return derive_once(
+    """Type `price` and `quantity`. Their text is kept only where it overflowed, for the quarantine."""
+    texts = derive_once(prices, price_text=numbers.money("price"), quantity_text=quantity)
+    typed = derive_once(texts, price=numbers.to_cents("price_text"), quantity=numbers.to_whole("quantity_text"))
+    return derive(
         typed,
         is_priced=f"(price > 0) IS TRUE OR {numbers.is_positive('price_text')}",
         has_units=f"coalesce(quantity > 0, {numbers.is_positive('quantity_text')})",
@@ -81,8 +81,7 @@ def weekly_line_items(staging: TableSource, order_ids: DataFrame, hot: HotKeys)
     passed on. A spare price gets a null product, and unknown products stay.
     """
     lineage = ("_ord", "_ingested_at", "order_id AS written_id", f"{trim('order_id')} AS order_id")
-    staged_prices = project(staging.read(RAW_LINE_PRICES), *lineage, "price", "quantity", sort_text="price")
-    prices = _read_amounts(staged_prices, numbers.lenient_quantity("quantity")).drop("has_units")
+    prices = project(staging.read(RAW_LINE_PRICES), *lineage, "quantity", sort_text="price")
     goods = project(staging.read(RAW_LINE_PRODUCTS), *lineage, sort_text="product_id")
     levels = {"item_no": ["order_id", SIDE], "rank": ["order_id", SIDE, "written_id"]}
     ranking = ["_ingested_at", "lacks_text", "sort_text", "_ord"]
@@ -97,8 +96,9 @@ def weekly_line_items(staging: TableSource, order_ids: DataFrame, hot: HotKeys)
         return pair_sides(numbered, ["order_id", "written_id", "rank"], product_id="sort_text")
 
     sides = derive(stack_sides(prices, goods), lacks_text="sort_text IS NULL")
-    lines = split_by_heat(sides, "order_id", hot, pair).where("is_priced")
-    return _check_lines(derive_once(lines, product_id=null_tokens(trim("product_id"), "nan", "None", "none", "")))
+    product_id = null_tokens(trim("product_id"), "nan", "None", "none", "")
+    paired = derive_once(split_by_heat(sides, "order_id", hot, pair), price="sort_text", product_id=product_id)
+    return _check_lines(_read_amounts(paired, numbers.lenient_quantity("quantity")).where("is_priced"))
 
 
 def with_order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from tillhouse.folders import TemporaryFolder
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# These only affect speed; results are the same in any session.
+# Recommended settings. No result depends on them, so any other session will do as well.
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -64,7 +64,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._folder = Folder(spark, str(root))
-        self._lock = threading.RLock()
+        self._lock = threading.Lock()
         self.root = self._folder.path
 
     def read(self, table: Table) -> DataFrame:
@@ -100,9 +100,11 @@ class Store:
         return 0 if self.is_empty(table) else self.read(table).agg({table.serial: "max"}).first()[0]
 
     def append(self, table: Table, rows: DataFrame) -> LoadReport:
+        """Add rows. An append of nothing is not committed, so replays do not lengthen later reads."""
         load = self._next_load(table, "append")
         report = self._write(table, rows, load)
-        self._commit(load)
+        if report.stored or report.rejected:
+            self._commit(load)
         return report
 
     def replace(self, table: Table, rows: DataFrame, *, cascade: bool = True) -> LoadReport:
@@ -115,6 +117,7 @@ class Store:
         return report
 
     def truncate(self, table: Table) -> None:
+        """Empty a table. Parents that load side by side may ask for this at the same time."""
         with self._lock:
             if self._live_loads(table):
                 self._commit(self._next_load(table, "replace"))

@@ -2,50 +2,68 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.jobs.star import load_calendar, load_order_facts, load_sales_facts
 from tillhouse.operators.constraints import accepted, conform
 from tillhouse.operators.projection import project
+from tillhouse.operators.skew import HotKeys, hot_among
 from tillhouse.plans.line_items import hot_line_ids, weekly_line_items
 from tillhouse.plans.orders import first_landed_orders
 from tillhouse.rules import Rules
-from tillhouse.runtime import materialize, run_together
+from tillhouse.runtime import materialize, run_each
 from tillhouse.store import Store
 from tillhouse.streaming.batches import start_stream
 from tillhouse.tables import CORE_LINE_ITEMS, CORE_ORDERS, TableSource
 
 
-def load_landed_orders(
-    landed: DataFrame, staging: TableSource, store: Store, *, deliveries: bool = False, sales: bool = False
-) -> None:
-    """Insert the new orders of whole loads, with their delivery facts and their lines and sales if asked.
+@dataclass
+class OrderLoader:
+    """Inserts the new orders of whole loads, with their `deliveries` facts and their lines and `sales` if asked.
 
-    The orders themselves are stored last. Until then a replay finds the same orders new and completes their
-    lines and facts; afterwards it finds none.
+    `staging` holds the other tables, which are static.
     """
-    checked = first_landed_orders(landed, staging)
-    if not (deliveries or sales):
-        store.insert_absent(CORE_ORDERS, checked)
-        return
-    new = materialize(store.absent(CORE_ORDERS, materialize(checked)))
-    orders = project(accepted(new), *CORE_ORDERS.columns)
-
-    def store_deliveries() -> None:
-        load_order_facts(store, orders, Rules.WEEKLY)
-
-    def store_sales() -> None:
-        hot = hot_line_ids(staging)["order_id"]
-        paired = weekly_line_items(staging, project(accepted(new), "order_id", "staged_id"), hot)
-        lines = materialize(conform(paired, CORE_LINE_ITEMS))
-        store.append(CORE_LINE_ITEMS, store.absent(CORE_LINE_ITEMS, lines))
-        sold = project(accepted(lines), *CORE_LINE_ITEMS.columns)
-        load_sales_facts(store, sold, orders, Rules.WEEKLY)
 
-    steps = {store_deliveries: deliveries, store_sales: sales}
-    run_together(store.spark, *(step for step, wanted in steps.items() if wanted))
-    store.append(CORE_ORDERS, new)
+    staging: TableSource
+    store: Store
+    deliveries: bool = False
+    sales: bool = False
+
+    def load(self, landed: DataFrame) -> None:
+        """Load a plain scan of staged orders.
+
+        The orders themselves are stored last. Until then a replay finds the same orders new and completes their
+        lines and facts; afterwards it finds none.
+        """
+        checked = first_landed_orders(landed, self.staging)
+        steps = [self._store_deliveries] * self.deliveries + [self._store_sales] * self.sales
+        if not steps:
+            self.store.insert_absent(CORE_ORDERS, checked)
+            return
+        candidates = materialize(checked)
+        absent = self.store.absent(CORE_ORDERS, candidates)
+        new = candidates if absent is candidates else materialize(absent)
+        run_each(self.store.spark, lambda step: step(accepted(new)), steps)
+        self.store.append(CORE_ORDERS, new)
+
+    @cached_property
+    def _hot_orders(self) -> HotKeys:
+        return hot_line_ids(self.staging)["order_id"]
+
+    def _store_deliveries(self, orders: DataFrame) -> None:
+        load_order_facts(self.store, conform(orders, CORE_ORDERS), Rules.WEEKLY)
+
+    def _store_sales(self, orders: DataFrame) -> None:
+        ids = project(orders, "order_id", "staged_id")
+        paired = weekly_line_items(self.staging, ids, hot_among(ids, "order_id", self._hot_orders))
+        lines = materialize(conform(paired, CORE_LINE_ITEMS))
+        self.store.append(CORE_LINE_ITEMS, self.store.absent(CORE_LINE_ITEMS, lines))
+        sold = conform(accepted(lines), CORE_LINE_ITEMS)
+        load_sales_facts(self.store, sold, conform(orders, CORE_ORDERS), Rules.WEEKLY)
 
 
 def stream_orders(
@@ -57,14 +75,15 @@ def stream_orders(
     sales: bool = False,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Apply `load_landed_orders` to a stream of staged orders; `staging` holds the other, static tables.
+    """Feed a stream of staged orders to an `OrderLoader`.
 
     Loads must land whole and in `_ingested_at` order. How many of them make a batch does not matter.
     """
+    loader = OrderLoader(staging, store, deliveries, sales)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        landed = materialize(batch, spark=store.spark)
-        load_landed_orders(landed, staging, store, deliveries=deliveries, sales=sales)
+        # Read back by the store's session, the batch has a known size and adaptive execution.
+        loader.load(materialize(batch, spark=store.spark))
 
     if deliveries or sales:
         load_calendar(store, Rules.WEEKLY)
