@@ -229,6 +229,23 @@ def test_split_files_stage_exactly_as_whole_ones(spark, store, tmp_path):
     assert len({tuple(tuples(summary, "file_path", "status", "staged_rows")) for summary in summaries}) == 1
 
 
+def test_odd_files_cost_only_themselves(spark):
+    contents = {
+        "members.json": b'[{"a": null}, {}, {"b": "NA"}]',
+        "lone.json": b'{"a": [1], "b": 2}',
+        "no_rows.json": b"[]",
+        "no_columns.json": b"{}",
+        "half_a_character.json": b'[{"a": "\\ud800"}]',
+        "bottomless.json": b"[" * 100_000,
+    }
+    assert tuples(read_cells(file_table(spark, contents), "json", TRUSTING).drop("layout", "column_index")) == [
+        ("lone.json", 0, "a", "[1]"),
+        ("lone.json", 0, "b", "2"),
+        ("members.json", 0, "a", None),
+        ("members.json", 2, "b", "NA"),
+    ]
+
+
 def test_restaging_one_department_leaves_the_others(spark, store):
     first = {"business/p.csv": b"price,product_id,price\n1,P1,2\n", "enterprise/staff.csv": b"staff_id\nS1\n"}
     stage_files(store, file_table(spark, first), ["business", "enterprise"])

@@ -64,12 +64,17 @@ def test_parquet_values_as_text():
             "text": pa.array(["nan", ""]).dictionary_encode(),
         }
     )
-    assert formats.decode_parquet(sample_files.arrow_file(table)).records == [
-        (str(2**62), "1" + "0" * 22 + ".0", "0.1", "0987-06-05", "2024-03-09 00:00:00", "nan"),
-        (None, None, None, None, "2024-03-09 01:02:03.000400", ""),
+    assert formats.decode_parquet(sample_files.arrow_file(table)).records.to_pylist() == [
+        [str(2**62), "1" + "0" * 22 + ".0", "0.1", "0987-06-05", "2024-03-09 00:00:00", "nan"],
+        [None, None, None, None, "2024-03-09 01:02:03.000400", ""],
     ]
 
 
+@pytest.mark.parametrize("headers", [[], ["a"]])
+def test_parquet_without_rows_is_readable(headers):
+    assert formats.decode_parquet(sample_files.parquet_file(headers, []))[1:3] == (headers, [])
+
+
 @pytest.mark.parametrize(
     "data",
     [

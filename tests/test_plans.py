@@ -7,6 +7,7 @@ import pytest
 from tests.support import settings
 from tillhouse import CoreView, ExportFolder, Rules, tables
 from tillhouse.plans.dimensions import dimension_members
+from tillhouse.plans.orders import first_landed_orders
 from tillhouse.queries import business, cleaning, files
 
 
@@ -41,6 +42,14 @@ def test_copies_are_merged_before_the_shuffle(spark, data_dir, plan_of):
     assert len(re.findall("partial_m(in|ax)_by", plan)) == 4 and "Window" not in plan
 
 
+@pytest.mark.parametrize("limit, filtered", [(10**6, 3), (10, 0)])
+def test_only_a_small_batch_is_broadcast_to_the_side_tables(spark, data_dir, plan_of, monkeypatch, limit, filtered):
+    monkeypatch.setattr("tillhouse.operators.joins._MAX_BROADCAST_KEYS", limit)
+    staging = ExportFolder(spark, data_dir)
+    plan = plan_of(first_landed_orders(staging.read(tables.RAW_ORDERS), staging))
+    assert plan.count("BroadcastHashJoin") == plan.count("LeftSemi") == filtered
+
+
 def test_a_day_range_reaches_the_scan(spark, data_dir, plan_of):
     plan = plan_of(cleaning.scan_orders_by_day_range(spark, data_dir))
     assert "GreaterThanOrEqual(transaction_date,2024-11-01), LessThan(transaction_date,2024-12-01)" in plan

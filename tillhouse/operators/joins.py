@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,8 @@ from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.projection import aggregate, derive, project
 from tillhouse.operators.skew import HotKeys, is_hot, salt_count
 
+_MAX_BROADCAST_KEYS = 500_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name, keeping repeats; a column that a frame lacks is null there."""
@@ -36,12 +38,28 @@ def salted_join(
 
 
 def attach_first_matches(rows: DataFrame, key: str, *sides: DataFrame) -> DataFrame:
-    """Left-join the first-arrived row of each side, so that repeated side rows never multiply `rows`."""
+    """Left-join the first-arrived row of each side, so that repeated side rows never multiply `rows`.
+
+    `rows` should have few rows per key. A reduced side is already partitioned and sorted by the key, so a merge
+    join costs it nothing more, where a broadcast would gather all of it in one place.
+    """
     for side in sides:
-        rows = rows.join(keep_first(side, key).drop("_ord"), key, "left")
+        rows = rows.join(keep_first(side, key).drop("_ord").hint("merge"), key, "left")
     return rows
 
 
+def key_filter(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A way to discard, at their scan, rows whose key is not in the plain scan `wanted`.
+
+    It broadcasts one 8-byte hash per wanted row, and so only if there are few. Otherwise, or where hashes collide,
+    other rows pass too: it makes a later join cheaper and does not replace it.
+    """
+    if wanted.count() > _MAX_BROADCAST_KEYS:
+        return lambda rows: rows
+    hashes = F.broadcast(project(wanted, _wanted=f"xxhash64({key})"))
+    return lambda rows: rows.join(hashes, F.expr(f"xxhash64({key}) = _wanted"), "left_semi")
+
+
 def lookup_keys(
     rows: DataFrame, key_maps: Mapping[str, DataFrame], hot: Mapping[str, HotKeys], spread_by: str
 ) -> DataFrame:

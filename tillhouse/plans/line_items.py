@@ -86,13 +86,12 @@ def weekly_line_items(staging: TableSource, order_ids: DataFrame, hot: HotKeys)
     levels = {"item_no": ["order_id", SIDE], "rank": ["order_id", SIDE, "written_id"]}
     ranking = ["_ingested_at", "lacks_text", "sort_text", "_ord"]
 
-    # Written as a range, not an equality, so that the join is keyed on `order_id` alone and the windows
-    # after it reuse its shuffle.
-    is_wanted = "written_id BETWEEN staged_id AND staged_id"
-
     def pair(sides: DataFrame, hot_here: HotKeys) -> DataFrame:
-        wanted = salted_join(sides, order_ids, "order_id", "inner", hot_here, "_ord").where(is_wanted)
-        numbered = number_in_groups(wanted.drop("staged_id"), levels, ranking, huge=bool(hot_here))
+        # Spellings are compared after the join, so that it is keyed on `order_id` alone and the windows reuse
+        # its shuffle. As a left join, it can broadcast a small batch's ids but never the lines.
+        joined = salted_join(sides, order_ids, "order_id", "left", hot_here, "_ord")
+        wanted = derive_once(joined, is_wanted="written_id = staged_id").where("is_wanted")
+        numbered = number_in_groups(wanted.drop("staged_id", "is_wanted"), levels, ranking, huge=bool(hot_here))
         return pair_sides(numbered, ["order_id", "written_id", "rank"], product_id="sort_text")
 
     sides = derive(stack_sides(prices, goods), lacks_text="sort_text IS NULL")

@@ -7,7 +7,8 @@ WITH texts AS (
     UNION SELECT creation_date FROM ent_merchants_staff_raw
 ), parts AS (
     SELECT text, unnest(regexp_extract(
-        trim(text, $white_space), '^(.*?)(?:[ T](\d\d?):(\d\d)(?::(\d\d)(?:\.(\d{1,6}))?)?)?$', ['d', 'h', 'm', 's', 'f']))
+        trim(text, $white_space),
+        '^(.*?)(?:[ T](\d\d?):(\d\d)(?::(\d\d)(?:\.(\d{1,6}))?)?)?$', ['d', 'h', 'm', 's', 'f']))
     FROM texts
 ), days AS (
     SELECT text,

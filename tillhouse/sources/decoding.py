@@ -90,20 +90,16 @@ def _no_records(file: dict, status: str, error: str) -> pa.Table:
 
 
 def _chunks(file: dict, sheet: formats.Sheet, size: int) -> pa.Table:
-    chunks = [
-        {
-            **file,
-            "status": SUCCESS,
-            "layout": sheet.layout,
-            "headers": sheet.headers,
-            "row_count": len(sheet.records),
-            "first_row": first,
-            "records": sheet.records[first : first + size],
-            "members": sheet.members and sheet.members[first : first + size],
-        }
-        for first in range(0, max(len(sheet.records), 1), size)
-    ]
-    return pa.Table.from_pylist(chunks, _CHUNK_SCHEMA)
+    count = len(sheet.records)
+    firsts = range(0, max(count, 1), size)
+    shared = {**file, "status": SUCCESS, "layout": sheet.layout, "headers": sheet.headers, "row_count": count}
+    chunks = pa.Table.from_pylist([{**shared, "first_row": first} for first in firsts], _CHUNK_SCHEMA)
+    for name, per_record in {"records": sheet.records, "members": sheet.members}.items():
+        if per_record is not None:
+            values = pa.array(per_record, _CHUNK_SCHEMA.field(name).type.value_type)
+            runs = pa.ListArray.from_arrays([*firsts, count], values)
+            chunks = chunks.set_column(_CHUNK_SCHEMA.get_field_index(name), name, runs)
+    return chunks
 
 
 def _decode_file(file: dict, trusted: bool, chunk_rows: int) -> pa.Table:

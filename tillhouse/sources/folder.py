@@ -17,7 +17,7 @@ from tillhouse.operators.projection import aggregate, derive, project
 from tillhouse.runtime import materialize
 from tillhouse.sources.decoding import EXTENSION, EXTENSIONS
 from tillhouse.sources.routing import DEPARTMENTS
-from tillhouse.sources.splitting import SPLITTABLE_FORMATS, Opener, read_in_parts, read_whole
+from tillhouse.sources.splitting import Opener, needs_splitting, read_in_parts, read_whole
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _TASK_BYTES = 128 << 20
@@ -70,7 +70,7 @@ class DropFolder:
     def fetch(self, listed: DataFrame) -> DataFrame:
         """The `content` of listed files, with a `part_no` if any had to be split. Unsupported ones get null."""
         supported = is_in(EXTENSION, (ending for endings in EXTENSIONS.values() for ending in endings))
-        is_large = f"(size > {self.part_bytes} AND {is_in(EXTENSION, SPLITTABLE_FORMATS)})"
+        is_large = needs_splitting(self.part_bytes)
         size, large = aggregate(listed, size="zeroifnull(sum(size))", large=f"count_if({is_large})").first()
         opener = Opener(arrow_uri(self.root), max(size // _TASK_BYTES, self.spark.sparkContext.defaultParallelism))
         unopened = project(listed.where(f"NOT {supported}"), "file_path")

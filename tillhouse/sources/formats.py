@@ -30,7 +30,7 @@ class Sheet(NamedTuple):
 
     layout: str
     headers: Sequence[str]
-    records: Sequence[Sequence[str | None]]
+    records: Sequence[Sequence[str | None]] | pa.Array
     members: Sequence[Sequence[int]] | None = None
 
 
@@ -103,16 +103,23 @@ def _typed_text(value: Any) -> str | None:
     return value.isoformat(" ") if isinstance(value, datetime) else str(value)
 
 
-def _arrow_values(column: pa.ChunkedArray) -> Sequence[Any]:
+def _column_text(column: pa.Array) -> pa.Array:
+    if pa.types.is_string(column.type) or pa.types.is_large_string(column.type) or pa.types.is_integer(column.type):
+        column.validate(full=True)
+        return column.cast(pa.string())
     if pa.types.is_timestamp(column.type):
         column = column.cast(pa.timestamp("us"), safe=False)
-    return column.to_numpy() if pa.types.is_floating(column.type) else column.to_pylist()
+    values = column.to_numpy(zero_copy_only=False) if pa.types.is_floating(column.type) else column.to_pylist()
+    return pa.array(map(_typed_text, values), pa.string())
 
 
 def decode_parquet(content: bytes) -> Sheet:
     table = ParquetFile(pa.BufferReader(content), coerce_int96_timestamp_unit="us").read(use_threads=False)
-    columns = [list(map(_typed_text, _arrow_values(column))) for column in table.columns]
-    return Sheet("parquet", table.column_names, list(zip(*columns)))
+    if not table.num_rows or not table.num_columns:
+        return Sheet("parquet", table.column_names, [])
+    cells = pa.concat_arrays([_column_text(column.combine_chunks()) for column in table.columns])
+    row_by_row = cells.take(np.arange(len(cells)).reshape(table.num_columns, -1).T.ravel())
+    return Sheet("parquet", table.column_names, pa.FixedSizeListArray.from_arrays(row_by_row, table.num_columns))
 
 
 def _frame_text(value: Any) -> str | None:

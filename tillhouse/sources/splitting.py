@@ -25,19 +25,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.literals import Sql
 from tillhouse.operators.projection import derive, project
 from tillhouse.runtime import materialize
-from tillhouse.sources.decoding import FAILED, files_of_format
+from tillhouse.sources.decoding import EXTENSION, FAILED, files_of_format
 from tillhouse.sources.sniffing import delimiter_of, header_line
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SPLITTABLE_FORMATS = ("csv", "parquet")
-
 _PARTS = "part_no bigint, content binary"
 _HEAD_BYTES = 1 << 20
 _MAX_PART_BYTES = 1 << 30
 _PARQUET_PART_ROWS = 250_000
+# Roughly how much larger Parquet data is as text.
+_PARQUET_EXPANSION = 16
+
+
+def needs_splitting(part_bytes: int) -> Sql:
+    """Whether a listed file, by its `file_path` and `size`, can be split and holds more than a part of text."""
+    expansion = f"CASE {EXTENSION} WHEN 'csv' THEN 1 WHEN 'parquet' THEN {_PARQUET_EXPANSION} ELSE 0 END"
+    return f"(size * {expansion} > {part_bytes})"
 
 
 @dataclass(frozen=True)

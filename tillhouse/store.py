@@ -113,7 +113,10 @@ class Store:
         report = self._write(table, rows, load)
         for dependent in dependents(table) if cascade else ():
             self.truncate(dependent)
-        self._commit(load)
+        if report.stored or report.rejected:
+            self._commit(load)
+        else:
+            self.truncate(table)
         return report
 
     def truncate(self, table: Table) -> None:
@@ -184,13 +187,15 @@ class Store:
         return derive(rows, **{name: _ORIGINS[name] for name in origins}) if origins else rows
 
     def _write(self, table: Table, rows: DataFrame, load: str) -> LoadReport:
-        rows = conform(rows, table)
-        judged = rows if REJECTED in rows.columns else derive(rows, rejected="false")
-        if table.sorted_by:
-            judged = judged.sortWithinPartitions(REJECTED, table.sorted_by)
-        counted, counts = observed(judged, rows="count(*)", rejected=f"count_if({REJECTED})")
-        counted.write.partitionBy(REJECTED).parquet(f"{self.root}/{load}")
-        written, rejected = counts.get["rows"], counts.get["rejected"]
-        report = LoadReport(table.name, _load_no(load), written - rejected, rejected)
+        rows, folder = conform(rows, table), f"{self.root}/{load}"
+        if REJECTED in rows.columns:
+            ordered = rows.sortWithinPartitions(REJECTED, table.sorted_by) if table.sorted_by else rows
+            counted, counts = observed(ordered, stored=f"count_if(NOT {REJECTED})", rejected=f"count_if({REJECTED})")
+            counted.write.partitionBy(REJECTED).parquet(folder)
+        else:
+            # Naming the partition spares plain rows the sort that a partitioned write would add.
+            counted, counts = observed(rows, stored="count(*)")
+            counted.write.parquet(f"{folder}/{REJECTED}=false")
+        report = LoadReport(table.name, _load_no(load), **counts.get)
         log.info("%s: %d rows stored, %d rejected", table.name, report.stored, report.rejected)
         return report
