@@ -74,7 +74,8 @@ def test_top_values_break_ties_with_null_last(spark):
     assert tuples(top_values(rows, "kind", 3)) == [(1, "B", 2), (2, "b", 2), (3, None, 2)]
 
 
-def test_components_of_a_long_chain_a_hub_and_random_links(spark, as_on_a_cluster):
+@pytest.mark.parametrize("edges_per_task", [7, 10_000])
+def test_components_of_a_long_chain_a_hub_and_random_links(spark, as_on_a_cluster, edges_per_task):
     draw = random.Random(5)
     names = [f"n{n}" for n in draw.sample(range(10**6), 900)]
     links = [*zip(names[:299], names[1:300]), *((name, "zz") for name in names[300:600]), ("self", "self")]
@@ -85,6 +86,7 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark, as_on_a_cluste
         groups.update(dict.fromkeys(merged, merged))
 
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        roots = component_roots(frame(spark, a=[a for a, _ in links], b=[b for _, b in links]), "a", "b")
+        edges = frame(spark, a=[a for a, _ in links], b=[b for _, b in links])
+        roots = component_roots(edges, "a", "b", edges_per_task)
 
     assert tuples(roots) == sorted((name, min(group)) for name, group in groups.items() if name != min(group))

@@ -7,11 +7,14 @@ from the greater `node` to the lesser `parent`.
 
 from __future__ import annotations
 
+import math
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.joins import salted_join, stack
@@ -19,23 +22,43 @@ from tillhouse.operators.projection import aggregate, project
 from tillhouse.operators.skew import find_hot_keys
 from tillhouse.runtime import materialize
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def _merge_nearby(edges: DataFrame) -> DataFrame:
-    """Collapse whatever each Arrow batch connects into stars. This needs no shuffle and saves passes."""
+
+def least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For a graph that fits one task, with nodes 0 to `size` - 1, the least node of each node's component."""
+    root = np.arange(size)
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
+def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    ends = [column.combine_chunks() for column in pa.Table.from_batches(batches).columns]
+    names = pc.unique(pa.concat_arrays(ends)).sort()
+    root = least_reachable(len(names), *(pc.index_in(column, names).to_numpy() for column in ends))
+    linked = np.flatnonzero(root != np.arange(len(names)))
+    return pa.record_batch({"node": names.take(linked), "parent": names.take(root[linked])})
+
+
+def _merge_nearby(edges: DataFrame, at_once: int) -> DataFrame:
+    """Collapse whatever each run of `at_once` edges connects into stars. This needs no shuffle and saves passes."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
-            names = pc.unique(pa.concat_arrays(batch.columns)).sort()
-            ends = np.array([pc.index_in(column, names).to_numpy() for column in batch.columns])
-            root = np.arange(len(names))
-            while (root[ends[0]] != root[ends[1]]).any():
-                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-                while (root[root] != root).any():
-                    root = root[root]
-            linked = np.flatnonzero(root != np.arange(len(names)))
-            yield pa.record_batch({"node": names.take(linked), "parent": names.take(root[linked])})
+            held.append(batch)
+            if sum(map(len, held)) >= at_once:
+                yield _stars(held)
+                held = []
+        if held:
+            yield _stars(held)
 
-    return edges.select("node", "parent").mapInArrow(merge, "node string, parent string")
+    edges = edges.select("node", "parent")
+    return edges.mapInArrow(merge, ", ".join(map(" ".join, edges.dtypes)))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -48,7 +71,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node its least parent, and hang its other parents on that one.
 
-    After `_merge_nearby` a node has at most one parent per batch, so this join has no hot key.
+    After `_merge_nearby` a node has at most one parent per run, so this join has no hot key.
     """
     joined = edges.join(aggregate(edges, "node", least="min(parent)"), "node")
     return project(joined, node="if(parent = least, node, parent)", parent="least").distinct()
@@ -61,14 +84,15 @@ def _are_stars(edges: DataFrame) -> bool:
     return roles.where("parents > 0 AND edges > 1").isEmpty()
 
 
-def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
-    """For linked text ids, each `node` with the least id of its component as `parent`.
+def component_roots(links: DataFrame, left: str, right: str, edges_per_task: int = 1_000_000) -> DataFrame:
+    """For linked ids, text or numbers, each `node` with the least id of its component as `parent`.
 
-    The least id itself, like any unlinked one, has no row.
+    The least id itself, like any unlinked one, has no row. No task holds much over `edges_per_task` edges at a time.
     """
     ends = f"{left}, {right}"
-    edges = project(links.where(f"{left} != {right}"), node=f"greatest({ends})", parent=f"least({ends})")
-    edges = materialize(_merge_nearby(edges.distinct()))
-    while not _are_stars(edges):
-        edges = materialize(_merge_nearby(_small_star(_large_star(edges))))
+    edges = materialize(project(links.where(f"{left} != {right}"), node=f"greatest({ends})", parent=f"least({ends})"))
+    tasks = max(1, math.ceil(edges.count() / edges_per_task))
+    edges = materialize(_merge_nearby(edges.coalesce(tasks), edges_per_task))
+    while tasks > 1 and not _are_stars(edges):
+        edges = materialize(_merge_nearby(_small_star(_large_star(edges)), edges_per_task))
     return edges
