@@ -84,6 +84,15 @@ def materialize(rows: DataFrame, *partition_by: str, spark: SparkSession | None
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Like `materialize(build())`, and release all other scratch space that `build` took."""
+    path = f"{scratch_path(spark, 'result')}/data"
+    with scratch_scope():
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at once, so that one's idle cores serve the others; return their results."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
