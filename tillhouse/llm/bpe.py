@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding as Spark higher-order functions, with the results of the tiktoken library.
 
-`merge_word` folds the ranked merges over a word's bytes, looking ranks up in a literal map. It runs on distinct words
-only: each block of documents is dictionary-coded first, and the corpus's commonest words are merged once and shared.
-The documents themselves are never shuffled.
+`merge_word` folds the ranked merges over a word's array of bytes, looking ranks up in a literal map. It runs on
+distinct words only: each block of documents is dictionary-coded first, and the corpus's commonest words are merged once
+and shared. The documents themselves are never shuffled.
 """
 
 from __future__ import annotations
@@ -10,53 +10,74 @@ from __future__ import annotations
 import base64
 import heapq
 import json
-import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from itertools import chain
 from os import PathLike
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 from tillhouse.llm.arrays import as_lists, offsets_of
 from tillhouse.llm.columns import exactly
-from tillhouse.llm.texts import slice_bounds, whole_text
-from tillhouse.operators.skew import shuffle_width
-
-# How the GPT-2 family of vocabularies cuts text into words before merging.
-GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from tillhouse.llm.pretokenizer import character_classes, split_words
+from tillhouse.llm.texts import slice_bounds, text_bytes, whole_text
 
 # The fold takes time quadratic in a word's bytes. Longer words get the same merges from a heap.
 LONGEST_FOLDED_WORD = 256
-_NO_RANK = (1 << 31) - 1
-_PIECES_PER_SHARD = 4
 _BLOCK_BYTES = 1 << 19
 _BLOCKS_PER_LOOKUP = 8
+_SHARING_TASKS = 6
+_WORD_TABLE = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
+
+
+def _merge_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
+    """The ids left after all merges within a word but the one, if any, that would join the whole of it."""
+    size = len(word)
+    following, preceding = list(range(1, size + 2)), list(range(-1, size))
+    heap = []
+
+    def offer(start: int) -> None:
+        if start >= 0 and following[start] < size:
+            end = following[following[start]]
+            if end - start < size and (rank := ranks.get(word[start:end])) is not None:
+                heapq.heappush(heap, (rank, start, following[start], end))
+
+    for start in range(size):
+        offer(start)
+    while heap:
+        _, start, cut, end = heapq.heappop(heap)
+        if following[start] == cut and following[cut] == end:
+            following[start], following[cut], preceding[end] = end, None, start
+            offer(preceding[start])
+            offer(start)
+    return [ranks[word[start:end]] for start, end in enumerate(following[:size]) if end is not None]
 
 
-@dataclass(frozen=True)
 class Vocabulary:
-    """Pieces of bytes with their ranks, which are also their token ids, and the pattern that cuts text into words."""
+    """Pieces of bytes with their ranks, which are also their token ids.
 
-    ranks: Mapping[bytes, int]
-    pattern: str = GPT2_PATTERN
+    Wherever merging makes a piece, it makes it from the same two smaller ones. `merges` has the rank for each such pair
+    of ids. The `unreachable` pieces, which no merge makes, are used only for a whole word.
+    """
 
-    def __post_init__(self) -> None:
-        if any(bytes([byte]) not in self.ranks for byte in range(256)):
+    def __init__(self, ranks: Mapping[bytes, int]):
+        if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a rank for each of the 256 bytes.")
+        self.ranks = dict(ranks)
+        self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        parts = {piece: tuple(_merge_by_heap(piece, ranks)) for piece in ranks}
+        self.merges = {ids: ranks[piece] for piece, ids in parts.items() if len(ids) == 2}
+        self.unreachable = [piece for piece, ids in parts.items() if len(ids) > 2]
 
     @classmethod
-    def from_file(cls, path: str | PathLike, pattern: str = GPT2_PATTERN) -> Vocabulary:
+    def from_file(cls, path: str | PathLike) -> Vocabulary:
         """Read a `.tiktoken` file, which has a base64 piece and its rank on each line."""
         lines = [line.split() for line in Path(path).read_bytes().splitlines() if line.strip()]
-        return cls({base64.b64decode(piece): int(rank) for piece, rank in lines}, pattern)
+        return cls({base64.b64decode(piece): int(rank) for piece, rank in lines})
 
 
 def _constant(value: list, kind: str) -> Column:
@@ -70,112 +91,102 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _rank_map(vocabulary: Vocabulary) -> Column:
-    """Ranks by the hex of their piece. Spark searches a map linearly, so it is sharded by checksum into tiny maps."""
-    shards = [{} for _ in range(len(vocabulary.ranks) // _PIECES_PER_SHARD)]
-    for piece, rank in vocabulary.ranks.items():
-        shards[zlib.crc32(piece) % len(shards)][piece.hex().upper()] = rank
-    return _constant(shards, "array<map<string, int>>")
+    """The ranks of merges. Spark searches a map linearly, so there is a tiny one, by left id, for each XOR of ids."""
+    shards = [{} for _ in range(1 << max(vocabulary.ranks.values()).bit_length())]
+    for (left, right), rank in vocabulary.merges.items():
+        shards[left ^ right][left] = rank
+    return _constant([shard or None for shard in shards], "array<map<string, int>>")
 
 
-def merge_word(word: Column, rank_map: Column) -> Column:
-    """The token ids of a binary word: its own rank if it has one, else what is left after all possible merges.
+def merge_word(byte_ids: Column, rank_map: Column) -> Column:
+    """The token ids left after all possible merges in a word, which is given as the ids of its single bytes.
 
-    The fold's state is the `cuts` between the word's pieces, with the rank of the `pairs` that each inner cut
-    parts. A step removes the cut with the least rank, the leftmost of equals, and ranks its two neighbours anew.
+    The fold's state is the pieces' `ids` and the `ranks` of the gaps around them, null where nothing can merge. A step
+    closes the gap with the least rank, the leftmost of equals, and ranks the two gaps beside it anew.
     """
 
-    def rank(start: Column, end: Column) -> Column:
-        piece = F.substring(word, start, end - start)
-        return F.get(rank_map, (F.crc32(piece) % F.size(rank_map)).cast("int"))[F.hex(piece)]
+    def rank(left: Column, right: Column) -> Column:
+        return rank_map[left.bitwiseXOR(right)][left.cast("string")]
 
-    def pair(start: Column, end: Column) -> Column:
-        return F.coalesce(rank(start, end), F.lit(_NO_RANK))
+    def state(ids: Column, ranks: Column) -> Column:
+        return F.struct(ids.alias("ids"), ranks.alias("ranks"))
 
-    def state(cuts: Column, pairs: Column) -> Column:
-        return F.struct(cuts.alias("cuts"), pairs.alias("pairs"))
+    def splice(items: Column, kept: Column, inserted: Sequence[Column], resume: Column) -> Column:
+        return F.concat(F.slice(items, 1, kept), F.array(*inserted), F.slice(items, resume, LONGEST_FOLDED_WORD))
 
-    def remove(cuts: Column, pairs: Column, at: Column) -> Column:
-        before, after = pair(F.get(cuts, at - 2), cuts[at + 1]), pair(cuts[at - 1], F.get(cuts, at + 2))
-        pairs = F.concat(F.slice(pairs, 1, at - 1), F.array(before, after), F.slice(pairs, at + 3, F.size(pairs)))
-        return state(F.array_remove(cuts, cuts[at]), pairs)
+    def close(ids: Column, ranks: Column, gap: Column) -> Column:
+        merged = F.element_at(ranks, gap)
+        beside = rank(F.get(ids, gap - 3), merged), rank(merged, F.get(ids, gap))
+        return state(splice(ids, gap - 2, [merged], gap + 1), splice(ranks, gap - 2, beside, gap + 2))
 
     def step(held: Column, _: Column) -> Column:
-        # The first cut has no rank, so it is the leftmost least one exactly when nothing is left to merge.
-        best = (F.array_position(held["pairs"], F.array_min(held["pairs"])) - 1).cast("int")
-        return _let(best, lambda at: F.when(at == 0, held).otherwise(remove(held["cuts"], held["pairs"], at)))
-
-    def token_ids(held: Column) -> Column:
-        pieces = F.size(held["cuts"]) - 1
-        return F.zip_with(F.slice(held["cuts"], 1, pieces), F.slice(held["cuts"], 2, pieces), rank)
-
-    size = F.length(word)
-    cuts = F.sequence(F.lit(1), size + 1)
-    pairs = F.transform(cuts, lambda cut: F.when(cut.between(2, size), pair(cut - 1, cut + 1)).otherwise(_NO_RANK))
-    merged = F.aggregate(F.sequence(F.lit(2), size), state(cuts, pairs), step, token_ids)
-    return _let(rank(F.lit(1), size + 1), lambda whole: F.when(whole.isNull(), merged).otherwise(F.array(whole)))
+        best = F.array_position(held["ranks"], least := F.array_min(held["ranks"])).cast("int")
+        return F.when(least.isNull(), held).otherwise(_let(best, lambda gap: close(held["ids"], held["ranks"], gap)))
 
+    no_rank = F.lit(None).cast("int")
+    ranks = F.array_append(F.transform(byte_ids, lambda right, at: rank(F.get(byte_ids, at - 1), right)), no_rank)
+    return F.aggregate(byte_ids, state(byte_ids, ranks), step, lambda held: held["ids"])
 
-def _merge_long_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    if word in ranks:
-        return [ranks[word]]
-    size = len(word)
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
-    heap = []
 
-    def offer(start: int) -> None:
-        if start >= 0 and following[start] < size:
-            end = following[following[start]]
-            if (rank := ranks.get(word[start:end])) is not None:
-                heapq.heappush(heap, (rank, start, following[start], end))
-
-    for start in range(size):
-        offer(start)
-    while heap:
-        _, start, cut, end = heapq.heappop(heap)
-        if following[start] == cut and following[cut] == end:
-            following[start], following[cut], preceding[end] = end, None, start
-            offer(preceding[start])
-            offer(start)
-    return [ranks[word[start:end]] for start, end in enumerate(following[:size]) if end is not None]
-
-
-def _split(texts: pa.Array, pattern: str) -> tuple[pa.Array, pa.ListArray]:
-    """The distinct words of some texts, and each text as a list of indexes into them."""
-    split = list(map(regex.compile(pattern).findall, texts.to_pylist()))
-    coded = pa.array(list(chain.from_iterable(split)), pa.string()).dictionary_encode()
-    return coded.dictionary.cast(pa.binary()), as_lists(offsets_of(np.array(list(map(len, split)))), coded.indices)
+def _as_byte_ids(words: pa.Array, byte_ids: np.ndarray) -> pa.ListArray:
+    data, offsets = text_bytes(words)
+    return as_lists(offsets, byte_ids.take(data))
 
 
-def _common_words(texts: DataFrame, vocabulary: Vocabulary, sample_rows: int, most: int) -> pa.Table:
+def _shared_words(texts: DataFrame, vocabulary: Vocabulary, sample_rows: int, most: int) -> pa.Table:
     """The `most` commonest short words of a sample of texts, with their token ids."""
-    pattern = vocabulary.pattern
+    classes, byte_ids = character_classes(), vocabulary.byte_ids
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slice_bounds(batch["text"], _BLOCK_BYTES):
-                yield pa.record_batch({"word": _split(batch["text"][part], pattern)[0]})
+                yield pa.record_batch({"word": split_words(batch["text"][part], classes).flatten().unique()})
+
+    def single_bytes(words: pa.Array) -> pa.Array:
+        return _as_byte_ids(words, byte_ids)
 
     sample = texts.sample(min(1.0, sample_rows / max(texts.count(), 1)), seed=0)
     seen = sample.mapInArrow(distinct_words, "word binary").where("length(word) <= 32").groupBy("word").count()
-    words = seen.where("count > 1").orderBy(F.desc("count"), "word").limit(most)
-    ids = _let(_rank_map(vocabulary), lambda rank_map: merge_word(F.col("word"), rank_map))
-    return words.repartition(min(shuffle_width(texts.sparkSession), 8)).select("word", ids.alias("ids")).toArrow()
+    words = seen.where("count > 1").orderBy(F.desc("count"), "word").limit(most).repartition(_SHARING_TASKS)
+    unmerged = words.select("word", F.arrow_udf(single_bytes, "array<int>")("word").alias("bytes"))
+    ids = _let(_rank_map(vocabulary), lambda rank_map: merge_word(F.col("bytes"), rank_map))
+    return unmerged.select("word", ids.alias("ids")).toArrow().cast(_WORD_TABLE)
+
+
+def _settled_words(words: Sequence[bytes], ranks: Mapping[bytes, int]) -> pa.Table:
+    """Token ids for the few words that are not folded."""
+    ids = [[ranks[word]] if word in ranks else _merge_by_heap(word, ranks) for word in words]
+    return pa.table([words, ids], schema=_WORD_TABLE)
+
+
+class _BlockCoder:
+    """Turns documents into blocks: their distinct words, and each document as a list of indexes into those."""
+
+    def __init__(self, vocabulary: Vocabulary, shared: pa.Table):
+        self._ranks, self._byte_ids, self._classes = vocabulary.ranks, vocabulary.byte_ids, character_classes()
+        self._known = pa.concat_tables([_settled_words(vocabulary.unreachable, self._ranks), shared]).combine_chunks()
 
+    def blocks(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """A row per block. A word is given as its token ids if `is_merged`, and else as the ids of its bytes."""
+        parts, dictionaries, indexes = list(slice_bounds(batch["text"], _BLOCK_BYTES)), [], []
+        for part in parts:
+            split = split_words(batch["text"][part], self._classes)
+            coded = split.flatten().dictionary_encode()
+            dictionaries.append(coded.dictionary)
+            indexes.append(as_lists(split.offsets, coded.indices))
 
-def _blocks(batch: pa.RecordBatch, vocabulary: Vocabulary, common: pa.Table) -> pa.RecordBatch:
-    """A row per block of documents: the documents as indexes, the distinct words, and the ids of those known."""
-    parts = list(slice_bounds(batch["text"], _BLOCK_BYTES))
-    dictionaries, indexes = zip(*(_split(batch["text"][part], vocabulary.pattern) for part in parts), strict=True)
-    words = pa.concat_arrays(dictionaries)
-    long = words.filter(pc.greater(pc.binary_length(words), LONGEST_FOLDED_WORD)).unique()
-    long_ids = [_merge_long_word(word, vocabulary.ranks) for word in long.to_pylist()]
-    known = pa.concat_tables([common, pa.table([long, long_ids], schema=common.schema)]) if long_ids else common
-    ids = known["ids"].take(pc.index_in(words, known["word"].combine_chunks())).combine_chunks()
+        words, known = pa.concat_arrays(dictionaries), self._known
+        if long := words.filter(pc.greater(pc.binary_length(words), LONGEST_FOLDED_WORD)).unique().to_pylist():
+            known = pa.concat_tables([known, _settled_words(long, self._ranks)]).combine_chunks()
+        places = pc.index_in(words, known["word"].combine_chunks()).fill_null(-1).to_numpy()
+        is_new = places < 0
+        choices = pa.concat_arrays([*known["ids"].chunks, _as_byte_ids(words.filter(is_new), self._byte_ids)])
+        ids = choices.take(np.where(is_new, len(known) + np.cumsum(is_new) - 1, places))
 
-    word_offsets = offsets_of(np.array(list(map(len, dictionaries))))
-    docs = batch.drop_columns("text").append_column("indexes", pa.concat_arrays(indexes)).to_struct_array()
-    columns = {"words": as_lists(word_offsets, words), "known": as_lists(word_offsets, ids)}
-    return pa.record_batch({"docs": as_lists(np.array([0, *(part.stop for part in parts)]), docs), **columns})
+        docs = batch.drop_columns("text").append_column("indexes", pa.concat_arrays(indexes)).to_struct_array()
+        offsets = offsets_of(np.array(list(map(len, dictionaries))))
+        columns = {"words": as_lists(offsets, ids), "is_merged": as_lists(offsets, ~is_new)}
+        return pa.record_batch({"docs": as_lists(np.array([0, *(part.stop for part in parts)]), docs), **columns})
 
 
 def encode(
@@ -189,31 +200,32 @@ def encode(
 ) -> DataFrame:
     """For each row, its `keep` columns and `token_ids`: the encoding of its whole text, without special tokens.
 
-    Up to `shared_words` common words, found in about `sample_rows` rows, are merged once and broadcast. That only
-    saves work: every other word is merged in its block, and no setting changes an id.
+    Texts are cut into words by `pretokenizer.PATTERN`. Up to `shared_words` common words, found in about `sample_rows`
+    rows, are merged once and broadcast. That only saves work: every other word is merged in its block, and no setting
+    changes an id.
 
     A null or empty text gives no ids. Repeated rows and null ids are encoded like any other, columns not kept are
     ignored, and no rows give no rows.
     """
     names = [f"kept_{place}" for place in range(len(keep))]
     texts = docs.select(*map(exactly, keep), whole_text(text_column)).toDF(*names, "text")
-    common = _common_words(texts.select("text"), vocabulary, sample_rows, shared_words)
-    common = common.cast(pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})).combine_chunks()
-    shared = docs.sparkSession.sparkContext.broadcast((dict(vocabulary.ranks), vocabulary.pattern, common))
+    shared = _shared_words(texts.select("text"), vocabulary, sample_rows, shared_words)
+    coder = _BlockCoder(vocabulary, shared)
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks, pattern, known = shared.value
         for batch in batches:
             for part in slice_bounds(batch["text"], _BLOCK_BYTES * _BLOCKS_PER_LOOKUP):
-                yield _blocks(batch[part], Vocabulary(ranks, pattern), known)
+                yield coder.blocks(batch[part])
 
     integers = ArrayType(IntegerType())
     doc = StructType([*texts.schema.fields[:-1], StructField("indexes", integers)])
-    kinds = {"docs": doc, "words": BinaryType(), "known": integers}
+    kinds = {"docs": doc, "words": integers, "is_merged": BooleanType()}
     blocks = texts.mapInArrow(to_blocks, StructType([StructField(name, ArrayType(of)) for name, of in kinds.items()]))
 
     def merge_words(rank_map: Column) -> Column:
-        return F.zip_with("words", "known", lambda word, known: F.coalesce(known, merge_word(word, rank_map)))
+        return F.zip_with(
+            "words", "is_merged", lambda ids, is_merged: F.when(is_merged, ids).otherwise(merge_word(ids, rank_map))
+        )
 
     def assemble(merged: Column) -> Column:
         def encoded(row: Column) -> Column:

@@ -6,6 +6,7 @@ The folder holds the Parquet tables `documents`, `labels`, `embeddings` and `pag
 from __future__ import annotations
 
 import os
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,7 @@ def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~_in_fold(0, 5)).select("doc_id")
 
 
+@cache
 def multilingual_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The vocabulary in `tokenizer_dir`, by default the folder that the variable TOKENIZER_DIR names."""
     return bpe.Vocabulary.from_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
