@@ -5,7 +5,7 @@ abuse. Here every labelled sentence with an identity term is paired with copies
 any change in score between the two is penalised (Garg et al., "Counterfactual Fairness in Text Classification through
 Robustness", 2019).
 
-The model is logistic in the presence of words and word stems. Its weights are sparse and never negative, so a score
+The model is logistic in capped counts of words and word stems. Its weights are sparse and never negative, so a score
 neither drifts with a text's length nor falls when abuse is padded with harmless prose.
 """
 
@@ -40,10 +40,12 @@ IDENTITY_TERMS = (
     "gays lesbians women men immigrants refugees arabs asians africans mexicans americans residents",
     "woman man girl boy jew immigrant refugee resident",
 )
-_STEM_BYTES = (5, 7)
+_STEM_BYTES = (5, 6, 7, 8)
+# A feature has a weight for each of its first few occurrences in a text.
+_COUNTED = 3
 _SWAPS_PER_SENTENCE = 4
-# The G statistic that chance alone exceeds once in a hundred times.
-_SIGNIFICANT = 6.63
+# The G statistic that chance alone exceeds once in a thousand times.
+_SIGNIFICANT = 10.83
 _SCREEN_SLOTS = 1 << 20
 _STEPS = 600
 
@@ -66,15 +68,18 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _present(texts: pa.Array, vocabulary: np.ndarray) -> pa.ListArray:
-    """For each text, the places in the sorted `vocabulary` of the features that it has."""
+    """For each text, the numbers of the weights that apply: `_COUNTED` for each feature in the sorted `vocabulary`."""
     text, hashes = _features(texts)
     screen = np.zeros(_SCREEN_SLOTS, bool)
     screen[vocabulary & (_SCREEN_SLOTS - 1)] = True
     likely = np.flatnonzero(screen[hashes & (_SCREEN_SLOTS - 1)])
     places = np.searchsorted(vocabulary, hashes[likely])
     is_known = vocabulary.take(places, mode="clip") == hashes[likely]
-    text, places = np.divmod(np.unique((text[likely] * len(vocabulary) + places)[is_known]), len(vocabulary) or 1)
-    return as_lists(offsets_of(np.bincount(text, minlength=len(texts))), places.astype(np.int32))
+    pairs, counts = np.unique((text[likely] * len(vocabulary) + places)[is_known], return_counts=True)
+    pair, occurrence = expand(np.minimum(counts, _COUNTED))
+    text, places = np.divmod(pairs[pair], len(vocabulary) or 1)
+    numbers = (places * _COUNTED + occurrence).astype(np.int32)
+    return as_lists(offsets_of(np.bincount(text, minlength=len(texts))), numbers)
 
 
 class _Incidence:
@@ -101,7 +106,7 @@ class ToxicityModel:
     bias: float
 
     def score(self, texts: pa.Array) -> pa.Array:
-        present = _Incidence(_present(texts, self.vocabulary), len(self.vocabulary))
+        present = _Incidence(_present(texts, self.vocabulary), len(self.weights))
         return pa.array(sigmoid(self.bias + present.row_sums(self.weights)))
 
 
@@ -187,7 +192,7 @@ def fit_toxicity_model(
     *,
     fairness: float = 5.0,
     identity_terms: Sequence[str] = IDENTITY_TERMS,
-    sparsity: float = 0.01,
+    sparsity: float = 0.003,
     max_examples: int = 10_000,
     max_features: int = 4096,
     id_column: str = "doc_id",
@@ -212,9 +217,10 @@ def fit_toxicity_model(
         features = map_texts(partial(_present, vocabulary=vocabulary), "text", "array<int>").alias("features")
         rows = examples.select("label", features, F.xxhash64("text", "label").alias("draw")).toArrow().sort_by("draw")
         changes = _feature_changes(examples, vocabulary, identity_terms, max_examples)
-    weights = _fit_weights(rows, changes, len(vocabulary), fairness, sparsity)
-    used = np.flatnonzero(weights[:-1])
-    return ToxicityModel(vocabulary[used], weights[used], float(weights[-1]))
+    fitted = _fit_weights(rows, changes, _COUNTED * len(vocabulary), fairness, sparsity)
+    weights = fitted[:-1].reshape(-1, _COUNTED)
+    is_used = weights.any(axis=1)
+    return ToxicityModel(vocabulary[is_used], weights[is_used].ravel(), float(fitted[-1]))
 
 
 def score_toxicity(
