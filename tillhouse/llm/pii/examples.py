@@ -22,7 +22,7 @@ _FORMS = {
     "mailbox": "{word} [at] {word} [dot] {tld}|{word}(at){word}(dot){tld}|{word}.{word} [at] {word}.{tld}"
     "|{word} at {word} dot {tld}",
     "name": "{given} {Word}|{Word} {Word}|{Word} {Word}|{given} {A}. {Word}|{given} {Word}-{Word}|{Word}",
-    "secret": "{hex}|{hex}|{base62}|{word}##|{Word}##!",
+    "secret": "{hex}|{hex}|{base62}|{letters}##|{Word}##!",
     "ssn": "###-##-####",
     "telephone": "(###) ###-####|###-###-####|###.###.####|0### ### ####|0# ## ## ## ##",
     "mention": "{title} {name}|{title} {name}|{naming} {name}|{naming} {name}|{address}|lives at {address}"
@@ -47,11 +47,13 @@ _FORMS = {
     "tld": "com|org|net|edu",
     "common": "the|of|and|to|a|in|is|on|at|by|for|with|was|it|my|name|de|la|le|el|en|der|die|und|ist|am|me",
     "filler": "{word}|{word}|{word}|{common}|{common}|{common}|{word},|{word}. {Word}|{word}.\n{Word}|{Word}"
-    "|{word}{sign}|{WORD}|{word}. {Word}. {Word}",
+    "|{word}{sign}|{WORD}|{word}. {Word}. {Word}|{WORD}! {WORD}!!|{common} {word} {common} {word} {common}"
+    "|{Word} {Word} {Word} {Word}",
+    "word": "{letters}|{letters}|{letters}|{common}",
 }
 # Slots of random characters: their alphabet, and their least and greatest length.
 _RANDOM = {
-    "word": (string.ascii_lowercase + "éü", 2, 12),
+    "letters": (string.ascii_lowercase + "éü", 2, 12),
     "WORD": (string.ascii_uppercase, 2, 20),
     "A": (string.ascii_uppercase, 1, 1),
     "AB": (string.ascii_uppercase, 2, 2),

@@ -3,8 +3,10 @@
 A text is cut into segments: entities of up to `MAX_SPAN_TOKENS` tokens within a line, and single other tokens. An
 entity's score adds up its tokens, its first and last token, its neighbours, and features of the span as a whole that no
 token-by-token model has: its length, its number of digits and its entire sequence of shapes. Adjacent labels score too.
-Other tokens score zero, so only a segment that can gain something can be part of the best segmentation. Decoding
-bounds that gain for all positions at once, and runs its dynamic programme on the few candidates left.
+
+Other tokens score zero, so only a segment that can gain something can be part of the best segmentation. Whole-span
+weights are never positive, which makes the rest of a score an upper bound that is cheap to compute at every position.
+Decoding is exact, yet scores in full only the few candidates which that bound lets through.
 """
 
 from __future__ import annotations
@@ -30,8 +32,12 @@ _SPAN_VALUES = (MAX_SPAN_TOKENS, 21, 16, 1 << 13)
 _IMPOSSIBLE = -1e6
 _SCREEN_SLOTS = 1 << 16
 _WINDOW_TOKENS = 40
-_WINDOWS_PER_STEP = 24
-_WORD_SIGHTINGS = 4
+_WINDOWS_PER_STEP = 21
+_WORD_SIGHTINGS = 5
+# The weight of a token or shape sequence that no entity is known to have.
+_UNSEEN = -2.0
+# Real text has far fewer entities than training text, so a wrong segment must lose by this much.
+_MARGIN = 3.0
 
 
 @dataclass(frozen=True)
@@ -71,25 +77,21 @@ class Recogniser:
                 total[here] += next(by_role)[there]
         return inside, starting, ending
 
-    def span_scores(self, by_token: Sequence[np.ndarray], starts: np.ndarray, features: np.ndarray) -> np.ndarray:
-        """The score of every segment that begins at one of `starts`, by start, length less one, and kind."""
-        inside, starting, ending = by_token
-        members = starts[:, None] + np.arange(MAX_SPAN_TOKENS)
-        parts = starting[starts, None] + np.cumsum(inside.take(members, axis=0, mode="clip"), axis=1)
-        return parts + ending.take(members, axis=0, mode="clip") + self.tables()[1].take(features, axis=0).sum(axis=0)
+    def span_scores(self, features: np.ndarray) -> np.ndarray:
+        """What the whole-span features of some segments take from their bounds, by kind."""
+        return self.tables()[1].take(features, axis=0).sum(axis=0)
 
     def _candidates(self, tokens: Tokens, barred: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """By start, each (start, end, kind, score) that beats leaving its tokens out, between the best neighbours."""
-        _, by_span, moves = self.tables()
+        moves = self.tables()[2]
         gain = (moves[:, 1:] - moves[:, :1]).max(axis=0) + (moves[1:] - moves[:1]).max(axis=1)
-        best_whole = sum(part.max(axis=0) for part in np.split(by_span, np.cumsum(_SPAN_VALUES)[:-1]))
         inside, starting, ending = by_token = self.token_scores(self.token_features(tokens), barred)
         best_rest = inside + ending
         for _ in range(MAX_SPAN_TOKENS - 1):
             best_rest[:-1] = inside[:-1] + np.maximum(ending[:-1], best_rest[1:])
-        hopeful = np.unique(np.flatnonzero(starting + best_rest > -(best_whole + gain)) // len(self.kinds))
+        hopeful = np.unique(np.flatnonzero(starting + best_rest > -gain) // len(self.kinds))
         for starts in np.array_split(hopeful, len(hopeful) // 4096 + 1):
-            scores = self.span_scores(by_token, starts, span_features(tokens, starts))
+            scores = bounds_from(by_token, starts) + self.span_scores(span_features(tokens, starts))
             at, extra, kind = np.nonzero(scores > -gain)
             found = starts[at], starts[at] + extra + 1, kind, scores[at, extra, kind]
             yield from zip(*(column.tolist() for column in found), strict=True)
@@ -142,6 +144,13 @@ def _overlap(size: int, distance: int) -> tuple[slice, slice]:
     return slice(max(0, -distance), size - max(0, distance)), slice(max(0, distance), size - max(0, -distance))
 
 
+def bounds_from(by_token: Sequence[np.ndarray], starts: np.ndarray) -> np.ndarray:
+    """The token scores of every segment that begins at one of `starts`, by start, length less one, and kind."""
+    inside, starting, ending = by_token
+    members = np.minimum(starts[:, None] + np.arange(MAX_SPAN_TOKENS), len(inside) - 1)
+    return starting[starts, None] + np.cumsum(inside.take(members, axis=0), axis=1) + ending.take(members, axis=0)
+
+
 def span_features(tokens: Tokens, starts: np.ndarray) -> np.ndarray:
     """The whole-span features of every segment that begins at one of `starts`: by feature, start and length."""
     extra = np.arange(MAX_SPAN_TOKENS)
@@ -215,17 +224,25 @@ class _Examples:
         self.windows = np.array(list(pairwise(cuts)))
 
     def gradient(self, model: Recogniser, windows: np.ndarray) -> np.ndarray:
-        """Of the negative log-likelihood of some windows: expected less observed feature counts."""
+        """Expected less observed feature counts in some windows, with a margin granted to every wrong segment.
+
+        Every third window goes without whole-span features and with the margin reversed, so that the bound learns to
+        reject on its own what is plainly no entity.
+        """
         grid = windows[:, :1] + np.arange(-CONTEXT_TOKENS, _WINDOW_TOKENS + 1)
         is_own = ((grid >= windows[:, :1]) & (grid < windows[:, 1:])).ravel()
         at, local = np.minimum(grid, len(self.tokens) - 1).ravel(), np.arange(grid.size)
         features, whole = self.features[:, at], span_features(self.tokens, at)
-        scores = model.span_scores(model.token_scores(features, ~is_own | self.tokens.is_break[at]), local, whole)
-        excess, pairs = expectations(scores.reshape(*grid.shape, *scores.shape[1:]), model.tables()[2])
-        excess = excess.reshape(scores.shape)
+        has_whole = local // grid.shape[1] % 3 > 0
+        scores = bounds_from(model.token_scores(features, ~is_own | self.tokens.is_break[at]), local)
+        scores[has_whole] += model.span_scores(whole[:, has_whole])
 
         labels, starts = self.labels[at] * is_own, np.flatnonzero(self.lengths[at] * is_own)
-        excess[starts, self.lengths[at[starts]] - 1, labels[starts] - 1] -= 1
+        observed = np.zeros_like(scores)
+        observed[starts, self.lengths[at[starts]] - 1, labels[starts] - 1] = 1
+        scores += np.where(has_whole, _MARGIN, -_MARGIN)[:, None, None] * (1 - observed)
+        expected, pairs = expectations(scores.reshape(*grid.shape, *scores.shape[1:]), model.tables()[2])
+        excess = expected.reshape(scores.shape) - observed
         borders = np.flatnonzero(self.is_border[at] | ~is_own)
         np.subtract.at(pairs, (labels[borders - 1], labels[borders]), 1)
         pairs[0, 0] = 0
@@ -233,7 +250,7 @@ class _Examples:
         slope = replace(model, weights=np.zeros_like(model.weights))
         by_role, by_span, moves = slope.tables()
         moves += pairs
-        _add_rows(by_span, whole, excess)
+        _add_rows(by_span, whole[:, has_whole], excess[has_whole])
         inside, ending = np.zeros((2, len(local), len(model.kinds)))
         reaching = np.cumsum(excess[:, ::-1], axis=1)[:, ::-1]
         for extra in range(MAX_SPAN_TOKENS):
@@ -247,7 +264,7 @@ class _Examples:
         return slope.weights / len(windows)
 
 
-def train(examples: Sequence[tuple[str, Sequence[Span]]], steps: int = 250, seed: int = 0) -> Recogniser:
+def train(examples: Sequence[tuple[str, Sequence[Span]]], steps: int = 300, seed: int = 0) -> Recogniser:
     """Maximise the conditional likelihood of annotated texts, a few windows per step.
 
     Entities that are too long, cross a line or overlap an earlier one are not learned.
@@ -261,11 +278,16 @@ def train(examples: Sequence[tuple[str, Sequence[Span]]], steps: int = 250, seed
     words, sightings = np.unique(tokens.words, return_counts=True)
     vocabulary = words[sightings >= _WORD_SIGHTINGS]
     size = sum(int(np.prod(shape)) for shape in _table_shapes(len(kinds), len(vocabulary)))
-    model = Recogniser(kinds, alphabet, vocabulary, np.zeros(size))
+    model = Recogniser(kinds, alphabet, vocabulary, np.zeros(size, np.float32))
     annotated, draw = _Examples(model, tokens, spans), np.random.default_rng(seed)
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         windows = draw.choice(annotated.windows, _WINDOWS_PER_STEP)
-        return annotated.gradient(replace(model, weights=weights), windows) + 1e-4 * weights
-
-    return replace(model, weights=minimise(gradient, model.weights, steps, 0.1).astype(np.float32))
+        return annotated.gradient(replace(model, weights=weights), windows) + 2e-5 * (weights - model.weights)
+
+    # Tokens inside a segment can only count against it. Otherwise a long run of one likely token adds up to an entity.
+    ceiling = replace(model, weights=np.full_like(model.weights, np.inf))
+    ceiling.tables()[0][0] = ceiling.tables()[1][:] = 0
+    model.tables()[0][0] = model.tables()[1][-_SPAN_VALUES[-1] :] = _UNSEEN
+    fitted = minimise(gradient, model.weights, steps, 0.35, most=ceiling.weights)
+    return replace(model, weights=fitted.astype(np.float32))

@@ -32,13 +32,14 @@ def minimise(
     steps: int,
     rate: float,
     least: np.ndarray | float = -np.inf,
+    most: np.ndarray | float = np.inf,
 ) -> np.ndarray:
-    """Adam (Kingma and Ba, 2015) with a rate that falls to zero, keeping each weight at or above `least`."""
+    """Adam (Kingma and Ba, 2015) with a rate that falls to zero, keeping each weight between `least` and `most`."""
     weights, mean, square = start.copy(), np.zeros_like(start), np.zeros_like(start)
     for step in range(1, steps + 1):
         slope = gradient(weights)
         mean += 0.1 * (slope - mean)
         square += 0.01 * (slope * slope - square)
         move = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        weights = np.maximum(weights - rate * (1 - (step - 1) / steps) * move, least)
+        weights = np.clip(weights - rate * (1 - (step - 1) / steps) * move, least, most)
     return weights
