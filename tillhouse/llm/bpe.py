@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 import heapq
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from os import PathLike
 from pathlib import Path
 
@@ -19,18 +19,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from tillhouse.llm.arrays import as_lists, offsets_of
+from tillhouse.functions.literals import Sql
+from tillhouse.llm.arrays import as_lists
 from tillhouse.llm.columns import exactly
 from tillhouse.llm.pretokenizer import character_classes, split_words
 from tillhouse.llm.texts import slice_bounds, text_bytes, whole_text
 
 # The fold takes time quadratic in a word's bytes. Longer words get the same merges from a heap.
 LONGEST_FOLDED_WORD = 256
-_BLOCK_BYTES = 1 << 19
-_BLOCKS_PER_LOOKUP = 8
+_BLOCK_BYTES = 1 << 21
 _SHARING_TASKS = 6
+_ID_BITS = 24
 _WORD_TABLE = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
 
 
@@ -85,47 +86,51 @@ def _constant(value: list, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `body` mentions it."""
-    return F.transform(F.array(value), body)[0]
+def _let(body: Sql, **values: Sql) -> Sql:
+    """Name values, each evaluated once, for `body` and the later values. Unlike `transform`, a fold copies nothing."""
+    for name, value in reversed(values.items()):
+        body = f"aggregate(array(), {value}, (held, nothing) -> held, {name} -> {body})"
+    return body
 
 
-def _rank_map(vocabulary: Vocabulary) -> Column:
-    """The ranks of merges. Spark searches a map linearly, so there is a tiny one, by left id, for each XOR of ids."""
+def _with_rank_map(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add the literal `rank_map`, whose values are `merge_word`'s entries for the pairs that can merge.
+
+    Spark searches a map linearly, so there is a tiny one for each XOR of two ids, keyed by the left id.
+    """
     shards = [{} for _ in range(1 << max(vocabulary.ranks.values()).bit_length())]
     for (left, right), rank in vocabulary.merges.items():
-        shards[left ^ right][left] = rank
-    return _constant([shard or None for shard in shards], "array<map<string, int>>")
+        shards[left ^ right][left] = rank << _ID_BITS | left
+    return rows.withColumn("rank_map", _constant([shard or None for shard in shards], "array<map<string, long>>"))
 
 
-def merge_word(byte_ids: Column, rank_map: Column) -> Column:
+def merge_word(byte_ids: str, rank_map: str) -> Sql:
     """The token ids left after all possible merges in a word, which is given as the ids of its single bytes.
 
-    The fold's state is the pieces' `ids` and the `ranks` of the gaps around them, null where nothing can merge. A step
-    closes the gap with the least rank, the leftmost of equals, and ranks the two gaps beside it anew.
+    The fold's state has an entry per piece: its id, and above that the rank of merging it with the next piece. The
+    least entry, the leftmost of equals, is so the next merge. A step makes it and ranks the two pairs beside it anew.
     """
+    id_mask = (1 << _ID_BITS) - 1
+    unranked = f"{id_mask << _ID_BITS}L"
 
-    def rank(left: Column, right: Column) -> Column:
-        return rank_map[left.bitwiseXOR(right)][left.cast("string")]
-
-    def state(ids: Column, ranks: Column) -> Column:
-        return F.struct(ids.alias("ids"), ranks.alias("ranks"))
+    def entry(left: Sql, right: Sql) -> Sql:
+        return f"coalesce({rank_map}[{left} ^ {right}][string({left})], {unranked} + {left})"
 
-    def splice(items: Column, kept: Column, inserted: Sequence[Column], resume: Column) -> Column:
-        return F.concat(F.slice(items, 1, kept), F.array(*inserted), F.slice(items, resume, LONGEST_FOLDED_WORD))
+    def id_of(piece: Sql) -> Sql:
+        return f"int({piece} & {id_mask}L)"
 
-    def close(ids: Column, ranks: Column, gap: Column) -> Column:
-        merged = F.element_at(ranks, gap)
-        beside = rank(F.get(ids, gap - 3), merged), rank(merged, F.get(ids, gap))
-        return state(splice(ids, gap - 2, [merged], gap + 1), splice(ranks, gap - 2, beside, gap + 2))
-
-    def step(held: Column, _: Column) -> Column:
-        best = F.array_position(held["ranks"], least := F.array_min(held["ranks"])).cast("int")
-        return F.when(least.isNull(), held).otherwise(_let(best, lambda gap: close(held["ids"], held["ranks"], gap)))
-
-    no_rank = F.lit(None).cast("int")
-    ranks = F.array_append(F.transform(byte_ids, lambda right, at: rank(F.get(byte_ids, at - 1), right)), no_rank)
-    return F.aggregate(byte_ids, state(byte_ids, ranks), step, lambda held: held["ids"])
+    ranked_anew = f"array({entry('before', 'merged')}, {entry('merged', id_of('get(pieces, at + 1)'))})"
+    merge = _let(
+        f"flatten(array(slice(pieces, 1, at - 2), {ranked_anew}, slice(pieces, at + 2, {LONGEST_FOLDED_WORD})))",
+        at="int(array_position(pieces, best))",
+        merged=f"int(shiftright(best, {_ID_BITS}))",
+        before=id_of("pieces[at - 2]"),
+    )
+    # A null stands before the first piece, so that every merge has a neighbour on its left.
+    start = f"array_prepend(transform({byte_ids}, (id, at) -> {entry('id', f'get({byte_ids}, at + 1)')}), bigint(NULL))"
+    step = _let(f"if(best < {unranked}, {merge}, pieces)", best="array_min(pieces)")
+    ids = f"transform(slice(pieces, 2, {LONGEST_FOLDED_WORD}), piece -> {id_of('piece')})"
+    return f"aggregate({byte_ids}, {start}, (pieces, turn) -> {step}, pieces -> {ids})"
 
 
 def _as_byte_ids(words: pa.Array, byte_ids: np.ndarray) -> pa.ListArray:
@@ -139,7 +144,7 @@ def _shared_words(texts: DataFrame, vocabulary: Vocabulary, sample_rows: int, mo
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slice_bounds(batch["text"], _BLOCK_BYTES):
+            for part in slice_bounds(batch["text"]):
                 yield pa.record_batch({"word": split_words(batch["text"][part], classes).flatten().unique()})
 
     def single_bytes(words: pa.Array) -> pa.Array:
@@ -149,8 +154,8 @@ def _shared_words(texts: DataFrame, vocabulary: Vocabulary, sample_rows: int, mo
     seen = sample.mapInArrow(distinct_words, "word binary").where("length(word) <= 32").groupBy("word").count()
     words = seen.where("count > 1").orderBy(F.desc("count"), "word").limit(most).repartition(_SHARING_TASKS)
     unmerged = words.select("word", F.arrow_udf(single_bytes, "array<int>")("word").alias("bytes"))
-    ids = _let(_rank_map(vocabulary), lambda rank_map: merge_word(F.col("bytes"), rank_map))
-    return unmerged.select("word", ids.alias("ids")).toArrow().cast(_WORD_TABLE)
+    ids = _let(merge_word("bytes", "ranks"), ranks="rank_map")
+    return _with_rank_map(unmerged, vocabulary).selectExpr("word", f"{ids} AS ids").toArrow().cast(_WORD_TABLE)
 
 
 def _settled_words(words: Sequence[bytes], ranks: Mapping[bytes, int]) -> pa.Table:
@@ -160,33 +165,36 @@ def _settled_words(words: Sequence[bytes], ranks: Mapping[bytes, int]) -> pa.Tab
 
 
 class _BlockCoder:
-    """Turns documents into blocks: their distinct words, and each document as a list of indexes into those."""
+    """Turns documents into a block: the distinct words that are still to be merged, and where they belong."""
 
     def __init__(self, vocabulary: Vocabulary, shared: pa.Table):
         self._ranks, self._byte_ids, self._classes = vocabulary.ranks, vocabulary.byte_ids, character_classes()
         self._known = pa.concat_tables([_settled_words(vocabulary.unreachable, self._ranks), shared]).combine_chunks()
 
-    def blocks(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """A row per block. A word is given as its token ids if `is_merged`, and else as the ids of its bytes."""
-        parts, dictionaries, indexes = list(slice_bounds(batch["text"], _BLOCK_BYTES)), [], []
-        for part in parts:
-            split = split_words(batch["text"][part], self._classes)
-            coded = split.flatten().dictionary_encode()
-            dictionaries.append(coded.dictionary)
-            indexes.append(as_lists(split.offsets, coded.indices))
-
-        words, known = pa.concat_arrays(dictionaries), self._known
-        if long := words.filter(pc.greater(pc.binary_length(words), LONGEST_FOLDED_WORD)).unique().to_pylist():
-            known = pa.concat_tables([known, _settled_words(long, self._ranks)]).combine_chunks()
-        places = pc.index_in(words, known["word"].combine_chunks()).fill_null(-1).to_numpy()
-        is_new = places < 0
-        choices = pa.concat_arrays([*known["ids"].chunks, _as_byte_ids(words.filter(is_new), self._byte_ids)])
-        ids = choices.take(np.where(is_new, len(known) + np.cumsum(is_new) - 1, places))
-
-        docs = batch.drop_columns("text").append_column("indexes", pa.concat_arrays(indexes)).to_struct_array()
-        offsets = offsets_of(np.array(list(map(len, dictionaries))))
-        columns = {"words": as_lists(offsets, ids), "is_merged": as_lists(offsets, ~is_new)}
-        return pa.record_batch({"docs": as_lists(np.array([0, *(part.stop for part in parts)]), docs), **columns})
+    def block(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """One row with the new `words`, as the ids of their bytes, and the `docs`.
+
+        A document is a list of stretches. Each is either the index of one new word, or else a run of known ids.
+        """
+        split = split_words(batch["text"], self._classes)
+        coded = split.flatten().dictionary_encode()
+        words, uses, known = coded.dictionary, coded.indices.to_numpy(), self._known
+        if long := words.filter(pc.greater(pc.binary_length(words), LONGEST_FOLDED_WORD)).to_pylist():
+            known = pa.concat_tables([known, _settled_words(long, self._ranks)])
+        places = pc.index_in(words, known["word"].combine_chunks())
+        known_ids = known["ids"].take(places).combine_chunks().take(uses)
+        is_new = places.is_null().to_numpy(zero_copy_only=False)
+
+        is_cut = np.append(is_new[uses], True) | np.insert(is_new[uses], 0, True)
+        is_cut[split.offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        runs = as_lists(known_ids.offsets.take(cuts), known_ids.values)
+        indexes = np.where(is_new, np.cumsum(is_new, dtype=np.int32) - 1, -1)[uses[cuts[:-1]]]
+        docs, stretches = batch.drop_columns("text"), np.searchsorted(cuts, split.offsets)
+        for name, values in {"runs": runs, "indexes": indexes}.items():
+            docs = docs.append_column(name, as_lists(stretches, values))
+        columns = {"docs": docs.to_struct_array(), "words": _as_byte_ids(words.filter(is_new), self._byte_ids)}
+        return pa.record_batch({name: as_lists([0, len(values)], values) for name, values in columns.items()})
 
 
 def encode(
@@ -214,29 +222,21 @@ def encode(
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slice_bounds(batch["text"], _BLOCK_BYTES * _BLOCKS_PER_LOOKUP):
-                yield coder.blocks(batch[part])
+            for part in slice_bounds(batch["text"], _BLOCK_BYTES):
+                yield coder.block(batch[part])
 
     integers = ArrayType(IntegerType())
-    doc = StructType([*texts.schema.fields[:-1], StructField("indexes", integers)])
-    kinds = {"docs": doc, "words": integers, "is_merged": BooleanType()}
-    blocks = texts.mapInArrow(to_blocks, StructType([StructField(name, ArrayType(of)) for name, of in kinds.items()]))
-
-    def merge_words(rank_map: Column) -> Column:
-        return F.zip_with(
-            "words", "is_merged", lambda ids, is_merged: F.when(is_merged, ids).otherwise(merge_word(ids, rank_map))
-        )
-
-    def assemble(merged: Column) -> Column:
-        def encoded(row: Column) -> Column:
-            ids = F.flatten(F.transform(row["indexes"], lambda index: merged[index]))
-            return F.struct(*(row[name].alias(name) for name in names), ids.alias("ids"))
-
-        return F.transform("docs", encoded)
-
-    rows = blocks.select(F.inline(_let(_let(_rank_map(vocabulary), merge_words), assemble)))
+    doc = StructType(texts.schema.fields[:-1]).add("runs", ArrayType(integers)).add("indexes", integers)
+    blocks = texts.mapInArrow(to_blocks, StructType().add("docs", ArrayType(doc)).add("words", ArrayType(integers)))
+    stretches = "zip_with(doc.runs, doc.indexes, (run, index) -> if(index < 0, run, ids[index])) AS stretches"
+    filled = _let(
+        f"transform(docs, doc -> struct({''.join(f'doc.{name} AS {name}, ' for name in names)}{stretches}))",
+        ranks="rank_map",
+        ids=f"transform(words, word -> {merge_word('word', 'ranks')})",
+    )
+    rows = _with_rank_map(blocks, vocabulary).selectExpr(f"inline({filled})")
     kept = [F.col(name).alias(given) for name, given in zip(names, keep, strict=True) if given != "token_ids"]
-    return rows.select(*kept, F.col("ids").alias("token_ids"))
+    return rows.select(*kept, F.flatten("stretches").alias("token_ids"))
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -246,5 +246,8 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
         pieces[rank] = base64.b64encode(piece).decode()
     # A piece may be half a character. Spark's strings hold such bytes unchanged, and only strings can be joined.
     by_id = _constant(pieces, "array<binary>").cast("array<string>")
-    unknown = F.raise_error(F.lit("A token id is not in the vocabulary."))
-    return F.array_join(F.transform(token_ids, lambda rank: F.coalesce(F.get(by_id, rank), unknown)), "").cast("binary")
+    joined = F.array_join(F.transform(token_ids, lambda rank: F.get(by_id, rank)), "").cast("binary")
+    is_unknown = (F.array_min(token_ids) < 0) | (F.array_max(token_ids) >= len(pieces))
+    if gaps := [rank for rank, piece in enumerate(pieces) if piece is None]:
+        is_unknown |= F.arrays_overlap(token_ids, _constant(gaps, "array<int>"))
+    return F.when(is_unknown, F.raise_error(F.lit("A token id is not in the vocabulary."))).otherwise(joined)
