@@ -31,7 +31,8 @@ _SEGMENT = (
     "first_turn long, is_last boolean, rewrites_history boolean, text string, turns array<struct<"
     "role: string, start: long, end: long, content_start: long, content_end: long, in_loss: boolean>>"
 )
-_MARKER = ""
+# A private-use character, which no template should trim, escape or write itself.
+_MARKER = chr(0xE000)
 _CONTEXT_TURNS = 2
 _SEGMENTS_PER_BATCH = 256
 

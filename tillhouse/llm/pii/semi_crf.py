@@ -130,8 +130,8 @@ class Recogniser:
                 barred[slice(*tokens.covering(text, start, end))] = True
         for first, end, kind in self._best_segmentation(self._candidates(tokens, barred)):
             text = np.searchsorted(tokens.text_starts, tokens.starts[first], "right") - 1
-            origin = tokens.text_starts[text]
-            found[text].append((self.kinds[kind], int(tokens.starts[first] - origin), int(tokens.ends[end - 1] - origin)))
+            points = np.array([tokens.starts[first], tokens.ends[end - 1]]) - tokens.text_starts[text]
+            found[text].append((self.kinds[kind], *points.tolist()))
         return found
 
 
