@@ -8,6 +8,7 @@ from tillhouse.operators.components import component_roots
 from tillhouse.operators.dedupe import keep_first, keep_latest
 from tillhouse.operators.joins import salted_join, without_known
 from tillhouse.operators.numbering import number_in_groups, number_rows, top_values
+from tillhouse.operators.ranges import KeyRanges
 from tillhouse.operators.skew import find_hot_keys
 
 ROWS = 3000
@@ -90,3 +91,10 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark, as_on_a_cluste
         roots = component_roots(edges, "a", "b", edges_per_task)
 
     assert tuples(roots) == sorted((name, min(group)) for name, group in groups.items() if name != min(group))
+
+
+@pytest.mark.parametrize("keys", [[], [None], ["", "a", None, "O'1\\"], [f"O{n**4:012d}" for n in range(999)]])
+def test_a_few_ranges_cover_every_key(spark, keys):
+    rows = spark.createDataFrame([(key,) for key in keys], "id string")
+    ranges = KeyRanges.of(rows, "id")
+    assert len(ranges.spans) <= 32 and rows.where(ranges.condition("id")).count() == len(keys)

@@ -59,6 +59,27 @@ def test_compaction_keeps_rows_rejects_and_dependents(spark, store):
     assert len(store.superseded_folders(CORE_PRODUCTS)) == 2 and not store.is_empty(CORE_LINE_ITEMS)
 
 
+def test_compaction_leaves_large_loads_alone(spark, store):
+    for ids in ("abc", "d", "e"):
+        store.append(CORE_USERS, frame(spark, user_id=list(ids)))
+    store.compact(CORE_USERS, small_rows=3)
+    assert tuples(store.read_with_load_no(CORE_USERS), "load_no") == [(1,)] * 3 + [(4,)] * 2
+
+
+def test_a_batch_opens_only_the_loads_that_can_hold_its_keys(spark, store):
+    def facts(numbers):
+        return frame(spark, order_key=list(numbers), order_id=[f"O{number:07d}" for number in numbers])
+
+    for first in range(0, 50_000, 10_000):
+        store.append(tables.FACT_ORDERS, facts(range(first, first + 10_000, 2)))
+    new = store.absent(tables.FACT_ORDERS, facts([10_000, 10_001, 60_000, 60_001]))
+    assert {Path(file).parts[-3] for file in new.inputFiles()} == {"000000002-append"}
+    assert tuples(new, "order_key") == [(10_001,), (60_000,), (60_001,)]
+
+    store.spark = None
+    assert store.last_serial(tables.FACT_ORDERS) == 49_998
+
+
 def test_replacing_a_parent_empties_all_its_descendants_and_no_others(spark, store):
     row = frame(spark, user_id=["U"], order_id=["O"], line_item_id=["L"], product_id=["P"])
     for table in (CORE_PRODUCTS, CORE_ORDERS, CORE_LINE_ITEMS):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -22,9 +24,26 @@ class Folder:
         found = self._files.globStatus(self._path_class(self._root, pattern)) or []
         return sorted(status.getPath().toString()[len(self.path) + 1 :] for status in found)
 
-    def touch(self, name: str) -> None:
-        """Create an empty file, failing if it exists."""
-        self._files.create(self._path_class(self._root, name), False).close()
+    def last_first(self, pattern: str) -> Iterator[str]:
+        """The paths of `glob` in reverse, each fetched only when it is asked for."""
+        found = self._files.globStatus(self._path_class(self._root, pattern)) or []
+        return (found[at].getPath().toString()[len(self.path) + 1 :] for at in reversed(range(len(found))))
+
+    def read_text(self, name: str) -> str | None:
+        """A small file's text; None if there is no such file."""
+        path = self._path_class(self._root, name)
+        if not self._files.exists(path):
+            return None
+        with closing(self._files.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def publish(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all."""
+        draft, final = (self._path_class(self._root, name + ending) for ending in (".draft", ""))
+        with closing(self._files.create(draft, False)) as stream:
+            stream.write(text.encode())
+        if not self._files.rename(draft, final):
+            raise OSError(f"{self.path}/{name} could not be created")
 
 
 class TemporaryFolder(Folder):

@@ -11,10 +11,10 @@ from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.projection import observed
 from tillhouse.operators.skew import HotKeys, find_hot_keys
 from tillhouse.plans import facts
-from tillhouse.plans.dimensions import build_dimension, calendar
+from tillhouse.plans.dimensions import build_dimension, calendar, dimension_members
 from tillhouse.reports import verification
 from tillhouse.rules import Rules
-from tillhouse.runtime import run_together, scratch_scope
+from tillhouse.runtime import materialize, run_together, scratch_scope
 from tillhouse.store import LoadReport, Store
 from tillhouse.tables import (
     CORE_CAMPAIGNS,
@@ -53,11 +53,18 @@ def load_dimension(store: Store, core: TableSource, dimension: Table) -> LoadRep
     return store.replace(dimension, members).verified_by(key_range.get)
 
 
+@scratch_scope()
+def extend_dimension(store: Store, core: TableSource, dimension: Table) -> LoadReport:
+    """Add the members that a dimension lacks, continuing its keys in order of id. Stored members and facts stay."""
+    new = store.absent(dimension, materialize(dimension_members(core, dimension)))
+    start = store.last_serial(dimension) + 1
+    return store.append(dimension, number_rows(new, dimension.serial, [dimension.key], start=start))
+
+
 def load_calendar(store: Store, rules: Rules) -> LoadReport:
-    """The batch rules write their calendar only if there is none; the weekly rules add any absent days."""
-    if rules is Rules.BATCH and not store.is_empty(DIM_DATE):
-        return LoadReport(DIM_DATE.name)
-    return store.append(DIM_DATE, store.absent(DIM_DATE, calendar(store.spark, *rules.calendar)))
+    """Add any days of the calendar that the date dimension lacks."""
+    days = calendar(store.spark, *store.calendar(rules))
+    return store.append(DIM_DATE, days.join(store.read(DIM_DATE), DIM_DATE.key, "left_anti"))
 
 
 def _order_dimensions(fact: Table) -> list[Table]:
@@ -101,7 +108,7 @@ def load_order_facts(store: Store, orders: DataFrame, rules: Rules) -> LoadRepor
     """
     hot = _hot_members(orders, FACT_ORDERS)
     wanted = orders if rules is Rules.BATCH else store.absent(FACT_ORDERS, orders)
-    checked = facts.order_facts(_keyed_orders(store, wanted, FACT_ORDERS, hot), rules)
+    checked = facts.order_facts(_keyed_orders(store, wanted, FACT_ORDERS, hot), rules, store.calendar(rules))
     return _write_facts(store, FACT_ORDERS, checked, rules)
 
 
@@ -112,7 +119,8 @@ def load_sales_facts(store: Store, lines: DataFrame, orders: DataFrame, rules: R
     )
     hot = in_orders | in_lines
     wanted = lines if rules is Rules.BATCH else store.absent(FACT_SALES, lines)
-    checked = facts.sales_facts(wanted, _keyed_orders(store, orders, FACT_SALES, hot), rules, hot["order_id"])
+    keyed_orders = _keyed_orders(store, orders, FACT_SALES, hot)
+    checked = facts.sales_facts(wanted, keyed_orders, rules, store.calendar(rules), hot["order_id"])
     keyed = facts.with_dimension_keys(checked, store, [DIM_PRODUCT], hot, "line_item_id")
     return _write_facts(store, FACT_SALES, keyed, rules)
 
@@ -123,5 +131,6 @@ def load_response_facts(store: Store, core: TableSource) -> LoadReport:
     fact = FACT_CAMPAIGN_RESPONSE
     orders = core.read(CORE_ORDERS).where("campaign_id IS NOT NULL")
     lines, campaigns, hot = core.read(CORE_LINE_ITEMS), core.read(CORE_CAMPAIGNS), _hot_members(orders, fact)
-    keyed = _keyed_orders(store, facts.response_facts(orders, lines, campaigns, hot["campaign_id"]), fact, hot)
+    checked = facts.response_facts(orders, lines, campaigns, store.calendar(Rules.WEEKLY), hot["campaign_id"])
+    keyed = _keyed_orders(store, checked, fact, hot)
     return _verified(store, fact, store.replace(fact, _numbered(keyed, fact)))

@@ -18,7 +18,7 @@ from tillhouse.operators.joins import lookup_keys, salted_join
 from tillhouse.operators.projection import derive, project
 from tillhouse.operators.skew import HotKeys
 from tillhouse.plans.line_items import with_order_totals
-from tillhouse.rules import Rules
+from tillhouse.rules import Calendar, Rules
 from tillhouse.tables import FACT_CAMPAIGN_RESPONSE, FACT_ORDERS, FACT_SALES, MONEY, Table, TableSource
 
 
@@ -30,40 +30,44 @@ def with_dimension_keys(
     return lookup_keys(rows, key_maps, hot, spread_by=row_id)
 
 
-def _with_date_keys(rows: DataFrame, rules: Rules, **moments: str) -> DataFrame:
+def _with_date_keys(rows: DataFrame, calendar: Calendar, **moments: str) -> DataFrame:
     """Add the calendar key of each named timestamp column; null if the calendar lacks the day."""
-    keys = {key: f"if({on_days(at, *rules.calendar)}, {date_key(at)}, NULL)" for key, at in moments.items()}
+    keys = {key: f"if({on_days(at, *calendar)}, {date_key(at)}, NULL)" for key, at in moments.items()}
     return derive(rows, **keys)
 
 
-def _outside_calendar(rules: Rules, **moments: str) -> list[Violation]:
+def _outside_calendar(calendar: Calendar, **moments: str) -> list[Violation]:
     return [
-        Violation(key, "outside_calendar", f"NOT {on_days(at, *rules.calendar)}", at) for key, at in moments.items()
+        Violation(key, "outside_calendar", f"NOT {on_days(at, *calendar)}", at) for key, at in moments.items()
     ]
 
 
-def order_facts(orders: DataFrame, rules: Rules) -> DataFrame:
+def order_facts(orders: DataFrame, rules: Rules, calendar: Calendar) -> DataFrame:
     """One checked delivery fact per dated order."""
     moments = {"order_date_key": "transaction_date", "estimated_arrival_date_key": "estimated_arrival"}
-    facts = _with_date_keys(orders.where("transaction_date IS NOT NULL"), rules, **moments)
-    return check(facts, FACT_ORDERS, *(_outside_calendar(rules, **moments) if rules is Rules.BATCH else ()))
+    facts = _with_date_keys(orders.where("transaction_date IS NOT NULL"), calendar, **moments)
+    return check(facts, FACT_ORDERS, *(_outside_calendar(calendar, **moments) if rules is Rules.BATCH else ()))
 
 
-def sales_facts(lines: DataFrame, orders: DataFrame, rules: Rules, hot_orders: HotKeys) -> DataFrame:
+def sales_facts(
+    lines: DataFrame, orders: DataFrame, rules: Rules, calendar: Calendar, hot_orders: HotKeys
+) -> DataFrame:
     """One checked sales fact per line of a dated order, with its amount before any discount."""
     moments = {"order_date_key": "transaction_date"}
-    dated = _with_date_keys(orders.where("transaction_date IS NOT NULL"), rules, **moments)
+    dated = _with_date_keys(orders.where("transaction_date IS NOT NULL"), calendar, **moments)
     facts = derive(
         salted_join(lines, dated, "order_id", "inner", hot_orders, "line_item_id"),
         quantity_sold="quantity",
         unit_price="price",
         sale_amount=f"try_cast({line_amount()} AS {MONEY})",
     )
-    enforced = _outside_calendar(rules, **moments) if rules is Rules.BATCH else ()
+    enforced = _outside_calendar(calendar, **moments) if rules is Rules.BATCH else ()
     return check(facts, FACT_SALES, overflow("sale_amount", line_amount()), *enforced)
 
 
-def response_facts(orders: DataFrame, lines: DataFrame, campaigns: DataFrame, hot_campaigns: HotKeys) -> DataFrame:
+def response_facts(
+    orders: DataFrame, lines: DataFrame, campaigns: DataFrame, calendar: Calendar, hot_campaigns: HotKeys
+) -> DataFrame:
     """One checked fact per order attributed to a campaign, whether or not the discount was taken.
 
     Discount and net are rounded separately, so together they can exceed the total by a cent.
@@ -73,11 +77,11 @@ def response_facts(orders: DataFrame, lines: DataFrame, campaigns: DataFrame, ho
     percentages = project(campaigns, "campaign_id", percentage="discount")
     offered = salted_join(attributed, percentages, "campaign_id", "left", hot_campaigns, "order_id")
     facts = derive(
-        _with_date_keys(offered, Rules.WEEKLY, **moments),
+        _with_date_keys(offered, calendar, **moments),
         order_total_amount=f"try_cast(order_total AS {MONEY})",
         reduction=discount_amount("order_total_amount", "percentage", "availed"),
         order_discount_amount=f"CAST(reduction AS {MONEY})",
         order_net_amount=f"CAST(order_total_amount - reduction AS {MONEY})",
     )
     too_large = overflow("order_total_amount", "order_total")
-    return check(facts, FACT_CAMPAIGN_RESPONSE, too_large, *_outside_calendar(Rules.WEEKLY, **moments))
+    return check(facts, FACT_CAMPAIGN_RESPONSE, too_large, *_outside_calendar(calendar, **moments))

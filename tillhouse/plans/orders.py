@@ -12,9 +12,9 @@ from tillhouse.functions.numbers import has_whole_part, is_nonzero, number, to_w
 from tillhouse.functions.text import is_missing, null_tokens, optional_id, trim
 from tillhouse.operators.constraints import check, conform, overflow
 from tillhouse.operators.dedupe import keep_first, keep_latest
-from tillhouse.operators.joins import attach_first_matches, key_filter
+from tillhouse.operators.joins import attach_first_matches
 from tillhouse.operators.projection import aggregate, derive, derive_once, project
-from tillhouse.sources.views import Overlay
+from tillhouse.sources.views import near_orders
 from tillhouse.tables import CORE_ORDERS, RAW_DELAYS, RAW_ORDER_CAMPAIGNS, RAW_ORDER_MERCHANTS, TableSource
 
 SIDE_TABLES = (RAW_DELAYS, RAW_ORDER_MERCHANTS, RAW_ORDER_CAMPAIGNS)
@@ -150,8 +150,7 @@ def first_landed_orders(staged: DataFrame, staging: TableSource) -> DataFrame:
     yields an acceptable one, and every rejected order of every load. `staged` should be a plain scan; if it is
     small, the side tables are only scanned, not shuffled.
     """
-    of_these_orders = key_filter(staged, "order_id")
-    sides = Overlay(staging, {table: of_these_orders(staging.read(table)) for table in SIDE_TABLES})
+    sides = near_orders(staging, staged, *SIDE_TABLES)
     per_load = conform(weekly_orders(staged, sides, "_ingested_at"), CORE_ORDERS, "staged_id", "_ingested_at")
     apart = derive(per_load, _rejected_ord="if(rejected, _ord, NULL)")
     return keep_first(apart, "order_id", "_rejected_ord", by="_ingested_at").drop("_rejected_ord")

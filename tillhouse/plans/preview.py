@@ -14,10 +14,11 @@ from tillhouse.tables import CORE_CAMPAIGNS, CORE_LINE_ITEMS, CORE_ORDERS, FACT_
 def unkeyed_facts(core: CoreView, fact: Table) -> DataFrame:
     """A fact's accepted rows with business ids in place of surrogate keys, so no dimension is built."""
     if fact is FACT_ORDERS:
-        return accepted(facts.order_facts(core.read(CORE_ORDERS), core.rules))
+        return accepted(facts.order_facts(core.read(CORE_ORDERS), core.rules, core.rules.calendar))
     if core.rules is Rules.BATCH:
         core.pin(CORE_ORDERS)
     orders, lines = core.read(CORE_ORDERS), core.read(CORE_LINE_ITEMS)
     if fact is FACT_SALES:
-        return accepted(facts.sales_facts(lines, orders, core.rules, core.hot_orders))
-    return accepted(facts.response_facts(orders, lines, core.read(CORE_CAMPAIGNS), core.hot_campaigns))
+        return accepted(facts.sales_facts(lines, orders, core.rules, core.rules.calendar, core.hot_orders))
+    campaigns = core.read(CORE_CAMPAIGNS)
+    return accepted(facts.response_facts(orders, lines, campaigns, Rules.WEEKLY.calendar, core.hot_campaigns))

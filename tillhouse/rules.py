@@ -5,6 +5,9 @@ from __future__ import annotations
 from datetime import date
 from enum import Enum
 
+# A first and a last day.
+Calendar = tuple[date, date]
+
 
 class Rules(Enum):
     """How dirty order data is interpreted.
@@ -18,6 +21,6 @@ class Rules(Enum):
     WEEKLY = "weekly"
 
     @property
-    def calendar(self) -> tuple[date, date]:
-        """The first and last day that facts can refer to."""
+    def calendar(self) -> Calendar:
+        """The first and last day that facts can refer to, unless the store is given its own."""
         return date(2019, 1, 1), date(2025 if self is Rules.BATCH else 2035, 12, 31)

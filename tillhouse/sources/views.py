@@ -9,6 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.literals import literal
+from tillhouse.operators.joins import key_filter
+from tillhouse.operators.ranges import KeyRanges
 from tillhouse.tables import Table, TableSource
 
 
@@ -29,3 +31,9 @@ def split_at(staging: TableSource, moment: datetime, *split: Table) -> tuple[Ove
     before = {table: staging.read(table).where(earlier) for table in split}
     since = {table: staging.read(table).where(f"NOT {earlier}") for table in split}
     return Overlay(staging, before), Overlay(staging, since)
+
+
+def near_orders(staging: TableSource, orders: DataFrame, *narrowed: Table) -> Overlay:
+    """Staging in which some tables lose, at their scans, most rows whose `order_id` the plain scan `orders` lacks."""
+    in_range, among_orders = KeyRanges.of(orders, "order_id").condition("order_id"), key_filter(orders, "order_id")
+    return Overlay(staging, {table: among_orders(staging.read(table).where(in_range)) for table in narrowed})

@@ -1,17 +1,19 @@
 """A warehouse kept as Parquet folders.
 
-Every write goes to a new numbered folder, `<root>/<layer>/<table>/<number>-<replace|append>`, and counts
-only once its marker file exists. A table is its latest replacement plus the appends after it. So a job
-that dies leaves no partial rows, a frame that was read stays valid while the table changes, and nothing
-is ever deleted. One application writes to a store at a time.
+Every write goes to a new numbered folder, `<root>/<layer>/<table>/<number>-<replace|append>`, and counts only
+once its marker file exists. The latest marker lists the loads that make up the table, each with its size and its
+ranges of keys. So a job that dies leaves no partial rows, a frame that was read stays valid while the table
+changes, a small batch need not open the loads that cannot hold its keys, and nothing is ever deleted. One
+application writes to a store at a time.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import threading
-from collections.abc import Iterable
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,8 @@ from tillhouse.folders import Folder
 from tillhouse.operators.constraints import REJECT_FIELDS, REJECTED, conform, list_violations
 from tillhouse.operators.joins import stack, without_known
 from tillhouse.operators.projection import derive, observed, project
+from tillhouse.operators.ranges import KeyRanges
+from tillhouse.rules import Calendar, Rules
 from tillhouse.runtime import materialize, scratch_scope
 from tillhouse.tables import CORE_TABLES, FACT_TABLES, Field, Table, dependents
 
@@ -50,6 +54,20 @@ class LoadReport:
         return self
 
 
+@dataclass(frozen=True)
+class _Load:
+    """A written folder, with the least and greatest value of each of its table's `ranged_columns`."""
+
+    folder: str
+    stored: int
+    rejected: int
+    ranges: dict[str, list]
+
+
+def _load_folders(table: Table) -> str:
+    return f"{table.layer}/{table.name}/[0-9]*"
+
+
 def _load_no(load: str) -> int:
     return int(load.rpartition("/")[2].partition("-")[0])
 
@@ -61,69 +79,74 @@ class Store:
     write, and are read through `rejects` and `quarantine`.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, calendar: Calendar | None = None):
+        """`calendar` is the first and last day of the date dimension, if not those of the rule set."""
         self.spark = spark
+        self._calendar = calendar
         self._folder = Folder(spark, str(root))
         self._lock = threading.Lock()
         self.root = self._folder.path
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now; empty if it was never written."""
-        return self._scan(table.fields, self._data_folders(table, rejected=False))
+    def read(self, table: Table, **within: KeyRanges) -> DataFrame:
+        """The table as it is now; empty if it was never written. Columns named in `within` must lie in those ranges."""
+        return self._read(table, table.fields, False, within)
 
     def read_with_load_no(self, table: Table) -> DataFrame:
         """The table with `load_no`, the number of the write that stored each row."""
-        return self._scan(table.fields, self._data_folders(table, rejected=False), "load_no")
+        return self._scan(table.fields, self._data_folders(self._live_loads(table), False), "load_no")
 
     def read_across(self, tables: Iterable[Table], *fields: Field) -> DataFrame:
         """The accepted and rejected rows of many tables in one scan, with `table_name` and `rejected`.
 
         A field is null in the tables that lack it.
         """
-        folders = [folder for table in tables for folder in self._data_folders(table, rejected=None)]
+        loads = [load for table in tables for load in self._live_loads(table)]
+        folders = self._data_folders(loads, False) + self._data_folders(loads, True)
         return self._scan(fields, folders, "table_name", REJECTED)
 
+    def calendar(self, rules: Rules) -> Calendar:
+        """The first and last day that this store's facts can refer to."""
+        return self._calendar or rules.calendar
+
     def is_empty(self, table: Table) -> bool:
-        return not self._data_folders(table, rejected=False)
+        return not any(load.stored for load in self._live_loads(table))
 
-    def rejects(self, table: Table) -> DataFrame:
+    def rejects(self, table: Table, **within: KeyRanges) -> DataFrame:
         """The rows that the table's current loads set aside, with their violations."""
-        fields = dict.fromkeys((*table.fields, *REJECT_FIELDS))
-        return self._scan(fields, self._data_folders(table, rejected=True))
+        return self._read(table, dict.fromkeys((*table.fields, *REJECT_FIELDS)), True, within)
 
     def quarantine(self, tables: Iterable[Table] = (*CORE_TABLES, *FACT_TABLES)) -> DataFrame:
         """The rejects of several tables as one: a row per rejected row and offending column."""
         return stack(list_violations(self.rejects(table), table) for table in tables)
 
+    def highest(self, table: Table, column: str) -> int:
+        """The greatest value of a numeric one of the table's `ranged_columns`, or 0. No rows are read."""
+        return max((load.ranges[column][1] or 0 for load in self._live_loads(table)), default=0)
+
     def last_serial(self, table: Table) -> int:
         """The highest surrogate key in use, or 0."""
-        return 0 if self.is_empty(table) else self.read(table).agg({table.serial: "max"}).first()[0]
+        return self.highest(table, table.serial)
 
     def append(self, table: Table, rows: DataFrame) -> LoadReport:
-        """Add rows. An append of nothing is not committed, so replays do not lengthen later reads."""
-        load = self._next_load(table, "append")
-        report = self._write(table, rows, load)
-        if report.stored or report.rejected:
-            self._commit(load)
-        return report
+        """Add rows. An append of nothing is not listed, so replays do not lengthen later reads."""
+        earlier = self._live_loads(table)
+        load = self._write(table, rows, self._next_folder(table, "append"))
+        self._commit(load.folder, [*earlier, load])
+        return LoadReport(table.name, _load_no(load.folder), load.stored, load.rejected)
 
     def replace(self, table: Table, rows: DataFrame, *, cascade: bool = True) -> LoadReport:
         """Swap the table's content. With `cascade`, the tables that refer to it are emptied before it shows."""
-        load = self._next_load(table, "replace")
-        report = self._write(table, rows, load)
+        load = self._write(table, rows, self._next_folder(table, "replace"))
         for dependent in dependents(table) if cascade else ():
             self.truncate(dependent)
-        if report.stored or report.rejected:
-            self._commit(load)
-        else:
-            self.truncate(table)
-        return report
+        self._commit(load.folder, [load])
+        return LoadReport(table.name, _load_no(load.folder), load.stored, load.rejected)
 
     def truncate(self, table: Table) -> None:
         """Empty a table. Parents that load side by side may ask for this at the same time."""
         with self._lock:
             if self._live_loads(table):
-                self._commit(self._next_load(table, "replace"))
+                self._commit(self._next_folder(table, "replace"), [])
 
     def absent(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows that the table does not hold yet. `rows` is read twice, so it should be a plain scan.
@@ -133,7 +156,9 @@ class Store:
         """
         if not self._live_loads(table):
             return rows
-        known = stack([self.read(table), self.rejects(table).withColumnRenamed("_ord", "_rejected_ord")])
+        nearby = {table.key: KeyRanges.of(rows, table.key)}
+        set_aside = self.rejects(table, **nearby).withColumnRenamed("_ord", "_rejected_ord")
+        known = stack([self.read(table, **nearby), set_aside])
         if REJECTED not in rows.columns:
             return without_known(rows, known, table.key)
         marked = derive(rows, _rejected_ord=f"if({REJECTED}, _ord, NULL)")
@@ -146,36 +171,53 @@ class Store:
             rows = self.absent(table, materialize(conform(rows, table)))
         return self.append(table, rows)
 
-    def compact(self, table: Table) -> LoadReport:
-        """Rewrite the many small loads that a stream leaves as one, keeping every row, key and reject."""
-        rows = stack([derive(self.read(table), rejected="false"), derive(self.rejects(table), rejected="true")])
-        return self.replace(table, rows, cascade=False)
+    def compact(self, table: Table, small_rows: int = 50_000_000) -> LoadReport:
+        """Rewrite the loads of under `small_rows` rows, which streams leave, as one; every row and reject stays."""
+        loads = self._live_loads(table)
+        small = [load for load in loads if load.stored + load.rejected < small_rows]
+        if len(small) < 2:
+            return LoadReport(table.name)
+        folders = self._data_folders(small, False) + self._data_folders(small, True)
+        rows = self._scan(dict.fromkeys((*table.fields, *REJECT_FIELDS)), folders, REJECTED)
+        merged = self._write(table, rows, self._next_folder(table, "append"))
+        self._commit(merged.folder, [*(load for load in loads if load not in small), merged])
+        return LoadReport(table.name, _load_no(merged.folder), merged.stored, merged.rejected)
 
     def superseded_folders(self, table: Table) -> list[str]:
         """The folders of replaced and unfinished loads, for a retention policy to remove between jobs."""
-        live = set(self._live_loads(table))
-        return [f"{self.root}/{load}" for load in self._all_loads(table) if load not in live]
+        marked, loads = self._latest_marker(table)
+        needed = {marked, *(load.folder for load in loads)}
+        return [f"{self.root}/{folder}" for folder in self._folder.glob(_load_folders(table)) if folder not in needed]
 
-    def _all_loads(self, table: Table) -> list[str]:
-        return self._folder.glob(f"{table.layer}/{table.name}/[0-9]*")
+    def _latest_marker(self, table: Table) -> tuple[str | None, list[_Load]]:
+        for folder in self._folder.last_first(_load_folders(table)):
+            if (listed := self._folder.read_text(f"{folder}/{_MARKER}")) is not None:
+                return folder, [_Load(**load) for load in json.loads(listed)]
+        return None, []
 
-    def _live_loads(self, table: Table) -> list[str]:
-        markers = self._folder.glob(f"{table.layer}/{table.name}/*/{_MARKER}")
-        loads = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
-        base = max((at for at, load in enumerate(loads) if load.endswith("-replace")), default=0)
-        return loads[base:]
+    def _live_loads(self, table: Table) -> list[_Load]:
+        return self._latest_marker(table)[1]
 
-    def _data_folders(self, table: Table, rejected: bool | None) -> list[str]:
-        live, verdict = set(self._live_loads(table)), "*" if rejected is None else str(rejected).lower()
-        found = self._folder.glob(f"{table.layer}/{table.name}/*/{REJECTED}={verdict}") if live else []
-        return [f"{self.root}/{folder}" for folder in found if folder.rpartition("/")[0] in live]
+    def _data_folders(self, loads: Iterable[_Load], rejected: bool) -> list[str]:
+        filled = (load for load in loads if (load.rejected if rejected else load.stored))
+        return [f"{self.root}/{load.folder}/{REJECTED}={str(rejected).lower()}" for load in filled]
 
-    def _next_load(self, table: Table, kind: str) -> str:
-        last = max(map(_load_no, self._all_loads(table)), default=0)
+    def _next_folder(self, table: Table, kind: str) -> str:
+        last = next(map(_load_no, self._folder.last_first(_load_folders(table))), 0)
         return f"{table.layer}/{table.name}/{last + 1:09d}-{kind}"
 
-    def _commit(self, load: str) -> None:
-        self._folder.touch(f"{load}/{_MARKER}")
+    def _commit(self, folder: str, loads: Sequence[_Load]) -> None:
+        listed = [asdict(load) for load in loads if load.stored or load.rejected]
+        self._folder.publish(f"{folder}/{_MARKER}", json.dumps(listed))
+
+    def _read(self, table: Table, fields: Iterable[Field], rejected: bool, within: dict[str, KeyRanges]) -> DataFrame:
+        loads = self._live_loads(table)
+        for column in within.keys() & table.ranged_columns:
+            loads = [load for load in loads if within[column].may_meet(*load.ranges[column])]
+        rows = self._scan(fields, self._data_folders(loads, rejected))
+        for column, ranges in within.items():
+            rows = rows.where(ranges.condition(column))
+        return rows
 
     def _scan(self, fields: Iterable[Field], folders: list[str], *origins: str) -> DataFrame:
         if not folders:
@@ -186,16 +228,20 @@ class Store:
         rows = self.spark.read.schema(schema).parquet(*folders)
         return derive(rows, **{name: _ORIGINS[name] for name in origins}) if origins else rows
 
-    def _write(self, table: Table, rows: DataFrame, load: str) -> LoadReport:
-        rows, folder = conform(rows, table), f"{self.root}/{load}"
+    def _write(self, table: Table, rows: DataFrame, folder: str) -> _Load:
+        rows, path = conform(rows, table), f"{self.root}/{folder}"
+        ends = {f"{end}_{name}": f"{end}({name})" for name in table.ranged_columns for end in ("min", "max")}
         if REJECTED in rows.columns:
             ordered = rows.sortWithinPartitions(REJECTED, table.sorted_by) if table.sorted_by else rows
-            counted, counts = observed(ordered, stored=f"count_if(NOT {REJECTED})", rejected=f"count_if({REJECTED})")
-            counted.write.partitionBy(REJECTED).parquet(folder)
+            counts = {"stored": f"count_if(NOT {REJECTED})", "rejected": f"count_if({REJECTED})"}
+            counted, observation = observed(ordered, **counts, **ends)
+            counted.write.partitionBy(REJECTED).parquet(path)
         else:
             # Naming the partition spares plain rows the sort that a partitioned write would add.
-            counted, counts = observed(rows, stored="count(*)")
-            counted.write.parquet(f"{folder}/{REJECTED}=false")
-        report = LoadReport(table.name, _load_no(load), **counts.get)
-        log.info("%s: %d rows stored, %d rejected", table.name, report.stored, report.rejected)
-        return report
+            counted, observation = observed(rows, stored="count(*)", **ends)
+            counted.write.parquet(f"{path}/{REJECTED}=false")
+        figures = observation.get
+        ranges = {name: [figures[f"min_{name}"], figures[f"max_{name}"]] for name in table.ranged_columns}
+        load = _Load(folder, figures["stored"], figures.get("rejected", 0), ranges)
+        log.info("%s: %d rows stored, %d rejected", table.name, load.stored, load.rejected)
+        return load

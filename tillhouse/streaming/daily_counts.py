@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.dates import iso_day
 from tillhouse.operators.joins import stack, without_known
 from tillhouse.operators.projection import aggregate, project
+from tillhouse.operators.ranges import KeyRanges
 from tillhouse.runtime import materialize
 from tillhouse.store import Store
 from tillhouse.streaming.batches import start_stream
@@ -46,8 +47,9 @@ def count_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
         dated, *identity, order_rows="count(*)", last_ingested_at="max(_ingested_at)", batch_id=f"{batch_id}L"
     )
     landed = materialize(merged, spark=store.spark)
-    counted = store.read(COUNTED_ORDERS).where(f"batch_id < {batch_id}")
-    report = store.append(COUNTED_ORDERS, without_known(landed.where("order_id != ''"), counted, *identity))
+    counted = store.read(COUNTED_ORDERS, order_day=KeyRanges.of(landed, "order_day")).where(f"batch_id < {batch_id}")
+    new = without_known(landed.where("order_id != ''"), counted, *identity)
+    report = store.append(COUNTED_ORDERS, new.sortWithinPartitions("order_day"))
     added = store.read_with_load_no(COUNTED_ORDERS).where(f"load_no = {report.load_no}")
     updated = aggregate(
         stack([days, landed, project(added, "order_day", distinct_orders="1L")]),

@@ -16,9 +16,10 @@ from tillhouse.plans.line_items import hot_line_ids, weekly_line_items
 from tillhouse.plans.orders import first_landed_orders
 from tillhouse.rules import Rules
 from tillhouse.runtime import materialize, run_each
+from tillhouse.sources.views import near_orders
 from tillhouse.store import Store
 from tillhouse.streaming.batches import start_stream
-from tillhouse.tables import CORE_LINE_ITEMS, CORE_ORDERS, TableSource
+from tillhouse.tables import CORE_LINE_ITEMS, CORE_ORDERS, RAW_LINE_PRICES, RAW_LINE_PRODUCTS, TableSource
 
 
 @dataclass
@@ -59,7 +60,8 @@ class OrderLoader:
 
     def _store_sales(self, orders: DataFrame) -> None:
         ids = project(orders, "order_id", "staged_id")
-        paired = weekly_line_items(self.staging, ids, hot_among(ids, "order_id", self._hot_orders))
+        staging = near_orders(self.staging, project(ids, order_id="staged_id"), RAW_LINE_PRICES, RAW_LINE_PRODUCTS)
+        paired = weekly_line_items(staging, ids, hot_among(ids, "order_id", self._hot_orders))
         lines = materialize(conform(paired, CORE_LINE_ITEMS))
         self.store.append(CORE_LINE_ITEMS, self.store.absent(CORE_LINE_ITEMS, lines))
         sold = conform(accepted(lines), CORE_LINE_ITEMS)

@@ -46,6 +46,16 @@ class Table:
         """The columns that carry content, as opposed to lineage and numbering."""
         return [name for name in self.columns if name not in (*LINEAGE_COLUMNS, self.serial)]
 
+    @property
+    def text_columns(self) -> list[str]:
+        """Of a staging table, the columns that come from a file's cells."""
+        return [name for name in self.columns if name in ("raw_index", *self.business_columns)]
+
+    @property
+    def ranged_columns(self) -> list[str]:
+        """The columns whose least and greatest values are recorded for each load."""
+        return [name for name in self.columns if name in (self.key, self.serial, "_ord")]
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"`{field.name}` {field.type}" for field in self.fields)
@@ -194,6 +204,7 @@ CORE_ORDERS = Table(
     ),
     key="order_id",
     parents=(CORE_USERS, CORE_MERCHANTS, CORE_STAFF, CORE_CAMPAIGNS),
+    sorted_by="transaction_date",
 )
 CORE_LINE_ITEMS = Table(
     "ods",
@@ -339,6 +350,27 @@ QUARANTINE = Table(
     "quarantine",
     (Field("table_name"), *_keys("_ord"), *map(Field, ("column_name", "reason", "value", "record"))),
 )
+FACT_QUARANTINE = Table(
+    "audit",
+    "fact_quarantine",
+    (
+        *map(Field, ("fact_name", "row_id", "order_id", "column_name", "reason")),
+        Field("rejected_date_key", "int"),
+        Field("rejected_amount", MONEY_TOTAL),
+    ),
+)
+PRODUCT_HISTORY = Table(
+    "dw",
+    "product_history",
+    (
+        CORE_PRODUCTS.fields[0],
+        Field("version_no", "int"),
+        *CORE_PRODUCTS.fields[1:],
+        Field("valid_from", TIMESTAMP),
+        Field("valid_to", TIMESTAMP),
+        Field("is_current", "boolean"),
+    ),
+)
 WEEK_LEDGER = Table(
     "audit",
     "week_ledger",
