@@ -52,18 +52,20 @@ def html_file(headers, rows):
     return f"<table>{''.join(f'<tr>{line}</tr>' for line in lines)}</table><table><tr><td>x</table>".encode()
 
 
-def workbook(sheet_rows, shared=""):
+def workbook(sheet_rows, shared="", styles="", settings=""):
     """A workbook whose first tab is stored as the second sheet file."""
     sink = io.BytesIO()
     with zipfile.ZipFile(sink, "w") as archive:
-        sheets = '<sheets><sheet r:id="b"/><sheet r:id="a"/></sheets>'
+        sheets = f'{settings}<sheets><sheet r:id="b"/><sheet r:id="a"/></sheets>'
         archive.writestr("xl/workbook.xml", f'<workbook xmlns="urn:main" xmlns:r="urn:links">{sheets}</workbook>')
         archive.writestr(
             "xl/_rels/workbook.xml.rels",
             '<Relationships><Relationship Id="a" Target="worksheets/sheet1.xml"/>'
             '<Relationship Id="b" Target="/xl/worksheets/sheet2.xml"/>'
+            '<Relationship Id="d" Type="urn:links/styles" Target="styles.xml"/>'
             '<Relationship Id="c" Type="urn:links/sharedStrings" Target="sharedStrings.xml"/></Relationships>',
         )
+        archive.writestr("xl/styles.xml", f"<styleSheet>{styles}</styleSheet>")
         archive.writestr("xl/sharedStrings.xml", f"<sst>{shared}</sst>")
         archive.writestr("xl/worksheets/sheet1.xml", "<worksheet><sheetData/></worksheet>")
         archive.writestr("xl/worksheets/sheet2.xml", f"<worksheet><sheetData>{sheet_rows}</sheetData></worksheet>")

@@ -1,5 +1,6 @@
 """The decoders on their own. All damaged files here are made up for the tests."""
 
+import io
 import pickle
 from datetime import date, datetime
 
@@ -27,9 +28,24 @@ def test_csv_agrees_with_a_character_by_character_reader(text):
         assert [sheet.headers, *sheet.records] == expected
 
 
+@settings(max_examples=3000, deadline=None, database=None)
+@given(st.lists(st.sampled_from([*'ab,,""\n\n\r é', "\r\n", "\N{BOM}"]), max_size=14).map("".join))
+def test_the_bulk_csv_reader_agrees_or_declines(text):
+    if sheet := formats.decode_regular_csv(text.encode(), ","):
+        assert (sheet.headers, sheet.records.to_pylist()) == formats.decode_csv(text.encode(), ",")[1:3]
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.none() | st.floats()))
+def test_floats_become_their_shortest_plain_decimals(values):
+    plain = [None if pd.isna(value) else np.format_float_positional(value, trim="0") for value in values]
+    assert formats.column_text(pa.array(values, pa.float64())).to_pylist() == plain
+
+
 def test_csv_fields_may_be_of_any_length():
     long = "word\n" * 100_000
-    assert formats.decode_csv(sample_files.csv_file(["a"], [[long]]), ",").records == [[long]]
+    assert formats.decode_csv(sample_files.csv_file(["a"], [[long]]), ",").records.to_pylist() == [[long]]
+    assert formats.decode_csv(sample_files.csv_file(["a", "b"], [[long]]), ",").records == [[long]]
 
 
 def test_json_keeps_numbers_as_written_and_the_last_of_repeated_names():
@@ -64,7 +80,8 @@ def test_parquet_values_as_text():
             "text": pa.array(["nan", ""]).dictionary_encode(),
         }
     )
-    assert formats.decode_parquet(sample_files.arrow_file(table)).records.to_pylist() == [
+    (sheet,) = formats.parquet_sheets(io.BytesIO(sample_files.arrow_file(table)))
+    assert sheet.records.to_pylist() == [
         [str(2**62), "1" + "0" * 22 + ".0", "0.1", "0987-06-05", "2024-03-09 00:00:00", "nan"],
         [None, None, None, None, "2024-03-09 01:02:03.000400", ""],
     ]
@@ -72,7 +89,8 @@ def test_parquet_values_as_text():
 
 @pytest.mark.parametrize("headers", [[], ["a"]])
 def test_parquet_without_rows_is_readable(headers):
-    assert formats.decode_parquet(sample_files.parquet_file(headers, []))[1:3] == (headers, [])
+    (sheet,) = formats.parquet_sheets(io.BytesIO(sample_files.parquet_file(headers, [])))
+    assert sheet[1:3] == (headers, [])
 
 
 @pytest.mark.parametrize(
@@ -92,7 +110,29 @@ def test_a_pickled_frame_may_have_typed_columns():
     assert formats.decode_pickle(pickle.dumps(typed)).records == [["2024-03-09 14:05:00", "True"], [None, "False"]]
 
 
-@pytest.mark.parametrize("data", ["text", [1], {"a": [1], "b": []}, {"a": [[1]]}])
+def test_no_type_of_cell_makes_a_pickle_unreadable():
+    cells = [True, date(2024, 3, 9), pd.Timestamp("2024-03-09 01:02:03.000400500+09:00"), np.datetime64("NaT"), [1]]
+    texts = ["True", "2024-03-09", "2024-03-09 01:02:03.000400", None, "[1]"]
+    assert formats.decode_pickle(pickle.dumps({"a": cells})).records == [[text] for text in texts]
+
+
+@pytest.mark.parametrize("index, labels", [([9, 4], ["9", "4"]), ([0, 1], None), (None, None)])
+def test_a_frame_has_labels_unless_they_are_its_positions(index, labels):
+    assert formats.decode_pickle(pickle.dumps(pd.DataFrame({"a": [1, 2]}, index=index))).labels == labels
+
+
+@pytest.mark.parametrize("setting, day", [("", "2024-03-09"), ('<workbookPr date1904="1"/>', "2028-03-10")])
+def test_only_date_formatted_excel_numbers_become_timestamps(setting, day):
+    codes = '<numFmt numFmtId="164" formatCode="[$-409]d/m/yy"/><numFmt numFmtId="165" formatCode=\'[Red]0" days"\'/>'
+    styles = "".join(f'<xf numFmtId="{number}"/>' for number in (0, 14, 164, 165))
+    cells = "".join(f'<c s="{style}"><v>45360.5868055556</v></c>' for style in range(4)) + '<c s="1"><v>45360</v></c>'
+    rows = f"<row><c><v>1</v></c></row><row>{cells}</row>"
+    book = sample_files.workbook(rows, "", f"<numFmts>{codes}</numFmts><cellXfs>{styles}</cellXfs>", setting)
+    number, moment = "45360.5868055556", f"{day} 14:05:00"
+    assert formats.decode_excel(book).records == [[number, moment, moment, number, f"{day} 00:00:00"]]
+
+
+@pytest.mark.parametrize("data", ["text", [1], {"a": [1], "b": []}])
 def test_a_pickle_must_hold_a_table(data):
     with pytest.raises(ValueError):
         formats.decode_pickle(pickle.dumps(data))

@@ -80,10 +80,16 @@ def test_a_watched_folder_stages_no_file_twice(spark, store, tmp_path):
     (business / "z first.csv").write_text("product_id\nP1\nP2\n")
     with pytest.raises(StreamingQueryException):
         stream_files(folder, DiesBefore(store, FILE_LOADS)).awaitTermination()
-    (business / "later.csv").write_text("product_id\nP3\n")
+    (business / "_later.csv").write_text("product_id\nP3\n")
+    (business / "empty.csv").touch()
     # Cut off on purpose.
     (business / "broken.json").write_text('[{"product_id": ')
     stream_files(folder, store).awaitTermination()
 
     assert [row[1] for row in tuples(store.read(tables.RAW_PRODUCTS), "_ord", "product_id")] == ["P1", "P2", "P3"]
-    assert tuples(store.read(FILE_LOADS), "status", "staged_rows") == [("failed", 0), ("success", 1), ("success", 2)]
+    outcomes = [("failed", 0), ("failed", 0), ("success", 1), ("success", 2)]
+    assert tuples(store.read(FILE_LOADS), "status", "staged_rows") == outcomes
+
+    (business / "last.csv").write_text("product_id\nP4\n")
+    stream_files(folder, store).awaitTermination()
+    assert store.read(tables.RAW_PRODUCTS).count() == 4

@@ -2,55 +2,100 @@
 
 from __future__ import annotations
 
+import logging
+import re
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.literals import is_in, literal
-from tillhouse.operators.joins import stack
-from tillhouse.operators.numbering import number_rows
+from tillhouse.operators.joins import key_filter, stack
 from tillhouse.operators.projection import aggregate, derive, project
+from tillhouse.operators.ranges import KeyRanges
 from tillhouse.runtime import materialize, run_each, scratch_scope, utc_now
-from tillhouse.sources.decoding import ReadOptions, decode_files, spread_over_cores
+from tillhouse.sources.decoding import FILE_NAME, ReadOptions, decode_files, spread_over_cores
 from tillhouse.sources.folder import DropFolder
-from tillhouse.sources.landing import ORDS_PER_FILE, judge_chunks, staging_rows, summarize_files
+from tillhouse.sources.landing import (
+    ORDS_PER_FILE,
+    ROW_INDEX,
+    feeding,
+    judge_chunks,
+    lineage,
+    number_files,
+    staging_rows,
+    summarize_files,
+)
 from tillhouse.sources.routing import DEPARTMENTS, discover, tables_of
+from tillhouse.sources.scanning import scanned_rows
 from tillhouse.sources.splitting import rejoin_parts
 from tillhouse.store import LoadReport, Store
 from tillhouse.tables import FILE_CHECKS, FILE_LOADS, STAGING_TABLES, Table
 
+log = logging.getLogger(__name__)
+
 # A drop folder or its path, or a frame with `file_path` and `content`.
 Files = DropFolder | str | DataFrame
 
 
-def _contents(store: Store, files: Files, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The content of the files that `choose` picks by path. A folder's other files are never opened."""
-    if isinstance(files, DataFrame):
-        return choose(spread_over_cores(files))
-    folder = files if isinstance(files, DropFolder) else DropFolder(store.spark, files)
-    return folder.fetch(choose(folder.list()))
+class _Intake:
+    """The files that `choose` picks by path; a folder's other files are never opened.
 
+    A folder's large Parquet files are left to Spark's scan. All others are decoded, once.
+    """
 
-def _decode_and_number(
-    store: Store, files: DataFrame, options: ReadOptions, first_no: int, at: datetime | None
-) -> tuple[DataFrame, DataFrame]:
-    """Decode each file once. Files are numbered by path, and each gets its own time, rising in that order."""
-    judged = materialize(judge_chunks(decode_files(files, options)), "target_table", spark=store.spark)
-    if "part_no" in files.columns:
-        judged = rejoin_parts(judged)
-    loads = number_rows(summarize_files(judged), "file_no", ["file_path"], start=first_no)
-    return judged, derive(loads, ingested_at=f"timestampadd(MICROSECOND, file_no, {literal(at or utc_now())})")
+    def __init__(
+        self, store: Store, files: Files, choose: Callable[[DataFrame], DataFrame], options: ReadOptions, wary: bool
+    ):
+        self._options, self._spark, self._scanned = options, store.spark, None
+        if isinstance(files, DataFrame):
+            self._contents = choose(spread_over_cores(files))
+            return
+        folder = files if isinstance(files, DropFolder) else DropFolder(store.spark, files)
+        self._root, listed = folder.root, choose(folder.list())
+        if (scannable := folder.scannable(listed, read_pages=wary)) is not None:
+            self._scanned, listed = judge_chunks(scannable), listed.join(scannable, "file_path", "left_anti")
+        self._contents = folder.fetch(listed)
+
+    def summary(self, *, records: bool) -> DataFrame:
+        """Decode the files, keeping their `records` if these are to be staged, and tell each file's outcome."""
+        chunks = judge_chunks(decode_files(self._contents, self._options, records=records))
+        self._decoded = materialize(chunks, "target_table", spark=self._spark)
+        if "part_no" in self._contents.columns:
+            self._decoded = rejoin_parts(self._decoded)
+        return stack(summarize_files(part) for part in (self._decoded, self._scanned) if part is not None)
+
+    def numbered(self, first_no: int, at: datetime | None) -> DataFrame:
+        """The summary with files numbered by path, each with its own time, rising in that order."""
+        loads = number_files(self.summary(records=True), first_no)
+        return derive(loads, ingested_at=f"timestampadd(MICROSECOND, file_no, {literal(at or utc_now())})")
+
+    def rows(self, loads: DataFrame, table: Table) -> DataFrame:
+        """What some of the `numbered` files give one staging table."""
+        decoded = staging_rows(self._decoded, loads, table, self._options)
+        if self._scanned is None:
+            return decoded
+        files = feeding(self._scanned, table).join(lineage(loads), "file_path")
+        return stack([decoded, *scanned_rows(self._root, files, table)])
+
+
+def _again_if_a_scan_fails(attempt: Callable[[bool], list[LoadReport]]) -> list[LoadReport]:
+    """Scanned files are first trusted by their footers. If one proves damaged, all are read through beforehand."""
+    try:
+        return attempt(False)
+    except (PySparkException, Py4JJavaError) as error:
+        if not re.search("FAILED_READ_FILE|INVALID_UTF8_STRING|PATH_NOT_FOUND", str(error)):
+            raise
+    log.warning("a Parquet file could not be scanned; staging again with every page checked first")
+    return attempt(True)
 
 
 @scratch_scope()
 def inspect_files(store: Store, files: Files, options: ReadOptions = ReadOptions()) -> LoadReport:
     """A dry run: record in `file_checks` what staging would make of each file, with any error."""
-    found = _contents(store, files, discover)
-    described = decode_files(found, options, records=False)
-    if "part_no" in found.columns:
-        described = rejoin_parts(materialize(described))
-    return store.replace(FILE_CHECKS, summarize_files(judge_chunks(described)))
+    return store.replace(FILE_CHECKS, _Intake(store, files, discover, options, wary=True).summary(records=False))
 
 
 @scratch_scope()
@@ -63,36 +108,36 @@ def stage_files(
 ) -> list[LoadReport]:
     """Replace the departments' staging tables with their files' rows.
 
-    Each file's outcome goes to `file_loads`. A bad file adds no rows and stops nothing.
+    Each file's outcome goes to `file_loads`. A file that is damaged, gone or forbidden adds no rows and stops nothing.
     """
     other_departments = store.read(FILE_LOADS).where(f"NOT {is_in('department', departments)}")
-    last_no = 0 if store.is_empty(FILE_LOADS) else _last_file_no(other_departments)
-    found = _contents(store, files, lambda listed: discover(listed, departments))
-    judged, loads = _decode_and_number(store, found, options, last_no + 1, at)
+    last_no = 0 if store.is_empty(FILE_LOADS) else other_departments.agg({"file_no": "max"}).first()[0] or 0
 
-    def replace(table: Table) -> LoadReport:
-        return store.replace(table, staging_rows(judged, loads, table, options))
+    def attempt(wary: bool) -> list[LoadReport]:
+        intake = _Intake(store, files, lambda listed: discover(listed, departments), options, wary)
+        loads, fed = intake.numbered(last_no + 1, at), tables_of(*departments)
+        reports = run_each(store.spark, lambda table: store.replace(table, intake.rows(loads, table)), fed)
+        return [*reports, store.replace(FILE_LOADS, other_departments.unionByName(loads))]
 
-    reports = run_each(store.spark, replace, tables_of(*departments))
-    return [*reports, store.replace(FILE_LOADS, other_departments.unionByName(loads))]
+    return _again_if_a_scan_fails(attempt)
 
 
-def _last_file_no(files: DataFrame) -> int:
-    return files.agg({"file_no": "max"}).first()[0] or 0
+def _last_file_no(store: Store) -> int:
+    """The highest number that a listed file has, or that an unlisted one's rows bear."""
+    staged = (store.highest(table, "_ord") // ORDS_PER_FILE for table in STAGING_TABLES)
+    return max(store.last_serial(FILE_LOADS), *staged)
 
 
-def _unlisted_files(store: Store, last_no: int) -> DataFrame | None:
-    """The files with rows in staging that `file_loads` does not reach; None while staging is empty."""
-    parts = [
-        project(store.read(table), "_ord", file_path=f"'{department}/' || _source_file")
+def _without_unlisted(store: Store, loads: DataFrame) -> DataFrame:
+    """`loads` less the files that already have rows in staging beyond those that `file_loads` lists."""
+    first_ord = (store.last_serial(FILE_LOADS) + 1) * ORDS_PER_FILE
+    unlisted = [
+        project(store.read(table).where(f"_ord >= {first_ord}"), file_path=f"'{department}/' || _source_file")
         for department in DEPARTMENTS
         for table in tables_of(department)
-        if not store.is_empty(table)
+        if store.highest(table, "_ord") >= first_ord
     ]
-    if not parts:
-        return None
-    beyond = stack(parts).where(f"_ord >= {(last_no + 1) * ORDS_PER_FILE}")
-    return materialize(aggregate(beyond, "file_path", file_no=f"max(_ord) DIV {ORDS_PER_FILE}"))
+    return loads.join(materialize(stack(unlisted).distinct()), "file_path", "left_anti") if unlisted else loads
 
 
 @scratch_scope()
@@ -104,17 +149,46 @@ def stage_new_files(
     `file_loads` is written last. Rows beyond its last file number come from an attempt that died before
     that; their files are then listed without being staged again.
     """
-    last_no = store.last_serial(FILE_LOADS)
-    unlisted = _unlisted_files(store, last_no)
-    if unlisted is not None:
-        last_no = max(last_no, _last_file_no(unlisted))
-    found = _contents(store, files, lambda listed: store.absent(FILE_LOADS, discover(listed)))
-    judged, loads = _decode_and_number(store, found, options, last_no + 1, at)
-    unstaged = loads if unlisted is None else loads.join(unlisted, "file_path", "left_anti")
-
-    def append(table: Table) -> LoadReport:
-        return store.append(table, staging_rows(judged, unstaged, table, options))
-
-    (fed,) = aggregate(loads.where("staged_rows > 0"), fed="collect_set(target_table)").first()
-    reports = run_each(store.spark, append, (table for table in STAGING_TABLES if table.name in fed))
-    return [*reports, store.append(FILE_LOADS, loads)]
+
+    def attempt(wary: bool) -> list[LoadReport]:
+        intake = _Intake(store, files, lambda listed: store.absent(FILE_LOADS, discover(listed)), options, wary)
+        loads = intake.numbered(_last_file_no(store) + 1, at)
+        count, names = loads.selectExpr("count(*)", "collect_set(if(staged_rows > 0, target_table, NULL))").first()
+        unstaged, fed = _without_unlisted(store, loads), [table for table in STAGING_TABLES if table.name in names]
+        reports = run_each(store.spark, lambda table: store.append(table, intake.rows(unstaged, table)), fed)
+        return [*reports, store.append(FILE_LOADS, loads)] if count else []
+
+    return _again_if_a_scan_fails(attempt)
+
+
+def _file_contents(rows: DataFrame, table: Table) -> DataFrame:
+    """For each staged file, its name, its number of rows and a checksum of them."""
+    cells = f"to_json(struct({ROW_INDEX}, {', '.join(table.text_columns)}))"
+    files = derive(rows, file_no=f"_ord DIV {ORDS_PER_FILE}")
+    sums = aggregate(files, "file_no", "_source_file", size="count(*)", checksum=f"bit_xor(xxhash64({cells}))")
+    return sums.drop("file_no")
+
+
+@scratch_scope()
+def add_to_staging(store: Store, delivery: Store) -> LoadReport:
+    """Append what was staged in `delivery` after all that `store` has staged.
+
+    A file is passed over if the store has the same rows under the same name, so a replay adds nothing, while a daily
+    export that always bears one name is added each day.
+    """
+    shift = _last_file_no(store)
+
+    def append(table: Table) -> DataFrame:
+        rows = delivery.read(table)
+        given = materialize(_file_contents(rows, table))
+        namesakes = store.read(table, _source_file=KeyRanges.of(given, "_source_file"))
+        known = _file_contents(key_filter(given, "_source_file")(namesakes), table)
+        new = materialize(given.join(known, given.columns, "left_anti").select("_source_file"))
+        store.append(table, derive(rows.join(new, "_source_file", "left_semi"), _ord=f"_ord + {shift * ORDS_PER_FILE}"))
+        return derive(new, target_table=literal(table.name))
+
+    added = run_each(store.spark, append, (table for table in STAGING_TABLES if not delivery.is_empty(table)))
+    loads = derive(delivery.read(FILE_LOADS), file_no=f"file_no + {shift}", _source_file=FILE_NAME)
+    unlisted = loads.join(store.read(FILE_LOADS), ["file_path", "status", "staged_rows"], "left_anti")
+    renewed = [loads.join(stack(added), ["target_table", "_source_file"], "left_semi")] if added else []
+    return store.append(FILE_LOADS, stack([unlisted, *renewed]).distinct())

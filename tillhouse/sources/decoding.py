@@ -7,11 +7,14 @@ outcome. Every file gives at least one, with `first_row` 0, so failures are data
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
+from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -19,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillhouse.functions.literals import Sql, first_case, is_in
 from tillhouse.operators.projection import derive, project
 from tillhouse.sources import formats
+from tillhouse.sources.opening import RESOURCE_ERRORS, describe, open_file
 from tillhouse.sources.sniffing import delimiter_of, header_line
 
 # The decoders travel with each task, so executors need no installed copy of this package.
@@ -59,6 +63,7 @@ _CHUNK_SCHEMA = pa.schema(
     }
 )
 _BATCH_BYTES = 8 << 20
+_FOLDER_COLUMNS = {"part_no": "0L", "error": "string(NULL)", "folder": "string(NULL)"}
 
 
 @dataclass(frozen=True)
@@ -76,7 +81,6 @@ def _decode(file_format: str, content: bytes, delimiter: str | None, trusted: bo
     decoders = {
         "csv": partial(formats.decode_csv, delimiter=delimiter),
         "json": formats.decode_json,
-        "parquet": formats.decode_parquet,
         "excel": formats.decode_excel,
         "html": formats.decode_html,
         "pickle": formats.decode_pickle,
@@ -89,37 +93,76 @@ def _no_records(file: dict, status: str, error: str) -> pa.Table:
     return pa.Table.from_pylist([chunk], _CHUNK_SCHEMA)
 
 
-def _chunks(file: dict, sheet: formats.Sheet, size: int) -> pa.Table:
-    count = len(sheet.records)
-    firsts = range(0, max(count, 1), size)
-    shared = {**file, "status": SUCCESS, "layout": sheet.layout, "headers": sheet.headers, "row_count": count}
-    chunks = pa.Table.from_pylist([{**shared, "first_row": first} for first in firsts], _CHUNK_SCHEMA)
-    for name, per_record in {"records": sheet.records, "members": sheet.members}.items():
-        if per_record is not None:
-            values = pa.array(per_record, _CHUNK_SCHEMA.field(name).type.value_type)
-            runs = pa.ListArray.from_arrays([*firsts, count], values)
-            chunks = chunks.set_column(_CHUNK_SCHEMA.get_field_index(name), name, runs)
+def _one_list(values: Sequence | pa.Array, kind: pa.DataType) -> pa.ListArray:
+    # A slice of an Arrow array is copied first, or it would carry, and be cast with, the buffers of the whole.
+    values = pa.concat_arrays([values]).cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
+def _chunks(file: dict, sheet: formats.Sheet, size: int, before: int = 0, total: int | None = None) -> list[pa.Table]:
+    """The chunks of a sheet that has `before` records ahead of it, in a file of `total` records if not only its own."""
+    records, chunks = sheet.records, []
+    if sheet.labels is not None:
+        records = [[*record, label] for record, label in zip(records, sheet.labels)]
+    shared = {**file, "status": SUCCESS, "layout": sheet.layout, "headers": sheet.headers}
+    for first in range(0, max(len(records), 1), size):
+        place = {"row_count": total or len(records), "first_row": before + first}
+        chunk = pa.Table.from_pylist([shared | place], _CHUNK_SCHEMA)
+        for name, per_record in {"records": records, "members": sheet.members}.items():
+            if per_record is not None:
+                run = _one_list(per_record[first : first + size], _CHUNK_SCHEMA.field(name).type.value_type)
+                chunk = chunk.set_column(_CHUNK_SCHEMA.get_field_index(name), name, run)
+        chunks.append(chunk)
     return chunks
 
 
-def _decode_file(file: dict, trusted: bool, chunk_rows: int) -> pa.Table:
+def _parquet_chunks(file: dict, size: int) -> Iterable[pa.Table]:
+    """A file of many sheets is read twice: to the end to know that it is sound, and then as its chunks are taken."""
+
+    def opened() -> BinaryIO | pa.NativeFile:
+        if file["folder"] is None:
+            return pa.BufferReader(file["content"])
+        files, base = FileSystem.from_uri(file["folder"])
+        return open_file(files, f"{base}/{file['file_path']}")
+
+    def read_again() -> Iterator[pa.Table]:
+        before = 0
+        with opened() as source:
+            for sheet in formats.parquet_sheets(source):
+                yield from _chunks(file, sheet, size, before, total)
+                before += len(sheet.records)
+
+    with opened() as source:
+        sheets = formats.parquet_sheets(source)
+        first = next(sheets)
+        total = len(first.records) + sum(len(sheet.records) for sheet in sheets)
+    return _chunks(file, first, size) if total == len(first.records) else read_again()
+
+
+def _decode_file(file: dict, trusted: bool, chunk_rows: int) -> Iterable[pa.Table]:
     if file["format"] is None:
-        return _no_records(file, SKIPPED, "the file type is not supported")
+        return [_no_records(file, SKIPPED, "the file type is not supported")]
+    if file["error"] is not None:
+        return [_no_records(file, FAILED, file["error"])]
     try:
+        if file["format"] == "parquet":
+            return _parquet_chunks(file, chunk_rows)
         sheet = _decode(file["format"], file["content"], file["delimiter"], trusted)
-        return _chunks(file, sheet, chunk_rows) if sheet else _no_records(file, SKIPPED, "there is no table")
+        return _chunks(file, sheet, chunk_rows) if sheet else [_no_records(file, SKIPPED, "there is no table")]
+    except RESOURCE_ERRORS:
+        raise
     except Exception as error:
         # Damaged bytes can make a decoder raise nearly anything, and no file may stop the others.
-        reason = str(error).encode(errors="replace").decode()
-        return _no_records(file, FAILED, f"{type(error).__name__}: {reason}")
+        return [_no_records(file, FAILED, describe(error))]
 
 
 def _decode_batches(
     batches: Iterator[pa.RecordBatch], trusted: bool, chunk_rows: int, columns: list[str]
 ) -> Iterator[pa.RecordBatch]:
     pending, pending_bytes = [], 0
-    for file in (file for batch in batches for file in batch.to_pylist()):
-        pending.append(_decode_file(file, trusted, chunk_rows).select(columns))
+    decoded = (_decode_file(file, trusted, chunk_rows) for batch in batches for file in batch.to_pylist())
+    for chunk in (chunk for chunks in decoded for chunk in islice(chunks, None if "records" in columns else 1)):
+        pending.append(chunk.select(columns))
         pending_bytes += pending[-1].get_total_buffer_size()
         if pending_bytes >= _BATCH_BYTES:
             yield from pa.concat_tables(pending).combine_chunks().to_batches(256)
@@ -135,21 +178,21 @@ def spread_over_cores(scan: DataFrame) -> DataFrame:
 
 
 def decode_files(files: DataFrame, options: ReadOptions = ReadOptions(), *, records: bool = True) -> DataFrame:
-    """Chunks for a frame of `file_path`, `content` and, for split files, `part_no`.
+    """Chunks for a frame of `file_path` and `content`, or for what `DropFolder.fetch` returns.
 
     The extension picks the decoder. With `records` off, there is one row per file or part, with its outcome,
     headers and size only.
     """
     typed = derive(
         files,
-        part_no="part_no" if "part_no" in files.columns else "0L",
+        **{name: absent for name, absent in _FOLDER_COLUMNS.items() if name not in files.columns},
         format=first_case((is_in(EXTENSION, endings), name) for name, endings in EXTENSIONS.items()),
         header=header_line("if(format = 'csv', content, NULL)"),
     )
     prepared = project(
         typed,
         "file_path",
-        "part_no",
+        *_FOLDER_COLUMNS,
         "format",
         delimiter=delimiter_of("header"),
         content="if(format IS NULL, NULL, content)",
@@ -158,7 +201,7 @@ def decode_files(files: DataFrame, options: ReadOptions = ReadOptions(), *, reco
     decode = partial(
         _decode_batches,
         trusted=options.trust_pickles,
-        chunk_rows=options.chunk_rows if records else sys.maxsize,
+        chunk_rows=options.chunk_rows,
         columns=[field.name for field in fields],
     )
     return prepared.mapInArrow(decode, from_arrow_schema(pa.schema(fields)))

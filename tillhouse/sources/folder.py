@@ -11,16 +11,18 @@ from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.folders import Folder
-from tillhouse.functions.literals import is_in
+from tillhouse.functions.literals import Sql, is_in, literal
 from tillhouse.operators.joins import stack
 from tillhouse.operators.projection import aggregate, derive, project
 from tillhouse.runtime import materialize
 from tillhouse.sources.decoding import EXTENSION, EXTENSIONS
 from tillhouse.sources.routing import DEPARTMENTS
-from tillhouse.sources.splitting import Opener, needs_splitting, read_in_parts, read_whole
+from tillhouse.sources.scanning import scannable_files
+from tillhouse.sources.splitting import Opener, read_in_parts, read_whole
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _TASK_BYTES = 128 << 20
+# Parquet can be this many times larger as text.
+_PARQUET_EXPANSION = 64
 
 
 def arrow_uri(hadoop_path: str) -> str:
@@ -31,21 +33,18 @@ def arrow_uri(hadoop_path: str) -> str:
 class DropFolder:
     """Listing is kept apart from reading, so that files can be ruled out by name before a byte is fetched.
 
-    Executors reach the folder through Arrow's file systems (local, HDFS, S3, GCS and Azure). Spark's own scan
-    would pass over empty files and names that start with `_`, and cannot read a part of a file.
+    Executors reach the folder through Arrow's file systems (local, HDFS, S3, GCS and Azure). Spark's own listing
+    would pass over empty files and names that start with `_`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, part_bytes: int = 32 << 20, listing: DataFrame | None = None):
-        """CSV and Parquet files over `part_bytes` are split. A `listing` narrows the folder to those files."""
+    def __init__(self, spark: SparkSession, path: str, part_bytes: int = 32 << 20):
+        """CSV and Parquet files that may hold over `part_bytes` of text are read by many tasks."""
         self.spark = spark
         self.root = Folder(spark, str(path)).path
         self.part_bytes = part_bytes
-        self._listing = listing
 
     def list(self) -> DataFrame:
         """The `file_path` and `size` of the files now in the departments' folders."""
-        if self._listing is not None:
-            return self._listing
         uri = arrow_uri(self.root)
 
         def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,22 +58,28 @@ class DropFolder:
         departments = self.spark.createDataFrame(pa.table({"department": DEPARTMENTS}))
         return materialize(departments.mapInArrow(list_folders, "file_path string, size bigint"))
 
-    def watch(self, files_per_batch: int | None = None) -> DataFrame:
-        """The listing as a stream. It does not see empty files or names that start with `_`."""
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        dropped = reader.option("recursiveFileLookup", True).load(self.root)
-        return project(dropped, file_path=f"substring(path, {len(self.root) + 2})", size="length")
+    def scannable(self, listed: DataFrame, read_pages: bool = False) -> DataFrame | None:
+        """The large Parquet files that Spark's own scan can read, described as by `scannable_files`; None if none."""
+        is_large = f"{EXTENSION} = 'parquet' AND size * {_PARQUET_EXPANSION} > {self.part_bytes}"
+        opener, any_large = self._survey(listed, is_large)
+        return materialize(scannable_files(listed.where(is_large), opener, read_pages)) if any_large else None
 
     def fetch(self, listed: DataFrame) -> DataFrame:
-        """The `content` of listed files, with a `part_no` if any had to be split. Unsupported ones get null."""
-        supported = is_in(EXTENSION, (ending for endings in EXTENSIONS.values() for ending in endings))
-        is_large = needs_splitting(self.part_bytes)
-        size, large = aggregate(listed, size="zeroifnull(sum(size))", large=f"count_if({is_large})").first()
-        opener = Opener(arrow_uri(self.root), max(size // _TASK_BYTES, self.spark.sparkContext.defaultParallelism))
-        unopened = project(listed.where(f"NOT {supported}"), "file_path")
-        whole = stack([read_whole(listed.where(f"{supported} AND NOT {is_large}"), opener), unopened])
-        if not large:
+        """The `content` of listed files or the `error` of opening them, with a `part_no` if any had to be split.
+
+        Unsupported files are not opened. Nor are Parquet files: their decoder reads them piecemeal from their `folder`.
+        """
+        fetched = is_in(EXTENSION, (end for kind, ends in EXTENSIONS.items() if kind != "parquet" for end in ends))
+        is_large = f"({EXTENSION} = 'csv' AND size > {self.part_bytes})"
+        opener, any_large = self._survey(listed, is_large)
+        unopened = project(listed.where(f"NOT {fetched}"), "file_path", folder=literal(opener.uri))
+        small = read_whole(listed.where(f"{fetched} AND NOT {is_large}"), opener)
+        whole = stack([small, unopened.repartition(opener.tasks, "file_path")])
+        if not any_large:
             return whole
         return stack([derive(whole, part_no="0L"), read_in_parts(listed.where(is_large), opener, self.part_bytes)])
+
+    def _survey(self, listed: DataFrame, is_large: Sql) -> tuple[Opener, bool]:
+        size, large = aggregate(listed, size="zeroifnull(sum(size))", large=f"count_if({is_large})").first()
+        tasks = max(size // _TASK_BYTES, self.spark.sparkContext.defaultParallelism)
+        return Opener(arrow_uri(self.root), tasks), large > 0

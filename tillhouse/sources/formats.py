@@ -13,25 +13,72 @@ import pickle
 import posixpath
 import re
 import zipfile
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Iterator, Sequence
+from datetime import datetime, timedelta
+from decimal import Decimal
 from html.parser import HTMLParser
-from typing import Any, NamedTuple
+from typing import Any, BinaryIO, NamedTuple
 from xml.etree import ElementTree
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.csv as arrow_csv
 from pyarrow.parquet import ParquetFile
 
 
 class Sheet(NamedTuple):
-    """A decoded file. `members` lists the columns present in each record, if absence differs from null."""
+    """A decoded file, or a run of its records.
+
+    `members` lists the columns present in each record, if absence differs from null. `labels` is a data frame's own
+    index, unless that only counts its rows.
+    """
 
     layout: str
     headers: Sequence[str]
     records: Sequence[Sequence[str | None]] | pa.Array
     members: Sequence[Sequence[int]] | None = None
+    labels: Sequence[str | None] | None = None
+
+
+_SHEET_BYTES = 8 << 20
+_PARQUET_BATCH_ROWS = 4096
+# Below this size, starting Arrow's CSV reader costs more than it saves.
+_BULK_CSV_BYTES = 1 << 16
+
+
+def _as_records(columns: Sequence[pa.Array]) -> pa.Array:
+    cells = pa.concat_arrays([column.cast(pa.large_string()) for column in columns])
+    row_by_row = cells.take(np.arange(len(cells)).reshape(len(columns), -1).T.ravel())
+    return pa.FixedSizeListArray.from_arrays(row_by_row, len(columns))
+
+
+def csv_field(delimiter: str) -> str:
+    """A pattern for one field whose quote, if it opens with one, is closed."""
+    return rf'(?:"(?:[^"]++|"")*+"|(?!"))[^{delimiter}\n]*+'
+
+
+def decode_regular_csv(content: bytes, delimiter: str) -> Sheet | None:
+    """Arrow's reading, with no Python object per field; None unless all records are whole and equally long."""
+    text, field = content.removeprefix(b"\xef\xbb\xbf"), csv_field(delimiter)
+    if re.search(rb"\r(?!\n)", text) or b"\0" in text:
+        return None
+    if b'"' in text and not re.fullmatch(rf"(?:{field}[{delimiter}\n])*+{field}".encode(), text):
+        return None
+    header = re.match(rf"[\r\n]*+((?:{field}[{delimiter}])*+)".encode(), text)[1]
+    names = list(map(str, range(1 + len(re.findall(f"{field}[{delimiter}]".encode(), header)))))
+    try:
+        table = arrow_csv.read_csv(
+            pa.BufferReader(content + b"\n"),
+            arrow_csv.ReadOptions(column_names=names, use_threads=False),
+            arrow_csv.ParseOptions(delimiter=delimiter, newlines_in_values=True),
+            arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.large_string())),
+        )
+    except pa.ArrowInvalid:
+        return None
+    records = _as_records([column.combine_chunks() for column in table.columns])
+    return Sheet("csv", records[0].as_py(), records[1:]) if len(records) else None
 
 
 # Lone surrogates cannot occur in decoded UTF-8, so they can stand in for things that `csv` would misread.
@@ -39,6 +86,8 @@ _LONE_RETURN, _END_OF_FILE = "\ud800", "\ud801"
 
 
 def decode_csv(content: bytes, delimiter: str) -> Sheet:
+    if len(content) >= _BULK_CSV_BYTES and (sheet := decode_regular_csv(content, delimiter)):
+        return sheet
     text, lone_returns = re.subn(r"\r(?!\n)", _LONE_RETURN, content.decode("utf-8-sig"))
     csv.field_size_limit(2**31 - 1)
     lines = io.StringIO(f"{text}\n{_END_OF_FILE}", newline="")
@@ -96,47 +145,59 @@ def decode_json(content: bytes) -> Sheet:
 
 
 def _typed_text(value: Any) -> str | None:
-    if value is None or isinstance(value, str):
-        return value
+    if isinstance(value, np.datetime64):
+        value = pd.Timestamp(value)
+    if value is None or value is pd.NA or value is pd.NaT:
+        return None
     if isinstance(value, float | np.floating):
         return None if np.isnan(value) else np.format_float_positional(value, trim="0")
-    return value.isoformat(" ") if isinstance(value, datetime) else str(value)
+    if isinstance(value, datetime):
+        return datetime.combine(value.date(), value.time()).isoformat(" ")
+    return str(value)
 
 
-def _column_text(column: pa.Array) -> pa.Array:
-    if pa.types.is_string(column.type) or pa.types.is_large_string(column.type) or pa.types.is_integer(column.type):
-        column.validate(full=True)
-        return column.cast(pa.string())
-    if pa.types.is_timestamp(column.type):
-        column = column.cast(pa.timestamp("us"), safe=False)
-    values = column.to_numpy(zero_copy_only=False) if pa.types.is_floating(column.type) else column.to_pylist()
-    return pa.array(map(_typed_text, values), pa.string())
-
-
-def decode_parquet(content: bytes) -> Sheet:
-    table = ParquetFile(pa.BufferReader(content), coerce_int96_timestamp_unit="us").read(use_threads=False)
-    if not table.num_rows or not table.num_columns:
-        return Sheet("parquet", table.column_names, [])
-    cells = pa.concat_arrays([_column_text(column.combine_chunks()) for column in table.columns])
-    row_by_row = cells.take(np.arange(len(cells)).reshape(table.num_columns, -1).T.ravel())
-    return Sheet("parquet", table.column_names, pa.FixedSizeListArray.from_arrays(row_by_row, table.num_columns))
+def _float_text(column: pa.Array) -> pa.Array:
+    text = column.cast(pa.string())
+    is_odd = pc.match_substring_regex(text, "[a-z]").fill_null(False)
+    spelled_out = pa.array(map(_typed_text, column.filter(is_odd).to_numpy()), pa.string())
+    return pc.replace_with_mask(pc.replace_substring_regex(text, r"^(-?\d+)$", r"\1.0"), is_odd, spelled_out)
 
 
-def _frame_text(value: Any) -> str | None:
-    return None if value is pd.NA or value is pd.NaT else _typed_text(value)
+def column_text(column: pa.Array) -> pa.Array:
+    """A typed column as text, by Arrow's kernels. Only floats with an exponent and rare types go cell by cell."""
+    if pa.types.is_dictionary(column.type):
+        return column_text(column.dictionary_decode())
+    if pa.types.is_float32(column.type) or pa.types.is_float64(column.type):
+        return _float_text(column)
+    if pa.types.is_timestamp(column.type):
+        return pc.replace_substring(column.cast(pa.timestamp("us"), safe=False).cast(pa.string()), ".000000", "")
+    if pa.types.is_boolean(column.type):
+        return pc.if_else(column, "True", "False")
+    if pa.types.is_integer(column.type) or column.type in (pa.string(), pa.large_string(), pa.date32()):
+        column.validate(full=True)
+        return column.cast(pa.string())
+    return pa.array(map(_typed_text, column.to_pylist()), pa.string())
 
 
-def _plain_text(value: Any) -> str | None:
-    if isinstance(value, bool) or not isinstance(value, str | int | float | np.number | None):
-        raise ValueError(f"a cell holds a {type(value).__name__}, which is neither text nor a number")
-    return _typed_text(value)
+def parquet_sheets(file: BinaryIO | pa.NativeFile) -> Iterator[Sheet]:
+    """A file's records in runs of a few megabytes, however far its pages expand; one empty run if it has none."""
+    reader = ParquetFile(file, coerce_int96_timestamp_unit="us", buffer_size=1 << 20)
+    names = reader.schema_arrow.names
+    if not names or not reader.metadata.num_rows:
+        yield Sheet("parquet", names, [])
+        return
+    for batch in reader.iter_batches(_PARQUET_BATCH_ROWS, use_threads=False):
+        step = max(1, len(batch) * _SHEET_BYTES // max(batch.nbytes, 1))
+        for start in range(0, len(batch), step):
+            yield Sheet("parquet", names, _as_records(list(map(column_text, batch.slice(start, step).columns))))
 
 
 def decode_pickle(content: bytes) -> Sheet:
     """Unpickling runs code, so this must only see trusted files."""
-    data, as_text = pickle.loads(content), _plain_text
+    data, layout, labels = pickle.loads(content), "pickle", None
     if isinstance(data, pd.DataFrame):
-        names, records, as_text = data.columns, data.itertuples(index=False, name=None), _frame_text
+        names, records, layout = data.columns, data.itertuples(index=False, name=None), "frame"
+        labels = None if data.index.equals(pd.RangeIndex(len(data))) else list(map(_typed_text, data.index))
     elif isinstance(data, dict) and all(isinstance(column, list) for column in data.values()):
         names, records = data, zip(*data.values(), strict=True)
     elif isinstance(data, list) and all(isinstance(item, dict) for item in data):
@@ -144,14 +205,36 @@ def decode_pickle(content: bytes) -> Sheet:
         records = (map(item.get, names) for item in data)
     else:
         raise ValueError(f"a pickled {type(data).__name__} is not a table")
-    return Sheet("pickle", list(map(str, names)), [list(map(as_text, record)) for record in records])
+    return Sheet(layout, list(map(str, names)), [list(map(_typed_text, record)) for record in records], labels=labels)
+
+
+# The ids of the built-in number formats that show dates or times, and day 0 of the two date systems.
+_DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+_DAY_ZERO, _DAY_ZERO_1904 = datetime(1899, 12, 30), datetime(1904, 1, 1)
+
+
+def _date_styles(styles: ElementTree.Element) -> Iterator[str]:
+    """The numbers of the cell styles whose format has a date or time field outside quotes, brackets and escapes."""
+    codes = {int(own.get("numFmtId")): own.get("formatCode", "") for own in styles.iterfind("{*}numFmts/{*}numFmt")}
+    for number, style in enumerate(styles.iterfind("{*}cellXfs/{*}xf")):
+        format_id = int(style.get("numFmtId", 0))
+        code = codes.get(format_id, "d" if format_id in _DATE_FORMAT_IDS else "")
+        if re.search("[dmyhs]", re.sub(r'"[^"]*"|\[[^\]]*\]|[\\_*].', "", code.lower())):
+            yield str(number)
+
+
+def _date_text(serial: str, day_zero: datetime) -> str:
+    try:
+        return _typed_text(day_zero + timedelta(milliseconds=round(Decimal(serial) * 86_400_000)))
+    except (ArithmeticError, ValueError):
+        return serial
 
 
 def _rich_text(holder: ElementTree.Element) -> str:
     return "".join(run.text or "" for run in (*holder.findall("{*}t"), *holder.findall("{*}r/{*}t")))
 
 
-def _sheet_record(row: ElementTree.Element, shared: list[str]) -> list[str | None]:
+def _sheet_record(row: ElementTree.Element, shared: list[str], day_zeros: dict[str, datetime]) -> list[str | None]:
     cells, column = {}, 0
     for cell in row.iterfind("{*}c"):
         letters = cell.get("r", "").rstrip("0123456789")
@@ -159,6 +242,8 @@ def _sheet_record(row: ElementTree.Element, shared: list[str]) -> list[str | Non
         inline, stored = cell.find("{*}is"), cell.findtext("{*}v")
         if inline is not None:
             cells[column] = _rich_text(inline)
+        elif stored and cell.get("t", "n") == "n" and cell.get("s", "0") in day_zeros:
+            cells[column] = _date_text(stored, day_zeros[cell.get("s", "0")])
         else:
             cells[column] = shared[int(stored)] if stored and cell.get("t") == "s" else stored
     return [cells.get(at) for at in range(1, max(cells, default=0) + 1)]
@@ -170,13 +255,16 @@ def decode_excel(content: bytes) -> Sheet:
         def part(target: str) -> ElementTree.Element:
             return ElementTree.fromstring(archive.read(posixpath.normpath(posixpath.join("/xl", target))[1:]))
 
-        links = part("_rels/workbook.xml.rels")
-        first_tab = part("workbook.xml").find("{*}sheets/{*}sheet")
+        links, workbook = part("_rels/workbook.xml.rels"), part("workbook.xml")
+        first_tab = workbook.find("{*}sheets/{*}sheet")
         (link_id,) = (value for name, value in first_tab.items() if name.endswith("}id"))
         (sheet,) = (part(link.get("Target")) for link in links if link.get("Id") == link_id)
         pools = [part(link.get("Target")) for link in links if link.get("Type", "").endswith("/sharedStrings")]
+        styles = [part(link.get("Target")) for link in links if link.get("Type", "").endswith("/styles")]
+    from_1904 = any(setting.get("date1904") in ("1", "true") for setting in workbook.iterfind("{*}workbookPr"))
+    day_zeros = {style: _DAY_ZERO_1904 if from_1904 else _DAY_ZERO for each in styles for style in _date_styles(each)}
     shared = [_rich_text(item) for pool in pools for item in pool.iterfind("{*}si")]
-    records = [_sheet_record(row, shared) for row in sheet.iterfind("{*}sheetData/{*}row")]
+    records = [_sheet_record(row, shared, day_zeros) for row in sheet.iterfind("{*}sheetData/{*}row")]
     if not records or not records[0]:
         raise ValueError("the first sheet has no header row")
     return Sheet("excel", [header or "" for header in records[0]], records[1:])

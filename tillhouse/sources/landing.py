@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.literals import first_case
+from tillhouse.functions.literals import Sql, first_case
+from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.projection import derive, project
 from tillhouse.sources.decoding import FILE_NAME, SKIPPED, SUCCESS, ReadOptions, cell_value, explode_records
 from tillhouse.sources.routing import matched_headers, with_targets
 from tillhouse.tables import STAGING_TABLES, Table
 
-# A staged row's `_ord` is its file's number times this, plus its position in the file.
+# A staged row's `_ord` is its file's number times this, plus its position in the file. A file with more rows takes
+# several consecutive numbers, and is listed under the last.
 ORDS_PER_FILE = 2**32
 ROW_INDEX = f"_ord % {ORDS_PER_FILE}"
 
@@ -50,21 +52,44 @@ def schema_drift(summary: DataFrame) -> DataFrame:
     return project(by_issue, "file_path", "target_table", "explode(names) AS column_name", "issue")
 
 
+def _numbers_taken() -> Sql:
+    return f"greatest(1, ceil(staged_rows / {ORDS_PER_FILE}))"
+
+
+def number_files(summary: DataFrame, first_no: int) -> DataFrame:
+    """Add `file_no` in order of path, leaving room for every row of each file."""
+    claims = derive(summary, claim=f"explode(sequence(1L, {_numbers_taken()}))")
+    numbered = number_rows(claims, "file_no", ["file_path", "claim"], start=first_no)
+    return numbered.where(f"claim = {_numbers_taken()}").drop("claim")
+
+
+def feeding(files: DataFrame, table: Table) -> DataFrame:
+    """Of judged chunks or summarised files, those whose rows go to `table`."""
+    return files.where(f"target_table = '{table.name}' AND status = '{SUCCESS}'")
+
+
+def lineage(loads: DataFrame) -> DataFrame:
+    """What the rows of each numbered file take from it."""
+    return project(loads, "file_path", "ingested_at", first_ord=f"(file_no + 1 - {_numbers_taken()}) * {ORDS_PER_FILE}")
+
+
 def staging_rows(judged: DataFrame, loads: DataFrame, table: Table, options: ReadOptions) -> DataFrame:
-    """The rows that the files give one staging table; `loads` has each `file_no` and `ingested_at`.
+    """The rows that decoded files give one staging table; `loads` has each `file_no` and `ingested_at`.
 
-    Headers are matched to columns once per chunk, not per row. Of equal headers the leftmost counts.
+    Headers are matched to columns once per chunk, not per row. Of equal headers the leftmost counts. Without a
+    `raw_index` column, a row's position stands in, except that the data frames of operations have their own index.
     """
-    texts = [name for name in table.columns if name in ("raw_index", *table.business_columns)]
-    feeds_table = f"target_table = '{table.name}' AND status = '{SUCCESS}'"
-    files = project(loads.where(feeds_table), "file_path", "file_no", "ingested_at", _source_file=FILE_NAME)
-    places = {f"{name}_at": f"int(array_position(headers, '{name}')) - 1" for name in texts}
-    values = {name: cell_value(f"{name}_at", options) for name in texts}
+    files = derive(lineage(feeding(loads, table)), _source_file=FILE_NAME)
+    places = {f"{name}_at": f"int(array_position(headers, '{name}')) - 1" for name in table.text_columns}
+    values = {name: cell_value(f"{name}_at", options) for name in table.text_columns}
     if "raw_index" in values:
-        values["raw_index"] = f"if(raw_index_at < 0, string(row_index), {values['raw_index']})"
+        values["raw_index"] = f"""
+            CASE WHEN raw_index_at >= 0 THEN {values["raw_index"]}
+                 WHEN layout = 'frame' AND department = 'operations' THEN get(record, size(headers))
+                 ELSE string(row_index) END"""
     return project(
-        explode_records(derive(judged.where(feeds_table).join(files, "file_path"), **places)),
-        _ord=f"file_no * {ORDS_PER_FILE} + row_index",
+        explode_records(derive(feeding(judged, table).join(files, "file_path"), **places)),
+        _ord="first_ord + row_index",
         **values,
         _ingested_at="ingested_at",
         _source_file="_source_file",

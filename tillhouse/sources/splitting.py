@@ -1,50 +1,37 @@
-"""Cutting large CSV and Parquet files into parts, so that no file rests on one task.
+"""Cutting large CSV files into parts, so that no file rests on one task.
 
-A part is a small file in its own right: a run of CSV records under the file's header, or a batch of Parquet
-rows. Parts go through the ordinary decoders, and `rejoin_parts` then gives their rows the positions and the
-all-or-nothing outcome of the whole file. Spark's CSV reader cannot do this, as it reads a file whose fields
-may hold line breaks in a single task.
+A part is a small file in its own right: a run of records under the file's header. Parts go through the ordinary
+decoder, and `rejoin_parts` then gives their rows the positions and the all-or-nothing outcome of the whole file.
+Spark's CSV reader cannot do this, as it reads a file whose fields may hold line breaks in a single task.
 """
 
 from __future__ import annotations
 
 import codecs
-import io
 import re
 import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 from typing import BinaryIO
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.literals import Sql
+from tillhouse.operators.joins import stack
 from tillhouse.operators.projection import derive, project
 from tillhouse.runtime import materialize
-from tillhouse.sources.decoding import EXTENSION, FAILED, files_of_format
+from tillhouse.sources.decoding import FAILED
+from tillhouse.sources.formats import csv_field
+from tillhouse.sources.opening import UNOPENABLE, describe, open_file
 from tillhouse.sources.sniffing import delimiter_of, header_line
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_PARTS = "part_no bigint, content binary"
-_HEAD_BYTES = 1 << 20
-_MAX_PART_BYTES = 1 << 30
-_PARQUET_PART_ROWS = 250_000
-# Roughly how much larger Parquet data is as text.
-_PARQUET_EXPANSION = 16
-
-
-def needs_splitting(part_bytes: int) -> Sql:
-    """Whether a listed file, by its `file_path` and `size`, can be split and holds more than a part of text."""
-    expansion = f"CASE {EXTENSION} WHEN 'csv' THEN 1 WHEN 'parquet' THEN {_PARQUET_EXPANSION} ELSE 0 END"
-    return f"(size * {expansion} > {part_bytes})"
+_HEAD_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -55,17 +42,26 @@ class Opener:
     tasks: int
 
     def map(self, work: DataFrame, read: Callable[..., Iterator[dict]], columns: str) -> DataFrame:
-        """Call `read` with each row's opened `file_path` and its other columns; it yields new values."""
-        uri, schema = self.uri, StructType.fromDDL(f"file_path string, {columns}")
+        """Call `read` with each row's opened `file_path` and its other columns; it yields new values.
+
+        A row whose file cannot be opened comes back as it is, with an `error`.
+        """
+        uri, schema = self.uri, StructType.fromDDL(f"file_path string, error string, {columns}")
         arrow_schema = to_arrow_schema(schema)
 
+        def results(files: FileSystem, path: str, row: dict) -> Iterator[dict]:
+            try:
+                with open_file(files, path) as file:
+                    yield from read(file, **row)
+            except UNOPENABLE as error:
+                yield {"error": describe(error)}
+
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             files, base = FileSystem.from_uri(uri)
             for row in (row for batch in batches for row in batch.to_pylist()):
                 path = row.pop("file_path")
-                with io.BufferedReader(files.open_input_file(f"{base}/{path}")) as file:
-                    for values in read(file, **row):
-                        yield pa.RecordBatch.from_pylist([{"file_path": path, **row, **values}], arrow_schema)
+                for values in results(files, f"{base}/{path}", row):
+                    yield pa.RecordBatch.from_pylist([{"file_path": path, **row, **values}], arrow_schema)
 
         return work.repartition(self.tasks, *work.columns).mapInArrow(run, schema)
 
@@ -79,12 +75,8 @@ def read_whole(files: DataFrame, opener: Opener) -> DataFrame:
     return opener.map(project(files, "file_path"), _read_all, "content binary")
 
 
-def _field(delimiter: str) -> str:
-    return rf'(?:"(?:[^"]++|"")*+"|(?!"))[^{delimiter}\n]*+'
-
-
 def _record(delimiter: str) -> str:
-    return rf"(?:{_field(delimiter)}[{delimiter}])*+{_field(delimiter)}\n"
+    return rf"(?:{csv_field(delimiter)}[{delimiter}])*+{csv_field(delimiter)}\n"
 
 
 def _line_start(file: BinaryIO, offset: int) -> int:
@@ -101,7 +93,7 @@ def _probe_block(file: BinaryIO, delimiter: str, start: int, stop: int) -> Itera
     start, stop = _line_start(file, start), _line_start(file, stop)
     file.seek(start)
     text = file.read(stop - start).removeprefix(b"" if start else codecs.BOM_UTF8)
-    whole_fields = re.compile(rf"(?:{_field(delimiter)}[{delimiter}\n])*+".encode())
+    whole_fields = re.compile(rf"(?:{csv_field(delimiter)}[{delimiter}\n])*+{csv_field(delimiter)}".encode())
     opens, stays_open = (whole_fields.fullmatch(quote + text) is None for quote in (b"", b'"'))
     rest_of_record = re.match(_record(delimiter).encode(), b'"' + text)
     resumes = rest_of_record and start + rest_of_record.end() - 1
@@ -109,36 +101,46 @@ def _probe_block(file: BinaryIO, delimiter: str, start: int, stop: int) -> Itera
         yield {"start": start, "stop": stop, "opens": opens, "stays_open": stays_open, "resumes": resumes}
 
 
-def _read_csv_part(file: BinaryIO, delimiter: str, start: int, stop: int) -> Iterator[dict]:
-    first_record = rf"(?:\xef\xbb\xbf)?+(?:\r?\n)*+{_record(delimiter)}"
-    header = re.match(first_record.encode(), file.read(_HEAD_BYTES)) if start else [b""]
-    file.seek(start)
-    # Only a quote that never closes can make a header or part this long. An empty part fails its file.
-    is_sound = header and stop - start <= _MAX_PART_BYTES
-    yield {"part_no": start, "content": header[0] + file.read(stop - start) if is_sound else b""}
+def _read_header(file: BinaryIO, delimiter: str) -> bytes:
+    """A file up to the end of its first record, however long that is."""
+    first_record = re.compile(rf"(?:\xef\xbb\xbf)?+(?:\r?\n)*+{_record(delimiter)}".encode())
+    head = b""
+    while more := file.read(max(len(head), _HEAD_BYTES)):
+        head += more
+        if header := first_record.match(head):
+            return header[0]
+    return head
+
+
+def _read_part(file: BinaryIO, delimiter: str, part_no: int, stop: int) -> Iterator[dict]:
+    header = _read_header(file, delimiter)
+    start = file.seek(max(part_no, len(header)))
+    yield {"content": header + file.read(max(stop - start, 0))}
 
 
 def _read_head(file: BinaryIO, size: int) -> Iterator[dict]:
-    head = file.read(_HEAD_BYTES)
-    yield {"head": head, "header_at": re.match(rb"(?:\xef\xbb\xbf)?(?:\r?\n)*+", head).end()}
+    yield {"head": file.read(_HEAD_BYTES)}
 
 
-def _csv_parts(files: DataFrame, opener: Opener, part_bytes: int) -> DataFrame:
-    heads = opener.map(files, _read_head, "size bigint, head binary, header_at bigint")
+def read_in_parts(files: DataFrame, opener: Opener, part_bytes: int) -> DataFrame:
+    """For non-empty CSV files, given by `file_path` and `size`: each part's `content`, or an `error`.
+
+    `part_no` is where the part starts in its file. A file that ends inside quotes has only an error.
+    """
+    heads = opener.map(files, _read_head, "size bigint, head binary")
     starts = project(
         derive(heads, line=header_line("head")),
         "file_path",
         "size",
-        "header_at",
         delimiter=delimiter_of("line"),
-        offset=f"explode(sequence(header_at, size, {part_bytes}L))",
+        start=f"explode(sequence(0L, size - 1, {part_bytes}L))",
     )
-    bounds = {"start": "if(offset = header_at, 0, offset)", "stop": f"least(offset + {part_bytes}, size)"}
-    probed = opener.map(
-        project(starts, "file_path", "delimiter", **bounds),
+    blocks = opener.map(
+        project(starts, "file_path", "delimiter", "start", stop=f"least(start + {part_bytes}, size)"),
         _probe_block,
         "delimiter string, start bigint, stop bigint, opens boolean, stays_open boolean, resumes bigint",
     )
+    probed = materialize(blocks)
     # A block settles the quote state whatever came before, flips it, or passes it on. So a block ends
     # inside quotes if an odd number of blocks have opened them, from the last one that settled the state.
     in_file = "PARTITION BY file_path ORDER BY start"
@@ -148,48 +150,14 @@ def _csv_parts(files: DataFrame, opener: Opener, part_bytes: int) -> DataFrame:
         states,
         cut=f"if(lag(ends_open, 1, false) OVER ({in_file}), resumes, start)",
         size="max(stop) OVER (PARTITION BY file_path)",
+        error="""coalesce(
+            max(error) OVER (PARTITION BY file_path),
+            if(max_by(ends_open, start) OVER (PARTITION BY file_path), 'ValueError: a quote is never closed', NULL))""",
     )
-    spans = derive(cuts.where("cut < size"), next_cut=f"coalesce(lead(cut) OVER ({in_file}), size)")
-    parts = project(spans, "file_path", "delimiter", start="cut", stop="next_cut")
-    return opener.map(parts, _read_csv_part, _PARTS)
-
-
-def _count_row_groups(file: BinaryIO) -> Iterator[dict]:
-    try:
-        yield {"row_groups": pq.ParquetFile(file).num_row_groups}
-    except (pa.ArrowException, OSError):
-        yield {"row_groups": 1}
-
-
-def _read_row_group(file: BinaryIO, row_group: int) -> Iterator[dict]:
-    part_no = row_group << 32
-    try:
-        reader = pq.ParquetFile(file, coerce_int96_timestamp_unit="us")
-        batches = reader.iter_batches(_PARQUET_PART_ROWS, [row_group][: reader.num_row_groups], use_threads=False)
-        empty = pa.RecordBatch.from_pylist([], reader.schema_arrow)
-        for batch in chain([next(batches, empty)], batches):
-            sink = io.BytesIO()
-            pq.write_table(pa.table(batch), sink, compression=None)
-            yield {"part_no": part_no, "content": sink.getvalue()}
-            part_no += 1
-    except (pa.ArrowException, OSError):
-        # An empty part fails its file.
-        yield {"part_no": part_no, "content": b""}
-
-
-def _parquet_parts(files: DataFrame, opener: Opener) -> DataFrame:
-    counted = opener.map(project(files, "file_path"), _count_row_groups, "row_groups bigint")
-    groups = project(counted, "file_path", row_group="explode(sequence(0, greatest(row_groups, 1) - 1))")
-    return opener.map(groups, _read_row_group, _PARTS)
-
-
-def read_in_parts(files: DataFrame, opener: Opener, part_bytes: int) -> DataFrame:
-    """For non-empty CSV and Parquet files, given by `file_path` and `size`: each part's content.
-
-    `part_no` rises through a file, with gaps.
-    """
-    delimited = _csv_parts(files_of_format(files, "csv"), opener, part_bytes)
-    return delimited.unionByName(_parquet_parts(files_of_format(files, "parquet"), opener))
+    spans = derive(cuts.where("cut < size AND error IS NULL"), next_cut=f"coalesce(lead(cut) OVER ({in_file}), size)")
+    parts = project(spans, "file_path", "delimiter", part_no="cut", stop="next_cut")
+    failed = project(cuts.where("start = 0 AND error IS NOT NULL"), "file_path", "error", part_no="0L")
+    return stack([opener.map(parts, _read_part, "part_no bigint, content binary"), failed])
 
 
 def rejoin_parts(chunks: DataFrame) -> DataFrame:

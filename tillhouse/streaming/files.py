@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.jobs.staging import stage_new_files
-from tillhouse.runtime import materialize
 from tillhouse.sources.decoding import ReadOptions
 from tillhouse.sources.folder import DropFolder
 from tillhouse.store import Store
@@ -22,9 +21,6 @@ def stream_files(
     """
     if not isinstance(files, DropFolder):
         return start_stream(files, store, "files", lambda batch, _: stage_new_files(store, batch, options), every)
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        arrived = DropFolder(store.spark, files.root, files.part_bytes, materialize(batch, spark=store.spark))
-        stage_new_files(store, arrived, options)
-
-    return start_stream(files.watch(), store, "folder", load, every)
+    # Spark's file source would pass over empty files and names that start with `_`, so each trigger lists the folder.
+    ticks = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start_stream(ticks, store, "listings", lambda *_: stage_new_files(store, files, options), every)
