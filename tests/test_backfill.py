@@ -41,6 +41,13 @@ def test_batches_start_small_grow_and_never_bridge_a_gap():
 
 
 class FailsOnTheSecondWeek(Backfill):
+    cleanings = 0
+
+    def _core_rows(self, table, span):
+        if table is CORE_ORDERS and span[0].window_no > 0:
+            self.cleanings += 1
+        return super()._core_rows(table, span)
+
     def store_core(self, table, batch):
         if table is CORE_ORDERS and any(week.window_no == 2 for week in batch):
             raise OSError("the storage is unreachable")
@@ -49,7 +56,9 @@ class FailsOnTheSecondWeek(Backfill):
 
 def test_a_failed_week_stays_owed_and_a_restart_finishes_it(exports, store):
     staging = exports(small_shop(**THREE_WEEKS))
-    assert FailsOnTheSecondWeek(staging, store).run() == [2]
+    failing = FailsOnTheSecondWeek(staging, store)
+    assert failing.run() == [2]
+    assert failing.cleanings == 1, "all retries share one cleaning of staging"
     assert tuples(weeks.progress(store.read(WEEK_LEDGER))) == [
         ("complete", 2, 2, None, None),
         ("staging_complete", 1, 1, "ods", 2),
@@ -61,6 +70,24 @@ def test_a_failed_week_stays_owed_and_a_restart_finishes_it(exports, store):
     assert tuples(store.read(FACT_SALES), "sales_key", "sale_amount") == [(1, 100), (2, 1), (3, 10)]
 
 
+def test_an_outage_ends_the_run_after_two_attempts(exports, store):
+    attempts = []
+
+    class Unreachable(Backfill):
+        def _load_batch(self, batch):
+            attempts.append(batch)
+            raise OSError("the storage is unreachable")
+
+    assert Unreachable(exports(small_shop(**THREE_WEEKS)), store).run() == [1, 2, 3] and len(attempts) == 2
+
+
+def test_orders_are_stored_even_if_no_window_is_ready(exports, store):
+    rows = small_shop(O1=("1/2/2024", None, "1", "1"), O2=("2023-06-01 at noon", None, "5", "1"))
+    assert Backfill(exports(rows), store).run() == []
+    assert tuples(store.read(CORE_ORDERS), "order_id") == [("O2",)]
+    assert tuples(store.read(tables.CORE_LINE_ITEMS), "line_item_id") == [("O2_item_0",)]
+
+
 def test_week_by_week_newest_first_and_a_second_run_adds_nothing(exports, store):
     rows = small_shop(**THREE_WEEKS, between_windows=("2023-06-01 at noon", None, "5", "1"))
     rows[tables.RAW_ORDERS] += records("order_id user_id transaction_date", (" O3", "U2", "2024-01-02"))

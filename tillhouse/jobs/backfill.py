@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, time, timedelta
 
 from py4j.protocol import Py4JJavaError
@@ -15,7 +15,9 @@ from tillhouse.functions.dates import on_days
 from tillhouse.functions.literals import Sql, literal
 from tillhouse.jobs.star import load_calendar, load_order_facts, load_sales_facts
 from tillhouse.operators.constraints import conform
+from tillhouse.operators.joins import key_filter
 from tillhouse.operators.projection import aggregate, derive, project
+from tillhouse.operators.ranges import KeyRanges
 from tillhouse.plans import weeks
 from tillhouse.plans.line_items import hot_line_ids, weekly_line_items
 from tillhouse.plans.orders import order_load_days, weekly_orders
@@ -45,6 +47,13 @@ class Week:
 
 Batch = Sequence[Week]
 
+# Stands in when no window is ready: orders outside every window are stored all the same. The ledger has no window 0.
+_ALL_DAYS = Week(0, date.min, date.max, 0, weeks.STAGED)
+
+
+class _Outage(Exception):
+    """Loading fails whichever weeks are asked for."""
+
 
 def group_weeks(owed: Sequence[Week], batch_orders: int, max_weeks: int | None) -> Iterator[Batch]:
     """Cut weeks, newest first, into batches of adjacent weeks with the same status.
@@ -130,6 +139,8 @@ class Backfill:
         """The ready weeks that are not complete, newest first. The calendar bounds their number."""
         ready = self.tracker().where(f"status NOT IN ('{weeks.PENDING}', '{weeks.SKIPPED}')")
         rows = sorted(project(ready, "window_no", "start_day", "order_count", "status").collect())
+        if not rows:
+            return [_ALL_DAYS]
         first_days = [*(row.start_day for row in rows[:-1]), date.min]
         last_days = [date.max, *(day - timedelta(days=1) for day in first_days[:-1])]
         return [
@@ -140,14 +151,21 @@ class Backfill:
 
     @scratch_scope()
     def load(self, owed: Sequence[Week]) -> list[int]:
-        """Take weeks through the layers they still lack. One that fails stays as it was; the rest go on."""
-        batches = list(group_weeks(owed, self.batch_orders, self.max_batch_weeks))
+        """Take weeks through the layers they still lack, and return the numbers of those that are still owed.
+
+        A week that fails stays as it was, and the rest go on. A failure that is no week's own ends the run.
+        """
+        batches, done = list(group_weeks(owed, self.batch_orders, self.max_batch_weeks)), set()
         if sum(batch[0].status == weeks.STAGED for batch in batches) > 1:
             self._prepare(owed)
         try:
-            return [window_no for batch in batches for window_no in self._load_or_split(batch)]
+            for batch in batches:
+                done.update(self._load_or_split(batch))
+        except _Outage:
+            log.error("even a batch without weeks fails; the remaining weeks are left for a resumed run")
         finally:
             self._prepared = {}
+        return [week.window_no for week in owed if week not in done]
 
     def store_core(self, table: Table, batch: Batch) -> LoadReport:
         """Insert a batch's new orders or lines."""
@@ -162,9 +180,16 @@ class Backfill:
         run_together(
             self.store.spark,
             lambda: load_order_facts(self.store, orders, Rules.WEEKLY),
-            lambda: load_sales_facts(self.store, self.store.read(CORE_LINE_ITEMS), orders, Rules.WEEKLY),
+            lambda: load_sales_facts(self.store, self._lines_of(orders, batch), orders, Rules.WEEKLY),
         )
 
+    def _lines_of(self, orders: DataFrame, batch: Batch) -> DataFrame:
+        """The stored lines that can belong to a batch's orders, so that only those are held against the facts."""
+        if (batch[-1].first_day, batch[0].last_day) == (date.min, date.max):
+            return self.store.read(CORE_LINE_ITEMS)
+        nearby = self.store.read(CORE_LINE_ITEMS, order_id=KeyRanges.of(orders, "order_id"))
+        return key_filter(orders, "order_id")(nearby)
+
     def _core_rows(self, table: Table, span: Batch) -> DataFrame:
         """Copies of an order compete across all of staging, so the result does not depend on batching."""
         staged = self.staging.read(RAW_ORDERS)
@@ -182,16 +207,26 @@ class Backfill:
 
         self._prepared = dict(zip(_CORE_TARGETS, run_each(self.store.spark, prepare, _CORE_TARGETS)))
 
-    def _load_or_split(self, batch: Batch) -> list[int]:
+    def _load_or_split(self, batch: Batch) -> Iterator[Week]:
+        """Yield the weeks as they load, halving a batch that fails until the weeks at fault are alone."""
+        if self._loads(batch):
+            yield from batch
+            return
+        if not self._loads([replace(_ALL_DAYS, first_day=date.max, last_day=date.min, status=batch[0].status)]):
+            raise _Outage
+        if len(batch) > 1:
+            if batch[0].status == weeks.STAGED and not self._prepared:
+                self._prepare(batch)
+            yield from self._load_or_split(batch[: len(batch) // 2])
+            yield from self._load_or_split(batch[len(batch) // 2 :])
+
+    def _loads(self, batch: Batch) -> bool:
         try:
             self._load_batch(batch)
-            return []
         except (PySparkException, Py4JJavaError, OSError):
             log.exception("windows %d to %d failed", batch[0].window_no, batch[-1].window_no)
-        if len(batch) == 1:
-            return [batch[0].window_no]
-        middle = len(batch) // 2
-        return self._load_or_split(batch[:middle]) + self._load_or_split(batch[middle:])
+            return False
+        return True
 
     def _load_batch(self, batch: Batch) -> None:
         status = batch[0].status
