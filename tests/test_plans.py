@@ -1,14 +1,16 @@
 """The shapes of physical plans that keep the jobs fast on large data."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
-from tests.support import settings
+from tests.support import records, settings, small_shop, tuples
 from tillhouse import CoreView, ExportFolder, Rules, tables
+from tillhouse.plans import line_items
 from tillhouse.plans.dimensions import dimension_members
 from tillhouse.plans.orders import first_landed_orders
-from tillhouse.queries import business, cleaning, files
+from tillhouse.queries import business, cleaning, files, verification
 
 
 @pytest.fixture
@@ -60,6 +62,20 @@ def test_unused_columns_are_not_read(spark, data_dir, plan_of):
     assert "price" in read and not re.search("product_name|raw_index|_source_file", read)
 
 
+def test_first_rows_are_taken_without_sorting_their_tables(spark, data_dir, plan_of):
+    plan = plan_of(verification.first_rows_by_key(spark, data_dir))
+    assert plan.count("TakeOrderedAndProject") == 7 and "rangepartitioning" not in plan
+
+
+def test_padded_product_rows_never_reach_the_batch_pairing(exports, monkeypatch):
+    rows = small_shop(O1=("2024-01-10", None, "1", "1"))
+    rows[tables.RAW_LINE_PRODUCTS] += records("order_id product_id", *[(" O1", "P1")] * 500)
+    shuffled = Mock(wraps=line_items.number_in_groups)
+    monkeypatch.setattr(line_items, "number_in_groups", shuffled)
+    CoreView(exports(rows), Rules.BATCH).read(tables.CORE_LINE_ITEMS)
+    assert tuples(shuffled.call_args.args[0], "order_id") == [("O1",)] * 2
+
+
 def test_routing_by_name_reads_no_content(spark, data_dir, plan_of):
     assert "ReadSchema: struct<file_path:string>" in plan_of(files.route_source_files(spark, data_dir))
 

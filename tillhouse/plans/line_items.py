@@ -29,7 +29,7 @@ def hot_line_ids(staging: TableSource) -> dict[str, HotKeys]:
     return find_hot_keys(sides, order_id=trim("order_id"), product_id=product_id)
 
 
-def _read_amounts(prices: DataFrame, quantity: Sql) -> DataFrame:
+def read_amounts(prices: DataFrame, quantity: Sql) -> DataFrame:
     """Type `price` and `quantity`. Their text is kept only where it overflowed, for the quarantine."""
     texts = derive_once(prices, price_text=numbers.money("price"), quantity_text=quantity)
     typed = derive_once(texts, price=numbers.to_cents("price_text"), quantity=numbers.to_whole("quantity_text"))
@@ -56,8 +56,10 @@ def batch_line_items(
     A line whose order is not in `orders`, or whose product is not in `products`, is rejected.
     """
     staged_prices = project(staging.read(RAW_LINE_PRICES), "_ord", "price", "quantity", order_id=trim("order_id"))
-    prices = _read_amounts(staged_prices, numbers.strict_quantity("quantity")).where("is_priced AND has_units")
-    staged_goods = project(staging.read(RAW_LINE_PRODUCTS), "_ord", "order_id", "product_id")
+    prices = read_amounts(staged_prices, numbers.strict_quantity("quantity")).where("is_priced AND has_units")
+    # A product row's id is not trimmed, so a padded one can never pair, and would escape the spreading of hot orders.
+    unpadded = staging.read(RAW_LINE_PRODUCTS).where(f"order_id = {trim('order_id')}")
+    staged_goods = project(unpadded, "_ord", "order_id", "product_id")
     goods = derive_once(staged_goods, product_id=trim("product_id")).where("lower(product_id) != 'nan'")
 
     def pair(sides: DataFrame, hot_here: HotKeys) -> DataFrame:
@@ -97,7 +99,7 @@ def weekly_line_items(staging: TableSource, order_ids: DataFrame, hot: HotKeys)
     sides = derive(stack_sides(prices, goods), lacks_text="sort_text IS NULL")
     product_id = null_tokens(trim("product_id"), "nan", "None", "none", "")
     paired = derive_once(split_by_heat(sides, "order_id", hot, pair), price="sort_text", product_id=product_id)
-    return _check_lines(_read_amounts(paired, numbers.lenient_quantity("quantity")).where("is_priced"))
+    return _check_lines(read_amounts(paired, numbers.lenient_quantity("quantity")).where("is_priced"))
 
 
 def with_order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import tables
 from tillhouse.operators.joins import salted_join, stack
-from tillhouse.operators.numbering import number_rows, top_values
+from tillhouse.operators.numbering import top_values
 from tillhouse.operators.projection import project
-from tillhouse.plans.dimensions import build_dimension, dimension_members
+from tillhouse.plans.dimensions import dimension_members
 from tillhouse.plans.preview import unkeyed_facts
 from tillhouse.queries.setting import core_view
 from tillhouse.reports import verification
 from tillhouse.rules import Rules
-from tillhouse.runtime import run_each
-from tillhouse.tables import CORE_LINE_ITEMS, CORE_ORDERS, FACT_ORDERS, FACT_SALES, Table
+from tillhouse.tables import CORE_LINE_ITEMS, CORE_ORDERS, FACT_ORDERS, FACT_SALES
 
 
 def product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +38,8 @@ def line_item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, key range and a characteristic figure of each entity dimension."""
-    built = run_each(spark, partial(build_dimension, core_view(spark, data_dir)), tables.DIMENSIONS)
-    return verification.dimension_stats(dict(zip(tables.DIMENSIONS, built)))
+    core = core_view(spark, data_dir)
+    return verification.dimension_stats({each: dimension_members(core, each) for each in tables.DIMENSIONS})
 
 
 def sales_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,14 +70,9 @@ def top_product_types(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 def first_rows_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten rows of each dimension and five of each batch fact, by surrogate key."""
     core = core_view(spark, data_dir, Rules.BATCH)
-
-    def first_rows(table: Table) -> DataFrame:
-        if table in tables.DIMENSIONS:
-            return verification.first_rows(table, build_dimension(core, table), 10)
-        keyed = number_rows(unkeyed_facts(core, table).select(table.key), table.serial, [table.key])
-        return verification.first_rows(table, keyed, 5)
-
-    return stack(run_each(spark, first_rows, (FACT_SALES, FACT_ORDERS, *tables.DIMENSIONS)))
+    facts = (verification.first_rows(fact, unkeyed_facts(core, fact), 5) for fact in (FACT_SALES, FACT_ORDERS))
+    members = (verification.first_rows(each, dimension_members(core, each), 10) for each in tables.DIMENSIONS)
+    return stack([*facts, *members])
 
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:

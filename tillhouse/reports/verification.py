@@ -86,17 +86,20 @@ def campaign_response_stats(responses: DataFrame, campaign: str = "campaign_key"
 
 
 def dimension_stats(dimensions: Mapping[Table, DataFrame]) -> DataFrame:
-    """Each dimension's size, key range and characteristic figures."""
+    """Each dimension's size, key range and characteristic figures. Members without keys would get 1 to n."""
 
     def profile(dimension: Table, rows: DataFrame) -> DataFrame:
         counted, averaged = _PROFILED[dimension]
         price = "price" if "price" in dimension.columns else f"CAST(NULL AS {MONEY})"
+        keys = f"min({dimension.serial})", f"max({dimension.serial})"
+        if dimension.serial not in rows.columns:
+            keys = "min(1L)", "nullif(count(*), 0)"
         return aggregate(
             rows,
             dimension=literal(dimension.name),
             row_count="count(*)",
-            min_key=f"min({dimension.serial})",
-            max_key=f"max({dimension.serial})",
+            min_key=keys[0],
+            max_key=keys[1],
             distinct_values=f"count(DISTINCT {counted})" if counted else "bigint(NULL)",
             mean_value=mean(averaged) if averaged else "double(NULL)",
             min_price=f"min({price})",
@@ -107,12 +110,11 @@ def dimension_stats(dimensions: Mapping[Table, DataFrame]) -> DataFrame:
 
 
 def first_rows(table: Table, rows: DataFrame, count: int) -> DataFrame:
-    """The rows with the lowest surrogate keys, to see how business ids map to keys."""
+    """Of a table that is numbered by id, the first rows, to see how ids map to keys. Only these rows are numbered."""
     label = next((column for column in table.columns if column.endswith("name")), "string(NULL)")
-    shown = project(
-        rows, table_name=literal(table.name), surrogate_key=table.serial, business_id=table.key, label=label
-    )
-    return shown.orderBy("surrogate_key").limit(count)
+    first = project(rows, business_id=table.key, label=label).orderBy("business_id").limit(count)
+    key = "bigint(row_number() OVER (ORDER BY business_id)) AS surrogate_key"
+    return project(first, f"{literal(table.name)} AS table_name", key, "business_id", "label")
 
 
 def row_counts(contents: Mapping[Table, DataFrame]) -> DataFrame:
