@@ -85,6 +85,13 @@ def test_a_delivery_inserts_new_orders_once(exports, store):
     assert (store.read(CORE_ORDERS).count(), store.rejects(CORE_ORDERS).count()) == (2, 1)
 
 
+def test_a_refresh_without_products_fails_before_any_order_is_loaded(exports, store):
+    orders = ("operations/order_data.csv", b"order_id,user_id,transaction_date\nO1,U1,2025-01-01\n")
+    with pytest.raises(star.EmptyCatalogue):
+        refresh(exports({SOURCE_FILES: records("file_path content", orders)}).read(SOURCE_FILES), store)
+    assert store.is_empty(CORE_ORDERS)
+
+
 def test_reloaded_dimensions_equal_two_separate_builds(spark, data_dir):
     feeds = ("biz_products_raw", "cust_user_profiles_raw", "cust_jobs_cards_raw")
     versions = duck(data_dir, **dict.fromkeys(feeds, "_ingested_at < '2024-07-01'")), duck(data_dir)

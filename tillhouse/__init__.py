@@ -1,8 +1,9 @@
 """Tillhouse: from a shop's dirty department exports to a star schema, on Spark."""
 
 from tillhouse.jobs.backfill import Backfill
+from tillhouse.jobs.deliveries import deliver, load_delivery
 from tillhouse.jobs.staging import stage_files
-from tillhouse.jobs.warehouse import load_delivery, rebuild, refresh
+from tillhouse.jobs.warehouse import rebuild, refresh
 from tillhouse.plans.core import CoreView
 from tillhouse.rules import Rules
 from tillhouse.runtime import session_builder
@@ -19,6 +20,7 @@ __all__ = [
     "ReadOptions",
     "Rules",
     "Store",
+    "deliver",
     "load_delivery",
     "rebuild",
     "refresh",

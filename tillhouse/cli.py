@@ -5,10 +5,11 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillhouse.jobs import staging, warehouse
+from tillhouse.jobs import deliveries, history, staging, warehouse
 from tillhouse.jobs.backfill import Backfill
 from tillhouse.plans.core import CoreView
 from tillhouse.reports.stored import STORED_REPORTS
@@ -21,7 +22,15 @@ from tillhouse.sources.routing import DEPARTMENTS
 from tillhouse.store import Store
 from tillhouse.streaming.files import stream_files
 from tillhouse.streaming.orders import stream_orders
-from tillhouse.tables import FILE_CHECKS, FILE_LOADS, RAW_ORDERS, WAREHOUSE_TABLES, TableSource
+from tillhouse.tables import (
+    FILE_CHECKS,
+    FILE_LOADS,
+    PRODUCT_HISTORY,
+    RAW_ORDERS,
+    RAW_PRODUCTS,
+    WAREHOUSE_TABLES,
+    TableSource,
+)
 
 Arguments = argparse.Namespace
 
@@ -65,8 +74,14 @@ def _backfill(store: Store, arguments: Arguments) -> DataFrame:
 
 
 def _deliver(store: Store, arguments: Arguments) -> DataFrame:
-    """insert the new orders of a delivery of files"""
-    return warehouse.load_delivery(arguments.folder, store, _options(arguments))
+    """carry a delivery of files through to the facts, and list the orders that it added to"""
+    return deliveries.deliver(arguments.folder, store, _options(arguments)).where("is_new OR new_sales_rows > 0")
+
+
+def _history(store: Store, arguments: Arguments) -> DataFrame:
+    """bring the versioned history of the catalogue up to date with staging"""
+    history.apply_catalogue_loads(store, _staging(store, arguments).read(RAW_PRODUCTS))
+    return store.read(PRODUCT_HISTORY)
 
 
 def _restate(store: Store, arguments: Arguments) -> DataFrame:
@@ -90,7 +105,7 @@ def _watch_orders(store: Store, arguments: Arguments) -> DataFrame:
 
 
 def _compact(store: Store, arguments: Arguments) -> DataFrame:
-    """merge each table's loads into one"""
+    """merge each table's small loads into one"""
     for table in (*WAREHOUSE_TABLES, FILE_LOADS):
         if not store.is_empty(table):
             store.compact(table)
@@ -112,6 +127,7 @@ _ARGUMENTS = {
     "--trust-pickles": {"action": "store_true", "help": "open pickles, which can run any code"},
     "--resume": {"action": "store_true", "help": "continue from the stored ledger"},
     "--every": {"help": "keep running with this trigger interval, such as '1 minute'"},
+    "--calendar": {"nargs": 2, "type": date.fromisoformat, "metavar": "DAY", "help": "the first and last day of facts"},
     "--show": {"type": int, "default": 50, "help": "how many result rows to print"},
     "--output": {"help": "also write the whole result as Parquet to this new folder"},
 }
@@ -122,6 +138,7 @@ _COMMANDS: dict[str, tuple[Callable[[Store, Arguments], DataFrame], str]] = {
     "rebuild": (_rebuild, "--exports --rules"),
     "backfill": (_backfill, "--exports --resume"),
     "deliver": (_deliver, "folder --trust-pickles"),
+    "history": (_history, "--exports"),
     "restate": (_restate, "--exports"),
     "watch-files": (_watch_files, "folder --trust-pickles --every"),
     "watch-orders": (_watch_orders, "folder --every"),
@@ -136,7 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, (run, accepted) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for argument in (*accepted.split(), "--store", "--show", "--output"):
+        for argument in (*accepted.split(), "--store", "--calendar", "--show", "--output"):
             command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
@@ -146,7 +163,7 @@ def main(command_line: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     spark = session_builder(f"tillhouse {arguments.command}").getOrCreate()
-    result = arguments.run(Store(spark, arguments.store), arguments)
+    result = arguments.run(Store(spark, arguments.store, arguments.calendar), arguments)
     if arguments.output:
         result.write.parquet(arguments.output)
         result = spark.read.parquet(arguments.output)

@@ -12,13 +12,12 @@ from tillhouse.jobs import star
 from tillhouse.jobs.backfill import Backfill
 from tillhouse.jobs.core import load_entities, load_line_items, load_orders
 from tillhouse.jobs.staging import Files, stage_files
-from tillhouse.operators.constraints import accepted, conform
-from tillhouse.operators.projection import project
+from tillhouse.operators.constraints import accepted
 from tillhouse.plans.core import CoreView
 from tillhouse.reports.changes import restated_responses
 from tillhouse.reports.verification import store_contents
 from tillhouse.rules import Rules
-from tillhouse.runtime import materialize, run_each, run_together
+from tillhouse.runtime import run_each, run_together
 from tillhouse.sources.decoding import ReadOptions
 from tillhouse.store import Store
 from tillhouse.tables import CORE_LINE_ITEMS, CORE_ORDERS, TableSource
@@ -28,18 +27,29 @@ class IncompleteBackfill(RuntimeError):
     """Some weeks could not be loaded; the ledger tells which, and `Backfill.resume` retries them."""
 
 
+class EmptyCampaignFeed(RuntimeError):
+    """Staging yields no campaign, so restating would wipe every discount."""
+
+
+def _load_entities(store: Store, core: CoreView, needs_products: bool) -> None:
+    load_entities(store, core)
+    if needs_products and store.is_empty(tables.CORE_PRODUCTS):
+        raise star.EmptyCatalogue("the files yield no product; no orders or facts were loaded")
+
+
 def _load_dimensions(store: Store) -> None:
     # An entity that has never had a member leaves nothing to load and nothing to protect.
     in_use = [each for each in tables.DIMENSIONS if not all(map(store.is_empty, (each, tables.ENTITY_OF[each])))]
     run_each(store.spark, partial(star.load_dimension, store, store), in_use)
 
 
-def _load_by_batch_rules(store: Store, core: CoreView) -> None:
+def _load_by_batch_rules(store: Store, core: CoreView, needs_products: bool) -> None:
     def load_orders_then_lines() -> None:
         load_orders(store, core)
         load_line_items(store, core)
 
-    run_together(store.spark, partial(load_entities, store, core), partial(star.load_calendar, store, core.rules))
+    entities = partial(_load_entities, store, core, needs_products)
+    run_together(store.spark, entities, partial(star.load_calendar, store, core.rules))
     run_together(store.spark, load_orders_then_lines, partial(_load_dimensions, store))
     orders, lines = store.read(CORE_ORDERS), store.read(CORE_LINE_ITEMS)
     run_together(
@@ -49,9 +59,9 @@ def _load_by_batch_rules(store: Store, core: CoreView) -> None:
     )
 
 
-def _load_by_weekly_rules(store: Store, core: CoreView) -> None:
+def _load_by_weekly_rules(store: Store, core: CoreView, needs_products: bool) -> None:
     def load_entities_then_dimensions() -> None:
-        load_entities(store, core)
+        _load_entities(store, core, needs_products)
         _load_dimensions(store)
 
     backfill = Backfill(core.staging, store)
@@ -65,9 +75,9 @@ def _load_by_weekly_rules(store: Store, core: CoreView) -> None:
     star.load_response_facts(store, store)
 
 
-def _load_layers(staging: TableSource, store: Store, rules: Rules, as_of: datetime | None) -> None:
-    load = _load_by_batch_rules if rules is Rules.BATCH else _load_by_weekly_rules
-    load(store, CoreView(staging, rules, as_of))
+def _load_layers(store: Store, core: CoreView, *, needs_products: bool) -> None:
+    load = _load_by_batch_rules if core.rules is Rules.BATCH else _load_by_weekly_rules
+    load(store, core, needs_products)
 
 
 def rebuild(
@@ -78,7 +88,7 @@ def rebuild(
     The campaign response fact belongs to the weekly rules and is built last. Whatever an earlier, broken
     run left behind is replaced too.
     """
-    _load_layers(staging, store, rules, as_of)
+    _load_layers(store, CoreView(staging, rules, as_of), needs_products=False)
     unbuilt = (tables.FACT_CAMPAIGN_RESPONSE,) if rules is Rules.BATCH else ()
     built = [table for table in (*tables.CORE_TABLES, *tables.STAR_TABLES) if table not in unbuilt]
     return store_contents(store, built)
@@ -91,23 +101,13 @@ def refresh(
     options: ReadOptions = ReadOptions(),
     as_of: datetime | None = None,
 ) -> DataFrame:
-    """The main job: stage the five departments' files, rebuild every table and report what each holds."""
-    stage_files(store, files, options=options)
-    _load_layers(store, store, rules, as_of)
-    return store_contents(store, tables.WAREHOUSE_TABLES)
-
+    """The main job: stage the five departments' files, rebuild every table and report what each holds.
 
-def load_delivery(files: Files, store: Store, options: ReadOptions = ReadOptions()) -> DataFrame:
-    """Stage a delivery of files and insert its new orders; an order that is sent again changes nothing.
-
-    Returns each delivered order as it is now stored, with the `outcome` inserted or ignored.
+    If the files yield no product, it fails before any order or fact is loaded.
     """
     stage_files(store, files, options=options)
-    delivered = materialize(conform(CoreView(store).checked(CORE_ORDERS), CORE_ORDERS))
-    report = store.append(CORE_ORDERS, store.absent(CORE_ORDERS, delivered))
-    outcome = f"if(load_no = {report.load_no}, 'inserted', 'ignored')"
-    stored = project(store.read_with_load_no(CORE_ORDERS), *CORE_ORDERS.columns, outcome=outcome)
-    return stored.join(accepted(delivered), "order_id", "left_semi")
+    _load_layers(store, CoreView(store, rules, as_of), needs_products=True)
+    return store_contents(store, tables.WAREHOUSE_TABLES)
 
 
 def restate_campaigns(store: Store, core: CoreView) -> DataFrame:
@@ -115,8 +115,11 @@ def restate_campaigns(store: Store, core: CoreView) -> DataFrame:
 
     Orders and lines stay, as they name campaigns by id. Returns the orders whose campaign became known.
     """
+    campaigns = core.checked(tables.CORE_CAMPAIGNS)
+    if not store.is_empty(tables.DIM_CAMPAIGN) and accepted(campaigns).isEmpty():
+        raise EmptyCampaignFeed("staging yields no campaign; the stored campaigns were left as they are")
     before, had_sales = store.read(tables.FACT_CAMPAIGN_RESPONSE), not store.is_empty(tables.FACT_SALES)
-    store.replace(tables.CORE_CAMPAIGNS, core.checked(tables.CORE_CAMPAIGNS), cascade=False)
+    store.replace(tables.CORE_CAMPAIGNS, campaigns, cascade=False)
     star.load_dimension(store, store, tables.DIM_CAMPAIGN)
     if had_sales:
         star.load_sales_facts(store, store.read(CORE_LINE_ITEMS), store.read(CORE_ORDERS), core.rules)

@@ -44,19 +44,19 @@ def gender(text: Sql) -> Sql:
     return restrict_to(category(text), *GENDERS)
 
 
-def _first_per_trimmed_id(first: DataFrame, key: str, dropped_by: Sql) -> DataFrame:
+def _first_per_trimmed_id(first: DataFrame, key: str, dropped_by: Sql, *within: str) -> DataFrame:
     screened = derive_once(first, dropped_by=dropped_by, **{key: trim(key)})
-    return keep_first(screened, key, "dropped_by", staged_rows="sum(staged_rows)", id_spellings="count(*)")
+    return keep_first(screened, key, "dropped_by", *within, staged_rows="sum(staged_rows)", id_spellings="count(*)")
 
 
-def screen_products(staged: DataFrame) -> DataFrame:
-    """A product needs an id, a name and a price above 0."""
-    first = derive(keep_first(staged, "product_id", staged_rows="count(*)"), amount=money("price"))
+def screen_products(staged: DataFrame, *within: str) -> DataFrame:
+    """A product needs an id, a name and a price above 0. Copies compete only `within` equal values of some columns."""
+    first = derive(keep_first(staged, "product_id", *within, staged_rows="count(*)"), amount=money("price"))
     dropped_by = f"""
         CASE WHEN {is_missing("product_id")} OR {is_missing("product_name")} THEN 'missing_field'
              WHEN NOT {is_positive("amount")} THEN 'bad_price' END"""
     products = derive_once(
-        _first_per_trimmed_id(first.drop("price"), "product_id", dropped_by),
+        _first_per_trimmed_id(first.drop("price"), "product_id", dropped_by, *within),
         product_name=trim("product_name"),
         product_type=category("product_type"),
         price=to_cents("amount"),

@@ -5,9 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.literals import literal
+from tillhouse.functions.numbers import total
+from tillhouse.operators.joins import salted_join
 from tillhouse.operators.projection import aggregate, project
+from tillhouse.operators.skew import find_hot_keys
 from tillhouse.plans.line_items import with_order_totals
-from tillhouse.tables import CORE_LINE_ITEMS, CORE_ORDERS, FACT_SALES, Table, TableSource
+from tillhouse.tables import (
+    CORE_LINE_ITEMS,
+    CORE_ORDERS,
+    FACT_CAMPAIGN_RESPONSE,
+    FACT_ORDERS,
+    FACT_SALES,
+    Table,
+    TableSource,
+)
 
 
 def compare_rule_sets(batch: TableSource, weekly: TableSource) -> DataFrame:
@@ -54,9 +65,29 @@ def key_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 def restated_responses(before: DataFrame, after: DataFrame, campaigns: DataFrame) -> DataFrame:
     """The orders whose campaign was unknown in one build of the response fact and is known in the next."""
     unknown = project(before.where("campaign_key IS NULL"), "order_id", net_before="order_net_amount")
+    hot = find_hot_keys(after, "campaign_key")["campaign_key"]
     return project(
-        after.join(unknown, "order_id").join(campaigns, "campaign_key"),
+        salted_join(after.join(unknown, "order_id"), campaigns, "campaign_key", "inner", hot, "order_id"),
         *("order_id", "campaign_id", "campaign_key", "order_total_amount", "net_before"),
         discount_after="order_discount_amount",
         net_after="order_net_amount",
     )
+
+
+def orders_since(store: TableSource, last_order_key: int, last_sales_key: int) -> DataFrame:
+    """Every stored order fact with its sales and net amount, and which of them have keys beyond those given."""
+    counts = {
+        "sales_rows": "count(*)",
+        "new_sales_rows": f"count_if(sales_key > {last_sales_key})",
+        "unknown_products": "count_if(product_key IS NULL)",
+        "sale_amount": total("sale_amount"),
+    }
+    sales = aggregate(store.read(FACT_SALES), "order_id", **counts)
+    responses = project(store.read(FACT_CAMPAIGN_RESPONSE), "order_id", "order_net_amount")
+    return project(
+        store.read(FACT_ORDERS).join(sales, "order_id", "left").join(responses, "order_id", "left"),
+        *("order_id", "order_date_key", "user_key", "merchant_key", "staff_key"),
+        is_new=f"order_key > {last_order_key}",
+        **{name: f"zeroifnull({name})" for name in counts},
+        order_net_amount="order_net_amount",
+    )
