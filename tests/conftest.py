@@ -6,6 +6,7 @@ import pytest
 from tests.hostile import write_hostile_exports
 from tests.support import CLUSTER_LIKE, settings, write_exports
 from tillhouse import ExportFolder, Store, session_builder
+from tillhouse.queries import trust_pickles
 
 SHORT_RUN_JVM = "-Xmn512m -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
@@ -33,6 +34,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    """The shop's own exports, whose pickles may be opened."""
+    trust_pickles()
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -1,16 +1,19 @@
 """Estimates, account groups and scores, against exact answers and held-out orders."""
 
 import math
+import random
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import Decimal
+from itertools import combinations
 
 import pytest
 
 from tests.support import duck, frame, tuples
 from tillhouse import CoreView, ExportFolder, tables
-from tillhouse.analytics.forecasts import delay_risk
+from tillhouse.analytics import baskets
+from tillhouse.analytics.forecasts import campaign_uptake, delay_risk
 from tillhouse.analytics.rates import RateModel
 from tillhouse.operators.projection import derive
 from tillhouse.queries import business
@@ -107,6 +110,25 @@ def test_later_outcomes_do_not_leak_into_scores(spark, data_dir):
     assert scores[0] == scores[1]
 
 
+def test_later_uptake_does_not_leak_into_scores(spark, data_dir):
+    core = CoreView(ExportFolder(spark, data_dir))
+    orders, campaigns, users = map(core.read, (tables.CORE_ORDERS, tables.CORE_CAMPAIGNS, tables.CORE_USERS))
+    flipped = derive(orders, availed=f"availed != (transaction_date >= TIMESTAMP_NTZ '{CUTOFF}')")
+    scored = [campaign_uptake(each, campaigns, users, CUTOFF) for each in (orders, flipped)]
+    assert tuples(scored[0], "order_id", "uptake_chance") == tuples(scored[1], "order_id", "uptake_chance")
+
+
+@pytest.mark.parametrize("min_orders", [1, 5])
+def test_pairs_are_counted_exactly_however_large_the_baskets(spark, as_on_a_cluster, monkeypatch, min_orders):
+    monkeypatch.setattr(baskets, "_BLOCK_PRODUCTS", 7)
+    draw = random.Random(0)
+    contents = [sorted(draw.sample(range(40), size)) for size in [40, 39, 30, 30, 30, 20, *[3] * 200]]
+    orders, products = zip(*[(f"O{at}", product) for at, basket in enumerate(contents) for product in basket] * 2)
+    counts = Counter(pair for basket in contents for pair in combinations(basket, 2))
+    found = baskets.bought_together(frame(spark, order_id=orders, product_id=products), min_orders)
+    assert [row[:3] for row in tuples(found)] == sorted((*pair, n) for pair, n in counts.items() if n >= min_orders)
+
+
 @pytest.mark.parametrize("examples", [0, 50])
 def test_every_row_gets_a_score_however_little_was_learnt(spark, examples):
     history = spark.range(examples).selectExpr("id", "'seen' AS kind", "true AS hit")

@@ -14,7 +14,7 @@ from tests.sample_files import csv_file, parquet_file, plain_read
 from tests.support import frame, tuples
 from tillhouse import DropFolder, ReadOptions, Store, stage_files, tables
 from tillhouse.jobs.staging import inspect_files
-from tillhouse.queries import files, streams
+from tillhouse.queries import files, setting, streams
 from tillhouse.sources.decoding import read_cells
 from tillhouse.sources.landing import ROW_INDEX
 from tillhouse.sources.routing import route_files
@@ -271,3 +271,11 @@ def test_an_untrusted_pickle_is_never_opened(spark, store, tmp_path):
     inspect_files(store, trap)
     assert tuples(store.read(tables.FILE_CHECKS), "status", "error LIKE '%trusted%'") == [("failed", True)]
     assert not (tmp_path / "sprung").exists()
+
+
+def test_the_ready_made_runs_open_pickles_only_once_these_are_trusted(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(setting, "_read_options", ReadOptions())
+    with pytest.raises(PermissionError):
+        files.read_pickle_files(spark, data_dir)
+    setting.trust_pickles()
+    assert files.read_pickle_files(spark, data_dir).columns

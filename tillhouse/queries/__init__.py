@@ -1,5 +1,10 @@
 """Ready-made runs over a folder of exported tables: each takes `(spark, data_dir)` and returns a frame.
 
 Those that store something do so in a new, empty store in shared scratch space and return what they stored.
-To keep the tables, call the jobs in `tillhouse.jobs` with a store of your own.
+To keep the tables, call the jobs in `tillhouse.jobs` with a store of your own. Pickled files count as
+failed until `trust_pickles` is called.
 """
+
+from tillhouse.queries.setting import trust_pickles
+
+__all__ = ["trust_pickles"]

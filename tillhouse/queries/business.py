@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import tables
-from tillhouse.analytics import accounts, forecasts
+from tillhouse.analytics import accounts, baskets, forecasts
+from tillhouse.operators.joins import salted_join
 from tillhouse.plans.dimensions import dimension_members
 from tillhouse.plans.line_items import with_order_totals
 from tillhouse.plans.preview import unkeyed_facts
@@ -49,6 +50,21 @@ def sales_by_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return business.sales_by_segment(sales, users, "user_id")
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's first-time buyers buy again in each later month, and what they spend."""
+    core = core_view(spark, data_dir)
+    sales, users = unkeyed_facts(core, tables.FACT_SALES), dimension_members(core, tables.DIM_USER)
+    return business.cohort_retention(sales, users, "user_id")
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of catalogue products that share five orders or more, and how far beyond chance that is."""
+    core = core_view(spark, data_dir)
+    sales, products = unkeyed_facts(core, tables.FACT_SALES), dimension_members(core, tables.DIM_PRODUCT)
+    known = salted_join(sales, products, "product_id", "left_semi", core.hot_products, "line_item_id")
+    return baskets.bought_together(known)
+
+
 def merchant_delivery_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how badly each merchant's orders arrive late."""
     core = core_view(spark, data_dir)

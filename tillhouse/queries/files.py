@@ -8,7 +8,7 @@ from tillhouse.functions.literals import literal
 from tillhouse.jobs.staging import inspect_files, stage_files
 from tillhouse.operators.joins import stack
 from tillhouse.operators.projection import derive, project
-from tillhouse.queries.setting import OWN_EXPORTS, new_store, source_files
+from tillhouse.queries.setting import new_store, read_options, source_files
 from tillhouse.sources.decoding import decode_files, files_of_format, read_cells, spread_over_cores
 from tillhouse.sources.landing import ROW_INDEX, judge_chunks, schema_drift, summarize_files
 from tillhouse.sources.routing import discover, route_files, tables_of
@@ -18,7 +18,7 @@ from tillhouse.tables import FILE_CHECKS
 
 def route_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department file with the staging table that its name or columns point to."""
-    return route_files(source_files(spark, data_dir), OWN_EXPORTS)
+    return route_files(source_files(spark, data_dir), read_options())
 
 
 def sniff_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def sniff_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cells(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:
-    return read_cells(source_files(spark, data_dir), file_format, OWN_EXPORTS)
+    return read_cells(source_files(spark, data_dir), file_format, read_options())
 
 
 def read_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,20 +69,20 @@ def read_pickle_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each department file loads, is skipped or fails, and how many rows it gives."""
     store = new_store(spark)
-    inspect_files(store, source_files(spark, data_dir), OWN_EXPORTS)
+    inspect_files(store, source_files(spark, data_dir), read_options())
     return store.read(FILE_CHECKS).select("file_path", "target_table", "status", "staged_rows")
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each loadable file lacks, or has beyond those of its staging table."""
     found = discover(spread_over_cores(source_files(spark, data_dir)))
-    return schema_drift(summarize_files(judge_chunks(decode_files(found, OWN_EXPORTS, records=False))))
+    return schema_drift(summarize_files(judge_chunks(decode_files(found, read_options(), records=False))))
 
 
 def _staged(spark: SparkSession, data_dir: str, department: str, columns: str) -> DataFrame:
     """Stage one department and return its tables stacked, each row with its file and position."""
     store = new_store(spark)
-    stage_files(store, source_files(spark, data_dir), [department], OWN_EXPORTS)
+    stage_files(store, source_files(spark, data_dir), [department], read_options())
     rows = stack(derive(store.read(table), target_table=literal(table.name)) for table in tables_of(department))
     placed = derive(rows, file_path=f"'{department}/' || _source_file", row_index=ROW_INDEX)
     return project(placed, "target_table", "file_path", "row_index", *columns.split())

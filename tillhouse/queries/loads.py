@@ -8,21 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import tables
-from tillhouse.jobs import star, warehouse
+from tillhouse.jobs import deliveries, history, star, warehouse
 from tillhouse.jobs.backfill import Backfill
 from tillhouse.jobs.core import load_line_items, load_orders
 from tillhouse.operators.joins import stack
 from tillhouse.plans.core import CoreView
 from tillhouse.plans.weeks import WINDOW_COLUMNS
-from tillhouse.queries.setting import (
-    AS_OF,
-    CUTOFF,
-    OWN_EXPORTS,
-    core_view,
-    new_store,
-    seed_dimensions,
-    source_files,
-)
+from tillhouse.queries.setting import AS_OF, CUTOFF, core_view, new_store, read_options, seed_dimensions, source_files
 from tillhouse.queries.star import store_ready_for
 from tillhouse.reports import changes
 from tillhouse.reports.verification import with_stored_facts
@@ -39,7 +31,7 @@ _OUTCOME = ("status", "fact_orders", "fact_sales", "sale_amount")
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the departments' files into staging, core and star tables, and report what each holds."""
     files, store = source_files(spark, data_dir), new_store(spark)
-    return warehouse.refresh(files, store, options=OWN_EXPORTS, as_of=AS_OF).drop("rejected_rows")
+    return warehouse.refresh(files, store, options=read_options(), as_of=AS_OF).drop("rejected_rows")
 
 
 def rebuild_with_batch_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +120,22 @@ def load_delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the file table on top of the staged orders, and tell which delivered orders were new."""
     store = new_store(spark)
     load_orders(store, core_view(spark, data_dir))
-    return warehouse.load_delivery(source_files(spark, data_dir), store, OWN_EXPORTS)
+    return deliveries.load_delivery(source_files(spark, data_dir), store, read_options())
+
+
+def load_delivery_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse from staging, carry the file table through to its facts, and tell what each order gained."""
+    store = new_store(spark)
+    warehouse.rebuild(ExportFolder(spark, data_dir), store, as_of=AS_OF)
+    return deliveries.deliver(source_files(spark, data_dir), store, read_options(), AS_OF)
+
+
+def track_product_history(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """Store the versions of every product as of `cutoff`, then bring them up to date with the later loads."""
+    store = new_store(spark)
+    for landed in split_at(ExportFolder(spark, data_dir), cutoff, tables.RAW_PRODUCTS):
+        history.apply_catalogue_loads(store, landed.read(tables.RAW_PRODUCTS))
+    return store.read(tables.PRODUCT_HISTORY)
 
 
 def reload_dimensions_with_new_members(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:

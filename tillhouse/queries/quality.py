@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.queries.setting import core_view
-from tillhouse.reports import changes, quality
+from tillhouse.reports import changes, quality, reconciliation
 from tillhouse.rules import Rules
 from tillhouse.sources.exports import EXPORTED_TABLES, ExportFolder
 from tillhouse.tables import CORE_LINE_ITEMS, CORE_ORDERS, RAW_ORDERS
@@ -58,3 +58,8 @@ def compare_rule_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = core_view(spark, data_dir, Rules.BATCH)
     batch.pin(CORE_ORDERS)
     return changes.compare_rule_sets(batch, core_view(spark, data_dir, Rules.WEEKLY))
+
+
+def reconcile_staged_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each staged price file became revenue, and at which step the rest was lost."""
+    return reconciliation.staged_revenue(core_view(spark, data_dir))

@@ -19,8 +19,17 @@ from tillhouse.tables import Table, TableSource
 AS_OF = datetime(2025, 7, 1)
 CUTOFF = datetime(2024, 7, 1)
 
-# An export folder's file table holds the shop's own exports, so its pickles are declared trusted.
-OWN_EXPORTS = ReadOptions(trust_pickles=True)
+_read_options = ReadOptions()
+
+
+def trust_pickles(trusted: bool = True) -> None:
+    """Declare whether the runs in this process may open pickles, which can run any code. At first they may not."""
+    global _read_options
+    _read_options = ReadOptions(trust_pickles=trusted)
+
+
+def read_options() -> ReadOptions:
+    return _read_options
 
 
 def core_view(spark: SparkSession, data_dir: str, rules: Rules = Rules.WEEKLY) -> CoreView:

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import tables
 from tillhouse.jobs import star
 from tillhouse.jobs.core import load_orders
+from tillhouse.operators.joins import stack
 from tillhouse.operators.projection import aggregate, project
 from tillhouse.plans.core import CoreView
 from tillhouse.plans.orders import orders_between
 from tillhouse.queries.core import load_orders_and_lines
 from tillhouse.queries.setting import core_view, new_store, seed_dimensions
+from tillhouse.reports.reconciliation import rejected_facts
 from tillhouse.rules import Rules
-from tillhouse.runtime import run_together
+from tillhouse.runtime import run_each, run_together
 from tillhouse.sources.exports import ExportFolder
 from tillhouse.sources.views import Overlay
 from tillhouse.store import Store
@@ -114,3 +116,26 @@ def fact_campaign_response(spark: SparkSession, data_dir: str) -> DataFrame:
     store = store_ready_for(spark, core, tables.FACT_CAMPAIGN_RESPONSE)
     star.load_response_facts(store, Overlay(store, {CORE_CAMPAIGNS: core.read(CORE_CAMPAIGNS)}))
     return store.read(tables.FACT_CAMPAIGN_RESPONSE)
+
+
+def quarantine_rejected_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the facts of each rule set into a store of its own, and list the rows set aside for a day or an amount."""
+
+    def load(rules: Rules) -> DataFrame:
+        core = core_view(spark, data_dir, rules)
+        store = store_ready_for(spark, core, FACT_SALES)
+        orders, lines = store.read(CORE_ORDERS), store.read(CORE_LINE_ITEMS)
+        if rules is Rules.BATCH:
+            other = FACT_ORDERS
+            label, load_other = "fact_orders_batch", partial(star.load_order_facts, store, orders, rules)
+        else:
+            other = tables.FACT_CAMPAIGN_RESPONSE
+            with_campaigns = Overlay(store, {CORE_CAMPAIGNS: core.read(CORE_CAMPAIGNS)})
+            label, load_other = other.name, partial(star.load_response_facts, store, with_campaigns)
+        run_together(spark, partial(star.load_sales_facts, store, lines, orders, rules), load_other)
+        labels = {FACT_SALES: f"fact_sales_{rules.value}", other: label}
+        return stack(rejected_facts(store.rejects(fact), fact, name) for fact, name in labels.items())
+
+    audit = new_store(spark)
+    audit.replace(tables.FACT_QUARANTINE, stack(run_each(spark, load, Rules)))
+    return audit.read(tables.FACT_QUARANTINE)

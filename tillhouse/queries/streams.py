@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.queries.setting import OWN_EXPORTS, core_view, new_store, seed_dimensions
+from tillhouse.queries.setting import core_view, new_store, read_options, seed_dimensions
 from tillhouse.reports.verification import file_totals
 from tillhouse.sources.exports import SOURCE_FILES, ExportFolder
 from tillhouse.streaming.daily_counts import DAILY_ORDER_COUNTS, stream_daily_counts
@@ -39,7 +39,7 @@ def stream_sales_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_file_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage files as they arrive, and total them by department, target and outcome."""
     store = new_store(spark)
-    stream_files(ExportFolder(spark, data_dir).stream(SOURCE_FILES), store, OWN_EXPORTS).awaitTermination()
+    stream_files(ExportFolder(spark, data_dir).stream(SOURCE_FILES), store, read_options()).awaitTermination()
     return file_totals(store.read(FILE_LOADS))
 
 

@@ -97,3 +97,22 @@ def prices_against_catalogue(lines: DataFrame, products: DataFrame, hot: HotKeys
         lines_above="count_if(price > list_price)",
         price_gap=total("quantity * (price - list_price)"),
     )
+
+
+def cohort_retention(sales: DataFrame, users: DataFrame, on: str = "user_key") -> DataFrame:
+    """Each month's first-time buyers followed through later months: how many buy again, and what they spend.
+
+    Sales of unknown users or without a calendar day are left out. A buyer is reduced to one row per month before its
+    first month is looked for, so a guest account with a third of all orders is no burden.
+    """
+    month = "make_date(int(order_date_key DIV 10000), int(order_date_key DIV 100 % 100), 1)"
+    dated = project(sales.where("order_date_key IS NOT NULL"), on, "order_id", "sale_amount", month=month)
+    orders = aggregate(dated, "order_id", on, "month", revenue=total("sale_amount"))
+    months = aggregate(orders, on, "month", orders="count(*)", revenue="sum(revenue)").join(users, on, "left_semi")
+    firsts = derive(months, cohort_month=f"min(month) OVER (PARTITION BY {on})")
+    aged = derive(firsts, months_since="int(months_between(month, cohort_month))")
+    cell = ("cohort_month", "months_since")
+    cells = aggregate(aged, *cell, active_buyers="count(*)", orders="sum(orders)", revenue="sum(revenue)")
+    sized = derive(cells, cohort_size="max(active_buyers) OVER (PARTITION BY cohort_month)")
+    counts = ("cohort_size", "active_buyers", "orders")
+    return project(sized, *cell, *counts, retention="active_buyers / cohort_size", revenue="revenue")

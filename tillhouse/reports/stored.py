@@ -7,11 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillhouse import tables
+from tillhouse.analytics.baskets import bought_together
+from tillhouse.operators.joins import salted_join
 from tillhouse.operators.projection import project
 from tillhouse.operators.skew import find_hot_keys
 from tillhouse.plans import weeks
 from tillhouse.plans.core import CoreView
-from tillhouse.reports import business, quality, verification
+from tillhouse.reports import business, quality, reconciliation, verification
 from tillhouse.sources.landing import schema_drift
 from tillhouse.store import Store
 from tillhouse.tables import Table
@@ -41,6 +43,12 @@ def _prices_against_catalogue(store: Store) -> DataFrame:
     return business.prices_against_catalogue(lines, store.read(tables.CORE_PRODUCTS), hot)
 
 
+def _bought_together(store: Store) -> DataFrame:
+    sales, products = store.read(tables.FACT_SALES), store.read(tables.DIM_PRODUCT)
+    hot = find_hot_keys(sales, "product_key")["product_key"]
+    return bought_together(salted_join(sales, products, "product_key", "inner", hot, "line_item_id"))
+
+
 STORED_REPORTS: dict[str, Report] = {
     "contents": lambda store: verification.store_contents(store, tables.WAREHOUSE_TABLES),
     "file_loads": lambda store: store.read(tables.FILE_LOADS),
@@ -70,4 +78,7 @@ STORED_REPORTS: dict[str, Report] = {
     "sales_by_customer_segment": _over(business.sales_by_segment, tables.FACT_SALES, tables.DIM_USER),
     "merchant_delivery_scorecard": _over(business.merchant_scorecard, tables.FACT_ORDERS, tables.DIM_MERCHANT),
     "price_against_catalogue": _prices_against_catalogue,
+    "customer_cohort_retention": _over(business.cohort_retention, tables.FACT_SALES, tables.DIM_USER),
+    "products_bought_together": _bought_together,
+    "reconcile_staged_revenue": lambda store: reconciliation.staged_revenue(CoreView(store)),
 }
