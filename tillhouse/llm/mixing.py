@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import heapq
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import row_hash
-from tillhouse.operators.projection import aggregate, derive, project
+from tillhouse.operators.projection import derive
 from tillhouse.operators.skew import shuffle_width
 
 MAX_PARTS = 1 << 16
@@ -90,14 +91,20 @@ def _small_table(docs: DataFrame, **columns: Sequence[int] | pa.Array) -> DataFr
 
 
 def _rank_in_streams(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Number each stream's rows from 0 by their `draw`: in short ranges of draws, shifted by the counts before them."""
+    """Number each stream's rows from 0 by their `draw`: in short ranges of draws, shifted by the counts before them.
+
+    Only those counts are collected: one per stream, and `_RANGES_PER_TASK` for each shuffle partition.
+    """
     range_rows = max(1, sum(sizes) // (_RANGES_PER_TASK * shuffle_width(rows.sparkSession)))
     widths = [(1 << 62) // math.ceil(max(size, 1) / range_rows) for size in sizes]
     rows = derive(rows.join(_small_table(rows, stream=range(len(sizes)), width=widths), "stream"), cut="draw DIV width")
-    counts = aggregate(rows, "stream", "cut", held="count(*)")
-    starts = project(counts, "stream", "cut", start="sum(held) OVER (PARTITION BY stream ORDER BY cut) - held")
+    starts, passed = {"stream": [], "cut": [], "start": []}, Counter()
+    for stream, cut, count in sorted(rows.groupBy("stream", "cut").count().collect()):
+        for column, value in zip(starts.values(), (stream, cut, passed[stream]), strict=True):
+            column.append(value)
+        passed[stream] += count
     rank = "start + row_number() OVER (PARTITION BY stream, cut ORDER BY draw) - 1"
-    return derive(rows.join(F.broadcast(starts), ["stream", "cut"]), rank=rank)
+    return derive(rows.join(_small_table(rows, **starts), ["stream", "cut"]), rank=rank)
 
 
 def mix_sources(
