@@ -26,7 +26,7 @@ def library_encoder(vocabulary):
 
 def assert_encodes_as_the_library(docs, vocabulary, **options):
     encoded, by_library = encode(docs, vocabulary, keep=["text"], **options), library_encoder(vocabulary)
-    rows = encoded.withColumn("decoded", decode("token_ids", vocabulary)).toArrow().to_pylist()
+    rows = decode(encoded, vocabulary).toArrow().to_pylist()
     assert len(rows) == docs.count()
     for row in rows:
         assert row["token_ids"] == by_library(row["text"] or "") and row["decoded"] == (row["text"] or "").encode()
@@ -60,7 +60,13 @@ def test_ties_unordered_ranks_and_pieces_that_no_merge_makes(spark):
 
 def test_an_unknown_id_is_an_error(spark):
     with pytest.raises(PySparkException, match="not in the vocabulary"):
-        spark.sql("SELECT array(65, 256) AS ids").select(decode("ids", Vocabulary(BYTES))).collect()
+        decode(spark.sql("SELECT array(65, 256) AS token_ids"), Vocabulary(BYTES)).collect()
+
+
+def test_documents_are_not_shuffled_and_no_row_carries_the_vocabulary(spark, capsys):
+    vocabulary = Vocabulary(BYTES)
+    decode(encode(documents(spark, ["a"]), vocabulary), vocabulary).explain()
+    assert not regex.search("Exchange|AS pieces", capsys.readouterr().out)
 
 
 def test_the_corpus_round_trips(spark, data_dir):

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import base64
 import heapq
-import json
 from collections.abc import Iterator, Mapping, Sequence
 from os import PathLike
 from pathlib import Path
@@ -17,13 +16,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from tillhouse.functions.literals import Sql
 from tillhouse.llm.arrays import as_lists
-from tillhouse.llm.columns import exactly
+from tillhouse.llm.columns import exactly, unused_name
 from tillhouse.llm.pretokenizer import character_classes, split_words
 from tillhouse.llm.texts import slice_bounds, text_bytes, whole_text
 
@@ -81,9 +80,13 @@ class Vocabulary:
         return cls({base64.b64decode(piece): int(rank) for piece, rank in lines})
 
 
-def _constant(value: list, kind: str) -> Column:
-    """A large literal. The optimizer folds this into one value, where `lit` would make an expression per element."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
+def _with_literal(rows: DataFrame, name: str, items: pa.Array) -> DataFrame:
+    """Add a large constant array, as a one-row subquery that Spark replaces by a literal when the query starts.
+
+    Unlike one written with `lit`, that literal is a single compact buffer and is left out of every text of the plan.
+    """
+    constant = rows.sparkSession.createDataFrame(pa.table({name: as_lists([0, len(items)], items)}))
+    return rows.withColumn(name, constant.scalar())
 
 
 def _let(body: Sql, **values: Sql) -> Sql:
@@ -101,7 +104,8 @@ def _with_rank_map(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shards = [{} for _ in range(1 << max(vocabulary.ranks.values()).bit_length())]
     for (left, right), rank in vocabulary.merges.items():
         shards[left ^ right][left] = rank << _ID_BITS | left
-    return rows.withColumn("rank_map", _constant([shard or None for shard in shards], "array<map<string, long>>"))
+    maps = pa.array([shard or None for shard in shards], pa.map_(pa.int32(), pa.int64()))
+    return _with_literal(rows, "rank_map", maps)
 
 
 def merge_word(byte_ids: str, rank_map: str) -> Sql:
@@ -114,7 +118,7 @@ def merge_word(byte_ids: str, rank_map: str) -> Sql:
     unranked = f"{id_mask << _ID_BITS}L"
 
     def entry(left: Sql, right: Sql) -> Sql:
-        return f"coalesce({rank_map}[{left} ^ {right}][string({left})], {unranked} + {left})"
+        return f"coalesce({rank_map}[{left} ^ {right}][{left}], {unranked} + {left})"
 
     def id_of(piece: Sql) -> Sql:
         return f"int({piece} & {id_mask}L)"
@@ -239,15 +243,24 @@ def encode(
     return rows.select(*kept, F.flatten("stretches").alias("token_ids"))
 
 
-def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The bytes that token ids stand for; cast them to string for text. Null gives null, and an unknown id fails."""
+def decode(
+    rows: DataFrame, vocabulary: Vocabulary, *, ids_column: str = "token_ids", bytes_column: str = "decoded"
+) -> DataFrame:
+    """Add the bytes that each row's token ids stand for; cast them to string for text.
+
+    Null gives null, an unknown id is an error, and a column of the result's name is replaced.
+    """
     pieces = [None] * (max(vocabulary.ranks.values()) + 1)
     for piece, rank in vocabulary.ranks.items():
-        pieces[rank] = base64.b64encode(piece).decode()
-    # A piece may be half a character. Spark's strings hold such bytes unchanged, and only strings can be joined.
-    by_id = _constant(pieces, "array<binary>").cast("array<string>")
-    joined = F.array_join(F.transform(token_ids, lambda rank: F.get(by_id, rank)), "").cast("binary")
-    is_unknown = (F.array_min(token_ids) < 0) | (F.array_max(token_ids) >= len(pieces))
+        pieces[rank] = piece
+    is_unknown = (F.array_min(ids_column) < 0) | (F.array_max(ids_column) >= len(pieces))
     if gaps := [rank for rank, piece in enumerate(pieces) if piece is None]:
-        is_unknown |= F.arrays_overlap(token_ids, _constant(gaps, "array<int>"))
-    return F.when(is_unknown, F.raise_error(F.lit("A token id is not in the vocabulary."))).otherwise(joined)
+        is_unknown |= F.arrays_overlap(ids_column, F.lit(gaps))
+    by_id = unused_name(rows, "pieces")
+    # A piece may be half a character. Spark's strings hold such bytes unchanged, and only strings can be joined.
+    joined = F.array_join(F.transform(ids_column, lambda rank: F.get(by_id, rank)).cast("array<string>"), "")
+    checked = F.when(is_unknown, F.raise_error(F.lit("A token id is not in the vocabulary."))).otherwise(joined)
+    # Merged into an earlier projection, the literal would be copied into every row. A generator keeps the two apart.
+    apart = rows.withColumn(ids_column, F.explode(F.array(ids_column)))
+    with_pieces = _with_literal(apart, by_id, pa.array(pieces, pa.binary()))
+    return with_pieces.withColumn(bytes_column, checked.cast("binary")).drop(by_id)

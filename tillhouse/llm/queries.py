@@ -99,11 +99,12 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its token ids and of the bytes that they decode to."""
     vocabulary = multilingual_vocabulary()
-    return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
+    return bpe.decode(encoded, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
