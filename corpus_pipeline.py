@@ -43,8 +43,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     vocabulary = queries.multilingual_vocabulary()
     digested = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
     encoded = bpe.encode(digested, vocabulary, keep=("doc_id", "lang", "source", "text_sha256"))
-    round_trips = F.sha2(bpe.decode("token_ids", vocabulary), 256) == F.col("text_sha256")
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trips": round_trips})
+    checks = {"n_tokens": F.size("token_ids").cast("long"), "round_trips": F.expr("sha2(decoded, 256) = text_sha256")}
+    return bpe.decode(encoded, vocabulary).withColumns(checks).drop("decoded")
 
 
 STAGES = [
