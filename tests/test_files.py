@@ -191,7 +191,9 @@ def test_every_format_comes_back_as_it_was_written(spark, store, tmp_path):
     stage_files(store, folder, options=TRUSTING)
 
     staged = tuples(store.read(tables.RAW_DELAYS), "_ord", "_ingested_at", "raw_index", "delay_in_days", "order_id")
-    assert [row[2:] for row in staged] == [(str(n), row[0], row[2]) for n, row in enumerate(rows)] * len(writers)
+    # A data frame's `raw_index` is its own index, and this one has none.
+    expected = [(None if "pkl" in name else str(n), row[0], row[2]) for name in writers for n, row in enumerate(rows)]
+    assert [row[2:] for row in staged] == expected
     times = [row[1] for row in staged]
     assert times == sorted(times) and len(set(times)) == len(writers)
     outcomes = Counter(tuples(store.read(tables.FILE_LOADS), "status", "error IS NOT NULL"))

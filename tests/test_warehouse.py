@@ -122,17 +122,34 @@ def export_staging(store, folder):
     return write_exports(folder, rows)
 
 
+def sales_after_delivery(stored, delivered):
+    """Per dated order, whether it is new, and its sales, given that stored orders and lines win over delivered ones."""
+
+    def merged(sql):
+        sources = {True: delivered, False: stored}
+        return {row[0]: (new, *row) for new, source in sources.items() for row in source.sql(sql).fetchall()}.values()
+
+    orders = merged(with_definitions("SELECT order_id, transaction_date FROM core_orders_weekly"))
+    totals = {order_id: (is_new, 0, 0, 0) for is_new, order_id, moment in orders if moment}
+    for is_new, _, order_id, _, quantity, price in merged(expected_sql("core_line_items_weekly")):
+        if order_id in totals and quantity * price < 10**8:
+            new_order, rows, new_rows, amount = totals[order_id]
+            totals[order_id] = new_order, rows + 1, new_rows + (is_new or new_order), amount + quantity * price
+    return sorted((order_id, *figures) for order_id, figures in totals.items())
+
+
 def test_the_refresh_from_files_equals_sql_over_its_staging_and_can_be_repeated(spark, data_dir, store, tmp_path):
     def refresh_over_old_tables():
         exported = ExportFolder(spark, data_dir)
         rebuild(exported, store, Rules.BATCH)
         return refresh(exported.read(SOURCE_FILES), store, options=ReadOptions(trust_pickles=True))
 
-    again, contents, outcomes = run_together(
+    again, contents, outcomes, with_facts = run_together(
         spark,
         refresh_over_old_tables,
         lambda: tuples(loads.refresh_warehouse(spark, data_dir)),
         lambda: tuples(loads.load_delivered_orders(spark, data_dir)),
+        lambda: loads.load_delivery_to_facts(spark, data_dir),
     )
     assert len(contents) == 29 and contents == tuples(again.drop("rejected_rows"))
 
@@ -152,6 +169,8 @@ def test_the_refresh_from_files_equals_sql_over_its_staging_and_can_be_repeated(
         (*stored[order_id], "ignored") if order_id in stored else (*row, "inserted")
         for order_id, row in delivered.items()
     }
+    compared = ("order_id", "is_new", "sales_rows", "new_sales_rows", "sale_amount")
+    assert tuples(with_facts, *compared) == sales_after_delivery(duck(data_dir), staged)
     for name in ("campaign_performance", "sales_by_customer_segment", "orphan_references", "campaign_response_stats"):
         assert set(tuples(STORED_REPORTS[name](store))) == set(staged.sql(expected_sql(name)).fetchall())
     assert not any(run_each(spark, lambda report: report(store).isEmpty(), STORED_REPORTS.values()))

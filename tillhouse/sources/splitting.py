@@ -155,7 +155,8 @@ def read_in_parts(files: DataFrame, opener: Opener, part_bytes: int) -> DataFram
             if(max_by(ends_open, start) OVER (PARTITION BY file_path), 'ValueError: a quote is never closed', NULL))""",
     )
     spans = derive(cuts.where("cut < size AND error IS NULL"), next_cut=f"coalesce(lead(cut) OVER ({in_file}), size)")
-    parts = project(spans, "file_path", "delimiter", part_no="cut", stop="next_cut")
+    # A record that ends just where its block does gives two equal cuts, and only one part may bear that number.
+    parts = project(spans.where("cut < next_cut"), "file_path", "delimiter", part_no="cut", stop="next_cut")
     failed = project(cuts.where("start = 0 AND error IS NOT NULL"), "file_path", "error", part_no="0L")
     return stack([opener.map(parts, _read_part, "part_no bigint, content binary"), failed])
 
