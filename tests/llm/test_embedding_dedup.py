@@ -4,7 +4,7 @@ import pyarrow as pa
 from tests.llm.support import clashing, embeddings, least_in_component, run_sql
 from tests.support import tuples
 from tillhouse.llm import queries
-from tillhouse.llm.embedding_dedup import SpillForest, embedding_duplicate_groups
+from tillhouse.llm.embedding_dedup import SignSketcher, SpillForest, embedding_duplicate_groups
 from tillhouse.llm.expected_sql import EMBEDDING_DUPLICATES_SQL
 from tillhouse.llm.vectors import unit_rows
 
@@ -31,6 +31,19 @@ def test_a_deep_forest_finds_pairs_at_the_threshold_and_few_others():
     assert np.mean([bool({*a} & {*b}) for a, b in zip(leaves[0], leaves[0][1:])]) < 0.05
 
 
+def test_sketches_pass_pairs_at_the_threshold_and_stop_unrelated_ones():
+    draw = np.random.default_rng(2)
+    first, other = unit_rows(draw.standard_normal((5000, 64))), draw.standard_normal((5000, 64))
+    sideways = unit_rows(other - first * (first * other).sum(axis=1, keepdims=True))
+    sketcher = SignSketcher(64, 0.95, miss_rate=1e-6, seed=0)
+    own, near, far = (
+        [int.from_bytes(sketch) for sketch in sketcher.sketches(pa.array(list(side))).to_pylist()]
+        for side in (first, 0.95 * first + 0.3122 * sideways, other)
+    )
+    assert max((a ^ b).bit_count() for a, b in zip(own, near)) <= sketcher.max_distance
+    assert np.mean([(a ^ b).bit_count() <= sketcher.max_distance for a, b in zip(own, far)]) < 0.001
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0, 0], [0, 0], [1, None], [float("nan"), 1], [float("-inf"), 1]]
     rows = [*enumerate(unusable), (7, [3e38, 0]), (8, [1e-40]), (8, [1e-40]), (9, None), (9, [0, 1]), (None, [0, 1])]

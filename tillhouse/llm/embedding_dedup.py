@@ -1,9 +1,13 @@
 """Near-duplicate embeddings, by a forest of random-projection trees with spill.
 
 Every node of a tree splits by a random hyperplane of its own, and a vector close to that plane goes down both sides.
-Vectors are compared within leaves by exact cosine, and the links are united into components. A tree is a pure
-function of its seed, so there is nothing to fit or to store, and the chance of finding a pair does not depend on the
-rest of the data. A crowded leaf, such as that of a large group of near copies, is compared in tiles.
+A tree is a pure function of its seed, so there is nothing to fit or to store, and the chance of finding a pair does not
+depend on the rest of the data.
+
+A vector reaches dozens of leaves, so only a sketch of it travels there: the signs of some random projections, which
+differ between two vectors in proportion to their angle (Charikar, "Similarity Estimation Techniques from Rounding
+Algorithms", 2002). Members with a close sketch in their leaf are then fetched and verified by exact cosine, and the
+links are united into components. A crowded leaf, such as that of a large group of near copies, is compared in tiles.
 """
 
 from __future__ import annotations
@@ -18,9 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import GOLDEN, as_lists, expand, offsets_of, scramble
+from tillhouse.llm.texts import text_bytes
 from tillhouse.llm.tiles import deal_to_tiles, join_spread, map_tiles
 from tillhouse.llm.vectors import as_matrix, inner_products, rescaled, unit_rows, vectors_by_id
 from tillhouse.operators.components import component_roots, least_reachable
+from tillhouse.operators.joins import key_filter
 from tillhouse.operators.projection import aggregate, derive, project
 from tillhouse.runtime import materialize, materialize_result
 
@@ -29,6 +35,11 @@ _LEAST_DEPTH = 3
 _LEAST_TREES = 8
 _CELLS_AT_ONCE = 1 << 20
 _ROUNDING = 1e-9
+_TILE = ("leaf", "low", "high")
+# Sketches have about a bit per dimension, within these numbers of 64-bit words.
+_SKETCH_WORDS = (2, 16)
+# The part of the allowed misses that goes to the sketches; the trees get the rest.
+_SKETCH_MISSES = 0.01
 
 
 class SpillForest:
@@ -46,6 +57,7 @@ class SpillForest:
         self.depth = max(_LEAST_DEPTH, math.ceil(math.log(max(rows, 1) / leaf_rows, 2 / (1 + spill))))
         lost_by_one_tree = 1 - (1 - self._parting_chance(threshold)) ** self.depth
         self.trees = max(_LEAST_TREES, math.ceil(math.log(miss_rate) / math.log(max(lost_by_one_tree, 1e-12))))
+        self.leaves_per_vector = self.trees * (1 + spill) ** self.depth
 
     def _parting_chance(self, cosine: float) -> float:
         """A split parts a pair if half their difference projects further than their midpoint plus the margin."""
@@ -57,7 +69,7 @@ class SpillForest:
     def leaves(self, vectors: pa.Array) -> pa.Array:
         """For each vector, the leaves that it reaches in all trees. A node is known by a hash of its path."""
         directions = np.random.default_rng(self.seed).standard_normal((_DIRECTIONS, self.dimensions))
-        step = max(1, _CELLS_AT_ONCE // (self.dimensions * self.trees))
+        step = max(1, int(_CELLS_AT_ONCE / (self.dimensions * self.leaves_per_vector)))
         parts = (vectors[start : start + step] for start in range(0, len(vectors), step))
         return pa.concat_arrays([self._descend(as_matrix(part, self.dimensions), directions) for part in parts])
 
@@ -72,12 +84,50 @@ class SpillForest:
         return as_lists(offsets_of(np.bincount(row)), node.view(np.int64))
 
 
+class SignSketcher:
+    """Sketches that differ in over `max_distance` bits with probability `miss_rate` at most, at cosine `threshold`."""
+
+    def __init__(self, dimensions: int, threshold: float, miss_rate: float, seed: int):
+        self.dimensions, self.seed = dimensions, seed
+        self.bits = 64 * int(np.clip(math.ceil(dimensions / 64), *_SKETCH_WORDS))
+        differs, chances = math.acos(min(threshold, 1 - _ROUNDING)) / math.pi, np.ones(1)
+        for _ in range(self.bits):
+            chances = np.convolve(chances, [1 - differs, differs])
+        self.max_distance = int(np.count_nonzero(np.cumsum(chances[::-1]) > miss_rate)) - 1
+
+    def sketches(self, vectors: pa.Array) -> pa.Array:
+        """Each vector's sketch, as bytes. The projections are independent of a forest's with the same seed."""
+        directions = np.random.default_rng([self.seed, self.bits]).standard_normal((self.dimensions, self.bits))
+        step = max(1, _CELLS_AT_ONCE // max(directions.shape))
+        parts = (as_matrix(vectors[start : start + step], self.dimensions) for start in range(0, len(vectors), step))
+        signs = np.concatenate([np.packbits(rescaled(part) @ directions > 0) for part in parts])
+        sketches = pa.Array.from_buffers(pa.binary(self.bits // 8), len(vectors), [None, pa.py_buffer(signs)])
+        return sketches.cast(pa.binary())
+
+
+def _sides(tile: pa.RecordBatch) -> list[np.ndarray]:
+    """The members of the two blocks that meet in a tile, which may be one and the same."""
+    return [np.flatnonzero(tile["block"].to_numpy() == tile[end][0].as_py()) for end in ("low", "high")]
+
+
+def _suspects(tile: pa.RecordBatch, max_distance: int) -> dict | None:
+    """The members of a tile whose sketch is close to that of one they meet here."""
+    low, high = _sides(tile)
+    distances = np.zeros((len(low), len(high)), np.uint16)
+    for word in np.frombuffer(text_bytes(tile["sketch"])[0].tobytes(), np.uint64).reshape(len(tile), -1).T:
+        distances += np.bitwise_count(word[low, None] ^ word[high])
+    is_close = (distances <= max_distance) & (low[:, None] != high)
+    if not len(close := np.union1d(low[is_close.any(axis=1)], high[is_close.any(axis=0)])):
+        return None
+    return {name: tile[name].take(close) for name in (*_TILE, "block", "id")}
+
+
 def _close_pairs(tile: pa.RecordBatch, dimensions: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     matrix = rescaled(as_matrix(tile["vector"], dimensions))
     everyone = np.arange(len(tile))
     norms = np.sqrt(inner_products(matrix, everyone, everyone))
     units = matrix / norms[:, None]
-    low, high = (np.flatnonzero(tile["block"].to_numpy() == tile[end][0].as_py()) for end in ("low", "high"))
+    low, high = _sides(tile)
     cosines = units[low] @ units[high].T
     left, right = np.nonzero(cosines >= threshold - _ROUNDING)
     is_link = cosines[left, right] >= threshold + _ROUNDING
@@ -117,23 +167,37 @@ def _tile_links(tile: pa.RecordBatch, dimensions: int, threshold: float) -> dict
     return {"id": ids[linked], "links": links[linked].astype(np.int64), "parent": parent[linked]}
 
 
-def _groups(vectors: DataFrame, forest: SpillForest, threshold: float, block_rows: int) -> DataFrame:
-    distinct = aggregate(vectors.where("vector IS NOT NULL"), "vector", id="min(id)", copies="count(*)")
-    routed = materialize(distinct.withColumn("leaves", F.arrow_udf(forest.leaves, "array<long>")("vector")))
-    members = derive(routed, leaf="explode(leaves)")
+def _identical(prints: DataFrame) -> DataFrame:
+    """Each `id` whose vector occurs more than once, with the `first` id that has it and the number of `copies`."""
+    usable = prints.where("size > 0").select("id", "fingerprint")
+    repeated = materialize(aggregate(usable, "fingerprint", first="min(id)", copies="count(*)").where("copies > 1"))
+    return materialize(join_spread(usable, repeated, "fingerprint", "inner", "id").drop("fingerprint"))
+
+
+def _screen(routed: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
+    """Deal the sketches to the tiles of their leaves, and keep each tile's suspects."""
+    members = project(routed, "id", "sketch", leaf="explode(leaves)")
     crowded = materialize(aggregate(members, "leaf", blocks=f"ceil(count(*) / {block_rows})").where("blocks > 1"))
     members = derive(join_spread(members, crowded, "leaf", "left", "id"), blocks="coalesce(blocks, 1)")
     tiled = deal_to_tiles(derive(members, block="pmod(xxhash64(id, leaf), blocks)"), "blocks").drop("blocks")
-    compare = partial(_tile_links, dimensions=forest.dimensions, threshold=threshold)
-    found = materialize(map_tiles(tiled, ("leaf", "low", "high"), compare, "id long, links long, parent long"))
+    screen = partial(_suspects, max_distance=max_distance)
+    return materialize(map_tiles(tiled, _TILE, screen, "leaf long, low long, high long, block long, id long"))
+
+
+def _verify(suspects: DataFrame, routed: DataFrame, vectors: DataFrame, dimensions: int, threshold: float) -> DataFrame:
+    """Fetch the vectors of the suspects alone, and find their links tile by tile."""
+    only_suspects = key_filter(materialize(suspects.select("id").distinct()), "id")
+    tiled = suspects.join(only_suspects(routed), "id").join(only_suspects(vectors), "id")
+    compare = partial(_tile_links, dimensions=dimensions, threshold=threshold)
+    return materialize(map_tiles(tiled, _TILE, compare, "id long, links long, parent long"))
+
 
+def _groups(ids: DataFrame, found: DataFrame) -> DataFrame:
+    """The result for `ids`, each of which shares the links `found` for the `first` of its `copies`."""
     roots = component_roots(found, "id", "parent").toDF("id", "root")
-    outcomes = routed.join(aggregate(found, "id", links="sum(links)"), "id", "left").join(roots, "id", "left")
-    outcomes = project(outcomes, "vector", links="coalesce(links, 0) + copies - 1", root="coalesce(root, id)")
-    placed = join_spread(vectors, outcomes.where("links > 0"), "vector", "left", "id")
-    return project(
-        placed, "id", n_links="coalesce(links, 0)", component_id="coalesce(root, id)", kept="coalesce(root = id, true)"
-    )
+    outcomes = aggregate(found, "id", links="sum(links)").join(roots, "id", "left").withColumnRenamed("id", "first")
+    placed = derive(join_spread(ids, outcomes, "first", "left", "id"), root="coalesce(root, first)")
+    return project(placed, "id", n_links="coalesce(links, 0) + copies - 1", component_id="root", kept="root <=> id")
 
 
 def embedding_duplicate_groups(
@@ -151,7 +215,7 @@ def embedding_duplicate_groups(
 
     Vectors are linked if their cosine, in double precision, reaches `threshold`. No pair below it is linked; one
     exactly at it is missed with probability `miss_rate` at most, and closer pairs far less often. Identical vectors
-    are always linked, and travel as one.
+    are always linked; they are known by a 128-bit hash, and travel as one.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Shorter vectors
     are padded with zeros. Rows that repeat an id are one vector, the greatest usable one; rows with a null id give
@@ -161,9 +225,25 @@ def embedding_duplicate_groups(
         raise ValueError("The threshold lies in (0, 1], the spill in [0, 1) and the miss rate in (0, 1).")
 
     def build() -> DataFrame:
-        vectors = materialize(vectors_by_id(embeddings, id_column, vector_column))
-        rows, dimensions = vectors.selectExpr("count(vector)", "coalesce(max(array_size(vector)), 1)").first()
-        forest = SpillForest(rows, dimensions, threshold, leaf_rows, spill, miss_rate, seed)
-        return _groups(vectors, forest, threshold, 2 * leaf_rows)
+        vectors = vectors_by_id(embeddings, id_column, vector_column)
+        fingerprint = "struct(xxhash64(vector) AS a, xxhash64(1, vector) AS b)"
+        prints = materialize(project(vectors, "id", fingerprint=fingerprint, size="array_size(vector)"))
+        rows, dimensions = prints.selectExpr("count(size)", "coalesce(max(size), 1)").first()
+        forest = SpillForest(rows, dimensions, threshold, leaf_rows, spill, miss_rate * (1 - _SKETCH_MISSES), seed)
+        sketcher = SignSketcher(dimensions, threshold, miss_rate * _SKETCH_MISSES, seed)
+        identical = _identical(prints)
+
+        def with_copies(of: DataFrame) -> DataFrame:
+            return derive(of.join(identical, "id", "left"), first="coalesce(first, id)", copies="coalesce(copies, 1)")
+
+        routed = vectors.dropna().select(
+            "id",
+            F.arrow_udf(forest.leaves, "array<long>")("vector").alias("leaves"),
+            F.arrow_udf(sketcher.sketches, "binary")("vector").alias("sketch"),
+        )
+        routed = materialize(with_copies(routed).where("id = first").drop("first"))
+        suspects = _screen(routed, sketcher.max_distance, 2 * leaf_rows)
+        found = _verify(suspects, routed.drop("sketch"), vectors, dimensions, threshold)
+        return _groups(with_copies(prints.select("id")), found)
 
     return materialize_result(embeddings.sparkSession, build).withColumnRenamed("id", id_column)

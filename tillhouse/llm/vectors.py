@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import expand
-from tillhouse.operators.projection import aggregate
+from tillhouse.operators.projection import aggregate, derive
+from tillhouse.runtime import materialize
 
 _IS_USABLE = "forall(vector, x -> coalesce(abs(x) < double('inf'), false)) AND exists(vector, x -> x != 0)"
 
@@ -16,12 +17,18 @@ _IS_USABLE = "forall(vector, x -> coalesce(abs(x) < double('inf'), false)) AND e
 def vectors_by_id(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """One row per `id` with its `vector`, which is null unless it is finite, free of nulls and not zero.
 
-    Of rows that repeat an id, the greatest such vector counts. A null id never has one.
+    Of rows that repeat an id, the greatest such vector counts. A null id never has one. The ids alone are
+    shuffled to find such rows, so all other vectors stay where they are.
     """
     given = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
     if dict(given.dtypes)["vector"] != "array<float>":
         given = given.withColumn("vector", F.col("vector").cast("array<double>"))
-    return aggregate(given, "id", vector=f"max(if(id IS NOT NULL AND {_IS_USABLE}, vector, NULL))")
+    given = derive(given, vector=f"if(id IS NOT NULL AND {_IS_USABLE}, vector, NULL)")
+    repeated = materialize(aggregate(given, "id", rows="count(*)").where("rows > 1").selectExpr("id AS repeated"))
+    if repeated.isEmpty():
+        return given
+    once, again = (given.join(repeated, F.expr("id <=> repeated"), how) for how in ("left_anti", "left_semi"))
+    return materialize(once.union(aggregate(again, "id", vector="max(vector)")))
 
 
 def as_matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
