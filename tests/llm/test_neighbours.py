@@ -4,10 +4,10 @@ import numpy as np
 
 from tests.llm.support import clashing, embeddings, run_sql
 from tests.support import tuples
-from tillhouse.llm import queries
+from tillhouse.llm import neighbours, queries
 from tillhouse.llm.arrays import scramble
 from tillhouse.llm.multiprobe import ProbingIndex, tune
-from tillhouse.llm.neighbours import nearest_neighbours
+from tillhouse.llm.neighbours import cells_per_table, nearest_neighbours
 from tillhouse.llm.vectors import unit_rows
 
 
@@ -43,6 +43,20 @@ def test_recall_beyond_the_tuning_sample_with_uneven_lengths_a_crowd_and_copies(
     assert_good_lists(tuples(found), dict(enumerate(vectors)), range(0, len(vectors), 10), 10)
 
 
+def test_the_layout_of_the_tables_changes_no_list(spark, monkeypatch):
+    rows, lists = embeddings(spark, np.random.default_rng(1).standard_normal((800, 8)).round().astype(np.float32)), []
+    for cells in (0, 3):
+        monkeypatch.setattr(neighbours, "cells_per_table", lambda *sizes, cells=cells: cells)
+        lists.append(tuples(nearest_neighbours(rows, rows.where("vec_id % 10 = 0"), 10, cell_rows=150)))
+    assert lists[0] == lists[1] and len(lists[0]) == 800
+
+
+def test_rows_travel_once_for_a_few_queries_and_once_per_table_for_many():
+    index = ProbingIndex(768, 1.0, 12, 8, 1.0, 360)
+    assert cells_per_table(index, rows=10**9, queries=5000, cell_rows=10_000) == 0
+    assert cells_per_table(index, rows=10**9, queries=10**7, cell_rows=10_000) == 100_000
+
+
 def test_buckets_are_visited_in_order_of_their_distance():
     index, query = ProbingIndex(8, 1.0, 1, 4, 1.5, 20), np.random.default_rng(2).standard_normal((1, 8))
     ((home,),), ((inside,),), (steps,) = index._project(np.append(unit_rows(query), [[0]], axis=1))

@@ -3,6 +3,9 @@
 Each table's buckets are dealt to cells. A row goes to one cell per table, and a query to the cells that hold the
 buckets it probes. There its candidates are scored exactly and cut to the best k, and the lists from all tables are
 merged. Neither side is broadcast, and a cell with too many rows or queries is cut into a grid of tiles.
+
+Where the queries are few, it moves less to put all tables in one cell: each row then travels once, and the queries
+visit every tile. The cheaper layout is taken; candidates and results are the same in both.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ _ONE_BUCKET = "array(named_struct('cell', 0L, 'buckets', array(0L)))"
 _MATCH = np.dtype([("query", np.int64), ("id", np.int64), ("score", np.float64)])
 _CELLS_AT_ONCE = 1 << 19
 _ROUNDING = 1e-12
+# A query takes one place in a tile, and one more for each this many buckets that it probes there.
+_PROBES_PER_PLACE = 128
 
 
 def _best(matches: np.ndarray, k: int) -> np.ndarray:
@@ -40,10 +45,10 @@ def _best(matches: np.ndarray, k: int) -> np.ndarray:
 
 
 def _meetings(tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each bucket of a tile, its visiting queries, a bounded number at a time, and its rows."""
+    """For each bucket of a tile, its visiting queries, a bounded number at a time, and its rows in order."""
     member, _ = expand(tile["buckets"].value_lengths().to_numpy())
     buckets, asks = tile["buckets"].flatten().to_numpy(), tile["is_query"].to_numpy(zero_copy_only=False)[member]
-    order = np.argsort(buckets)
+    order = np.argsort(buckets, kind="stable")
     member, asks = member[order], asks[order]
     for start, end in pairwise(run_offsets(buckets[order]).tolist()):
         if len(rows := member[start:end][~asks[start:end]]):
@@ -57,7 +62,7 @@ def _search_tile(tile: pa.RecordBatch, dimensions: int, k: int) -> dict:
     matrix, ids = as_matrix(tile["vector"], dimensions), tile["id"].to_numpy()
     norms = np.linalg.norm(matrix, axis=1)
     slack = _ROUNDING * norms * norms.max()
-    leading = np.full((len(tile), k), -np.inf)
+    leading, leaders = np.full((len(tile), k), -np.inf), np.full((len(tile), k), -1)
     matches, contenders, held = np.empty(0, _MATCH), [], 0
 
     def settle() -> np.ndarray:
@@ -69,8 +74,17 @@ def _search_tile(tile: pa.RecordBatch, dimensions: int, k: int) -> dict:
 
     for queries, rows in _meetings(tile):
         is_other = ids[queries, None] != ids[rows]
+        # A row met before in another table must not take a second place among the leaders.
+        places = np.searchsorted(rows, leaders[queries])
+        query, rank = np.nonzero(rows.take(places, mode="clip") == leaders[queries])
+        is_other[query, places[query, rank]] = False
         scores = np.where(is_other, matrix[queries] @ matrix[rows].T, -np.inf)
-        leading[queries] = np.partition(np.hstack([leading[queries], scores]), -k, axis=1)[:, -k:]
+        if len(gaining := np.flatnonzero(scores.max(axis=1) > leading[queries, 0])):
+            rivals = np.hstack([leading[queries[gaining]], scores[gaining]])
+            names = np.hstack([leaders[queries[gaining]], np.broadcast_to(rows, (len(gaining), len(rows)))])
+            best = np.argpartition(rivals, -k, axis=1)[:, -k:]
+            leading[queries[gaining]] = np.take_along_axis(rivals, best, 1)
+            leaders[queries[gaining]] = np.take_along_axis(names, best, 1)
         query, row = np.nonzero(is_other & (scores >= (leading[queries, 0] - slack[queries])[:, None]))
         contenders.append((queries[query], rows[row], scores[query, row]))
         if (held := held + len(query)) > _CELLS_AT_ONCE:
@@ -106,7 +120,7 @@ def _search(entries: DataFrame, dimensions: int, k: int, cell_rows: int) -> Data
         members,
         "cell",
         row_parts=f"greatest(1, ceil(count_if(NOT is_query) / {2 * cell_rows}))",
-        query_parts=f"greatest(1, ceil(count_if(is_query) / {cell_rows}))",
+        query_parts=f"greatest(1, ceil(sum(if(is_query, 1 + size(buckets) DIV {_PROBES_PER_PLACE}, 0)) / {cell_rows}))",
     )
     members = join_spread(members, materialize(grids.where("row_parts * query_parts > 1")), "cell", "left", "id")
     members = derive(
@@ -127,12 +141,23 @@ def _search_exactly(rows: DataFrame, queries: DataFrame, dimensions: int, k: int
     return _search(derive(entries, visits=_ONE_BUCKET), dimensions, k, cell_rows)
 
 
-def _with_visits(vectors: DataFrame, index: ProbingIndex, cells_per_table: int, is_query: bool) -> DataFrame:
+def cells_per_table(index: ProbingIndex, rows: int, queries: int, cell_rows: int) -> int:
+    """Into how many cells to cut each table, or 0 if fewer bytes move with all tables in one cell."""
+    cells, vector_bytes = max(1, math.ceil(rows / cell_rows)), 4 * index.dimensions
+    row_bytes, query_bytes = vector_bytes + 8 * index.tables, vector_bytes + 8 * index.probes
+    further_copies = rows * (index.tables - 1) + queries * (min(index.probes, cells * index.tables) - 1)
+    apart = rows * row_bytes + queries * query_bytes + further_copies * vector_bytes
+    query_parts = math.ceil(queries * (1 + index.probes // _PROBES_PER_PLACE) / cell_rows)
+    together = rows * row_bytes * query_parts + queries * query_bytes * math.ceil(cells / 2)
+    return cells if apart <= together else 0
+
+
+def _with_visits(vectors: DataFrame, index: ProbingIndex, per_table: int, is_query: bool) -> DataFrame:
     """Add the buckets that each vector lies in or, as a query, probes, grouped by their cells."""
 
     def by_cell(matrix: np.ndarray) -> pa.ListArray:
         tables, buckets = index.visits(matrix) if is_query else (np.arange(index.tables), index.buckets(matrix))
-        cells = tables * cells_per_table + buckets % cells_per_table
+        cells = tables * per_table + buckets % max(per_table, 1)
         order = np.argsort(cells, axis=1, kind="stable")
         cells, buckets = (np.take_along_axis(of, order, 1).ravel() for of in (cells, buckets))
         owner = np.repeat(np.arange(len(matrix)), order.shape[1])
@@ -194,19 +219,20 @@ def nearest_neighbours(
         rows, asked = materialize(rows.drop("copy")), materialize(asked)
         length = "aggregate(vector, 0D, (total, x) -> total + double(x) * x, total -> sqrt(total))"
         both = stack([derive(rows, length=length), asked])
-        count, longest, dimensions = both.selectExpr("count(length)", "max(length)", "max(size(vector))").first()
+        figures = "count(*)", "count(length)", "max(length)", "max(size(vector))"
+        total, count, longest, dimensions = both.selectExpr(*figures).first()
         dimensions = dimensions or 1
         exactly = partial(_search_exactly, rows, dimensions=dimensions, k=k, cell_rows=cell_rows)
 
         sample = materialize(asked.orderBy(F.xxhash64("id")).limit(tuning_queries))
         limits = ProbingIndex(dimensions, longest or 1.0, tables, 0, 1.0, max_probes, seed)
         index = tune(limits, *_true_neighbours(rows, sample, exactly(sample), dimensions), count, recall)
-        cells = max(1, math.ceil(count / cell_rows))
+        cells = cells_per_table(index, count, total - count, cell_rows)
         entries = stack([_with_visits(rows, index, cells, False), _with_visits(asked, index, cells, True)])
         found = materialize(_search(materialize(entries), dimensions, k, cell_rows))
 
         answered = found.where(f"rank = {k}").select("query_id")
-        if answered.count() == asked.count():
+        if answered.count() == total - count:
             return found
         short = asked.join(answered.toDF("id"), "id", "left_anti")
         return stack([found.join(answered, "query_id", "left_semi"), exactly(materialize(short))])
