@@ -1,13 +1,14 @@
 from itertools import product
 
 import numpy as np
+import pytest
 
 from tests.llm.support import clashing, embeddings, run_sql
 from tests.support import tuples
 from tillhouse.llm import neighbours, queries
 from tillhouse.llm.arrays import scramble
 from tillhouse.llm.multiprobe import ProbingIndex, tune
-from tillhouse.llm.neighbours import cells_per_table, nearest_neighbours
+from tillhouse.llm.neighbours import blocks_move_less, nearest_neighbours
 from tillhouse.llm.vectors import unit_rows
 
 
@@ -33,7 +34,11 @@ def test_recall_on_the_table(spark, data_dir):
     assert_good_lists(found, vectors, [at for at in vectors if at % 20 == 0], 20)
 
 
-def test_recall_beyond_the_tuning_sample_with_uneven_lengths_a_crowd_and_copies(spark, as_on_a_cluster):
+@pytest.mark.parametrize("in_blocks", [True, False])
+def test_recall_beyond_the_tuning_sample_with_uneven_lengths_a_crowd_and_copies(
+    spark, as_on_a_cluster, monkeypatch, in_blocks
+):
+    monkeypatch.setattr(neighbours, "blocks_move_less", lambda *sizes: in_blocks)
     draw = np.random.default_rng(0)
     spread = draw.standard_normal((900, 16)) * draw.uniform(0.3, 2, (900, 1))
     vectors = np.vstack([spread, 2 * spread[0] + draw.normal(0, 0.01, (400, 16)), 3 * spread[[1] * 200]])
@@ -45,16 +50,16 @@ def test_recall_beyond_the_tuning_sample_with_uneven_lengths_a_crowd_and_copies(
 
 def test_the_layout_of_the_tables_changes_no_list(spark, monkeypatch):
     rows, lists = embeddings(spark, np.random.default_rng(1).standard_normal((800, 8)).round().astype(np.float32)), []
-    for cells in (0, 3):
-        monkeypatch.setattr(neighbours, "cells_per_table", lambda *sizes, cells=cells: cells)
+    for in_blocks in (True, False):
+        monkeypatch.setattr(neighbours, "blocks_move_less", lambda *sizes, in_blocks=in_blocks: in_blocks)
         lists.append(tuples(nearest_neighbours(rows, rows.where("vec_id % 10 = 0"), 10, cell_rows=150)))
     assert lists[0] == lists[1] and len(lists[0]) == 800
 
 
 def test_rows_travel_once_for_a_few_queries_and_once_per_table_for_many():
     index = ProbingIndex(768, 1.0, 12, 8, 1.0, 360)
-    assert cells_per_table(index, rows=10**9, queries=5000, cell_rows=10_000) == 0
-    assert cells_per_table(index, rows=10**9, queries=10**7, cell_rows=10_000) == 100_000
+    assert blocks_move_less(index, rows=10**9, queries=3000, cell_rows=10_000, cores=4000)
+    assert not blocks_move_less(index, rows=10**9, queries=10**7, cell_rows=10_000, cores=4000)
 
 
 def test_buckets_are_visited_in_order_of_their_distance():

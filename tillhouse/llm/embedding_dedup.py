@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import GOLDEN, as_lists, expand, offsets_of, scramble
 from tillhouse.llm.texts import text_bytes
 from tillhouse.llm.tiles import deal_to_tiles, join_spread, map_tiles
-from tillhouse.llm.vectors import as_matrix, inner_products, rescaled, unit_rows, vectors_by_id
+from tillhouse.llm.vectors import FINGERPRINT, as_matrix, inner_products, rescaled, unit_rows, vectors_by_id
 from tillhouse.operators.components import component_roots, least_reachable
 from tillhouse.operators.joins import key_filter
 from tillhouse.operators.projection import aggregate, derive, project
@@ -226,8 +226,7 @@ def embedding_duplicate_groups(
 
     def build() -> DataFrame:
         vectors = vectors_by_id(embeddings, id_column, vector_column)
-        fingerprint = "struct(xxhash64(vector) AS a, xxhash64(1, vector) AS b)"
-        prints = materialize(project(vectors, "id", fingerprint=fingerprint, size="array_size(vector)"))
+        prints = materialize(project(vectors, "id", fingerprint=FINGERPRINT, size="array_size(vector)"))
         rows, dimensions = prints.selectExpr("count(size)", "coalesce(max(size), 1)").first()
         forest = SpillForest(rows, dimensions, threshold, leaf_rows, spill, miss_rate * (1 - _SKETCH_MISSES), seed)
         sketcher = SignSketcher(dimensions, threshold, miss_rate * _SKETCH_MISSES, seed)

@@ -4,32 +4,35 @@ Each table's buckets are dealt to cells. A row goes to one cell per table, and a
 buckets it probes. There its candidates are scored exactly and cut to the best k, and the lists from all tables are
 merged. Neither side is broadcast, and a cell with too many rows or queries is cut into a grid of tiles.
 
-Where the queries are few, it moves less to put all tables in one cell: each row then travels once, and the queries
-visit every tile. The cheaper layout is taken; candidates and results are the same in both.
+Where the queries are few, it moves less to deal the rows to blocks that each build all tables for themselves: a row
+then travels once, and the queries visit every block. The layout that moves fewer vectors is taken; candidates and
+results are the same in both.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import replace
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.literals import Sql
 from tillhouse.llm.arrays import as_lists, expand, run_offsets
 from tillhouse.llm.multiprobe import ProbingIndex, tune
 from tillhouse.llm.tiles import join_spread, map_tiles
-from tillhouse.llm.vectors import as_matrix, inner_products, vectors_by_id
+from tillhouse.llm.vectors import FINGERPRINT, as_matrix, inner_products, vectors_by_id
 from tillhouse.operators.joins import stack
-from tillhouse.operators.projection import aggregate, derive
+from tillhouse.operators.projection import aggregate, derive, project
 from tillhouse.runtime import materialize, materialize_result
 
 _VISITS = "array<struct<cell: long, buckets: array<long>>>"
-_ONE_BUCKET = "array(named_struct('cell', 0L, 'buckets', array(0L)))"
 _MATCH = np.dtype([("query", np.int64), ("id", np.int64), ("score", np.float64)])
 _CELLS_AT_ONCE = 1 << 19
 _ROUNDING = 1e-12
@@ -113,43 +116,78 @@ def _merge_lists(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Recor
     yield ranked(held)
 
 
-def _search(entries: DataFrame, dimensions: int, k: int, cell_rows: int) -> DataFrame:
-    """The best rows for each query, among those that share a bucket with it; `visits` lists each entry's buckets."""
-    members = entries.selectExpr("id", "vector", "is_query", "inline(visits)")
-    grids = aggregate(
-        members,
-        "cell",
-        row_parts=f"greatest(1, ceil(count_if(NOT is_query) / {2 * cell_rows}))",
-        query_parts=f"greatest(1, ceil(sum(if(is_query, 1 + size(buckets) DIV {_PROBES_PER_PLACE}, 0)) / {cell_rows}))",
-    )
-    members = join_spread(members, materialize(grids.where("row_parts * query_parts > 1")), "cell", "left", "id")
+def _search_grids(
+    members: DataFrame, row_parts: Sql | int, query_parts: Sql | int, search: Callable[[pa.RecordBatch], dict], k: int
+) -> DataFrame:
+    """Cut each `cell` into a grid of tiles in which all its queries meet all its rows, and merge the tiles' lists."""
     members = derive(
         members,
-        own="pmod(xxhash64(id), coalesce(if(is_query, query_parts, row_parts), 1))",
-        other="explode(sequence(0L, coalesce(if(is_query, row_parts, query_parts), 1) - 1))",
+        own=f"pmod(xxhash64(id), if(is_query, {query_parts}, {row_parts}))",
+        other=f"explode(sequence(0L, if(is_query, {row_parts}, {query_parts}) - 1))",
     )
     parts = "if(is_query, other, own) AS row_part", "if(is_query, own, other) AS query_part"
-    tiled = members.selectExpr("cell", *parts, "id", "vector", "is_query", "buckets")
-    search = partial(_search_tile, dimensions=dimensions, k=k)
+    carried = [name for name in ("id", "vector", "is_query", "buckets") if name in members.columns]
+    tiled = members.selectExpr("cell", *parts, *carried)
     lists = map_tiles(tiled, tiled.columns[:3], search, "query long, id array<long>, score array<double>")
     lists = lists.repartition("query").sortWithinPartitions("query")
     return lists.mapInArrow(partial(_merge_lists, k=k), "query_id long, rank int, id long, score double")
 
 
-def _search_exactly(rows: DataFrame, queries: DataFrame, dimensions: int, k: int, cell_rows: int) -> DataFrame:
-    entries = stack([derive(rows, is_query="false"), derive(queries, is_query="true")])
-    return _search(derive(entries, visits=_ONE_BUCKET), dimensions, k, cell_rows)
+def _hash_in_steps(vectors: pa.Array, index: ProbingIndex, function: Callable[[np.ndarray], pa.Array]) -> pa.Array:
+    step = max(1, _CELLS_AT_ONCE // max(index.probes, index.dimensions))
+    parts = (vectors[start : start + step] for start in range(0, len(vectors), step))
+    return pa.concat_arrays([function(as_matrix(part, index.dimensions)) for part in parts])
+
+
+def _search_block(tile: pa.RecordBatch, index: ProbingIndex, k: int) -> dict:
+    """Hash a tile's rows into all tables, and probe them for its queries."""
+
+    def hashed(side: pa.RecordBatch) -> pa.RecordBatch:
+        def listed(matrix: np.ndarray) -> pa.ListArray:
+            buckets = index.visits(matrix)[1] if side["is_query"][0].as_py() else index.buckets(matrix)
+            return as_lists(np.arange(len(matrix) + 1) * buckets.shape[1], buckets.ravel())
+
+        return side.append_column("buckets", _hash_in_steps(side["vector"], index, listed))
+
+    sides = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
+    return _search_tile(pa.concat_batches([hashed(side) for side in sides if len(side)]), index.dimensions, k)
+
 
+def _block_grid(index: ProbingIndex, rows: int, queries: int, cell_rows: int, cores: int) -> tuple[int, int]:
+    """Into how many parts to cut the rows and the queries, so that a tile fits a task and every core has one."""
+    query_parts = max(1, math.ceil(queries * (1 + index.probes // _PROBES_PER_PLACE) / cell_rows))
+    return max(math.ceil(rows / (2 * cell_rows)), math.ceil(cores / query_parts)), query_parts
 
-def cells_per_table(index: ProbingIndex, rows: int, queries: int, cell_rows: int) -> int:
-    """Into how many cells to cut each table, or 0 if fewer bytes move with all tables in one cell."""
-    cells, vector_bytes = max(1, math.ceil(rows / cell_rows)), 4 * index.dimensions
-    row_bytes, query_bytes = vector_bytes + 8 * index.tables, vector_bytes + 8 * index.probes
-    further_copies = rows * (index.tables - 1) + queries * (min(index.probes, cells * index.tables) - 1)
-    apart = rows * row_bytes + queries * query_bytes + further_copies * vector_bytes
-    query_parts = math.ceil(queries * (1 + index.probes // _PROBES_PER_PLACE) / cell_rows)
-    together = rows * row_bytes * query_parts + queries * query_bytes * math.ceil(cells / 2)
-    return cells if apart <= together else 0
+
+def blocks_move_less(index: ProbingIndex, rows: int, queries: int, cell_rows: int, cores: int) -> bool:
+    """Whether fewer vectors travel to blocks of rows than to the cells of the tables."""
+    row_parts, query_parts = _block_grid(index, rows, queries, cell_rows, cores)
+    cells_visited = min(index.probes, index.tables * math.ceil(rows / cell_rows))
+    return rows * query_parts + queries * row_parts <= rows * index.tables + queries * cells_visited
+
+
+def _search_blocks(rows: DataFrame, queries: DataFrame, index: ProbingIndex, k: int, cell_rows: int) -> DataFrame:
+    """The best rows for each query, both being plain scans. An index without hashes makes this exact."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    grid = _block_grid(index, rows.count(), queries.count(), cell_rows, cores)
+    members = derive(stack([derive(rows, is_query="false"), derive(queries, is_query="true")]), cell="0L")
+    return _search_grids(members, *grid, partial(_search_block, index=index, k=k), k)
+
+
+def _search_cells(rows: DataFrame, queries: DataFrame, index: ProbingIndex, k: int, cell_rows: int) -> DataFrame:
+    """The same as `_search_blocks`, with each table's buckets dealt to cells."""
+    per_table = max(1, math.ceil(rows.count() / cell_rows))
+    entries = stack([_with_visits(rows, index, per_table, False), _with_visits(queries, index, per_table, True)])
+    members = materialize(entries).selectExpr("id", "vector", "is_query", "inline(visits)")
+    grids = aggregate(
+        members,
+        "cell",
+        row_parts=f"greatest(1, ceil(count_if(NOT is_query) / {2 * cell_rows}))",
+        query_parts=f"greatest(1, ceil(sum(if(is_query, 1 + size(buckets) DIV {_PROBES_PER_PLACE}, 0)) / {cell_rows}))",
+    )
+    members = join_spread(members, materialize(grids.where("row_parts * query_parts > 1")), "cell", "left", "id")
+    search = partial(_search_tile, dimensions=index.dimensions, k=k)
+    return _search_grids(members, "coalesce(row_parts, 1)", "coalesce(query_parts, 1)", search, k)
 
 
 def _with_visits(vectors: DataFrame, index: ProbingIndex, per_table: int, is_query: bool) -> DataFrame:
@@ -166,13 +204,21 @@ def _with_visits(vectors: DataFrame, index: ProbingIndex, per_table: int, is_que
         return as_lists(run_offsets(owner[offsets[:-1]]), visits)
 
     def hash_batch(batch: pa.Array) -> pa.Array:
-        step = max(1, _CELLS_AT_ONCE // max(index.probes, index.dimensions))
-        parts = (batch[start : start + step] for start in range(0, len(batch), step))
-        return pa.concat_arrays([by_cell(as_matrix(part, index.dimensions)) for part in parts])
+        return _hash_in_steps(batch, index, by_cell)
 
     return vectors.withColumns({"is_query": F.lit(is_query), "visits": F.arrow_udf(hash_batch, _VISITS)("vector")})
 
 
+def _without_surplus_copies(rows: DataFrame, k: int) -> DataFrame:
+    """Identical vectors tie, so their k + 1 least ids stand for all of them in any list."""
+    rows = derive(rows, fingerprint=FINGERPRINT)
+    copies = project(rows, "fingerprint", last="id", copy="row_number() OVER (PARTITION BY fingerprint ORDER BY id)")
+    lasts = materialize(copies.where(f"copy = {k + 1}").drop("copy"))
+    if not lasts.isEmpty():
+        rows = join_spread(rows, lasts, "fingerprint", "left", "id").where("last IS NULL OR id <= last")
+    return rows.select("id", "vector")
+
+
 def _true_neighbours(
     rows: DataFrame, sample: DataFrame, exact: DataFrame, dimensions: int
 ) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -214,25 +260,22 @@ def nearest_neighbours(
 
     def build() -> DataFrame:
         rows, asked = (vectors_by_id(of, id_column, vector_column).dropna() for of in (embeddings, queries))
-        # Identical vectors tie, so their k + 1 least ids stand for all of them in any list.
-        rows = derive(rows, copy="row_number() OVER (PARTITION BY vector ORDER BY id)").where(f"copy <= {k + 1}")
-        rows, asked = materialize(rows.drop("copy")), materialize(asked)
+        rows, asked = materialize(_without_surplus_copies(rows, k)), materialize(asked)
         length = "aggregate(vector, 0D, (total, x) -> total + double(x) * x, total -> sqrt(total))"
         both = stack([derive(rows, length=length), asked])
-        figures = "count(*)", "count(length)", "max(length)", "max(size(vector))"
-        total, count, longest, dimensions = both.selectExpr(*figures).first()
-        dimensions = dimensions or 1
-        exactly = partial(_search_exactly, rows, dimensions=dimensions, k=k, cell_rows=cell_rows)
+        figures = "count(length)", "count_if(length IS NULL)", "max(length)", "max(size(vector))"
+        row_count, query_count, longest, dimensions = both.selectExpr(*figures).first()
+        limits = ProbingIndex(dimensions or 1, longest or 1.0, tables, 0, 1.0, max_probes, seed)
+        exactly = partial(_search_blocks, rows, index=replace(limits, tables=1, probes=1), k=k, cell_rows=cell_rows)
 
         sample = materialize(asked.orderBy(F.xxhash64("id")).limit(tuning_queries))
-        limits = ProbingIndex(dimensions, longest or 1.0, tables, 0, 1.0, max_probes, seed)
-        index = tune(limits, *_true_neighbours(rows, sample, exactly(sample), dimensions), count, recall)
-        cells = cells_per_table(index, count, total - count, cell_rows)
-        entries = stack([_with_visits(rows, index, cells, False), _with_visits(asked, index, cells, True)])
-        found = materialize(_search(materialize(entries), dimensions, k, cell_rows))
+        index = tune(limits, *_true_neighbours(rows, sample, exactly(sample), limits.dimensions), row_count, recall)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        search = _search_blocks if blocks_move_less(index, row_count, query_count, cell_rows, cores) else _search_cells
+        found = materialize(search(rows, asked, index, k, cell_rows))
 
         answered = found.where(f"rank = {k}").select("query_id")
-        if answered.count() == total - count:
+        if answered.count() == query_count:
             return found
         short = asked.join(answered.toDF("id"), "id", "left_anti")
         return stack([found.join(answered, "query_id", "left_semi"), exactly(materialize(short))])

@@ -11,6 +11,8 @@ from tillhouse.llm.arrays import expand
 from tillhouse.operators.projection import aggregate, derive
 from tillhouse.runtime import materialize
 
+# A 128-bit hash, by which identical vectors are found without being moved.
+FINGERPRINT = "struct(xxhash64(vector) AS a, xxhash64(1, vector) AS b)"
 _IS_USABLE = "forall(vector, x -> coalesce(abs(x) < double('inf'), false)) AND exists(vector, x -> x != 0)"
 
 
