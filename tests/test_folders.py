@@ -7,11 +7,13 @@ import pyarrow as pa
 import pytest
 
 from tests.sample_files import arrow_file, parquet_file
-from tests.support import tuples
+from tests.support import settings, tuples
 from tests.test_files import file_table, write_folder
 from tillhouse import DropFolder, Store, stage_files, tables
+from tillhouse.jobs import staging
 from tillhouse.jobs.staging import stage_new_files
 from tillhouse.sources import decoding, formats
+from tillhouse.sources.line_scanning import line_scans
 
 IN_A_CELL = {"file_path": "a", "error": None, "folder": None, "delimiter": ","}
 
@@ -54,6 +56,51 @@ def test_damage_behind_a_sound_parquet_footer_costs_only_that_file(spark, store,
     assert len(staged_alike(spark, store, tmp_path, contents, tables.RAW_ORDERS, 1)[1]) == 50
 
 
+ODD_RECORDS = [
+    *("O1,U1,2024-01-02", '"O,2","say ""hi""",', 'O3,"U"3,a"b', "O4", ",,", '""', " ", "", "N/A, nan,None"),
+    *("O\r5,U5\r,\r\r", "é\0,\U0001f600, \x85", '"","NULL",""""', '\ufeffO6,\\,"\\"'),
+]
+
+
+def test_scanned_csv_gives_the_rows_of_decoded_csv(spark, store, tmp_path, monkeypatch):
+    def lines(header, ending="\n", delimiter=","):
+        return ending.join([header, *ODD_RECORDS * 9]).replace(",", delimiter).encode()
+
+    plain = lines("order_id,user_id,transaction_date")
+    regular = {
+        "a+b 100% [é]*": plain,
+        "marked": b"\xef\xbb\xbf" + lines('"User ID",raw_index,order_id', "\r\n") + b"\r\n",
+        "pipes": lines("order_id,order_id,extra", delimiter="|"),
+        "tabs": lines("user_id,,order_id", delimiter="\t"),
+        "no rows": b"order_id,user_id\n\n\r\n",
+    }
+    endings = {"break": b'\n"O\n7"', "return": b"\r", "wide": b"\n,,,", "quoted wide": b'\n"",,,', "bytes": b"\n\xff"}
+    variants = regular | {name: plain + ending for name, ending in endings.items()} | {"late header": b"\n" + plain}
+    scans = []
+    monkeypatch.setattr(staging, "line_scans", lambda *given: scans.extend(line_scans(*given)) or scans)
+    monkeypatch.setattr(staging, "_again_if_a_scan_fails", lambda attempt: attempt(False))
+    contents = {f"operations/order_data {name}.csv": content for name, content in variants.items()}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"}):
+        with monkeypatch.context() as keeping:
+            keeping.setattr("tillhouse.folders.TemporaryFolder.release", lambda folder: None)
+            _, rows = staged_alike(spark, store, tmp_path, contents, tables.RAW_ORDERS, 16)
+    scanned = {path for scan in scans for path, _ in tuples(scan.regular_files())}
+    assert scanned == {f"operations/order_data {name}.csv" for name in regular}
+    # Seven files load, without their empty lines, and one of them has a further record.
+    assert len(rows) == 7 * 9 * (len(ODD_RECORDS) - 1) + 1
+
+
+def test_a_csv_that_is_split_anew_between_its_scans_keeps_all_its_rows(spark, store, tmp_path, monkeypatch, caplog):
+    def in_small_splits(*given):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+            return line_scans(*given)
+
+    monkeypatch.setattr(staging, "line_scans", in_small_splits)
+    contents = {"operations/order_data.csv": b"order_id\n" + b"".join(b"O%d\n" % n for n in range(400))}
+    assert len(staged_alike(spark, store, tmp_path, contents, tables.RAW_ORDERS, 500)[1]) == 400
+    assert "staging again" in caplog.text
+
+
 def test_a_long_csv_header_reads_the_same_split_and_whole(spark, store, tmp_path):
     content = b'order_id,"' + b"long\n" * 250_000 + b'"\n' + b"".join(b"O%d,x\n" % n for n in range(40_000))
     contents = {"operations/order_data.csv": content + b'last,"no line end"'}

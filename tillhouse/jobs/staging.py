@@ -28,6 +28,7 @@ from tillhouse.sources.landing import (
     staging_rows,
     summarize_files,
 )
+from tillhouse.sources.line_scanning import SPLITS_CHANGED, line_scans
 from tillhouse.sources.routing import DEPARTMENTS, discover, tables_of
 from tillhouse.sources.scanning import scanned_rows
 from tillhouse.sources.splitting import rejoin_parts
@@ -43,13 +44,14 @@ Files = DropFolder | str | DataFrame
 class _Intake:
     """The files that `choose` picks by path; a folder's other files are never opened.
 
-    A folder's large Parquet files are left to Spark's scan. All others are decoded, once.
+    A folder's large Parquet files and regular large CSV files are left to Spark's scans. All others are decoded, once.
     """
 
     def __init__(
         self, store: Store, files: Files, choose: Callable[[DataFrame], DataFrame], options: ReadOptions, wary: bool
     ):
-        self._options, self._spark, self._scanned = options, store.spark, None
+        self._options, self._spark = options, store.spark
+        self._scanned, self._regular, self._line_scans = None, None, []
         if isinstance(files, DataFrame):
             self._contents = choose(spread_over_cores(files))
             return
@@ -57,6 +59,12 @@ class _Intake:
         self._root, listed = folder.root, choose(folder.list())
         if (scannable := folder.scannable(listed, read_pages=wary)) is not None:
             self._scanned, listed = judge_chunks(scannable), listed.join(scannable, "file_path", "left_anti")
+        if not wary and (headed := folder.headed(listed)) is not None:
+            self._line_scans = line_scans(folder.root, judge_chunks(headed))
+        if self._line_scans:
+            counted = stack(scan.regular_files() for scan in self._line_scans)
+            self._regular = judge_chunks(headed).join(counted, "file_path")
+            listed = listed.join(counted, "file_path", "left_anti")
         self._contents = folder.fetch(listed)
 
     def summary(self, *, records: bool) -> DataFrame:
@@ -65,7 +73,8 @@ class _Intake:
         self._decoded = materialize(chunks, "target_table", spark=self._spark)
         if "part_no" in self._contents.columns:
             self._decoded = rejoin_parts(self._decoded)
-        return stack(summarize_files(part) for part in (self._decoded, self._scanned) if part is not None)
+        parts = self._decoded, self._scanned, self._regular
+        return stack(summarize_files(part) for part in parts if part is not None)
 
     def numbered(self, first_no: int, at: datetime | None) -> DataFrame:
         """The summary with files numbered by path, each with its own time, rising in that order."""
@@ -74,21 +83,25 @@ class _Intake:
 
     def rows(self, loads: DataFrame, table: Table) -> DataFrame:
         """What some of the `numbered` files give one staging table."""
-        decoded = staging_rows(self._decoded, loads, table, self._options)
-        if self._scanned is None:
-            return decoded
-        files = feeding(self._scanned, table).join(lineage(loads), "file_path")
-        return stack([decoded, *scanned_rows(self._root, files, table)])
+        parts = [staging_rows(self._decoded, loads, table, self._options)]
+        scans = (scan for scan in self._line_scans if scan.target == table.name)
+        parts += [scan.rows(lineage(loads), table, self._options) for scan in scans]
+        if self._scanned is not None:
+            parts += scanned_rows(self._root, feeding(self._scanned, table).join(lineage(loads), "file_path"), table)
+        return stack(parts)
 
 
 def _again_if_a_scan_fails(attempt: Callable[[bool], list[LoadReport]]) -> list[LoadReport]:
-    """Scanned files are first trusted by their footers. If one proves damaged, all are read through beforehand."""
+    """Scanned files are first trusted by their footers. If one proves damaged, all are read through beforehand.
+
+    The second attempt leaves all CSV files to the decoders, which do not depend on how a scan splits them.
+    """
     try:
         return attempt(False)
     except (PySparkException, Py4JJavaError) as error:
-        if not re.search("FAILED_READ_FILE|INVALID_UTF8_STRING|PATH_NOT_FOUND", str(error)):
+        if not re.search(f"FAILED_READ_FILE|INVALID_UTF8_STRING|PATH_NOT_FOUND|{SPLITS_CHANGED}", str(error)):
             raise
-    log.warning("a Parquet file could not be scanned; staging again with every page checked first")
+    log.warning("a file could not be scanned; staging again with every file checked first")
     return attempt(True)
 
 

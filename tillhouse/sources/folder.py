@@ -16,6 +16,7 @@ from tillhouse.operators.joins import stack
 from tillhouse.operators.projection import aggregate, derive, project
 from tillhouse.runtime import materialize
 from tillhouse.sources.decoding import EXTENSION, EXTENSIONS
+from tillhouse.sources.line_scanning import headed_files
 from tillhouse.sources.routing import DEPARTMENTS
 from tillhouse.sources.scanning import scannable_files
 from tillhouse.sources.splitting import Opener, read_in_parts, read_whole
@@ -42,6 +43,7 @@ class DropFolder:
         self.spark = spark
         self.root = Folder(spark, str(path)).path
         self.part_bytes = part_bytes
+        self._is_large_csv = f"({EXTENSION} = 'csv' AND size > {part_bytes})"
 
     def list(self) -> DataFrame:
         """The `file_path` and `size` of the files now in the departments' folders."""
@@ -64,13 +66,18 @@ class DropFolder:
         opener, any_large = self._survey(listed, is_large)
         return materialize(scannable_files(listed.where(is_large), opener, read_pages)) if any_large else None
 
+    def headed(self, listed: DataFrame) -> DataFrame | None:
+        """The large CSV files that a text scan may be able to read, described as by `headed_files`; None if none."""
+        opener, any_large = self._survey(listed, self._is_large_csv)
+        return materialize(headed_files(listed.where(self._is_large_csv), opener)) if any_large else None
+
     def fetch(self, listed: DataFrame) -> DataFrame:
         """The `content` of listed files or the `error` of opening them, with a `part_no` if any had to be split.
 
         Unsupported files are not opened. Nor are Parquet files: their decoder reads them piecemeal from their `folder`.
         """
         fetched = is_in(EXTENSION, (end for kind, ends in EXTENSIONS.items() if kind != "parquet" for end in ends))
-        is_large = f"({EXTENSION} = 'csv' AND size > {self.part_bytes})"
+        is_large = self._is_large_csv
         opener, any_large = self._survey(listed, is_large)
         unopened = project(listed.where(f"NOT {fetched}"), "file_path", folder=literal(opener.uri))
         small = read_whole(listed.where(f"{fetched} AND NOT {is_large}"), opener)

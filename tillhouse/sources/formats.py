@@ -158,9 +158,10 @@ def _typed_text(value: Any) -> str | None:
 
 def _float_text(column: pa.Array) -> pa.Array:
     text = column.cast(pa.string())
-    is_odd = pc.match_substring_regex(text, "[a-z]").fill_null(False)
+    is_odd = pc.or_(pc.match_substring(text, "e"), pc.invert(pc.is_finite(column))).fill_null(False)
     spelled_out = pa.array(map(_typed_text, column.filter(is_odd).to_numpy()), pa.string())
-    return pc.replace_with_mask(pc.replace_substring_regex(text, r"^(-?\d+)$", r"\1.0"), is_odd, spelled_out)
+    ending = pc.if_else(pc.equal(column, pc.trunc(column)), ".0", "")
+    return pc.replace_with_mask(pc.binary_join_element_wise(text, ending, ""), is_odd, spelled_out)
 
 
 def column_text(column: pa.Array) -> pa.Array:

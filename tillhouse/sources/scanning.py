@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from tillhouse.functions.literals import literal
+from tillhouse.functions.literals import Sql, literal
 from tillhouse.operators.projection import aggregate, derive, project
 from tillhouse.sources import formats
 from tillhouse.sources.decoding import FILE_NAME, SUCCESS
@@ -47,7 +47,17 @@ _SCANNED_TYPES = {
 }
 _FILES_PER_SCAN = 100_000
 # Spark passes over some names, and cannot address others.
-_IS_REACHABLE = rf"NOT {FILE_NAME} RLIKE r'^_|[:\\]'"
+IS_REACHABLE = rf"NOT {FILE_NAME} RLIKE r'^_|[:\\]'"
+
+
+def scan_path(root: str, file_path: str) -> str:
+    """A file's path as a pattern that matches nothing else."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{root}/{file_path}")
+
+
+def plain_name(file_name: Sql) -> Sql:
+    """A file's name, from the encoded one that a scan gives."""
+    return f"if(contains({file_name}, '%'), url_decode(replace({file_name}, '+', '%2B')), {file_name})"
 
 
 def _describe(file: BinaryIO, read_pages: bool) -> Iterator[dict]:
@@ -73,7 +83,7 @@ def scannable_files(files: DataFrame, opener: Opener, read_pages: bool) -> DataF
     With `read_pages`, a file is also read through, to leave it out if it is damaged behind a sound footer.
     """
     columns = "stored_names array<string>, stored_types array<string>, row_count bigint"
-    reachable = project(files.where(_IS_REACHABLE), "file_path")
+    reachable = project(files.where(IS_REACHABLE), "file_path")
     found = opener.map(reachable, partial(_describe, read_pages=read_pages), columns).where("error IS NULL")
     return derive(found, status=literal(SUCCESS), headers="stored_names", first_row="0L")
 
@@ -88,15 +98,14 @@ def _text(name: str, kind: str) -> Column:
 def _scan(spark: SparkSession, root: str, files: Sequence[dict], columns: dict, table: Table) -> DataFrame:
     stored = list(zip(columns["stored_names"], columns["stored_types"], strict=True))
     schema = StructType([StructField(name, DataType.fromDDL(kind)) for name, kind in stored])
-    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{root}/{file['file_path']}") for file in files]
-    scan = spark.read.schema(schema).parquet(*paths)
+    scan = spark.read.schema(schema).parquet(*(scan_path(root, file["file_path"]) for file in files))
     origin = scan.metadataColumn("_metadata")
     values = dict.fromkeys(table.text_columns, F.lit(None).cast("string"))
     if "raw_index" in values:
         values["raw_index"] = origin["row_index"].cast("string")
     values |= {name: _text(*stored[columns["headers"].index(name)]) for name in values if name in columns["headers"]}
-    name = F.url_decode(F.replace(origin["file_name"], F.lit("+"), F.lit("%2B")))
-    rows = scan.select(name, origin["row_index"], *values.values()).toDF("_source_file", "row_index", *values)
+    rows = scan.select(origin["file_name"], origin["row_index"], *values.values()).toDF("_file", "row_index", *values)
+    rows = derive(rows, _source_file=plain_name("_file"))
     placed = rows.join(F.broadcast(spark.createDataFrame(pa.Table.from_pylist(files))), "_source_file")
     return project(placed, *values, "_source_file", _ord="first_ord + row_index", _ingested_at="ingested_at")
 

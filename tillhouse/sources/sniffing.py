@@ -32,7 +32,8 @@ def delimiter_of(header: Sql) -> Sql:
     return f"greatest({', '.join(candidates)}).mark"
 
 
-def _unquote(field: Sql) -> Sql:
+def unquote(field: Sql) -> Sql:
+    """A field's text: what its quotes, if any, enclose, and whatever follows them."""
     inside = substitute(f"regexp_extract({field}, {literal('^' + _QUOTED)}, 1)", '""', '"')
     return f"concat({inside}, {substitute(field, '^' + _QUOTED)})"
 
@@ -46,5 +47,5 @@ def sniff(files: DataFrame) -> DataFrame:
         lines,
         "file_path",
         delimiter=first_case((f"mark = {literal(mark)}", name) for name, mark in DELIMITERS.items()),
-        headers=f"transform({fields}, field -> {name_index_header(normalize_header(_unquote('field')))})",
+        headers=f"transform({fields}, field -> {name_index_header(normalize_header(unquote('field')))})",
     )

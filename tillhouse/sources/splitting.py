@@ -122,19 +122,18 @@ def _read_head(file: BinaryIO, size: int) -> Iterator[dict]:
     yield {"head": file.read(_HEAD_BYTES)}
 
 
+def with_delimiters(files: DataFrame, opener: Opener) -> DataFrame:
+    """The `file_path` and `size` of CSV files, with the `delimiter` that each one's first bytes show."""
+    heads = derive(opener.map(files, _read_head, "size bigint, head binary"), line=header_line("head"))
+    return project(heads, "file_path", "size", delimiter=delimiter_of("line"))
+
+
 def read_in_parts(files: DataFrame, opener: Opener, part_bytes: int) -> DataFrame:
     """For non-empty CSV files, given by `file_path` and `size`: each part's `content`, or an `error`.
 
     `part_no` is where the part starts in its file. A file that ends inside quotes has only an error.
     """
-    heads = opener.map(files, _read_head, "size bigint, head binary")
-    starts = project(
-        derive(heads, line=header_line("head")),
-        "file_path",
-        "size",
-        delimiter=delimiter_of("line"),
-        start=f"explode(sequence(0L, size - 1, {part_bytes}L))",
-    )
+    starts = derive(with_delimiters(files, opener), start=f"explode(sequence(0L, size - 1, {part_bytes}L))")
     blocks = opener.map(
         project(starts, "file_path", "delimiter", "start", stop=f"least(start + {part_bytes}, size)"),
         _probe_block,
