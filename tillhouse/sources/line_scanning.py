@@ -101,9 +101,10 @@ class LineScan:
         What is broadcast has a row per split of at most `_FILES_PER_SCAN` files, as has Spark's own plan of the scan.
         """
         splits = derive(self._splits.join(files, "file_path", "left"), _source_file=FILE_NAME)
-        row_index = f"if(slot - first BETWEEN 0 AND lines - 1, position + slot - first, raise_error('{SPLITS_CHANGED}'))"
+        is_as_counted = "slot - first BETWEEN 0 AND lines - 1"
+        row_index = f"if({is_as_counted}, position + slot - first, raise_error('{SPLITS_CHANGED}'))"
         placed = derive(self._lines.join(F.broadcast(splits), list(_SPLIT), "left"), row_index=row_index)
-        # As one condition that null fails last, this keeps the join outer, so that no line escapes the check above.
+        # A plain AND would let Spark make the join inner, and lines of an unknown split would escape that check.
         wanted = placed.where("CASE WHEN row_index >= 0 THEN is_regular AND first_ord IS NOT NULL ELSE false END")
         present = {name: self._headers.index(name) for name in table.text_columns if name in self._headers}
         cells = {f"{name}_cell": f"get(fields, {at})" for name, at in present.items()}
