@@ -59,6 +59,34 @@ def test_mined_rules_equal_brute_force_and_generalise(spark):
     assert set(tuples(judged, "is_bad", "verdict")) == {(False, "allow"), (True, "block")}
 
 
+def test_a_rule_joins_the_host_to_a_token_far_down_the_url(spark):
+    hosts, path = ("shop", "news"), "/".join("abcdefghijkl")
+    urls = [f"https://{host}.example.org/{path}?{key}=1" for host in hosts for key in ("aff", "page")]
+    pages = frame(spark, url=urls * 5, blocked=[True, False, False, False] * 5)
+    rules = mine_rules(pages)
+    assert rules == [MinedRule(("host:shop", "query:aff"), 5, 1.0)]
+    assert set(tuples(judge_urls(pages, mined=rules), "blocked", "verdict")) == {(False, "allow"), (True, "block")}
+
+
+def test_rules_from_long_and_short_urls_together_equal_brute_force(spark):
+    draw, urls, labels, seen, blocked = random.Random(0), [], [], Counter(), Counter()
+    for _ in range(400):
+        host, key = draw.choice(["shop", "news"]), draw.choice(["aff", "page"])
+        path = draw.sample("abcdefghijklmnopqrstuvwx", draw.choice([3, 7, 14]))
+        is_bad = (host == "shop" and key == "aff" and "a" in path) or draw.random() < 0.4
+        tokens = sorted(["host:org", f"host:{host}", f"query:{key}", *(f"path:{word}" for word in path)])
+        subsets = [subset for size in (1, 2, 3) for subset in combinations(tokens, size)]
+        seen.update(subsets)
+        blocked.update(subsets * is_bad)
+        urls.append(f"http://{host}.org/{'/'.join(path)}?{key}")
+        labels.append(is_bad)
+    reliable = {tokens for tokens, count in blocked.items() if count >= 20 and count / seen[tokens] >= 0.65}
+    expected = {(tokens, blocked[tokens]) for tokens in reliable if not any({*of} < {*tokens} for of in reliable)}
+
+    rules = mine_rules(frame(spark, url=urls, blocked=labels), min_count=20, min_confidence=0.65)
+    assert {rule[:2] for rule in rules} == expected and {len(rule.tokens) for rule in rules} == {2, 3}
+
+
 def test_a_hot_url_with_many_tokens_does_not_explode(spark):
     long = "http://a.org/" + "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
     labelled = frame(spark, url=[long, "http://a.org/"] * 50, blocked=[True, False] * 50)

@@ -1,15 +1,16 @@
 """Allowing or blocking pages by their URL: first by listed rules, else by association rules mined from labels.
 
-FP-growth finds the combinations of URL tokens that are frequent among blocked examples. Each is counted against all
-examples, and kept if it is frequent, reliable, and not implied by a simpler rule. An inverted index from tokens to
-rules then judges a URL in time that follows its own length, not the number of rules.
+FP-growth finds the combinations of URL tokens that are frequent among blocked examples; those that long URLs have are
+counted level by level, up to the length of a rule. Each is counted against all examples, and kept if it is frequent,
+reliable, and not implied by a simpler rule. An inverted index from tokens to rules then judges a URL in time that
+follows its own length, not the number of rules.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Sequence, Sized
 from itertools import combinations
 from typing import NamedTuple
 
@@ -25,7 +26,7 @@ from tillhouse.runtime import materialize, scratch_scope
 
 ALLOW, BLOCK = "allow", "block"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-# FP-growth lists every subset of a frequent basket, so a URL with more tokens is mined in overlapping runs of these.
+# FP-growth lists every subset of a frequent basket, so baskets with more tokens are counted level by level.
 _BASKET_TOKENS = 10
 
 
@@ -86,25 +87,68 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(words(1, "host"), words(2, "path"), words(3, "query")))
 
 
-def _frequent_combinations(blocked: DataFrame, least: int, max_tokens: int, most: int) -> list[tuple[str, ...]]:
-    stride = _BASKET_TOKENS // 2
-    starts = f"sequence(1, greatest(size(tokens) - {stride}, 1), {stride})"
-    baskets = blocked.selectExpr(f"explode(transform({starts}, at -> slice(tokens, at, {_BASKET_TOKENS}))) AS items")
-    miner = FPGrowth(minSupport=(least - 0.5) / baskets.count(), numPartitions=shuffle_width(blocked.sparkSession))
-    frequent = miner.fit(baskets).freqItemsets.where(f"size(items) <= {max_tokens}")
-    found = frequent.select(F.array_sort("items").alias("items")).orderBy("items").take(most + 1)
+def _matching(candidates: Sequence[tuple[str, ...]], tokens: str) -> Column:
+    """A row with the `number` of each candidate that lies wholly within the column `tokens`."""
+    index = TokenIndex(candidates)
+
+    def matching(tokens: pa.Array) -> pa.Array:
+        return pa.array(map(index.matches, tokens.to_pylist()), pa.list_(pa.int32()))
+
+    return F.explode(F.arrow_udf(matching, "array<int>")(tokens)).alias("number")
+
+
+def _refuse_over(found: Sized, most: int) -> None:
     if len(found) > most:
         raise ValueError(f"Over {most} token combinations are frequent; raise min_support or max_candidates.")
-    return [tuple(tokens) for (tokens,) in found]
 
 
-def _count_matches(examples: DataFrame, candidates: Sequence[tuple[str, ...]]) -> list[MinedRule]:
-    index = TokenIndex(candidates)
+def _by_growth(baskets: DataFrame, least: int, max_tokens: int, most: int) -> list[tuple[str, ...]]:
+    if (count := baskets.count()) < least:
+        return []
+    miner = FPGrowth(minSupport=(least - 0.5) / count, numPartitions=shuffle_width(baskets.sparkSession))
+    frequent = miner.fit(baskets).freqItemsets.where(f"size(items) <= {max_tokens}")
+    return [tuple(sorted(tokens)) for (tokens,) in frequent.select("items").take(most + 1)]
+
+
+def _by_level(baskets: DataFrame, tokens: list[str], least: int, max_tokens: int, most: int) -> list[tuple[str, ...]]:
+    """The frequent combinations of two or more of `tokens`. Each is a shorter frequent one plus a later token."""
+    narrowed = baskets.select(F.array_sort(F.filter("items", lambda token: token.isin(tokens))).alias("items"))
+    distinct = aggregate(narrowed, "items", copies="count(*)").repartition(shuffle_width(baskets.sparkSession))
+    found, level = [], [(token,) for token in tokens]
+    while level and len(level[0]) < max_tokens:
+        ends = pa.table({"number": range(len(level)), "last": [shorter[-1] for shorter in level]})
+        held = distinct.select("*", _matching(level, "items"))
+        held = held.join(F.broadcast(baskets.sparkSession.createDataFrame(ends)), "number")
+        longer = held.withColumn("token", F.explode("items")).where("token > last")
+        counts = aggregate(longer, "number", "token", support="sum(copies)").where(f"support >= {least}")
+        level = [(*level[number], token) for number, token, _ in counts.take(most + 1)]
+        found += level
+        _refuse_over(found, most)
+    return found
+
+
+def _frequent_combinations(
+    examples: DataFrame, least: int, min_confidence: float, max_tokens: int, most: int
+) -> list[tuple[str, ...]]:
+    """All that `least` blocked examples have, but for those implied by a token that is a rule on its own."""
+    tokens = examples.select(F.explode("tokens").alias("token"), "blocked")
+    counts = aggregate(tokens, "token", support="count_if(blocked)", seen="count(*)")
+    frequent = counts.where(f"support >= {least}").take(most + 1)
+    _refuse_over(frequent, most)
+    found = {(token,) for token, _, _ in frequent}
+    unreliable = [token for token, support, seen in frequent if support / seen < min_confidence]
+    items = F.filter("tokens", lambda token: token.isin(unreliable)).alias("items")
+    baskets, is_long = examples.where("blocked").select(items), F.size("items") > _BASKET_TOKENS
+    # A combination that no long basket has gets all its support from short ones. The rest are counted in all baskets.
+    found.update(_by_growth(baskets.where(~is_long), least, max_tokens, most))
+    in_long = [token for (token,) in baskets.where(is_long).select(F.explode("items")).distinct().collect()]
+    found.update(_by_level(baskets, in_long, least, max_tokens, most))
+    _refuse_over(found, most)
+    return sorted(found)
 
-    def matching(tokens: pa.Array) -> pa.Array:
-        return pa.array(map(index.matches, tokens.to_pylist()), pa.list_(pa.int32()))
 
-    matched = examples.select(F.explode(F.arrow_udf(matching, "array<int>")("tokens")).alias("number"), "blocked")
+def _count_matches(examples: DataFrame, candidates: Sequence[tuple[str, ...]]) -> list[MinedRule]:
+    matched = examples.select(_matching(candidates, "tokens"), "blocked")
     counts = aggregate(matched, "number", support="count_if(blocked)", seen="count(*)").collect()
     return [MinedRule(candidates[number], support, support / seen) for number, support, seen in counts]
 
@@ -129,11 +173,11 @@ def mine_rules(
     tokens = url_tokens(whole_text(url_column)).alias("tokens")
     with scratch_scope():
         examples = materialize(labelled.select(tokens, F.col(label_column).cast("boolean").alias("blocked")).dropna())
-        blocked = examples.where("blocked")
-        least = max(1, min_count, math.ceil(min_support * (count := blocked.count())))
-        if count < least:
+        least = max(1, min_count, math.ceil(min_support * (count := examples.where("blocked").count())))
+        if count < least or max_tokens < 1:
             return []
-        counted = _count_matches(examples, _frequent_combinations(blocked, least, max_tokens, max_candidates))
+        candidates = _frequent_combinations(examples, least, min_confidence, max_tokens, max_candidates)
+        counted = _count_matches(examples, candidates)
     reliable = {rule.tokens: rule for rule in counted if rule.support >= least and rule.confidence >= min_confidence}
 
     def is_implied(rule: MinedRule) -> bool:
