@@ -46,11 +46,39 @@ def test_a_longer_mix_repeats_small_sources_in_whole_epochs(spark):
     assert counts == {("web", 0): 10, ("books", 0): 4, ("books", 1): 4, ("books", 2): 2}
 
 
-def test_tempering_thins_only_large_sources_and_pools_tiny_ones(spark, monkeypatch):
+def test_tempering_thins_only_large_sources_however_long_the_period(spark, monkeypatch):
     docs = corpus(spark, web=400, books=90, a=3, b=3, unknown=4)
     assert tempered_mixture(docs) == Mixture({"web": 200, "books": 90, "a": 3, "b": 3}, others=4)
-    monkeypatch.setattr(mixing, "MAX_PARTS", 30)
-    assert tempered_mixture(docs) == Mixture({"web": 20, "books": 9}, others=1)
+    monkeypatch.setattr(mixing, "_BATCH_SLOTS", 30)
+    assert tempered_mixture(docs) == Mixture({"web": 200, "books": 90, "a": 3, "b": 3}, others=4)
+
+
+def test_every_source_of_a_large_corpus_gets_its_full_quota(spark):
+    docs = corpus(spark, web=200_000, books=40_001, code=5, tiny=1, unknown=1)
+    mixed = mix_sources(docs, tempered_mixture(docs)).toArrow().sort_by("position").to_pydict()
+    quotas = {"web": 97_982, "books": 40_001, "code": 5, "tiny": 1, None: 1}
+    assert Counter(mixed["source"][: sum(quotas.values())]) == quotas
+    assert mixed["position"] == list(range(len(set(mixed["doc_id"]))))
+    assert_always_within_one_block(mixed["source"], quotas)
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.integers(0, 4) | st.integers(0, 90), min_size=1, max_size=14), st.integers(1, 60))
+def test_backlogs_between_stretches_are_those_of_the_whole_period(parts, length):
+    order, backlog = one_period(parts), [False] * len(parts)
+    for start in range(0, len(order), length):
+        stretch = range(start, min(start + length, len(order)))
+        backlog = mixing._next_backlog(parts, stretch, backlog, mixing._own_backlog(parts, stretch))
+        left = {at for at, block in order[stretch.stop :] if block * len(order) // parts[at] < stretch.stop}
+        assert backlog.tolist() == [at in left for at in range(len(parts))]
+
+
+def test_a_period_worked_out_in_stretches_gives_the_same_mix(spark, as_on_a_cluster, monkeypatch):
+    docs = corpus(spark, unknown=2, **{f"source{rank}": 601 // rank for rank in range(1, 90)})
+    mixture = tempered_mixture(docs)
+    whole = tuples(mix_sources(docs, mixture))
+    monkeypatch.setattr(mixing, "_BATCH_SLOTS", 30)
+    assert tuples(mix_sources(docs, mixture)) == whole
 
 
 def test_odd_rows(spark):

@@ -6,7 +6,8 @@ earliest deadline meets all deadlines, and so after any number of slots every so
 its exact share (Baruah, Cohen, Plaxton and Varvel, "Proportionate Progress", 1996).
 
 With weights given as whole parts, that order repeats after as many slots as there are parts. One such period is
-worked out and broadcast, and every row gets its slot from it by arithmetic, however large the corpus is.
+worked out, and every row gets its slot from it by arithmetic. A long period is worked out in stretches side by side,
+which gives the very same order.
 """
 
 from __future__ import annotations
@@ -14,9 +15,11 @@ from __future__ import annotations
 import heapq
 import math
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +27,12 @@ from pyspark.sql import functions as F
 from tillhouse.llm.columns import row_hash
 from tillhouse.operators.projection import derive
 from tillhouse.operators.skew import shuffle_width
+from tillhouse.runtime import materialize
 
-MAX_PARTS = 1 << 16
 SCHEDULE_COLUMNS = ("position", "slot", "block", "release", "deadline", "epoch")
 _RANGES_PER_TASK = 16
+# So many slots are held in memory at a time. A period with more is shared out among tasks.
+_BATCH_SLOTS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -41,8 +46,8 @@ class Mixture:
     others: int = 0
 
     def __post_init__(self) -> None:
-        if any(count < 0 or count != int(count) for count in self.streams) or sum(self.streams) > MAX_PARTS:
-            raise ValueError(f"Parts must be whole numbers from 0 up, and add up to at most {MAX_PARTS}.")
+        if any(count < 0 or count != int(count) for count in self.streams):
+            raise ValueError("Parts must be whole numbers from 0 up.")
 
     @property
     def streams(self) -> list[int]:
@@ -54,34 +59,66 @@ def tempered_mixture(docs: DataFrame, exponent: float = 0.5, *, source_column: s
     """Weights that keep large sources from drowning the rest, and that need no document twice.
 
     A source of up to the mean size counts in full. One with k times as many documents counts as k ** `exponent`
-    times the mean. Sources too small for one of `MAX_PARTS` parts are pooled with the null source as `others`.
+    times the mean. Each document of that quota is one part, and those of the null source are the `others`.
     """
     sizes = docs.groupBy(F.col(source_column).cast("string").alias("source")).count()
     mean = sizes.agg(F.avg("count")).first()[0]
     if mean is None:
         return Mixture({})
     tempered = F.ceil(mean * F.pow(F.col("count") / mean, exponent))
-    quotas = sizes.select("source", F.least("count", tempered).alias("quota"))
-    periods = math.ceil(quotas.agg(F.sum("quota")).first()[0] / MAX_PARTS)
-    pooled = quotas.groupBy(F.when(F.col("quota") >= periods, F.col("source"))).agg(F.sum("quota"))
-    parts = {source: quota // periods for source, quota in pooled.collect()}
+    parts = dict(sizes.select("source", F.least("count", tempered)).collect())
     others = parts.pop(None, 0)
     return Mixture(parts, others)
 
 
-def one_period(parts: Sequence[int]) -> list[tuple[int, int]]:
-    """The (stream, block) in each slot of one period, by earliest deadline first; ties go to the lower stream."""
+def _deadline(block: int, count: int, period: int) -> int:
+    return -(-(block + 1) * period // count)
+
+
+def _released_before(parts: Sequence[int], slot: int) -> list[int]:
+    period = sum(parts)
+    return [-(-slot * count // period) for count in parts]
+
+
+def _serve(parts: Sequence[int], served: Sequence[int], slots: range) -> Iterator[tuple[int, int, int]]:
+    """Each (stream, block, slot) after the `served` blocks of each stream. A slot with none released stays empty."""
     period = sum(parts)
-    waiting = [(0, stream, 0) for stream, count in enumerate(parts) if count]
-    released, slots = [], []
-    for slot in range(period):
+    waiting = sorted((served[at] * period // count, at, served[at]) for at, count in enumerate(parts) if count)
+    released = []
+    for slot in slots:
         while waiting and waiting[0][0] <= slot:
             _, stream, block = heapq.heappop(waiting)
-            heapq.heappush(released, (math.ceil((block + 1) * period / parts[stream]), stream, block))
-        _, stream, block = heapq.heappop(released)
-        slots.append((stream, block))
-        heapq.heappush(waiting, ((block + 1) * period // parts[stream], stream, block + 1))
-    return slots
+            heapq.heappush(released, (_deadline(block, parts[stream], period), stream, block))
+        if released:
+            _, stream, block = heapq.heappop(released)
+            yield stream, block, slot
+            heapq.heappush(waiting, ((block + 1) * period // parts[stream], stream, block + 1))
+
+
+def one_period(parts: Sequence[int]) -> list[tuple[int, int]]:
+    """The (stream, block) in each slot of one period, by earliest deadline first; ties go to the lower stream."""
+    return [(stream, block) for stream, block, _ in _serve(parts, [0] * len(parts), range(sum(parts)))]
+
+
+def _own_backlog(parts: Sequence[int], stretch: range) -> np.ndarray:
+    """Whether each stream has a released block left after `stretch`, even if none was left before it."""
+    before = _released_before(parts, stretch.start)
+    served = Counter(stream for stream, _, _ in _serve(parts, before, stretch))
+    return np.array([before[at] + served[at] < count for at, count in enumerate(_released_before(parts, stretch.stop))])
+
+
+def _next_backlog(parts: Sequence[int], stretch: range, earlier: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Whether each stream has a released block left after `stretch`, given the `earlier` backlog and its `own`.
+
+    Every slot is filled, which fixes how many blocks are left. Earlier blocks can only delay the stretch's own backlog,
+    so that is left in any case. Of all other blocks that were there to serve, those with the latest deadlines are.
+    """
+    period, before, after = sum(parts), _released_before(parts, stretch.start), _released_before(parts, stretch.stop)
+    rivals = [at for at, count in enumerate(after) if (earlier[at] or count > before[at]) and not own[at]]
+    rivals.sort(key=lambda at: (_deadline(after[at] - 1, parts[at], period), at), reverse=True)
+    backlog = own.copy()
+    backlog[rivals[: sum(after) - stretch.stop - own.sum()]] = True
+    return backlog
 
 
 def _small_table(docs: DataFrame, **columns: Sequence[int] | pa.Array) -> DataFrame:
@@ -90,6 +127,32 @@ def _small_table(docs: DataFrame, **columns: Sequence[int] | pa.Array) -> DataFr
     return F.broadcast(docs.sparkSession.createDataFrame(pa.table(arrays)))
 
 
+def _phases(docs: DataFrame, parts: Sequence[int]) -> DataFrame:
+    """`one_period` as rows of `stream`, `turn` and `phase`. Only a flag per stream and stretch is collected."""
+    spark, period = docs.sparkSession, sum(parts)
+    if period <= _BATCH_SLOTS:
+        order = one_period(parts)
+        return _small_table(docs, stream=[at for at, _ in order], turn=[at for _, at in order], phase=range(period))
+    count = min(math.ceil(period / max(_BATCH_SLOTS, len(parts))), shuffle_width(spark))
+    stretches = [range(at * period // count, (at + 1) * period // count) for at in range(count)]
+    tasks = spark.range(count, numPartitions=count)
+
+    def own_backlogs(numbers: pa.Array) -> pa.Array:
+        return pa.array([_own_backlog(parts, stretches[at]).tobytes() for at in numbers.to_pylist()], pa.binary())
+
+    backlogs = [np.zeros(len(parts), bool)]
+    for at, own in sorted(tasks.select("id", F.arrow_udf(own_backlogs, "binary")("id")).collect()):
+        backlogs.append(_next_backlog(parts, stretches[at], backlogs[at], np.frombuffer(own, bool)))
+
+    def schedule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for at in (at for batch in batches for at in batch["id"].to_pylist()):
+            served = (np.array(_released_before(parts, stretches[at].start)) - backlogs[at]).tolist()
+            for some in batched(_serve(parts, served, stretches[at]), _BATCH_SLOTS):
+                yield pa.record_batch([pa.array(of, pa.int64()) for of in zip(*some)], ["stream", "turn", "phase"])
+
+    return materialize(tasks.mapInArrow(schedule, "stream long, turn long, phase long"))
+
+
 def _rank_in_streams(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """Number each stream's rows from 0 by their `draw`: in short ranges of draws, shifted by the counts before them.
 
@@ -139,18 +202,16 @@ def mix_sources(
     if counted and absent:
         raise ValueError(f"These sources have parts of the mixture but no rows: {', '.join(absent)}.")
 
-    order = one_period(parts)
-    period, phase_of = len(order), {entry: phase for phase, entry in enumerate(order)}
+    period, phases = sum(parts), _phases(docs, parts)
+    streams = _small_table(docs, stream=range(len(parts)), parts=parts, size=sizes)
     if slots is None:
-        dry = [(stream, *divmod(sizes[stream] // block_rows, count)) for stream, count in enumerate(parts) if count]
-        slots = min((laps * period + phase_of[stream, block] for stream, laps, block in dry), default=0)
+        dry = phases.join(streams, "stream").where(f"turn = try_mod(size DIV {block_rows}, parts)")
+        slots = dry.selectExpr(f"min(size DIV {block_rows} DIV parts * {period} + phase)").first()[0] or 0
     laps, rest = divmod(slots, max(period, 1))
-    needs = [laps * count * block_rows for count in parts]
-    for stream, _ in order[:rest]:
-        needs[stream] += block_rows
+    begun = dict(phases.where(f"phase < {rest}").groupBy("stream").count().collect()) if rest else {}
+    needs = [(laps * count + begun.get(stream, 0)) * block_rows for stream, count in enumerate(parts)]
 
     streams = _small_table(docs, stream=range(len(parts)), parts=parts, size=sizes, needed=needs)
-    phases = _small_table(docs, stream=[at for at, _ in order], turn=[at for _, at in order], phase=range(period))
     used = _rank_in_streams(rows, sizes).join(streams, "stream").where("rank < needed")
     used = derive(used, epoch="explode(sequence(0L, (needed - 1 - rank) DIV size))")
     used = derive(used, block=f"(epoch * size + rank) DIV {block_rows}", turn="try_mod(block, parts)")
