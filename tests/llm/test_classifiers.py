@@ -36,6 +36,15 @@ def test_the_prior_is_estimated_and_junk_is_learned_without_examples_of_it(good_
     assert np.mean((model.score(held_out).to_numpy() >= 0.3) == good) > 0.99
 
 
+def test_every_document_counts_as_unlabelled_however_few_examples_are_drawn(spark):
+    texts, _ = web_texts(random.Random(0), 2500, 0.8)
+    docs, statistics = documents(spark, texts.to_pylist()), text_statistics(texts)
+    model = fit_quality_model(docs, docs.where("doc_id < 200"), max_examples=200)
+    whole = fit_statistics(statistics[:200], statistics)
+    assert model.prior == pytest.approx(whole.prior, abs=1e-9)
+    assert model.weights == pytest.approx(whole.weights, abs=1e-6)
+
+
 @pytest.mark.parametrize(
     "query, label, accuracy", [(queries.quality_scores, "quality", 0.97), (queries.toxicity_scores, "toxic", 0.92)]
 )

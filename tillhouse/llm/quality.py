@@ -4,13 +4,18 @@ It learns from trusted documents and from unlabelled ones, of which an unknown s
 class prior, is estimated first (Garg et al., "Mixture Proportion Estimation and PU Learning", 2021). The loss on bad
 text is then the loss on unlabelled text less the prior times the loss on trusted text, and is kept from turning
 negative (Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator", 2017).
+
+Both need only means over the unlabelled documents, which are taken over the whole corpus. Each mean is a pass over the
+documents' statistics, and Newton's method keeps the passes few.
 """
 
 from __future__ import annotations
 
 import math
 import string
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,7 +25,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import GOLDEN, as_lists, expand, run_offsets
 from tillhouse.llm.texts import hash_words, map_texts, text_bytes
-from tillhouse.llm.training import draw_by_id, minimise, sigmoid
+from tillhouse.llm.training import draw_by_id, sigmoid
+from tillhouse.runtime import materialize, scratch_scope
+
+# Adds up some figures over a block of rows; and turns such a function into the figures' means over all rows.
+Sums = Callable[[np.ndarray], np.ndarray]
+Means = Callable[[Sums], np.ndarray]
 
 # Kinds of bytes whose shares describe a text. All other bytes, which are ASCII symbols and controls, form one more.
 _BYTE_KINDS = (
@@ -36,7 +46,10 @@ _BYTE_KINDS = (
     b"|<>{}\\",
 )
 _WEIGHT_DECAY = 1e-3
-_STEPS = 400
+_TOLERANCE = 1e-8
+_BLOCK_ROWS = 1024
+# Blocks' shares of a mean are added as whole multiples of this, so that their order cannot change the result.
+_UNIT = 2.0**-48
 
 
 def _byte_shares(texts: pa.Array) -> np.ndarray:
@@ -100,51 +113,116 @@ class QualityModel:
         return pa.array(sigmoid((inputs * self.weights).sum(axis=1)))
 
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
-    """The share of positives among the unlabelled rows, by best-bin estimation.
+def _loss_sums(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The logistic loss of taking `rows` for bad text, followed by its gradient and its flattened Hessian."""
+    logits = rows @ weights
+    chances = sigmoid(logits)
+    curvature = (rows.T * (chances * (1 - chances))) @ rows
+    return np.hstack([np.logaddexp(0, logits).sum(), chances @ rows, curvature.ravel()])
+
+
+def _decay(weights: np.ndarray) -> np.ndarray:
+    return _WEIGHT_DECAY * np.hstack([weights @ weights / 2, weights, np.eye(len(weights)).ravel()])
+
+
+def _newton_step(losses: np.ndarray, width: int) -> tuple[np.ndarray, float]:
+    """The step that minimises the larger of one or two losses' quadratic models, and the gain that they promise.
+
+    It is the Newton step of a blend of the two, found by bisection.
+    """
+    values, slopes, curvatures = losses[:, 0], losses[:, 1 : width + 1], losses[:, width + 1 :]
+    low, high = 0.0, 1.0
+    for _ in range(50):
+        share = (low + high) / 2
+        slope, curvature = ((1 - share) * of[0] + share * of[-1] for of in (slopes, curvatures))
+        step = -np.linalg.solve(curvature.reshape(width, width), slope)
+        after = values + slopes @ step + curvatures @ np.outer(step, step).ravel() / 2
+        low, high = (share, high) if after[-1] > after[0] else (low, share)
+    return step, values.max() - after.max()
+
+
+def _minimise_larger(losses_at: Callable[[np.ndarray], np.ndarray], width: int) -> np.ndarray:
+    """The weights at which the larger of one or two convex losses, each laid out as by `_loss_sums`, is least."""
+    weights = np.zeros(width)
+    losses = losses_at(weights)
+    step, gain = _newton_step(losses, width)
+    while gain > _TOLERANCE:
+        tried = losses_at(weights + step)
+        if tried[:, 0].max() <= losses[:, 0].max() - gain / 100:
+            weights, losses = weights + step, tried
+            step, gain = _newton_step(losses, width)
+        else:
+            step, gain = step / 2, gain / 2
+    return weights
+
+
+def estimate_prior(positive: np.ndarray, unlabelled: Means, count: int) -> float:
+    """The share of positives among the `count` unlabelled rows, by best-bin estimation.
 
     A classifier of trusted against unlabelled rows ranks them. Above a cut that lets no negative through, the
     unlabelled rows are rarer than the trusted ones by just the prior. The cut with the least upper bound is taken.
     """
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        pulls = sigmoid(unlabelled @ weights) @ unlabelled / len(unlabelled)
-        return pulls - sigmoid(-positive @ weights) @ positive / len(positive) + 10 * _WEIGHT_DECAY * weights
+    def losses(weights: np.ndarray) -> np.ndarray:
+        trusted = _loss_sums(-positive, weights) / len(positive)
+        return np.array([trusted + unlabelled(partial(_loss_sums, weights=weights)) + 10 * _decay(weights)])
+
+    def histogram(rows: np.ndarray) -> np.ndarray:
+        return np.bincount(np.searchsorted(cuts, (rows * weights).sum(axis=1), "right"), minlength=len(cuts) + 1)
 
-    weights = minimise(gradient, np.zeros(positive.shape[1]), _STEPS // 2, 0.05)
-    cuts = np.sort(positive @ weights)
+    weights = _minimise_larger(losses, positive.shape[1])
+    cuts = np.sort((positive * weights).sum(axis=1))
     trusted_above = 1 - np.searchsorted(cuts, cuts) / len(cuts)
-    unlabelled_above = 1 - np.searchsorted(np.sort(unlabelled @ weights), cuts) / len(unlabelled)
-    doubt = sum(math.sqrt(math.log(40) / (2 * len(rows))) for rows in (positive, unlabelled))
+    unlabelled_above = 1 - np.cumsum(unlabelled(histogram))[:-1]
+    doubt = sum(math.sqrt(math.log(40) / (2 * rows)) for rows in (len(positive), count))
     best = np.argmin((unlabelled_above + doubt) / trusted_above)
     return float(np.clip(unlabelled_above[best] / trusted_above[best], 0.01, 1.0))
 
 
-def fit_non_negative_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+def fit_non_negative_risk(positive: np.ndarray, unlabelled: Means, prior: float) -> np.ndarray:
     """Weights that minimise the non-negative PU risk under the logistic loss."""
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        trusted, other = positive @ weights, unlabelled @ weights
-        negative_risk = np.logaddexp(0, other).mean() - prior * np.logaddexp(0, trusted).mean()
-        slope = _WEIGHT_DECAY * weights - prior * sigmoid(-trusted) @ positive / len(positive)
-        if negative_risk > 0:
-            slope += sigmoid(other) @ unlabelled / len(unlabelled) - prior * sigmoid(trusted) @ positive / len(positive)
-        return slope
+    def losses(weights: np.ndarray) -> np.ndarray:
+        positive_risk = prior * _loss_sums(-positive, weights) / len(positive) + _decay(weights)
+        unlabelled_risk = unlabelled(partial(_loss_sums, weights=weights))
+        negative_risk = unlabelled_risk - prior * _loss_sums(positive, weights) / len(positive)
+        return np.array([positive_risk, positive_risk + negative_risk])
 
-    return minimise(gradient, np.zeros(positive.shape[1]), _STEPS, 0.1)
+    return _minimise_larger(losses, positive.shape[1])
 
 
-def fit_statistics(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None = None) -> QualityModel:
-    """The model for rows of `text_statistics`. With either kind missing it knows nothing, and scores all texts 0.5."""
-    if not len(positive) or not len(unlabelled):
+def _fit(positive: np.ndarray, statistics: Means, count: int, prior: float | None) -> QualityModel:
+    if not len(positive) or not count:
         width = positive.shape[1]
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(2 * width + 1), 0.5)
     centre, spread = positive.mean(axis=0), positive.std(axis=0) + 0.02
-    positive, unlabelled = (_departures(rows, centre, spread) for rows in (positive, unlabelled))
-    prior = estimate_prior(positive, unlabelled) if prior is None else prior
+
+    def unlabelled(sums: Sums) -> np.ndarray:
+        return statistics(lambda rows: sums(_departures(rows, centre, spread)))
+
+    positive = _departures(positive, centre, spread)
+    prior = estimate_prior(positive, unlabelled, count) if prior is None else prior
     return QualityModel(centre, spread, fit_non_negative_risk(positive, unlabelled, prior), prior)
 
 
+def fit_statistics(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None = None) -> QualityModel:
+    """The model for rows of `text_statistics`. With either kind missing it knows nothing, and scores all texts 0.5."""
+    return _fit(positive, lambda sums: sums(unlabelled) / len(unlabelled), len(unlabelled), prior)
+
+
+def _block_means(blocks: DataFrame, count: int, width: int, sums: Sums) -> np.ndarray:
+    """Means over the `count` rows of statistics in `blocks`. Only one row of figures per task is collected."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        each = (sums(block.values.to_numpy().reshape(-1, width)) for batch in batches for block in batch["block"])
+        total = sum(np.rint(figures / count / _UNIT).astype(np.int64) for figures in each)
+        if np.ndim(total):
+            yield pa.record_batch([pa.array([total.tobytes()])], ["total"])
+
+    totals = blocks.mapInArrow(add_up, "total binary").collect()
+    return sum(np.frombuffer(total, np.int64) for (total,) in totals) * _UNIT
+
+
 def fit_quality_model(
     docs: DataFrame,
     trusted: DataFrame,
@@ -156,25 +234,28 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the documents whose ids are in `trusted`, with all of `docs` as the unlabelled text.
 
-    At most `max_examples` documents of each kind are drawn, and only their statistics are collected. `prior` is the
-    share of good documents, if known. Null ids are never drawn, and repeated rows count once.
+    At most `max_examples` trusted documents are drawn, and only their statistics are collected. Every document counts
+    as unlabelled, with a null id too, and repeated rows count once. `prior` is the share of good documents, if known.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    ids = texts.select("id").dropna().distinct()
-    good = ids.join(trusted.select(F.col(id_column).alias("id")), "id", "left_semi")
-    kinds = [draw_by_id(of, max_examples).withColumn("is_trusted", F.lit(of is good)) for of in (good, ids)]
-    drawn = kinds[0].union(kinds[1]).groupBy("id").agg(F.collect_set("is_trusted").alias("kinds"))
+    good = texts.select("id").join(trusted.select(F.col(id_column).alias("id")), "id", "left_semi").distinct()
+    width = text_statistics(pa.array([""])).shape[1]
 
     def describe(part: pa.Array) -> pa.Array:
         statistics = text_statistics(part)
         return as_lists(np.arange(len(part) + 1) * statistics.shape[1], statistics.ravel())
 
-    described = texts.join(F.broadcast(drawn), "id").withColumn("row", map_texts(describe, "text", "array<double>"))
-    examples = described.select("id", F.explode("kinds").alias("is_trusted"), "row").groupBy("id", "is_trusted")
-    examples = examples.agg(F.max("row").alias("row")).toArrow().sort_by("id")
-    rows = examples["row"].combine_chunks().flatten().to_numpy().reshape(-1, text_statistics(pa.array([""])).shape[1])
-    is_trusted = examples["is_trusted"].to_numpy()
-    return fit_statistics(rows[is_trusted], rows[~is_trusted], prior)
+    row = map_texts(describe, "text", "array<double>").alias("row")
+    number = F.pmod(F.xxhash64("id", "row"), F.lit(texts.count() // _BLOCK_ROWS + 1))
+    block = F.flatten(F.sort_array(F.collect_set(F.struct("id", "row")))["row"]).alias("block")
+    with scratch_scope():
+        described = materialize(texts.select("id", row))
+        drawn = described.join(F.broadcast(draw_by_id(good, max_examples)), "id")
+        examples = drawn.groupBy("id").agg(F.max("row").alias("row")).toArrow().sort_by("id")
+        positive = examples["row"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+        blocks = materialize(described.groupBy(number).agg(block).select("block"))
+        count = (blocks.agg(F.sum(F.size("block"))).first()[0] or 0) // width
+        return _fit(positive, partial(_block_means, blocks, count, width), count, prior)
 
 
 def score_quality(
