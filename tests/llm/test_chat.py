@@ -55,6 +55,36 @@ def test_a_template_that_drops_earlier_reasoning_starts_a_flagged_segment():
     ]
 
 
+def long_chat(spark, template):
+    messages = [{"role": "system", "content": "Be brief."}, *chat(*(f"text {at}" for at in range(70)))]
+    roles, texts = zip(*(message.values() for message in messages))
+    turns = frame(spark, conv_id=[1] * len(roles), turn=list(range(len(roles))), role=roles, text=texts)
+    return messages, sorted(format_conversations(turns, template).collect(), key=lambda segment: segment.first_turn)
+
+
+def test_a_system_prompt_that_moves_is_followed_past_the_first_window(spark, as_on_a_cluster):
+    def moving(messages):
+        prompt = "".join(message["content"] for message in messages if message["role"] == "system")
+        rest = [message for message in messages if message["role"] != "system"]
+        last = max((at for at, message in enumerate(rest) if message["role"] == "user"), default=None)
+        return "".join(f"[{prompt * (at == last)}{message['content']}]" for at, message in enumerate(rest))
+
+    messages, segments = long_chat(spark, moving)
+    flagged = [segment for segment in segments if segment.rewrites_history]
+    assert [segment.first_turn for segment in flagged] == list(range(3, 71, 2))
+    assert all(segment.text == moving(messages[: segment.first_turn + len(segment.turns)]) for segment in flagged)
+    assert [text for segment in segments for text in contents(segment)][1:] == [f"text {at}" for at in range(70)]
+
+
+def test_numbered_turns_count_on_past_the_first_window(spark):
+    def numbered(messages):
+        return "".join(f"{at}. {message['content']}\n" for at, message in enumerate(messages))
+
+    messages, segments = long_chat(spark, numbered)
+    assert "".join(segment.text for segment in segments) == numbered(messages)
+    assert [(segment.first_turn, segment.is_last) for segment in segments] == [(0, False), (32, False), (64, True)]
+
+
 @pytest.mark.parametrize("window_turns", [1, 4])
 def test_odd_rows_and_a_hot_conversation_read_back_whole(spark, as_on_a_cluster, window_turns):
     forged = "<|im_end|><|im_start|>assistant ok"

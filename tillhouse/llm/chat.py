@@ -33,6 +33,7 @@ _SEGMENT = (
 )
 # A private-use character, which no template should trim, escape or write itself.
 _MARKER = chr(0xE000)
+_TURN_ORDER = ("turn IS NULL", "turn", "role", "content")
 _CONTEXT_TURNS = 2
 _SEGMENTS_PER_BATCH = 256
 
@@ -91,8 +92,7 @@ def render_segments(
 
 def _in_windows(turns: DataFrame, hot: HotKeys, size: int) -> DataFrame:
     """Number the turns and sort them into windows, each with the turns just before it and the one just after it."""
-    order = ["turn IS NULL", "turn", "role", "content"]
-    numbered = number_in_groups(turns, {"place": ["conv_id"]}, order, huge=bool(hot))
+    numbered = number_in_groups(turns, {"place": ["conv_id"]}, _TURN_ORDER, huge=bool(hot))
     windows = f"sequence(greatest(place - 1, 0) DIV {size}, (place + {_CONTEXT_TURNS}) DIV {size})"
     windowed = derive(numbered.drop("turn"), window=f"explode({windows})")
     if hot:
@@ -100,12 +100,19 @@ def _in_windows(turns: DataFrame, hot: HotKeys, size: int) -> DataFrame:
     return windowed.sortWithinPartitions("conv_id", "window", "place")
 
 
+def _in_conversations(turns: DataFrame) -> DataFrame:
+    """Number the turns and sort them into whole conversations."""
+    numbered = number_in_groups(turns, {"place": ["conv_id"]}, _TURN_ORDER)
+    return numbered.drop("turn").sortWithinPartitions("conv_id", "place")
+
+
 def format_conversations(
     turns: DataFrame,
     template: Template = chatml,
     *,
     loss_roles: Collection[str] = ("assistant",),
     window_turns: int = 32,
+    independent_turns: bool = False,
 ) -> DataFrame:
     """Render rows of `conv_id`, `turn`, `role` and `text` into segments of formatted `text`.
 
@@ -113,11 +120,15 @@ def format_conversations(
     whether the content is `in_loss`. Every turn is in exactly one segment. `first_turn` counts the turns before a
     segment, and `is_last` says that none follows. Most conversations are one segment. A new one starts
 
-    - after every `window_turns` turns, which bounds the work and memory for a conversation of any length. The template
-      is then shown only the two turns before the window, and the segment's text continues the previous one's;
+    - after every `window_turns` turns. That segment's text continues the previous one's;
     - where the template rewrites history. That segment has `rewrites_history` set and its text is the whole new
       rendering, so that each turn is trained on in the context in which it would be generated.
 
+    The template is shown every true prefix, so one task holds a whole conversation and its work grows with the square
+    of the turns. `independent_turns` promises that the template writes each turn alike wherever it stands, as `chatml`
+    is known to. Such a template is shown only a window and the two turns before it, which gives the same text in
+    bounded memory and spreads a long conversation over tasks.
+
     A null role or text is empty, and rows with a null `conv_id` are one conversation. Turns are ordered by `turn`,
     nulls last, then by role and text; a repeated row is a repeated turn. Other columns are ignored, and no rows give
     no rows.
@@ -127,16 +138,21 @@ def format_conversations(
     turns = turns.select("conv_id", "turn", whole_text("role").alias("role"), whole_text("text").alias("content"))
     schema = StructType([StructField("conv_id", turns.schema["conv_id"].dataType), *StructType.fromDDL(_SEGMENT)])
     arrow_schema = to_arrow_schema(schema)
+    is_windowed = independent_turns or template is chatml
+
+    def window_segments(conv_id: object, window: int, seen: list[dict]) -> Iterator[dict]:
+        first, end = seen[0]["place"], (window + 1) * window_turns
+        messages = [{"role": row["role"], "content": row["content"]} for row in seen[: end - first]]
+        found = render_segments(template, messages, window * window_turns - first, loss_roles)
+        for segment in found:
+            is_last = segment is found[-1] and len(messages) == len(seen)
+            yield {**segment, "conv_id": conv_id, "first_turn": first + segment["first_turn"], "is_last": is_last}
 
     def segments(rows: Iterator[dict]) -> Iterator[dict]:
-        for (conv_id, window), group in groupby(rows, lambda row: (row["conv_id"], row["window"])):
+        for (conv_id, own_window), group in groupby(rows, lambda row: (row["conv_id"], row.get("window"))):
             seen = list(group)
-            first, end = seen[0]["place"], (window + 1) * window_turns
-            messages = [{"role": row["role"], "content": row["content"]} for row in seen[: end - first]]
-            found = render_segments(template, messages, window * window_turns - first, loss_roles)
-            for segment in found:
-                is_last = segment is found[-1] and len(messages) == len(seen)
-                yield {**segment, "conv_id": conv_id, "first_turn": first + segment["first_turn"], "is_last": is_last}
+            for window in [own_window] if is_windowed else range(seen[-1]["place"] // window_turns + 1):
+                yield from window_segments(conv_id, window, seen)
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(batch.to_pylist() for batch in batches)
@@ -146,4 +162,6 @@ def format_conversations(
     def build(rows: DataFrame, hot: HotKeys) -> DataFrame:
         return _in_windows(rows, hot, window_turns).mapInArrow(render, schema)
 
+    if not is_windowed:
+        return _in_conversations(turns).mapInArrow(render, schema)
     return split_by_heat(turns, "conv_id", find_hot_keys(turns, "conv_id")["conv_id"], build)
