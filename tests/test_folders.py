@@ -142,3 +142,21 @@ def test_a_file_with_more_rows_than_one_number_holds_runs_into_no_other(spark, s
         stage_new_files(store, file_table(spark, contents))
     rows = dict(tuples(store.read(tables.RAW_PRODUCTS), "_ord", "product_id"))
     assert "".join(rows.values()) == "a" * 10 + "b" * 10 + "c" * 10
+
+
+def test_small_files_are_passed_on_before_thousands_of_them_pile_up(monkeypatch):
+    decode = Mock(wraps=formats.decode_csv)
+    monkeypatch.setattr(formats, "decode_csv", decode)
+    files = pa.RecordBatch.from_pylist([IN_A_CELL | {"format": "csv", "content": b"a\n1\n"}] * 3000)
+    batches = decoding._decode_batches(iter([files]), False, 2000, ["file_path", "records"])
+    first = next(batches)
+    assert decode.call_count < 300
+    assert len(first) + sum(map(len, batches)) == 3000
+
+
+def test_only_files_that_need_sniffing_pass_through_spark(spark, tmp_path):
+    contents = {f"business/{n}.json": b"[]" for n in range(5000)} | {"business/a.csv": b"a\n"}
+    folder = DropFolder(spark, write_folder(tmp_path / "drop", contents))
+    listed = folder.list()
+    assert tuples(listed) == sorted((path, len(content)) for path, content in contents.items())
+    assert tuples(folder.fetch(listed).where("content IS NOT NULL"), "file_path") == [("business/a.csv",)]

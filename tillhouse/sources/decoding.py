@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillhouse.functions.literals import Sql, first_case, is_in
 from tillhouse.operators.projection import derive, project
 from tillhouse.sources import formats
-from tillhouse.sources.opening import RESOURCE_ERRORS, describe, open_file
+from tillhouse.sources.opening import RESOURCE_ERRORS, describe, each_row, open_file
 from tillhouse.sources.sniffing import delimiter_of, header_line
 
 # The decoders travel with each task, so executors need no installed copy of this package.
@@ -63,6 +63,8 @@ _CHUNK_SCHEMA = pa.schema(
     }
 )
 _BATCH_BYTES = 8 << 20
+# A waiting chunk takes many kilobytes however few its records, so their number is bounded too.
+_BATCH_CHUNKS = 256
 _FOLDER_COLUMNS = {"part_no": "0L", "error": "string(NULL)", "folder": "string(NULL)"}
 
 
@@ -116,23 +118,31 @@ def _chunks(file: dict, sheet: formats.Sheet, size: int, before: int = 0, total:
     return chunks
 
 
+def _opened(file: dict) -> BinaryIO | pa.NativeFile:
+    if file["folder"] is None:
+        return pa.BufferReader(file["content"])
+    files, base = FileSystem.from_uri(file["folder"])
+    return open_file(files, f"{base}/{file['file_path']}")
+
+
+def _content(file: dict) -> bytes:
+    if file["folder"] is None:
+        return file["content"]
+    with _opened(file) as source:
+        return source.read()
+
+
 def _parquet_chunks(file: dict, size: int) -> Iterable[pa.Table]:
     """A file of many sheets is read twice: to the end to know that it is sound, and then as its chunks are taken."""
 
-    def opened() -> BinaryIO | pa.NativeFile:
-        if file["folder"] is None:
-            return pa.BufferReader(file["content"])
-        files, base = FileSystem.from_uri(file["folder"])
-        return open_file(files, f"{base}/{file['file_path']}")
-
     def read_again() -> Iterator[pa.Table]:
         before = 0
-        with opened() as source:
+        with _opened(file) as source:
             for sheet in formats.parquet_sheets(source):
                 yield from _chunks(file, sheet, size, before, total)
                 before += len(sheet.records)
 
-    with opened() as source:
+    with _opened(file) as source:
         sheets = formats.parquet_sheets(source)
         first = next(sheets)
         total = len(first.records) + sum(len(sheet.records) for sheet in sheets)
@@ -147,7 +157,7 @@ def _decode_file(file: dict, trusted: bool, chunk_rows: int) -> Iterable[pa.Tabl
     try:
         if file["format"] == "parquet":
             return _parquet_chunks(file, chunk_rows)
-        sheet = _decode(file["format"], file["content"], file["delimiter"], trusted)
+        sheet = _decode(file["format"], _content(file), file["delimiter"], trusted)
         return _chunks(file, sheet, chunk_rows) if sheet else [_no_records(file, SKIPPED, "there is no table")]
     except RESOURCE_ERRORS:
         raise
@@ -160,15 +170,15 @@ def _decode_batches(
     batches: Iterator[pa.RecordBatch], trusted: bool, chunk_rows: int, columns: list[str]
 ) -> Iterator[pa.RecordBatch]:
     pending, pending_bytes = [], 0
-    decoded = (_decode_file(file, trusted, chunk_rows) for batch in batches for file in batch.to_pylist())
+    decoded = (_decode_file(file, trusted, chunk_rows) for file in each_row(batches))
     for chunk in (chunk for chunks in decoded for chunk in islice(chunks, None if "records" in columns else 1)):
         pending.append(chunk.select(columns))
         pending_bytes += pending[-1].get_total_buffer_size()
-        if pending_bytes >= _BATCH_BYTES:
-            yield from pa.concat_tables(pending).combine_chunks().to_batches(256)
+        if pending_bytes >= _BATCH_BYTES or len(pending) == _BATCH_CHUNKS:
+            yield from pa.concat_tables(pending).combine_chunks().to_batches()
             pending, pending_bytes = [], 0
     if pending:
-        yield from pa.concat_tables(pending).combine_chunks().to_batches(256)
+        yield from pa.concat_tables(pending).combine_chunks().to_batches()
 
 
 def spread_over_cores(scan: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -11,17 +12,19 @@ from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.folders import Folder
-from tillhouse.functions.literals import Sql, is_in, literal
+from tillhouse.functions.literals import Sql, literal
 from tillhouse.operators.joins import stack
 from tillhouse.operators.projection import aggregate, derive, project
 from tillhouse.runtime import materialize
-from tillhouse.sources.decoding import EXTENSION, EXTENSIONS
+from tillhouse.sources.decoding import EXTENSION
 from tillhouse.sources.line_scanning import headed_files
+from tillhouse.sources.opening import files_in
 from tillhouse.sources.routing import DEPARTMENTS
 from tillhouse.sources.scanning import scannable_files
 from tillhouse.sources.splitting import Opener, read_in_parts, read_whole
 
 _TASK_BYTES = 128 << 20
+_LISTED_AT_ONCE = 4096
 # Parquet can be this many times larger as text.
 _PARQUET_EXPANSION = 64
 
@@ -53,9 +56,9 @@ class DropFolder:
             files, base = FileSystem.from_uri(uri)
             present = {entry.base_name for entry in files.get_file_info(FileSelector(base)) if not entry.is_file}
             for department in present.intersection(name for batch in batches for name in batch[0].to_pylist()):
-                found = [entry for entry in files.get_file_info(FileSelector(f"{base}/{department}")) if entry.is_file]
-                paths = pa.array([f"{department}/{entry.base_name}" for entry in found], pa.string())
-                yield pa.record_batch({"file_path": paths, "size": pa.array([e.size for e in found], pa.int64())})
+                for found in batched(files_in(files, f"{base}/{department}"), _LISTED_AT_ONCE):
+                    names, sizes = zip(*found)
+                    yield pa.record_batch({"file_path": [f"{department}/{name}" for name in names], "size": sizes})
 
         departments = self.spark.createDataFrame(pa.table({"department": DEPARTMENTS}))
         return materialize(departments.mapInArrow(list_folders, "file_path string, size bigint"))
@@ -74,9 +77,9 @@ class DropFolder:
     def fetch(self, listed: DataFrame) -> DataFrame:
         """The `content` of listed files or the `error` of opening them, with a `part_no` if any had to be split.
 
-        Unsupported files are not opened. Nor are Parquet files: their decoder reads them piecemeal from their `folder`.
+        Only CSV files are opened, for Spark to sniff. The decoders read all others from their `folder`, one at a time.
         """
-        fetched = is_in(EXTENSION, (end for kind, ends in EXTENSIONS.items() if kind != "parquet" for end in ends))
+        fetched = f"({EXTENSION} = 'csv')"
         is_large = self._is_large_csv
         opener, any_large = self._survey(listed, is_large)
         unopened = project(listed.where(f"NOT {fetched}"), "file_path", folder=literal(opener.uri))

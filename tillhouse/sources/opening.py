@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import io
+import os
 import sys
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_ROWS_AT_ONCE = 16
+
 
 class StorageFault(Exception):
     """The storage did not deliver a file's bytes, which says nothing about the file."""
@@ -42,6 +47,25 @@ def open_file(files: FileSystem, path: str) -> BinaryIO:
         raise StorageFault(str(error)) from error
 
 
+def files_in(files: FileSystem, folder: str) -> Iterator[tuple[str, int]]:
+    """The name and size of each file in a folder. Arrow lists a folder all at once; a local one need not be."""
+    if not isinstance(files, LocalFileSystem):
+        yield from ((each.base_name, each.size) for each in files.get_file_info(FileSelector(folder)) if each.is_file)
+        return
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            with suppress(FileNotFoundError):
+                if entry.is_file():
+                    yield entry.name, entry.stat().st_size
+
+
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows as dicts, made a few at a time, as each may hold a whole file."""
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_AT_ONCE):
+            yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
+
+
 def describe(error: Exception) -> str:
     """An error as the valid text that a load summary holds."""
     return f"{type(error).__name__}: {str(error).encode(errors='replace').decode()}"

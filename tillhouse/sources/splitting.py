@@ -26,7 +26,7 @@ from tillhouse.operators.projection import derive, project
 from tillhouse.runtime import materialize
 from tillhouse.sources.decoding import FAILED
 from tillhouse.sources.formats import csv_field
-from tillhouse.sources.opening import UNOPENABLE, describe, open_file
+from tillhouse.sources.opening import UNOPENABLE, describe, each_row, open_file
 from tillhouse.sources.sniffing import delimiter_of, header_line
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -58,7 +58,7 @@ class Opener:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             files, base = FileSystem.from_uri(uri)
-            for row in (row for batch in batches for row in batch.to_pylist()):
+            for row in each_row(batches):
                 path = row.pop("file_path")
                 for values in results(files, f"{base}/{path}", row):
                     yield pa.RecordBatch.from_pylist([{"file_path": path, **row, **values}], arrow_schema)
