@@ -1,8 +1,11 @@
 """Staging from a folder loses no sound file and stops for no bad one. Damaged files are made up for the tests."""
 
+import pickle
+import tracemalloc
 from datetime import date, datetime
 from unittest.mock import Mock
 
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -160,3 +163,44 @@ def test_only_files_that_need_sniffing_pass_through_spark(spark, tmp_path):
     listed = folder.list()
     assert tuples(listed) == sorted((path, len(content)) for path, content in contents.items())
     assert tuples(folder.fetch(listed).where("content IS NOT NULL"), "file_path") == [("business/a.csv",)]
+
+
+def decoded_frame(data):
+    return decoding._decode_file(IN_A_CELL | {"format": "pickle", "content": pickle.dumps(data)}, True, 2000)
+
+
+@pytest.mark.parametrize("first_label", [0, 7])
+def test_a_long_frame_gives_the_same_text_in_runs_as_whole(first_label):
+    texts, moments = ["nan", None, " é "], [datetime(1, 1, 1, 1, 2, 3, 4000), None, datetime(2024, 3, 9)]
+    columns = {
+        "object": pd.Series(["a", 2.5, None]),
+        "arrow": pd.Series(texts, dtype=pd.ArrowDtype(pa.string())),
+        "string": pd.Series(texts, dtype="string"),
+        "category": pd.Series(texts, dtype="category"),
+        "micros": pd.Series(moments, dtype="datetime64[us]"),
+        "nanos": pd.Series([pd.Timestamp(-1), pd.NaT, pd.Timestamp(1999)]),
+        "float": pd.Series([0.1, None, 2e23], dtype="float32"),
+        "whole": pd.Series([2**62, -1, 0]),
+        "flag": pd.Series([True, False, True]),
+    }
+    data = pd.DataFrame(columns).take([0, 1, 2] * 3000)
+    data = pd.concat([data, data]).set_axis(range(first_label, first_label + 18_000))
+    whole = formats.decode_pickle(pickle.dumps(data))
+    chunks = pa.concat_tables(decoded_frame(data))
+    assert chunks.equals(pa.concat_tables(decoding._chunks(IN_A_CELL, whole, 2000)))
+
+
+def test_a_long_frame_is_never_held_as_python_cells():
+    data = pd.DataFrame({"a": range(200_000), "at": datetime(2024, 3, 9)}, index=range(5, 200_005))
+    tracemalloc.start()
+    try:
+        rows = sum(len(chunk["records"][0]) for chunk in decoded_frame(data))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == len(data) and peak < 20 << 20
+
+
+def test_a_bad_cell_at_the_end_of_a_long_frame_fails_the_whole_file():
+    (chunk,) = decoded_frame(pd.DataFrame({"a": [*map(str, range(20_000)), "\ud800"]}))
+    assert (chunk["status"][0].as_py(), chunk["row_count"][0].as_py()) == ("failed", 0)

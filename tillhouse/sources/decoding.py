@@ -6,8 +6,9 @@ outcome. Every file gives at least one, with `first_row` 0, so failures are data
 
 from __future__ import annotations
 
+import pickle
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
@@ -65,6 +66,7 @@ _CHUNK_SCHEMA = pa.schema(
 _BATCH_BYTES = 8 << 20
 # A waiting chunk takes many kilobytes however few its records, so their number is bounded too.
 _BATCH_CHUNKS = 256
+_LONG_PICKLE_BYTES = 1 << 16
 _FOLDER_COLUMNS = {"part_no": "0L", "error": "string(NULL)", "folder": "string(NULL)"}
 
 
@@ -132,20 +134,23 @@ def _content(file: dict) -> bytes:
         return source.read()
 
 
-def _parquet_chunks(file: dict, size: int) -> Iterable[pa.Table]:
+def _parquet_sheets(file: dict) -> Iterator[formats.Sheet]:
+    with _opened(file) as source:
+        yield from formats.parquet_sheets(source)
+
+
+def _chunks_in_runs(file: dict, read: Callable[[], Iterator[formats.Sheet]], size: int) -> Iterable[pa.Table]:
     """A file of many sheets is read twice: to the end to know that it is sound, and then as its chunks are taken."""
 
     def read_again() -> Iterator[pa.Table]:
         before = 0
-        with _opened(file) as source:
-            for sheet in formats.parquet_sheets(source):
-                yield from _chunks(file, sheet, size, before, total)
-                before += len(sheet.records)
+        for sheet in read():
+            yield from _chunks(file, sheet, size, before, total)
+            before += len(sheet.records)
 
-    with _opened(file) as source:
-        sheets = formats.parquet_sheets(source)
-        first = next(sheets)
-        total = len(first.records) + sum(len(sheet.records) for sheet in sheets)
+    sheets = read()
+    first = next(sheets)
+    total = len(first.records) + sum(len(sheet.records) for sheet in sheets)
     return _chunks(file, first, size) if total == len(first.records) else read_again()
 
 
@@ -156,8 +161,11 @@ def _decode_file(file: dict, trusted: bool, chunk_rows: int) -> Iterable[pa.Tabl
         return [_no_records(file, FAILED, file["error"])]
     try:
         if file["format"] == "parquet":
-            return _parquet_chunks(file, chunk_rows)
-        sheet = _decode(file["format"], _content(file), file["delimiter"], trusted)
+            return _chunks_in_runs(file, partial(_parquet_sheets, file), chunk_rows)
+        content = _content(file)
+        if file["format"] == "pickle" and trusted and len(content) > _LONG_PICKLE_BYTES:
+            return _chunks_in_runs(file, partial(formats.pickled_sheets, pickle.loads(content)), chunk_rows)
+        sheet = _decode(file["format"], content, file["delimiter"], trusted)
         return _chunks(file, sheet, chunk_rows) if sheet else [_no_records(file, SKIPPED, "there is no table")]
     except RESOURCE_ERRORS:
         raise
