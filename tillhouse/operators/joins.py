@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.literals import literal
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.projection import aggregate, derive, project
-from tillhouse.operators.skew import HotKeys, is_hot, salt_count
+from tillhouse.operators.skew import HotKeys, is_hot, salt_count, spread
 
 _MAX_BROADCAST_KEYS = 500_000
 
@@ -22,19 +22,22 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, side: DataFrame, key: str, how: str, hot: HotKeys, spread_by: str
+    rows: DataFrame, side: DataFrame, key: str, how: str, hot: HotKeys, spread_by: str, tasks: int = 1
 ) -> DataFrame:
     """Join many rows to a side that has few rows per key, spreading each hot key over many tasks.
 
     `how` is inner, left, left_semi or left_anti. The salt is a hash of `spread_by`, a column that varies
     within a key, so a retried task sends every row to the same place. Only hot side rows are copied.
+
+    A shuffled join runs in at least `tasks` tasks. That is asked of the side, whose partitioning the rows
+    then follow, so that they stay unshuffled if the side is broadcast.
     """
     if not hot:
-        return rows.join(side, key, how)
+        return rows.join(spread(side, tasks, key), key, how)
     ways = f"if({is_hot(key, hot)}, {salt_count(rows.sparkSession)}, 1)"
     salted = derive(rows, _salt=f"pmod(hash({spread_by}), {ways})")
     copies = derive(side, _salt=f"explode(sequence(0, {ways} - 1))")
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    return salted.join(spread(copies, tasks, key, "_salt"), [key, "_salt"], how).drop("_salt")
 
 
 def attach_first_matches(rows: DataFrame, key: str, *sides: DataFrame) -> DataFrame:

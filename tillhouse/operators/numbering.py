@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.literals import Sql, literals
 from tillhouse.operators.projection import aggregate, derive, project
-from tillhouse.operators.skew import salt_count
+from tillhouse.operators.skew import fixed_width, salt_count
 from tillhouse.runtime import materialize
 
 # `monotonically_increasing_id` keeps a row's position in its lower 33 bits and its partition above them.
@@ -18,17 +18,19 @@ _POSITION_BITS = 33
 
 
 def number_rows(
-    rows: DataFrame, name: str, order_by: Sequence[Sql] = (), *, start: int = 1, skip: Sql | None = None
+    rows: DataFrame, name: str, order_by: Sequence[Sql] = (), *, start: int = 1, skip: Sql | None = None, tasks: int = 1
 ) -> DataFrame:
     """Number all rows from `start` without gaps, in ascending `order_by` or else in any order.
 
     Each partition numbers its own rows and is then shifted by the size of those before it; only one count
     per partition is collected. The rows are written out in between, so no retry can renumber them. Rows
-    for which `skip` is true get null and use up no number. Without `order_by` nothing is shuffled.
+    for which `skip` is true get null and use up no number. Without `order_by` nothing is shuffled; with it,
+    the rows are sorted in at least `tasks` ranges.
     """
     order = [F.expr(term) for term in order_by]
     if order:
-        rows = rows.repartitionByRange(*order)
+        width = fixed_width(rows.sparkSession, tasks)
+        rows = rows.repartitionByRange(width, *order) if width else rows.repartitionByRange(*order)
     if skip:
         order.insert(0, F.expr(skip))
     if order:
@@ -45,7 +47,7 @@ def number_rows(
 
 
 def number_in_groups(
-    rows: DataFrame, levels: Mapping[str, Sequence[str]], order_by: Sequence[Sql], *, huge: bool = False
+    rows: DataFrame, levels: Mapping[str, Sequence[str]], order_by: Sequence[Sql], *, huge: bool = False, tasks: int = 1
 ) -> DataFrame:
     """Number rows from 0 within groups, at one or more nested levels.
 
@@ -54,7 +56,8 @@ def number_in_groups(
 
     Ordinarily the rows are partitioned by the first grouping column, which later steps on that key reuse.
     That puts each key in one task. With `huge`, meant for the rows of a few hot keys, they are instead
-    sorted across the cluster, and a row's number is its distance from its group's first row.
+    sorted across the cluster, and a row's number is its distance from its group's first row. Either way the
+    work is cut into at least `tasks` partitions.
     """
     finest = max(levels.values(), key=len)
     if not huge:
@@ -63,10 +66,11 @@ def number_in_groups(
             for name, keys in levels.items()
         }
         numbers = {name: f"row_number() OVER ({window}) - 1" for name, window in windows.items()}
-        return derive(rows.repartition(finest[0]), **numbers)
+        width = fixed_width(rows.sparkSession, tasks)
+        return derive(rows.repartition(width, finest[0]) if width else rows.repartition(finest[0]), **numbers)
 
     salts = salt_count(rows.sparkSession)
-    numbered = placed = number_rows(rows, "_place", [*finest, *order_by])
+    numbered = placed = number_rows(rows, "_place", [*finest, *order_by], tasks=tasks)
     for name, keys in levels.items():
         group = f"struct({', '.join(keys)})"
         spans = aggregate(derive(placed, _group=group), "_group", _first="min(_place)", _last="max(_place)")

@@ -1,4 +1,4 @@
-"""Finding keys that hold too many rows for one task, so that joins and windows can spread them.
+"""Keeping tasks small: shuffles as wide as their rows call for, and finding keys with too many rows for one task.
 
 Hot keys only steer how work is divided. Every operator that takes them returns the same rows whether the
 list is complete, empty or wrong.
@@ -7,6 +7,7 @@ list is complete, empty or wrong.
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,10 @@ NO_HOT_KEYS: HotKeys = frozenset()
 
 HOT_ROWS_SETTING = "spark.tillhouse.hotKeyRows"
 _DEFAULT_HOT_ROWS = 50_000
+TASK_ROWS_SETTING = "spark.tillhouse.taskRows"
+_DEFAULT_TASK_ROWS = 500_000
 _SIGHTINGS = 100
+_MAX_HOT_KEYS = 4096
 _MAX_SALTS = 4096
 
 
@@ -27,6 +31,31 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
+
+
+def task_count(spark: SparkSession, rows: int) -> int:
+    """How many tasks it takes to sort so many rows, at `spark.tillhouse.taskRows` each."""
+    return max(1, ceil(rows / task_rows(spark)))
+
+
+def fixed_width(spark: SparkSession, tasks: int) -> int | None:
+    """The partitions for work of so many `tasks`; None if Spark makes at least as many by itself.
+
+    Spark only merges partitions, and by compressed size, which is a small part of what their sorts hold. The count
+    is never below the session's, as a join would shuffle fewer partitions again.
+    """
+    width = shuffle_width(spark)
+    return max(tasks, width) if tasks > min(width, spark.sparkContext.defaultParallelism) else None
+
+
+def spread(rows: DataFrame, tasks: int, *keys: Sql) -> DataFrame:
+    """Partition by `keys` for work of so many `tasks`, unless Spark's own partitioning will do."""
+    width = fixed_width(rows.sparkSession, tasks)
+    return rows.repartition(width, *map(F.expr, keys)) if width else rows
+
+
 def salt_count(spark: SparkSession) -> int:
     """Over how many salts a hot key is spread: enough to reach nearly every shuffle partition."""
     return min(4 * shuffle_width(spark), _MAX_SALTS)
@@ -35,8 +64,8 @@ def salt_count(spark: SparkSession) -> int:
 def find_hot_keys(rows: DataFrame, *columns: str, **derived: Sql) -> dict[str, HotKeys]:
     """For each column, plain or derived, the values with more rows than an average shuffle partition.
 
-    A value also needs `spark.tillhouse.hotKeyRows` rows to count. There are thus never more hot values per
-    column than shuffle partitions. Frequencies are estimated the way a range partitioner finds its bounds,
+    A value also needs `spark.tillhouse.hotKeyRows` rows to count, but no more than `spark.tillhouse.taskRows`
+    however large partitions are. Frequencies are estimated the way a range partitioner finds its bounds,
     from a thin random slice, so `rows` should be cheap to scan: a stored table or a projection of one.
     """
     spark = rows.sparkSession
@@ -52,9 +81,9 @@ def find_hot_keys(rows: DataFrame, *columns: str, **derived: Sql) -> dict[str, H
         .agg(F.expr("count(*) AS seen"))
         .where(f"place IS NOT NULL AND seen >= {floor * fraction}")
         .orderBy(F.desc("seen"))
-        .take((width + 1) * len(keys))
+        .take((max(width, _MAX_HOT_KEYS) + 1) * len(keys))
     )
-    share = max((row.seen for row in sightings), default=0) / width
+    share = min(max((row.seen for row in sightings), default=0) / width, task_rows(spark) * fraction)
     hot = [row for row in sightings if row.hash is not None and row.seen > share]
     return {name: frozenset(row.hash for row in hot if row.place == at) for at, name in enumerate(keys)}
 

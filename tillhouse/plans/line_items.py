@@ -7,6 +7,8 @@ one row, so a line's amount is right either way.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import numbers
@@ -17,7 +19,8 @@ from tillhouse.operators.joins import flag_known, salted_join, stack
 from tillhouse.operators.numbering import number_in_groups
 from tillhouse.operators.pairing import SIDE, pair_sides, stack_sides
 from tillhouse.operators.projection import aggregate, derive, derive_once, project
-from tillhouse.operators.skew import HotKeys, find_hot_keys, split_by_heat
+from tillhouse.operators.skew import HotKeys, find_hot_keys, is_hot, split_by_heat, spread, task_count
+from tillhouse.runtime import materialize
 from tillhouse.tables import CORE_LINE_ITEMS, RAW_LINE_PRICES, RAW_LINE_PRODUCTS, TableSource
 
 
@@ -48,6 +51,32 @@ def _check_lines(lines: DataFrame, *references: Violation) -> DataFrame:
     return check(named, CORE_LINE_ITEMS, *overflows, *references)
 
 
+def _pair_by_heat(
+    sides: DataFrame,
+    orders: DataFrame,
+    hot: HotKeys,
+    tasks: int,
+    pair: Callable[[DataFrame, DataFrame, HotKeys, int], DataFrame],
+) -> DataFrame:
+    """Call `pair` for the ordinary orders and for the hot ones, each with its sides, orders, hot keys and tasks.
+
+    The hot orders' rows are set aside first, as sorting them across the cluster reads them twice.
+    """
+
+    def build(rows: DataFrame, hot_here: HotKeys) -> DataFrame:
+        if not hot_here:
+            return pair(rows, orders, hot_here, tasks)
+        rows, hot_orders = materialize(rows), orders.where(is_hot("order_id", hot_here))
+        return pair(rows, hot_orders, hot_here, task_count(rows.sparkSession, rows.count()))
+
+    return split_by_heat(sides, "order_id", hot, build)
+
+
+def _pairing_tasks(staging: TableSource) -> int:
+    sides = stack(map(staging.read, (RAW_LINE_PRICES, RAW_LINE_PRODUCTS)))
+    return task_count(sides.sparkSession, sides.count())
+
+
 def batch_line_items(
     staging: TableSource, orders: DataFrame, products: DataFrame, hot: dict[str, HotKeys]
 ) -> DataFrame:
@@ -87,18 +116,21 @@ def weekly_line_items(staging: TableSource, order_ids: DataFrame, hot: HotKeys)
     goods = project(staging.read(RAW_LINE_PRODUCTS), *lineage, sort_text="product_id")
     levels = {"item_no": ["order_id", SIDE], "rank": ["order_id", SIDE, "written_id"]}
     ranking = ["_ingested_at", "lacks_text", "sort_text", "_ord"]
+    slot = ["order_id", "written_id", "rank"]
 
-    def pair(sides: DataFrame, hot_here: HotKeys) -> DataFrame:
+    def pair(sides: DataFrame, ids: DataFrame, hot_here: HotKeys, tasks: int) -> DataFrame:
         # Spellings are compared after the join, so that it is keyed on `order_id` alone and the windows reuse
         # its shuffle. As a left join, it can broadcast a small batch's ids but never the lines.
-        joined = salted_join(sides, order_ids, "order_id", "left", hot_here, "_ord")
+        joined = salted_join(sides, ids, "order_id", "left", hot_here, "_ord", tasks)
         wanted = derive_once(joined, is_wanted="written_id = staged_id").where("is_wanted")
-        numbered = number_in_groups(wanted.drop("staged_id", "is_wanted"), levels, ranking, huge=bool(hot_here))
-        return pair_sides(numbered, ["order_id", "written_id", "rank"], product_id="sort_text")
+        wanted = wanted.drop("staged_id", "is_wanted")
+        numbered = number_in_groups(wanted, levels, ranking, huge=bool(hot_here), tasks=tasks)
+        return pair_sides(spread(numbered, tasks, *slot) if hot_here else numbered, slot, product_id="sort_text")
 
     sides = derive(stack_sides(prices, goods), lacks_text="sort_text IS NULL")
     product_id = null_tokens(trim("product_id"), "nan", "None", "none", "")
-    paired = derive_once(split_by_heat(sides, "order_id", hot, pair), price="sort_text", product_id=product_id)
+    lines = _pair_by_heat(sides, order_ids, hot, _pairing_tasks(staging), pair)
+    paired = derive_once(lines, price="sort_text", product_id=product_id)
     return _check_lines(read_amounts(paired, numbers.lenient_quantity("quantity")).where("is_priced"))
 
 
