@@ -1,14 +1,19 @@
 """More order lines make more tasks, not larger ones, and the same results."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, records, settings, small_shop, tuples
 from tillhouse import CoreView, Rules, tables
+from tillhouse.jobs.star import load_sales_facts
+from tillhouse.operators import ranges
 from tillhouse.operators.joins import salted_join
+from tillhouse.operators.ranges import KeyRanges
 from tillhouse.operators.skew import HOT_ROWS_SETTING, find_hot_keys
-from tillhouse.plans import line_items
-from tillhouse.queries import core
+from tillhouse.plans import facts, line_items
+from tillhouse.queries import core, star
 
 TASK_ROWS = 50
 SMALL_TASKS = {
@@ -76,3 +81,32 @@ def test_rows_follow_the_partitioning_of_their_side(spark):
     with settings(spark, SMALL_TASKS):
         joined = salted_join(rows, side, "key", "inner", frozenset(), "id", tasks=8)
         assert largest_task(joined) < 2 * TASK_ROWS and tuples(joined, "id") == tuples(rows, "id")
+
+
+def test_scattered_keys_are_covered_without_being_grouped(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "aggregate", Mock(side_effect=AssertionError))
+    rows = spark.range(2000).selectExpr("md5(string(id)) AS id")
+    assert list(KeyRanges.of(rows, "id").spans) == tuples(rows, "min(id)", "max(id)")
+
+
+def test_a_large_batch_meets_the_stored_keys_once_and_in_small_tasks(spark, store, capsys):
+    def orders(first, last):
+        return spark.range(first, last).selectExpr("if(id = 150, NULL, 'O' || id) AS order_id")
+
+    store.append(tables.CORE_ORDERS, orders(0, 200))
+    with settings(spark, SMALL_TASKS):
+        new = store.absent(tables.CORE_ORDERS, orders(100, 500))
+        new.explain()
+        assert capsys.readouterr().out.count("Join") == 1
+        assert largest_task(new) < 2 * TASK_ROWS and tuples(new) == tuples(orders(200, 500))
+
+
+def test_only_orders_that_gain_lines_are_looked_up_again(spark, exports, monkeypatch):
+    store = star.store_ready_for(spark, CoreView(exports(shop_rows())), tables.FACT_SALES)
+    lines, orders = store.read(tables.CORE_LINE_ITEMS), store.read(tables.CORE_ORDERS)
+    load_sales_facts(store, lines.where("order_id != 'O7'"), orders, Rules.WEEKLY)
+    sizes, look_up = [], facts.with_dimension_keys
+    monkeypatch.setattr(facts, "with_dimension_keys", lambda *given: sizes.append(given[0].count()) or look_up(*given))
+    load_sales_facts(store, lines, orders, Rules.WEEKLY)
+    assert sizes == [1, 1]
+    assert tuples(store.read(tables.FACT_SALES).where("sales_key >= 200"), "order_id", "user_key") == [("O7", 1)]

@@ -31,6 +31,9 @@ from tillhouse.tables import (
 
 log = logging.getLogger(__name__)
 
+# From this many stored facts per line offered, few of the lines are likely to be new.
+_MOSTLY_LOADED = 0.75
+
 
 class EmptyCatalogue(RuntimeError):
     """There are no core products, so no sale could be described."""
@@ -112,13 +115,20 @@ def load_order_facts(store: Store, orders: DataFrame, rules: Rules) -> LoadRepor
     return _write_facts(store, FACT_ORDERS, checked, rules)
 
 
+@scratch_scope()
 def load_sales_facts(store: Store, lines: DataFrame, orders: DataFrame, rules: Rules) -> LoadReport:
     """As `load_order_facts`, for those of `lines` that belong to `orders`."""
-    in_orders, in_lines = run_together(
-        store.spark, lambda: _hot_members(orders, FACT_SALES), lambda: find_hot_keys(lines, "order_id", "product_id")
+    in_orders, in_lines, size = run_together(
+        store.spark,
+        lambda: _hot_members(orders, FACT_SALES),
+        lambda: find_hot_keys(lines, "order_id", "product_id"),
+        lines.count,
     )
     hot = in_orders | in_lines
     wanted = lines if rules is Rules.BATCH else store.absent(FACT_SALES, lines)
+    if rules is Rules.WEEKLY and store.size(FACT_SALES) > _MOSTLY_LOADED * size:
+        wanted = materialize(wanted)
+        orders = orders.join(wanted.select("order_id").distinct(), "order_id", "left_semi")
     keyed_orders = _keyed_orders(store, orders, FACT_SALES, hot)
     checked = facts.sales_facts(wanted, keyed_orders, rules, store.calendar(rules), hot["order_id"])
     keyed = facts.with_dimension_keys(checked, store, [DIM_PRODUCT], hot, "line_item_id")

@@ -95,12 +95,18 @@ def count_orphans(children: DataFrame, parents: Mapping[str, DataFrame]) -> Data
     return aggregate(referred, *reference, child_rows="count(*)").join(known, reference, "left_anti")
 
 
-def without_known(rows: DataFrame, known: DataFrame, *keys: str) -> DataFrame:
+def without_known(rows: DataFrame, known: DataFrame, *keys: str, tasks: int = 1) -> DataFrame:
     """The rows whose keys are not in `known`; null equals null.
 
     An anti-join cannot broadcast its left side, so on its own it would shuffle a whole stored table for
-    every small batch. Cutting `known` down to the batch's keys first lets it be merely scanned.
+    every small batch. Cutting `known` down to the batch's keys first lets it be merely scanned. A batch
+    that takes several `tasks` is too large for that, and is joined once, on a hash that sorts faster than its keys.
     """
     known = project(known, **{f"_known_{key}": key for key in keys})
+    if tasks > 1:
+        own, other = (f"xxhash64({', '.join(f'string({side}{key})' for key in keys)})" for side in ("", "_known_"))
+        # Written with `<=>`, the keys would become join keys too.
+        alike = (f"coalesce({key} = _known_{key}, {key} IS NULL AND _known_{key} IS NULL)" for key in keys)
+        return rows.join(spread(known, tasks, other), F.expr(" AND ".join([f"{own} = {other}", *alike])), "left_anti")
     same = F.expr(" AND ".join(f"{key} <=> _known_{key}" for key in keys))
     return rows.join(known.join(project(rows, *keys), same, "left_semi"), same, "left_anti")

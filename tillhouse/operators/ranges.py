@@ -10,16 +10,15 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions.literals import Sql, literal
-from tillhouse.operators.projection import aggregate, derive, project
+from tillhouse.operators.projection import aggregate, project
 
 Key = str | int | date
 
 _MAX_RANGES = 32
 # Keys share a range if they are equal but for this many last characters. The finest grouping that fits is used.
-_IGNORED_ENDINGS = (3, 5, 7, 1 << 30)
+_IGNORED_ENDINGS = (3, 5, 7)
 
 
 @dataclass(frozen=True)
@@ -31,21 +30,23 @@ class KeyRanges:
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> KeyRanges:
-        """At most `_MAX_RANGES` ranges that hold every `key` of the plain scan `rows`."""
-
-        def without_ending(text: Sql, ignored: Sql | int) -> Sql:
-            return f"left(string({text}), length(string({text})) - {ignored})"
-
-        keys = project(rows, value=key, stem=without_ending(key, _IGNORED_ENDINGS[0]))
-        finest = aggregate(keys, "stem", low="min(value)", high="max(value)")
-        levels = derive(finest, ignored=f"explode(array{_IGNORED_ENDINGS})")
-        stems = derive(levels, stem=without_ending("low", "ignored"))
-        groups = aggregate(stems, "ignored", "stem", low="min(low)", high="max(high)")
-        found = groups.orderBy(F.desc("ignored")).take(_MAX_RANGES + 1)
-        cut_off = found[-1].ignored if len(found) > _MAX_RANGES else 0
-        level = min((row.ignored for row in found if row.ignored > cut_off), default=0)
-        spans = sorted((row.low, row.high) for row in found if row.ignored == level and row.low is not None)
-        return cls(tuple(spans), any(row.low is None for row in found))
+        """At most `_MAX_RANGES` ranges that hold every `key` of the plain scan `rows`.
+
+        Groups are estimated first and only formed if they are few, so scattered keys are never shuffled.
+        """
+        stems = [f"left(string({key}), length(string({key})) - {ignored})" for ignored in _IGNORED_ENDINGS]
+        ends = (f"min({key})", f"max({key})", f"count_if({key} IS NULL) > 0")
+        sizes = (f"approx_count_distinct({stem}, 0.1D)" for stem in stems)
+        low, high, has_null, *estimates = project(rows, *ends, *sizes).first()
+        if low is None:
+            return cls((), has_null)
+        for stem, estimate in zip(stems, estimates):
+            if estimate <= 2 * _MAX_RANGES:
+                keys = project(rows.where(f"{key} IS NOT NULL"), value=key, stem=stem)
+                found = aggregate(keys, "stem", low="min(value)", high="max(value)").take(_MAX_RANGES + 1)
+                if len(found) <= _MAX_RANGES:
+                    return cls(tuple(sorted((row.low, row.high) for row in found)), has_null)
+        return cls(((low, high),), has_null)
 
     def condition(self, column: str) -> Sql:
         """A filter that Parquet statistics can serve."""

@@ -23,6 +23,7 @@ from tillhouse.operators.constraints import REJECT_FIELDS, REJECTED, conform, li
 from tillhouse.operators.joins import stack, without_known
 from tillhouse.operators.projection import derive, observed, project
 from tillhouse.operators.ranges import KeyRanges
+from tillhouse.operators.skew import task_count, task_rows
 from tillhouse.rules import Calendar, Rules
 from tillhouse.runtime import materialize, scratch_scope
 from tillhouse.tables import CORE_TABLES, FACT_TABLES, Field, Table, dependents
@@ -111,6 +112,10 @@ class Store:
     def is_empty(self, table: Table) -> bool:
         return not any(load.stored for load in self._live_loads(table))
 
+    def size(self, table: Table) -> int:
+        """The number of stored rows. None is read."""
+        return sum(load.stored for load in self._live_loads(table))
+
     def rejects(self, table: Table, **within: KeyRanges) -> DataFrame:
         """The rows that the table's current loads set aside, with their violations."""
         return self._read(table, dict.fromkeys((*table.fields, *REJECT_FIELDS)), True, within)
@@ -159,10 +164,12 @@ class Store:
         nearby = {table.key: KeyRanges.of(rows, table.key)}
         set_aside = self.rejects(table, **nearby).withColumnRenamed("_ord", "_rejected_ord")
         known = stack([self.read(table, **nearby), set_aside])
+        offered = rows.count()
+        tasks = task_count(self.spark, offered + self.size(table)) if offered > task_rows(self.spark) else 1
         if REJECTED not in rows.columns:
-            return without_known(rows, known, table.key)
+            return without_known(rows, known, table.key, tasks=tasks)
         marked = derive(rows, _rejected_ord=f"if({REJECTED}, _ord, NULL)")
-        return without_known(marked, known, table.key, "_rejected_ord").drop("_rejected_ord")
+        return without_known(marked, known, table.key, "_rejected_ord", tasks=tasks).drop("_rejected_ord")
 
     @scratch_scope()
     def insert_absent(self, table: Table, rows: DataFrame) -> LoadReport:
