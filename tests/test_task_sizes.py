@@ -1,5 +1,6 @@
 """More order lines make more tasks, not larger ones, and the same results."""
 
+from datetime import date
 from unittest.mock import Mock
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, records, settings, small_shop, tuples
 from tillhouse import CoreView, Rules, tables
+from tillhouse.jobs import backfill
 from tillhouse.jobs.star import load_sales_facts
 from tillhouse.operators import ranges
 from tillhouse.operators.joins import salted_join
@@ -110,3 +112,16 @@ def test_only_orders_that_gain_lines_are_looked_up_again(spark, exports, monkeyp
     load_sales_facts(store, lines, orders, Rules.WEEKLY)
     assert sizes == [1, 1]
     assert tuples(store.read(tables.FACT_SALES).where("sales_key >= 200"), "order_id", "user_key") == [("O7", 1)]
+
+
+def test_one_week_cleans_only_its_own_orders_but_all_their_copies(exports, store, monkeypatch):
+    rows = shop_rows()
+    copies = [("A", "U1", "2024-03-05"), ("B", "U1", "2024-03-06"), (" B", "U1", "2024-04-01")]
+    rows[tables.RAW_ORDERS] += records("order_id user_id transaction_date", *copies)
+    rows[tables.RAW_ORDER_MERCHANTS] += records("order_id merchant_id", ("A", "M1"))
+    cleaned = Mock(wraps=backfill.weekly_orders)
+    monkeypatch.setattr(backfill, "weekly_orders", cleaned)
+    week = backfill.Week(1, date(2024, 3, 4), date(2024, 3, 10), 2, backfill.weeks.STAGED)
+    backfill.Backfill(exports(rows), store).store_core(tables.CORE_ORDERS, [week])
+    assert tuples(cleaned.call_args.args[0], "order_id") == [(" B",), ("A",), ("B",)]
+    assert tuples(store.read(tables.CORE_ORDERS), "order_id", "merchant_id") == [("A", "M1")]

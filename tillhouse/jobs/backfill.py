@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import on_days
 from tillhouse.functions.literals import Sql, literal
+from tillhouse.functions.text import trim
 from tillhouse.jobs.star import load_calendar, load_order_facts, load_sales_facts
 from tillhouse.operators.constraints import conform
 from tillhouse.operators.joins import key_filter
@@ -20,9 +21,10 @@ from tillhouse.operators.projection import aggregate, derive, project
 from tillhouse.operators.ranges import KeyRanges
 from tillhouse.plans import weeks
 from tillhouse.plans.line_items import hot_line_ids, weekly_line_items
-from tillhouse.plans.orders import order_load_days, weekly_orders
+from tillhouse.plans.orders import SIDE_TABLES, order_load_days, orders_between, weekly_orders
 from tillhouse.rules import Rules
 from tillhouse.runtime import materialize, run_each, run_together, scratch_scope, utc_now
+from tillhouse.sources.views import Overlay
 from tillhouse.store import LoadReport, Store
 from tillhouse.tables import CORE_LINE_ITEMS, CORE_ORDERS, RAW_ORDERS, WEEK_LEDGER, Table, TableSource
 
@@ -185,17 +187,25 @@ class Backfill:
 
     def _lines_of(self, orders: DataFrame, batch: Batch) -> DataFrame:
         """The stored lines that can belong to a batch's orders, so that only those are held against the facts."""
-        if (batch[-1].first_day, batch[0].last_day) == (date.min, date.max):
+        if _spans_all_days(batch):
             return self.store.read(CORE_LINE_ITEMS)
         nearby = self.store.read(CORE_LINE_ITEMS, order_id=KeyRanges.of(orders, "order_id"))
         return key_filter(orders, "order_id")(nearby)
 
+    def _staging_near(self, span: Batch) -> TableSource:
+        """Staging that keeps, of orders and their side rows, at least those of every order with a copy in the span."""
+        if _spans_all_days(span):
+            return self.staging
+        dated = orders_between(self.staging.read(RAW_ORDERS), span[-1].first_day, span[0].last_day)
+        among = key_filter(dated, trim("order_id"))
+        return Overlay(self.staging, {table: among(self.staging.read(table)) for table in (RAW_ORDERS, *SIDE_TABLES)})
+
     def _core_rows(self, table: Table, span: Batch) -> DataFrame:
         """Copies of an order compete across all of staging, so the result does not depend on batching."""
-        staged = self.staging.read(RAW_ORDERS)
         if table is CORE_ORDERS:
-            return weekly_orders(staged, self.staging).where(_loads_in(span))
-        order_ids = order_load_days(staged).where(_loads_in(span))
+            near = self._staging_near(span)
+            return weekly_orders(near.read(RAW_ORDERS), near).where(_loads_in(span))
+        order_ids = order_load_days(self.staging.read(RAW_ORDERS)).where(_loads_in(span))
         return weekly_line_items(self.staging, order_ids, hot_line_ids(self.staging)["order_id"])
 
     def _prepare(self, span: Batch) -> None:
@@ -248,5 +258,9 @@ class Backfill:
         return derive(windows, status=status, run_no=literal(self._run_no), recorded_at=literal(utc_now()))
 
 
+def _spans_all_days(batch: Batch) -> bool:
+    return (batch[-1].first_day, batch[0].last_day) == (date.min, date.max)
+
+
 def _loads_in(batch: Batch) -> Sql:
     return on_days("order_day", batch[-1].first_day, batch[0].last_day)
