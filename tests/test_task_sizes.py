@@ -25,6 +25,7 @@ SMALL_TASKS = {
 }
 WITH_SQL = [
     core.core_line_items_weekly,
+    star.fact_sales_weekly,
 ]
 
 
@@ -125,3 +126,10 @@ def test_one_week_cleans_only_its_own_orders_but_all_their_copies(exports, store
     backfill.Backfill(exports(rows), store).store_core(tables.CORE_ORDERS, [week])
     assert tuples(cleaned.call_args.args[0], "order_id") == [(" B",), ("A",), ("B",)]
     assert tuples(store.read(tables.CORE_ORDERS), "order_id", "merchant_id") == [("A", "M1")]
+
+
+def test_lines_meet_their_orders_in_small_tasks(spark, shop, monkeypatch):
+    built = Mock(wraps=facts.check)
+    monkeypatch.setattr(facts, "check", built)
+    star.fact_sales_weekly(spark, shop)
+    assert 0 < largest_task(built.call_args.args[0]) < 2 * TASK_ROWS

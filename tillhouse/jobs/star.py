@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tillhouse.operators.constraints import REJECTED, conform
 from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.projection import observed
-from tillhouse.operators.skew import HotKeys, find_hot_keys
+from tillhouse.operators.skew import HotKeys, find_hot_keys, task_count
 from tillhouse.plans import facts
 from tillhouse.plans.dimensions import build_dimension, calendar, dimension_members
 from tillhouse.reports import verification
@@ -82,16 +82,16 @@ def _keyed_orders(store: Store, orders: DataFrame, fact: Table, hot: dict[str, H
     return facts.with_dimension_keys(orders, store, _order_dimensions(fact), hot, "order_id")
 
 
-def _numbered(checked: DataFrame, fact: Table, *, start: int = 1, ordered: bool = False) -> DataFrame:
+def _numbered(checked: DataFrame, fact: Table, *, start: int = 1, ordered: bool = False, tasks: int = 1) -> DataFrame:
     order_by = [fact.key] if ordered else []
-    return number_rows(conform(checked, fact), fact.serial, order_by, start=start, skip=REJECTED)
+    return number_rows(conform(checked, fact), fact.serial, order_by, start=start, skip=REJECTED, tasks=tasks)
 
 
 @scratch_scope()
-def _write_facts(store: Store, fact: Table, checked: DataFrame, rules: Rules) -> LoadReport:
+def _write_facts(store: Store, fact: Table, checked: DataFrame, rules: Rules, tasks: int = 1) -> LoadReport:
     if rules is Rules.WEEKLY:
-        return store.append(fact, _numbered(checked, fact, start=store.last_serial(fact) + 1))
-    return _verified(store, fact, store.replace(fact, _numbered(checked, fact, ordered=True)))
+        return store.append(fact, _numbered(checked, fact, start=store.last_serial(fact) + 1, tasks=tasks))
+    return _verified(store, fact, store.replace(fact, _numbered(checked, fact, ordered=True, tasks=tasks)))
 
 
 def _verified(store: Store, fact: Table, report: LoadReport) -> LoadReport:
@@ -128,11 +128,12 @@ def load_sales_facts(store: Store, lines: DataFrame, orders: DataFrame, rules: R
     wanted = lines if rules is Rules.BATCH else store.absent(FACT_SALES, lines)
     if rules is Rules.WEEKLY and store.size(FACT_SALES) > _MOSTLY_LOADED * size:
         wanted = materialize(wanted)
-        orders = orders.join(wanted.select("order_id").distinct(), "order_id", "left_semi")
+        orders, size = orders.join(wanted.select("order_id").distinct(), "order_id", "left_semi"), wanted.count()
+    tasks = task_count(store.spark, size)
     keyed_orders = _keyed_orders(store, orders, FACT_SALES, hot)
-    checked = facts.sales_facts(wanted, keyed_orders, rules, store.calendar(rules), hot["order_id"])
-    keyed = facts.with_dimension_keys(checked, store, [DIM_PRODUCT], hot, "line_item_id")
-    return _write_facts(store, FACT_SALES, keyed, rules)
+    checked = facts.sales_facts(wanted, keyed_orders, rules, store.calendar(rules), hot["order_id"], tasks)
+    keyed = facts.with_dimension_keys(checked, store, [DIM_PRODUCT], hot, "line_item_id", tasks)
+    return _write_facts(store, FACT_SALES, keyed, rules, tasks)
 
 
 @scratch_scope()

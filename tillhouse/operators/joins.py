@@ -64,7 +64,7 @@ def key_filter(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
 
 
 def lookup_keys(
-    rows: DataFrame, key_maps: Mapping[str, DataFrame], hot: Mapping[str, HotKeys], spread_by: str
+    rows: DataFrame, key_maps: Mapping[str, DataFrame], hot: Mapping[str, HotKeys], spread_by: str, tasks: int = 1
 ) -> DataFrame:
     """Add a surrogate key for each business id; an unknown id gives a null key and the row stays.
 
@@ -72,7 +72,7 @@ def lookup_keys(
     dimensions grow with the business, so Spark decides by their measured size.
     """
     for column, key_map in key_maps.items():
-        rows = salted_join(rows, key_map, column, "left", hot[column], spread_by)
+        rows = salted_join(rows, key_map, column, "left", hot[column], spread_by, tasks)
     return rows
 
 

@@ -23,11 +23,16 @@ from tillhouse.tables import FACT_CAMPAIGN_RESPONSE, FACT_ORDERS, FACT_SALES, MO
 
 
 def with_dimension_keys(
-    rows: DataFrame, star: TableSource, dimensions: Iterable[Table], hot: Mapping[str, HotKeys], row_id: str
+    rows: DataFrame,
+    star: TableSource,
+    dimensions: Iterable[Table],
+    hot: Mapping[str, HotKeys],
+    row_id: str,
+    tasks: int = 1,
 ) -> DataFrame:
     """Add each dimension's surrogate key to rows identified by `row_id`; unknown ids give null."""
     key_maps = {each.key: star.read(each).select(each.key, each.serial) for each in dimensions}
-    return lookup_keys(rows, key_maps, hot, spread_by=row_id)
+    return lookup_keys(rows, key_maps, hot, spread_by=row_id, tasks=tasks)
 
 
 def _with_date_keys(rows: DataFrame, calendar: Calendar, **moments: str) -> DataFrame:
@@ -50,13 +55,13 @@ def order_facts(orders: DataFrame, rules: Rules, calendar: Calendar) -> DataFram
 
 
 def sales_facts(
-    lines: DataFrame, orders: DataFrame, rules: Rules, calendar: Calendar, hot_orders: HotKeys
+    lines: DataFrame, orders: DataFrame, rules: Rules, calendar: Calendar, hot_orders: HotKeys, tasks: int = 1
 ) -> DataFrame:
     """One checked sales fact per line of a dated order, with its amount before any discount."""
     moments = {"order_date_key": "transaction_date"}
     dated = _with_date_keys(orders.where("transaction_date IS NOT NULL"), calendar, **moments)
     facts = derive(
-        salted_join(lines, dated, "order_id", "inner", hot_orders, "line_item_id"),
+        salted_join(lines, dated, "order_id", "inner", hot_orders, "line_item_id", tasks),
         quantity_sold="quantity",
         unit_price="price",
         sale_amount=f"try_cast({line_amount()} AS {MONEY})",
