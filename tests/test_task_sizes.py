@@ -26,6 +26,7 @@ SMALL_TASKS = {
 WITH_SQL = [
     core.core_line_items_weekly,
     star.fact_sales_weekly,
+    core.quarantine_rejected_rows,
 ]
 
 
