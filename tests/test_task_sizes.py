@@ -15,7 +15,7 @@ from tillhouse.operators.joins import salted_join
 from tillhouse.operators.ranges import KeyRanges
 from tillhouse.operators.skew import HOT_ROWS_SETTING, find_hot_keys
 from tillhouse.plans import facts, line_items
-from tillhouse.queries import core, star
+from tillhouse.queries import core, loads, star
 
 TASK_ROWS = 50
 SMALL_TASKS = {
@@ -134,3 +134,9 @@ def test_lines_meet_their_orders_in_small_tasks(spark, shop, monkeypatch):
     monkeypatch.setattr(facts, "check", built)
     star.fact_sales_weekly(spark, shop)
     assert 0 < largest_task(built.call_args.args[0]) < 2 * TASK_ROWS
+
+
+def test_a_dimension_reload_pairs_lines_in_small_tasks(spark, shop, paired_at_once):
+    moved = loads.reload_dimensions_with_new_members(spark, shop)
+    assert tuples(moved, "business_id", "old_sales_rows", "new_sales_rows") == [("P1", 200, 200), ("U1", 200, 200)]
+    assert max(paired_at_once) < 2 * TASK_ROWS
