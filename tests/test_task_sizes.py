@@ -141,3 +141,8 @@ def test_a_dimension_reload_pairs_lines_in_small_tasks(spark, shop, paired_at_on
     moved = loads.reload_dimensions_with_new_members(spark, shop)
     assert tuples(moved, "business_id", "old_sales_rows", "new_sales_rows") == [("P1", 200, 200), ("U1", 200, 200)]
     assert max(paired_at_once) < 2 * TASK_ROWS
+
+
+def test_order_value_estimates_pair_lines_in_small_tasks(spark, shop, paired_at_once):
+    assert tuples(business.approx_order_value_quantiles(spark, shop)) == [("2024-01", 200, 20, 20, 20)]
+    assert max(paired_at_once) < 2 * TASK_ROWS
