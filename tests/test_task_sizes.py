@@ -15,7 +15,7 @@ from tillhouse.operators.joins import salted_join
 from tillhouse.operators.ranges import KeyRanges
 from tillhouse.operators.skew import HOT_ROWS_SETTING, find_hot_keys
 from tillhouse.plans import facts, line_items
-from tillhouse.queries import business, core, loads, star
+from tillhouse.queries import business, core, loads, star, verification
 
 TASK_ROWS = 50
 SMALL_TASKS = {
@@ -28,6 +28,7 @@ WITH_SQL = [
     star.fact_sales_weekly,
     core.quarantine_rejected_rows,
     business.order_totals,
+    verification.layer_counts,
 ]
 
 
