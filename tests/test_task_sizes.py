@@ -29,6 +29,7 @@ WITH_SQL = [
     core.quarantine_rejected_rows,
     business.order_totals,
     verification.layer_counts,
+    loads.append_new_sales_facts,
 ]
 
 
