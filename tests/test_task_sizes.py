@@ -15,7 +15,7 @@ from tillhouse.operators.joins import salted_join
 from tillhouse.operators.ranges import KeyRanges
 from tillhouse.operators.skew import HOT_ROWS_SETTING, find_hot_keys
 from tillhouse.plans import facts, line_items
-from tillhouse.queries import business, core, loads, star, verification
+from tillhouse.queries import business, core, loads, star, streams, verification
 
 TASK_ROWS = 50
 SMALL_TASKS = {
@@ -30,6 +30,7 @@ WITH_SQL = [
     business.order_totals,
     verification.layer_counts,
     loads.append_new_sales_facts,
+    streams.stream_sales_facts,
 ]
 
 
