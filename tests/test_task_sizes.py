@@ -3,6 +3,7 @@
 from datetime import date
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,3 +150,12 @@ def test_a_dimension_reload_pairs_lines_in_small_tasks(spark, shop, paired_at_on
 def test_order_value_estimates_pair_lines_in_small_tasks(spark, shop, paired_at_once):
     assert tuples(business.approx_order_value_quantiles(spark, shop)) == [("2024-01", 200, 20, 20, 20)]
     assert max(paired_at_once) < 2 * TASK_ROWS
+
+
+def test_sales_meet_their_products_while_narrow_and_are_stored_densely(spark, shop, monkeypatch):
+    look_up = Mock(wraps=facts.with_dimension_keys)
+    monkeypatch.setattr(facts, "with_dimension_keys", look_up)
+    sales = star.fact_sales_weekly(spark, shop)
+    (lines,) = (call.args[0] for call in look_up.call_args_list if tables.DIM_PRODUCT in call.args[2])
+    assert lines.columns == tables.CORE_LINE_ITEMS.columns
+    assert {pq.read_metadata(path).row_group(0).column(0).compression for path in sales.inputFiles()} == {"ZSTD"}

@@ -131,9 +131,10 @@ def load_sales_facts(store: Store, lines: DataFrame, orders: DataFrame, rules: R
         orders, size = orders.join(wanted.select("order_id").distinct(), "order_id", "left_semi"), wanted.count()
     tasks = task_count(store.spark, size)
     keyed_orders = _keyed_orders(store, orders, FACT_SALES, hot)
-    checked = facts.sales_facts(wanted, keyed_orders, rules, store.calendar(rules), hot["order_id"], tasks)
-    keyed = facts.with_dimension_keys(checked, store, [DIM_PRODUCT], hot, "line_item_id", tasks)
-    return _write_facts(store, FACT_SALES, keyed, rules, tasks)
+    # Products come first, while the rows are narrow. Each order's lines then end up together, and compress well.
+    keyed_lines = facts.with_dimension_keys(wanted, store, [DIM_PRODUCT], hot, "line_item_id", tasks)
+    checked = facts.sales_facts(keyed_lines, keyed_orders, rules, store.calendar(rules), hot["order_id"], tasks)
+    return _write_facts(store, FACT_SALES, checked, rules, tasks)
 
 
 @scratch_scope()

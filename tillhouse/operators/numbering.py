@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.literals import Sql, literals
 from tillhouse.operators.projection import aggregate, derive, project
 from tillhouse.operators.skew import fixed_width, salt_count
-from tillhouse.runtime import materialize
+from tillhouse.runtime import DENSE_PARQUET, materialize
 
 # `monotonically_increasing_id` keeps a row's position in its lower 33 bits and its partition above them.
 _POSITION_BITS = 33
@@ -35,7 +35,8 @@ def number_rows(
         order.insert(0, F.expr(skip))
     if order:
         rows = rows.sortWithinPartitions(*order)
-    slotted = materialize(derive(rows, **{name: f"if({skip or 'false'}, NULL, monotonically_increasing_id())"}))
+    slots = derive(rows, **{name: f"if({skip or 'false'}, NULL, monotonically_increasing_id())"})
+    slotted = materialize(slots, **(DENSE_PARQUET if tasks > 1 else {}))
 
     partition = f"int(shiftright({name}, {_POSITION_BITS}))"
     position = f"{name} % {1 << _POSITION_BITS}"

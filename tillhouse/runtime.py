@@ -30,6 +30,9 @@ TUNING = {
     "spark.ui.enabled": "false",
 }
 
+# Write options for large tables of ids, which Spark's default codec shrinks little.
+DENSE_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 _SCOPED_FOLDERS: ContextVar[list[TemporaryFolder] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -72,15 +75,15 @@ def scratch_scope() -> Iterator[None]:
             folder.release()
 
 
-def materialize(rows: DataFrame, *partition_by: str, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str, spark: SparkSession | None = None, **options: str) -> DataFrame:
     """Compute the rows once into shared scratch space and return a scan of them.
 
     This cuts the lineage, survives the loss of any executor, and gives the optimizer a true size by which
-    to choose joins. `spark` is the session to read with, if not the rows' own.
+    to choose joins. `spark` is the session to read with, if not the rows' own; `options` are the writer's.
     """
     spark = spark or rows.sparkSession
     path = f"{scratch_path(spark, 'rows')}/data"
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.options(**options).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -25,7 +25,7 @@ from tillhouse.operators.projection import derive, observed, project
 from tillhouse.operators.ranges import KeyRanges
 from tillhouse.operators.skew import task_count, task_rows
 from tillhouse.rules import Calendar, Rules
-from tillhouse.runtime import materialize, scratch_scope
+from tillhouse.runtime import DENSE_PARQUET, materialize, scratch_scope
 from tillhouse.tables import CORE_TABLES, FACT_TABLES, Field, Table, dependents
 
 log = logging.getLogger(__name__)
@@ -242,11 +242,11 @@ class Store:
             ordered = rows.sortWithinPartitions(REJECTED, table.sorted_by) if table.sorted_by else rows
             counts = {"stored": f"count_if(NOT {REJECTED})", "rejected": f"count_if({REJECTED})"}
             counted, observation = observed(ordered, **counts, **ends)
-            counted.write.partitionBy(REJECTED).parquet(path)
+            counted.write.options(**DENSE_PARQUET).partitionBy(REJECTED).parquet(path)
         else:
             # Naming the partition spares plain rows the sort that a partitioned write would add.
             counted, observation = observed(rows, stored="count(*)", **ends)
-            counted.write.parquet(f"{path}/{REJECTED}=false")
+            counted.write.options(**DENSE_PARQUET).parquet(f"{path}/{REJECTED}=false")
         figures = observation.get
         ranges = {name: [figures[f"min_{name}"], figures[f"max_{name}"]] for name in table.ranged_columns}
         load = _Load(folder, figures["stored"], figures.get("rejected", 0), ranges)
