@@ -33,6 +33,7 @@ WITH_SQL = [
     loads.append_new_sales_facts,
     streams.stream_sales_facts,
     business.campaign_performance,
+    star.fact_campaign_response,
 ]
 
 
