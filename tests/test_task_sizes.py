@@ -34,6 +34,7 @@ WITH_SQL = [
     streams.stream_sales_facts,
     business.campaign_performance,
     star.fact_campaign_response,
+    loads.late_campaign_restatement,
 ]
 
 
