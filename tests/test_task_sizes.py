@@ -35,6 +35,7 @@ WITH_SQL = [
     business.campaign_performance,
     star.fact_campaign_response,
     loads.late_campaign_restatement,
+    verification.campaign_response_stats,
 ]
 
 
