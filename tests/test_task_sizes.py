@@ -36,6 +36,7 @@ WITH_SQL = [
     star.fact_campaign_response,
     loads.late_campaign_restatement,
     verification.campaign_response_stats,
+    core.core_line_items_batch,
 ]
 
 

@@ -77,10 +77,10 @@ def lookup_keys(
 
 
 def flag_known(
-    rows: DataFrame, parents: DataFrame, key: str, flag: str, hot: HotKeys, spread_by: str
+    rows: DataFrame, parents: DataFrame, key: str, flag: str, hot: HotKeys, spread_by: str, tasks: int = 1
 ) -> DataFrame:
     """Add the boolean `flag`: whether `parents`, which has one row per key, holds the row's key."""
-    joined = salted_join(rows, project(parents, key, **{flag: "true"}), key, "left", hot, spread_by)
+    joined = salted_join(rows, project(parents, key, **{flag: "true"}), key, "left", hot, spread_by, tasks)
     return derive(joined, **{flag: f"{flag} IS NOT NULL"})
 
 

@@ -90,16 +90,18 @@ def batch_line_items(
     unpadded = staging.read(RAW_LINE_PRODUCTS).where(f"order_id = {trim('order_id')}")
     staged_goods = project(unpadded, "_ord", "order_id", "product_id")
     goods = derive_once(staged_goods, product_id=trim("product_id")).where("lower(product_id) != 'nan'")
+    levels, slot = {"item_no": ["order_id", SIDE]}, ["order_id", "item_no"]
 
-    def pair(sides: DataFrame, hot_here: HotKeys) -> DataFrame:
-        numbered = number_in_groups(sides, {"item_no": ["order_id", SIDE]}, ["_ord"], huge=bool(hot_here))
-        paired = pair_sides(numbered, ["order_id", "item_no"], product_id="product_id")
-        return flag_known(paired.where("product_id IS NOT NULL"), orders, "order_id", "has_order", hot_here, "_ord")
+    def pair(sides: DataFrame, parents: DataFrame, hot_here: HotKeys, tasks: int) -> DataFrame:
+        numbered = number_in_groups(sides, levels, ["_ord"], huge=bool(hot_here), tasks=tasks)
+        paired = pair_sides(spread(numbered, tasks, *slot) if hot_here else numbered, slot, product_id="product_id")
+        complete = paired.where("product_id IS NOT NULL")
+        return flag_known(complete, parents, "order_id", "has_order", hot_here, "_ord", tasks)
 
-    sides = stack_sides(prices, goods).where("order_id IS NOT NULL")
-    lines = split_by_heat(sides, "order_id", hot["order_id"], pair)
+    sides, tasks = stack_sides(prices, goods).where("order_id IS NOT NULL"), _pairing_tasks(staging)
+    lines = _pair_by_heat(sides, orders, hot["order_id"], tasks, pair)
     return _check_lines(
-        flag_known(lines, products, "product_id", "has_product", hot["product_id"], "_ord"),
+        flag_known(lines, products, "product_id", "has_product", hot["product_id"], "_ord", tasks),
         Violation("order_id", "unknown_parent", "NOT has_order"),
         Violation("product_id", "unknown_parent", "NOT has_product"),
     )
