@@ -37,6 +37,7 @@ WITH_SQL = [
     loads.late_campaign_restatement,
     verification.campaign_response_stats,
     core.core_line_items_batch,
+    star.fact_sales_batch,
 ]
 
 
