@@ -1,7 +1,8 @@
 """Choosing one row per key.
 
 These are aggregations, not windows: each task reduces its own rows before the shuffle, so a key with
-millions of copies sends one row per task.
+millions of copies sends one row per task. Where the work is cut into many `tasks`, that holds for the `hot`
+values of the first key.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.literals import Sql
 from tillhouse.operators.projection import aggregate
+from tillhouse.operators.skew import NO_HOT_KEYS, HotKeys, reduce_by_key
 
 
 def _others(rows: DataFrame, *taken: str) -> Sql:
@@ -25,7 +27,16 @@ def keep_first(rows: DataFrame, *keys: str, by: Sql = "_ord", **totals: Sql) ->
     return aggregate(rows, *keys, _kept=first, **totals).selectExpr(*keys, "_kept.*", *totals)
 
 
-def keep_latest(rows: DataFrame, *keys: str, by: Sql) -> DataFrame:
+def first_arrivals(rows: DataFrame, key: str, hot: HotKeys, tasks: int) -> DataFrame:
+    """The row that arrived first for each key, chosen in at least `tasks` tasks."""
+    return reduce_by_key(rows, key, hot, tasks, lambda copies: keep_first(copies, key))
+
+
+def keep_latest(rows: DataFrame, *keys: str, by: Sql, hot: HotKeys = NO_HOT_KEYS, tasks: int = 1) -> DataFrame:
     """The row with the greatest `by` for each key; of equals, the one that arrived first."""
     latest = f"max_by({_others(rows, *keys)}, struct({by}, ~_ord))"
-    return aggregate(rows, *keys, _kept=latest).selectExpr(*keys, "_kept.*")
+
+    def choose(copies: DataFrame) -> DataFrame:
+        return aggregate(copies, *keys, _kept=latest).selectExpr(*keys, "_kept.*")
+
+    return reduce_by_key(rows, keys[0], hot, tasks, choose) if keys else choose(rows)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.literals import literal
-from tillhouse.operators.dedupe import keep_first
+from tillhouse.operators.dedupe import first_arrivals
 from tillhouse.operators.projection import aggregate, derive, project
-from tillhouse.operators.skew import HotKeys, is_hot, salt_count, spread
+from tillhouse.operators.skew import NO_HOT_KEYS, HotKeys, is_hot, salt_count, spread
 
 _MAX_BROADCAST_KEYS = 500_000
 
@@ -40,14 +40,17 @@ def salted_join(
     return salted.join(spread(copies, tasks, key, "_salt"), [key, "_salt"], how).drop("_salt")
 
 
-def attach_first_matches(rows: DataFrame, key: str, *sides: DataFrame) -> DataFrame:
+def attach_first_matches(
+    rows: DataFrame, key: str, *sides: DataFrame, hot: HotKeys = NO_HOT_KEYS, tasks: int = 1
+) -> DataFrame:
     """Left-join the first-arrived row of each side, so that repeated side rows never multiply `rows`.
 
     `rows` should have few rows per key. A reduced side is already partitioned and sorted by the key, so a merge
-    join costs it nothing more, where a broadcast would gather all of it in one place.
+    join costs it nothing more, where a broadcast would gather all of it in one place. The joins run in at least
+    `tasks` tasks; `hot` are the keys with very many side rows.
     """
     for side in sides:
-        rows = rows.join(keep_first(side, key).drop("_ord").hint("merge"), key, "left")
+        rows = rows.join(first_arrivals(side, key, hot, tasks).drop("_ord").hint("merge"), key, "left")
     return rows
 
 

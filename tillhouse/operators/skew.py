@@ -111,3 +111,16 @@ def split_by_heat(
         return build(rows, NO_HOT_KEYS)
     heated = is_hot(key, hot)
     return build(rows.where(f"NOT {heated}"), NO_HOT_KEYS).unionByName(build(rows.where(heated), hot))
+
+
+def reduce_by_key(
+    rows: DataFrame, key: str, hot: HotKeys, tasks: int, reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Run `reduce` in at least `tasks` tasks. It merges rows that share `key`, and can merge its own results again.
+
+    An aggregation's own shuffle is no wider than the session's, however many rows it has. Rows that need more tasks
+    are spread beforehand, and only those of hot keys are then merged ahead of the shuffle.
+    """
+    if fixed_width(rows.sparkSession, tasks):
+        rows = split_by_heat(rows, key, hot, lambda part, hot_here: reduce(part) if hot_here else part)
+    return reduce(spread(rows, tasks, key))

@@ -12,8 +12,9 @@ from tillhouse.functions.numbers import has_whole_part, is_nonzero, number, to_w
 from tillhouse.functions.text import is_missing, null_tokens, optional_id, trim
 from tillhouse.operators.constraints import check, conform, overflow
 from tillhouse.operators.dedupe import keep_first, keep_latest
-from tillhouse.operators.joins import attach_first_matches
+from tillhouse.operators.joins import attach_first_matches, stack
 from tillhouse.operators.projection import aggregate, derive, derive_once, project
+from tillhouse.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, fixed_width, task_count
 from tillhouse.sources.views import near_orders
 from tillhouse.tables import CORE_ORDERS, RAW_DELAYS, RAW_ORDER_CAMPAIGNS, RAW_ORDER_MERCHANTS, TableSource
 
@@ -70,6 +71,23 @@ def _side_rows(staging: TableSource, key: str) -> tuple[DataFrame, DataFrame, Da
     )
 
 
+def _header_ids(staged: DataFrame, staging: TableSource) -> DataFrame:
+    """The `order_id` of every staged order and side row."""
+    return stack(rows.select("order_id") for rows in (staged, *map(staging.read, SIDE_TABLES)))
+
+
+def _header_tasks(staged: DataFrame, staging: TableSource) -> int:
+    return task_count(staged.sparkSession, _header_ids(staged, staging).count())
+
+
+def _hot_ids(rows: DataFrame, tasks: int) -> HotKeys:
+    """The much repeated order ids, as written and trimmed. They are sought only if the rows will be spread."""
+    if not fixed_width(rows.sparkSession, tasks):
+        return NO_HOT_KEYS
+    hot = find_hot_keys(rows, "order_id", trimmed=trim("order_id"))
+    return hot["order_id"] | hot["trimmed"]
+
+
 def _check_delivery(orders: DataFrame, has_arrived: Sql, **cleaned: Sql) -> DataFrame:
     """Derive the delivery fields from `delay`; `has_arrived` says which delays give an actual arrival."""
     delivered = derive(
@@ -133,9 +151,11 @@ def weekly_orders(staged: DataFrame, staging: TableSource, *within: str) -> Data
     """
     needed = ("_ord", "order_id", "staged_id", "order_day", "user_id", "transaction_date", "estimated_arrival")
     candidates = project(dated_orders(staged.where("user_id != ''")), *within, *needed)
-    latest = resolve_arrivals(keep_latest(candidates, "order_id", *within, by="transaction_date"))
+    tasks = _header_tasks(staged, staging)
+    hot = _hot_ids(_header_ids(staged, staging), tasks)
+    latest = resolve_arrivals(keep_latest(candidates, "order_id", *within, by="transaction_date", hot=hot, tasks=tasks))
     return _check_delivery(
-        attach_first_matches(latest, "staged_id", *_side_rows(staging, "staged_id")),
+        attach_first_matches(latest, "staged_id", *_side_rows(staging, "staged_id"), hot=hot, tasks=tasks),
         has_arrived="delay_in_days > 0",
         user_id=trim("user_id"),
         availed=is_nonzero("availed"),
