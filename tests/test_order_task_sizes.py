@@ -4,12 +4,13 @@ from collections import Counter
 
 import pytest
 
-from tests.support import assert_matches_sql, records, settings, small_shop
+from tests.support import assert_matches_sql, records, settings, small_shop, tuples
 from tests.test_task_sizes import SMALL_TASKS, TASK_ROWS
 from tillhouse import CoreView, Rules, tables
 from tillhouse.operators import skew
+from tillhouse.operators.numbering import number_rows
 from tillhouse.plans import orders
-from tillhouse.queries import core
+from tillhouse.queries import core, loads
 from tillhouse.queries.setting import CUTOFF
 
 ORDERS = 200
@@ -80,3 +81,22 @@ def test_copies_of_a_hot_order_are_merged_before_they_are_spread(spark, exports,
         cleaned = CoreView(staging, rules).read(tables.CORE_ORDERS)
         assert_matches_sql(cleaned, f"core_orders_{rules.value}", staging.folder)
     assert_small(sizes)
+
+
+@pytest.mark.parametrize("order_by", [[], ["id"]], ids=["any order", "by id"])
+def test_numbered_rows_are_read_back_in_small_tasks(spark, tmp_path, monkeypatch, order_by):
+    monkeypatch.setattr("tillhouse.runtime._shared_folder", lambda spark: str(tmp_path / "shared folder"))
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    rows = spark.range(0, tasks * TASK_ROWS, numPartitions=tasks)
+    with settings(spark, SMALL_TASKS):
+        numbered = number_rows(rows, "place", order_by, start=0, tasks=tasks)
+        assert tuples(numbered, "place") == tuples(numbered, "id") == tuples(rows)
+        assert not order_by or numbered.where("place != id").isEmpty()
+        assert_small([largest_task(numbered)])
+
+
+def test_a_dimension_reload_builds_its_orders_in_small_tasks(spark, shop, watch):
+    sizes = watch(orders, "attach_first_matches")
+    moved = loads.reload_dimensions_with_new_members(spark, shop)
+    assert tuples(moved, "business_id", "old_sales_rows", "new_sales_rows") == [("P1", 1, 1), ("U1", 1, 1)]
+    assert_small(sizes)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.literals import Sql, literals
 from tillhouse.operators.projection import aggregate, derive, project
 from tillhouse.operators.skew import fixed_width, salt_count
-from tillhouse.runtime import DENSE_PARQUET, materialize
+from tillhouse.runtime import DENSE_PARQUET, materialize, materialize_for_tasks
 
 # `monotonically_increasing_id` keeps a row's position in its lower 33 bits and its partition above them.
 _POSITION_BITS = 33
@@ -25,7 +25,7 @@ def number_rows(
     Each partition numbers its own rows and is then shifted by the size of those before it; only one count
     per partition is collected. The rows are written out in between, so no retry can renumber them. Rows
     for which `skip` is true get null and use up no number. Without `order_by` nothing is shuffled; with it,
-    the rows are sorted in at least `tasks` ranges.
+    the rows are sorted in at least `tasks` ranges. Either way they are read back in about that many tasks.
     """
     order = [F.expr(term) for term in order_by]
     if order:
@@ -36,7 +36,7 @@ def number_rows(
     if order:
         rows = rows.sortWithinPartitions(*order)
     slots = derive(rows, **{name: f"if({skip or 'false'}, NULL, monotonically_increasing_id())"})
-    slotted = materialize(slots, **(DENSE_PARQUET if tasks > 1 else {}))
+    slotted = materialize_for_tasks(slots, tasks, **(DENSE_PARQUET if tasks > 1 else {}))
 
     partition = f"int(shiftright({name}, {_POSITION_BITS}))"
     position = f"{name} % {1 << _POSITION_BITS}"

@@ -8,7 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from datetime import datetime, timezone
-from functools import partial
+from functools import partial, reduce
+from math import ceil
 from pathlib import Path
 from typing import Any, TypeVar
 
@@ -87,6 +88,24 @@ def materialize(rows: DataFrame, *partition_by: str, spark: SparkSession | None
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_for_tasks(rows: DataFrame, tasks: int, **options: str) -> DataFrame:
+    """Like `materialize`, for rows that many `tasks` write and about as many should sort again without a shuffle.
+
+    Spark packs files into tasks by their compressed size, but gives every scan a task per core. The files are
+    therefore dealt over several scans.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_path(spark, 'rows')}/data"
+    rows.write.options(**options).parquet(path)
+    reader = spark.read.schema(rows.schema)
+    whole, scans = reader.parquet(path), ceil(tasks / spark.sparkContext.defaultParallelism)
+    if scans == 1:
+        return whole
+    files = sorted(f"{path}/{uri.rpartition('/')[2]}" for uri in whole.inputFiles())
+    parts = [reader.parquet(*files[at::scans]) for at in range(min(scans, len(files)))]
+    return reduce(lambda top, bottom: top.union(bottom), parts or [whole])
+
+
 def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Like `materialize(build())`, and release all other scratch space that `build` took."""
     path = f"{scratch_path(spark, 'result')}/data"
