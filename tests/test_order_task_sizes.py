@@ -10,7 +10,7 @@ from tillhouse import CoreView, Rules, tables
 from tillhouse.operators import skew
 from tillhouse.operators.numbering import number_rows
 from tillhouse.plans import orders
-from tillhouse.queries import core, loads
+from tillhouse.queries import business, core, loads
 from tillhouse.queries.setting import CUTOFF
 
 ORDERS = 200
@@ -100,3 +100,13 @@ def test_a_dimension_reload_builds_its_orders_in_small_tasks(spark, shop, watch)
     moved = loads.reload_dimensions_with_new_members(spark, shop)
     assert tuples(moved, "business_id", "old_sales_rows", "new_sales_rows") == [("P1", 1, 1), ("U1", 1, 1)]
     assert_small(sizes)
+
+
+def test_orders_meet_their_totals_in_small_tasks_when_one_order_is_hot(spark, exports):
+    rows = shop_rows()
+    rows[tables.RAW_LINE_PRICES] += records("order_id price quantity", *[("O1", "3", "1")] * 120)
+    folder = exports(rows).folder
+    with settings(spark, SMALL_TASKS | {skew.HOT_ROWS_SETTING: "10"}):
+        totals = business.order_totals(spark, folder)
+        assert_matches_sql(totals, "order_totals", folder)
+        assert_small([largest_task(totals)])

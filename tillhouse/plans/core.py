@@ -49,6 +49,10 @@ class CoreView:
         attributions = self.staging.read(tables.RAW_ORDER_CAMPAIGNS)
         return find_hot_keys(attributions, campaign_id=trim("campaign_id"))["campaign_id"]
 
+    @cached_property
+    def line_tasks(self) -> int:
+        return line_items.pairing_tasks(self.staging)
+
     def read(self, table: Table) -> DataFrame:
         """The rows that loading the table would store."""
         if table in self._pinned:
@@ -80,9 +84,9 @@ class CoreView:
         """Checked order lines; the batch rules look up their orders and products in `parents`."""
         if self.rules is Rules.BATCH:
             known = parents.read(tables.CORE_ORDERS), parents.read(tables.CORE_PRODUCTS)
-            return line_items.batch_line_items(self.staging, *known, self._hot_ids)
+            return line_items.batch_line_items(self.staging, *known, self._hot_ids, self.line_tasks)
         ids = orders.dated_orders(self._staged(tables.RAW_ORDERS)).select("order_id", "staged_id").distinct()
-        return line_items.weekly_line_items(self.staging, ids, self.hot_orders)
+        return line_items.weekly_line_items(self.staging, ids, self.hot_orders, self.line_tasks)
 
     def screened(self, table: Table) -> DataFrame:
         """One of `SCREENED_TABLES`, including the rows that cleaning drops."""

@@ -72,13 +72,14 @@ def _pair_by_heat(
     return split_by_heat(sides, "order_id", hot, build)
 
 
-def _pairing_tasks(staging: TableSource) -> int:
+def pairing_tasks(staging: TableSource) -> int:
+    """How many tasks the staged lines call for. The pairings count it themselves unless they are given `tasks`."""
     sides = stack(map(staging.read, (RAW_LINE_PRICES, RAW_LINE_PRODUCTS)))
     return task_count(sides.sparkSession, sides.count())
 
 
 def batch_line_items(
-    staging: TableSource, orders: DataFrame, products: DataFrame, hot: dict[str, HotKeys]
+    staging: TableSource, orders: DataFrame, products: DataFrame, hot: dict[str, HotKeys], tasks: int | None = None
 ) -> DataFrame:
     """Checked lines under the batch rules: each side is filtered, then paired in arrival order.
 
@@ -98,7 +99,7 @@ def batch_line_items(
         complete = paired.where("product_id IS NOT NULL")
         return flag_known(complete, parents, "order_id", "has_order", hot_here, "_ord", tasks)
 
-    sides, tasks = stack_sides(prices, goods).where("order_id IS NOT NULL"), _pairing_tasks(staging)
+    sides, tasks = stack_sides(prices, goods).where("order_id IS NOT NULL"), tasks or pairing_tasks(staging)
     lines = _pair_by_heat(sides, orders, hot["order_id"], tasks, pair)
     return _check_lines(
         flag_known(lines, products, "product_id", "has_product", hot["product_id"], "_ord", tasks),
@@ -107,7 +108,7 @@ def batch_line_items(
     )
 
 
-def weekly_line_items(staging: TableSource, order_ids: DataFrame, hot: HotKeys) -> DataFrame:
+def weekly_line_items(staging: TableSource, order_ids: DataFrame, hot: HotKeys, tasks: int | None = None) -> DataFrame:
     """Checked lines under the weekly rules: both sides are ranked and paired, and only then filtered.
 
     `order_ids` has one row per wanted `staged_id`, with its trimmed `order_id`; its other columns are
@@ -131,13 +132,13 @@ def weekly_line_items(staging: TableSource, order_ids: DataFrame, hot: HotKeys)
 
     sides = derive(stack_sides(prices, goods), lacks_text="sort_text IS NULL")
     product_id = null_tokens(trim("product_id"), "nan", "None", "none", "")
-    lines = _pair_by_heat(sides, order_ids, hot, _pairing_tasks(staging), pair)
+    lines = _pair_by_heat(sides, order_ids, hot, tasks or pairing_tasks(staging), pair)
     paired = derive_once(lines, price="sort_text", product_id=product_id)
     return _check_lines(read_amounts(paired, numbers.lenient_quantity("quantity")).where("is_priced"))
 
 
-def with_order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def with_order_totals(orders: DataFrame, lines: DataFrame, tasks: int = 1) -> DataFrame:
     """Add each order's `line_items`, `units` and exact `order_total`; all 0 for an order without lines."""
     figures = {"line_items": "count(*)", "units": "sum(quantity)", "order_total": numbers.total(numbers.line_amount())}
-    joined = orders.join(aggregate(lines, "order_id", **figures), "order_id", "left")
+    joined = orders.join(spread(aggregate(lines, "order_id", **figures), tasks, "order_id"), "order_id", "left")
     return derive(joined, **{name: f"zeroifnull({name})" for name in figures})

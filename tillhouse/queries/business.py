@@ -20,7 +20,7 @@ from tillhouse.sources.exports import ExportFolder
 
 def _orders_with_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     core = core_view(spark, data_dir)
-    return with_order_totals(core.read(tables.CORE_ORDERS), core.read(tables.CORE_LINE_ITEMS))
+    return with_order_totals(core.read(tables.CORE_ORDERS), core.read(tables.CORE_LINE_ITEMS), core.line_tasks)
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
