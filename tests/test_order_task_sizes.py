@@ -1,6 +1,7 @@
 """More orders make more tasks, not larger ones, and the same results."""
 
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
@@ -9,7 +10,7 @@ from tests.test_task_sizes import SMALL_TASKS, TASK_ROWS
 from tillhouse import CoreView, Rules, tables
 from tillhouse.operators import skew
 from tillhouse.operators.numbering import number_rows
-from tillhouse.plans import orders
+from tillhouse.plans import line_items, orders
 from tillhouse.queries import business, core, loads
 from tillhouse.queries.setting import CUTOFF
 
@@ -110,3 +111,10 @@ def test_orders_meet_their_totals_in_small_tasks_when_one_order_is_hot(spark, ex
         totals = business.order_totals(spark, folder)
         assert_matches_sql(totals, "order_totals", folder)
         assert_small([largest_task(totals)])
+
+
+def test_order_value_estimates_list_their_order_ids_in_small_tasks(spark, shop, monkeypatch):
+    paired = Mock(wraps=line_items.weekly_line_items)
+    monkeypatch.setattr(line_items, "weekly_line_items", paired)
+    assert tuples(business.approx_order_value_quantiles(spark, shop)) == [("2024-01", ORDERS, 20, 20, 20)]
+    assert_small([largest_task(paired.call_args.args[1])])

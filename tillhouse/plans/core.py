@@ -85,7 +85,7 @@ class CoreView:
         if self.rules is Rules.BATCH:
             known = parents.read(tables.CORE_ORDERS), parents.read(tables.CORE_PRODUCTS)
             return line_items.batch_line_items(self.staging, *known, self._hot_ids, self.line_tasks)
-        ids = orders.dated_orders(self._staged(tables.RAW_ORDERS)).select("order_id", "staged_id").distinct()
+        ids = orders.order_spellings(self._staged(tables.RAW_ORDERS), self.line_tasks)
         return line_items.weekly_line_items(self.staging, ids, self.hot_orders, self.line_tasks)
 
     def screened(self, table: Table) -> DataFrame:

@@ -14,7 +14,7 @@ from tillhouse.operators.constraints import check, conform, overflow
 from tillhouse.operators.dedupe import keep_first, keep_latest
 from tillhouse.operators.joins import attach_first_matches, stack
 from tillhouse.operators.projection import aggregate, derive, derive_once, project
-from tillhouse.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, fixed_width, task_count
+from tillhouse.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, fixed_width, reduce_by_key, task_count
 from tillhouse.sources.views import near_orders
 from tillhouse.tables import CORE_ORDERS, RAW_DELAYS, RAW_ORDER_CAMPAIGNS, RAW_ORDER_MERCHANTS, TableSource
 
@@ -130,6 +130,12 @@ def dated_orders(staged: DataFrame) -> DataFrame:
     ).where("order_day IS NOT NULL")
 
 
+def order_spellings(staged: DataFrame, tasks: int) -> DataFrame:
+    """Each dated `staged_id` once, with its `order_id`. A pairing of as many `tasks` reuses the shuffle."""
+    ids = dated_orders(staged).select("order_id", "staged_id")
+    return reduce_by_key(ids, "order_id", _hot_ids(staged, tasks), tasks, lambda copies: copies.distinct())
+
+
 def order_load_days(staged: DataFrame) -> DataFrame:
     """Each `staged_id` with its `order_id` and the one `order_day` on which all the order's lines load.
 
