@@ -10,8 +10,8 @@ from tests.test_task_sizes import SMALL_TASKS, TASK_ROWS
 from tillhouse import CoreView, Rules, tables
 from tillhouse.operators import skew
 from tillhouse.operators.numbering import number_rows
-from tillhouse.plans import line_items, orders
-from tillhouse.queries import business, core, loads
+from tillhouse.plans import facts, line_items, orders
+from tillhouse.queries import business, core, loads, verification
 from tillhouse.queries.setting import CUTOFF
 
 ORDERS = 200
@@ -118,3 +118,9 @@ def test_order_value_estimates_list_their_order_ids_in_small_tasks(spark, shop,
     monkeypatch.setattr(line_items, "weekly_line_items", paired)
     assert tuples(business.approx_order_value_quantiles(spark, shop)) == [("2024-01", ORDERS, 20, 20, 20)]
     assert_small([largest_task(paired.call_args.args[1])])
+
+
+def test_sales_are_counted_in_small_tasks(spark, shop, watch):
+    sizes = watch(facts, "sales_facts")
+    assert_matches_sql(verification.layer_counts(spark, shop), "layer_counts", shop)
+    assert_small(sizes)

@@ -17,8 +17,8 @@ def unkeyed_facts(core: CoreView, fact: Table) -> DataFrame:
         return accepted(facts.order_facts(core.read(CORE_ORDERS), core.rules, core.rules.calendar))
     if core.rules is Rules.BATCH:
         core.pin(CORE_ORDERS)
-    orders, lines = core.read(CORE_ORDERS), core.read(CORE_LINE_ITEMS)
+    orders, lines, tasks = core.read(CORE_ORDERS), core.read(CORE_LINE_ITEMS), core.line_tasks
     if fact is FACT_SALES:
-        return accepted(facts.sales_facts(lines, orders, core.rules, core.rules.calendar, core.hot_orders))
+        return accepted(facts.sales_facts(lines, orders, core.rules, core.rules.calendar, core.hot_orders, tasks))
     campaigns = core.read(CORE_CAMPAIGNS)
     return accepted(facts.response_facts(orders, lines, campaigns, Rules.WEEKLY.calendar, core.hot_campaigns))
