@@ -11,7 +11,7 @@ from tillhouse import CoreView, Rules, tables
 from tillhouse.operators import skew
 from tillhouse.operators.numbering import number_rows
 from tillhouse.plans import facts, line_items, orders
-from tillhouse.queries import business, core, loads, verification
+from tillhouse.queries import business, core, loads, star, verification
 from tillhouse.queries.setting import CUTOFF
 
 ORDERS = 200
@@ -124,3 +124,10 @@ def test_sales_are_counted_in_small_tasks(spark, shop, watch):
     sizes = watch(facts, "sales_facts")
     assert_matches_sql(verification.layer_counts(spark, shop), "layer_counts", shop)
     assert_small(sizes)
+
+
+@pytest.mark.parametrize("query", [loads.append_new_sales_facts, star.fact_orders_weekly], ids=["sales", "deliveries"])
+def test_orders_look_up_their_dimension_keys_in_small_tasks(spark, shop, watch, query):
+    sizes = watch(facts, "with_dimension_keys")
+    assert_matches_sql(query(spark, shop), query.__name__, shop)
+    assert_small(sizes)

@@ -78,8 +78,8 @@ def _hot_members(orders: DataFrame, fact: Table) -> dict[str, HotKeys]:
     return find_hot_keys(orders, *(dimension.key for dimension in _order_dimensions(fact)))
 
 
-def _keyed_orders(store: Store, orders: DataFrame, fact: Table, hot: dict[str, HotKeys]) -> DataFrame:
-    return facts.with_dimension_keys(orders, store, _order_dimensions(fact), hot, "order_id")
+def _keyed_orders(store: Store, orders: DataFrame, fact: Table, hot: dict[str, HotKeys], tasks: int = 1) -> DataFrame:
+    return facts.with_dimension_keys(orders, store, _order_dimensions(fact), hot, "order_id", tasks)
 
 
 def _numbered(checked: DataFrame, fact: Table, *, start: int = 1, ordered: bool = False, tasks: int = 1) -> DataFrame:
@@ -109,10 +109,11 @@ def load_order_facts(store: Store, orders: DataFrame, rules: Rules) -> LoadRepor
     The batch rules replace the table and number it by order id. The weekly rules append the orders that it
     lacks and continue its keys.
     """
-    hot = _hot_members(orders, FACT_ORDERS)
+    hot, size = run_together(store.spark, lambda: _hot_members(orders, FACT_ORDERS), orders.count)
+    tasks = task_count(store.spark, size)
     wanted = orders if rules is Rules.BATCH else store.absent(FACT_ORDERS, orders)
-    checked = facts.order_facts(_keyed_orders(store, wanted, FACT_ORDERS, hot), rules, store.calendar(rules))
-    return _write_facts(store, FACT_ORDERS, checked, rules)
+    checked = facts.order_facts(_keyed_orders(store, wanted, FACT_ORDERS, hot, tasks), rules, store.calendar(rules))
+    return _write_facts(store, FACT_ORDERS, checked, rules, tasks)
 
 
 @scratch_scope()
@@ -130,7 +131,7 @@ def load_sales_facts(store: Store, lines: DataFrame, orders: DataFrame, rules: R
         wanted = materialize(wanted)
         orders, size = orders.join(wanted.select("order_id").distinct(), "order_id", "left_semi"), wanted.count()
     tasks = task_count(store.spark, size)
-    keyed_orders = _keyed_orders(store, orders, FACT_SALES, hot)
+    keyed_orders = _keyed_orders(store, orders, FACT_SALES, hot, tasks)
     # Products come first, while the rows are narrow. Each order's lines then end up together, and compress well.
     keyed_lines = facts.with_dimension_keys(wanted, store, [DIM_PRODUCT], hot, "line_item_id", tasks)
     checked = facts.sales_facts(keyed_lines, keyed_orders, rules, store.calendar(rules), hot["order_id"], tasks)
