@@ -11,8 +11,9 @@ from tillhouse import CoreView, Rules, tables
 from tillhouse.operators import skew
 from tillhouse.operators.numbering import number_rows
 from tillhouse.plans import facts, line_items, orders
-from tillhouse.queries import business, core, loads, star, verification
+from tillhouse.queries import business, core, loads, star, streams, verification
 from tillhouse.queries.setting import CUTOFF
+from tillhouse.streaming import orders as order_stream
 
 ORDERS = 200
 
@@ -131,3 +132,9 @@ def test_orders_look_up_their_dimension_keys_in_small_tasks(spark, shop, watch,
     sizes = watch(facts, "with_dimension_keys")
     assert_matches_sql(query(spark, shop), query.__name__, shop)
     assert_small(sizes)
+
+
+def test_a_large_batch_of_a_stream_builds_its_orders_in_small_tasks(spark, shop, watch):
+    sizes = watch(order_stream, "first_landed_orders")
+    assert_matches_sql(streams.stream_sales_facts(spark, shop), "stream_sales_facts", shop)
+    assert_small(sizes)

@@ -14,7 +14,7 @@ from tillhouse.operators.constraints import check, conform, overflow
 from tillhouse.operators.dedupe import keep_first, keep_latest
 from tillhouse.operators.joins import attach_first_matches, stack
 from tillhouse.operators.projection import aggregate, derive, derive_once, project
-from tillhouse.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, fixed_width, reduce_by_key, task_count
+from tillhouse.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, fixed_width, reduce_by_key, spread, task_count
 from tillhouse.sources.views import near_orders
 from tillhouse.tables import CORE_ORDERS, RAW_DELAYS, RAW_ORDER_CAMPAIGNS, RAW_ORDER_MERCHANTS, TableSource
 
@@ -149,15 +149,15 @@ def order_load_days(staged: DataFrame) -> DataFrame:
     return project(spellings, *ids, order_day=f"coalesce(max(won) {per_order}, max(seen) {per_order})")
 
 
-def weekly_orders(staged: DataFrame, staging: TableSource, *within: str) -> DataFrame:
+def weekly_orders(staged: DataFrame, staging: TableSource, *within: str, tasks: int | None = None) -> DataFrame:
     """Checked orders under the weekly rules: the copy with the greatest date text wins.
 
     Copies compete only `within` equal values of the columns given. The result also holds the winning row's
-    `staged_id` and `order_day`.
+    `staged_id` and `order_day`. Unless `tasks` is given, the rows are counted to find how many they call for.
     """
     needed = ("_ord", "order_id", "staged_id", "order_day", "user_id", "transaction_date", "estimated_arrival")
     candidates = project(dated_orders(staged.where("user_id != ''")), *within, *needed)
-    tasks = _header_tasks(staged, staging)
+    tasks = tasks or _header_tasks(staged, staging)
     hot = _hot_ids(_header_ids(staged, staging), tasks)
     latest = resolve_arrivals(keep_latest(candidates, "order_id", *within, by="transaction_date", hot=hot, tasks=tasks))
     return _check_delivery(
@@ -177,6 +177,9 @@ def first_landed_orders(staged: DataFrame, staging: TableSource) -> DataFrame:
     small, the side tables are only scanned, not shuffled.
     """
     sides = near_orders(staging, staged, *SIDE_TABLES)
-    per_load = conform(weekly_orders(staged, sides, "_ingested_at"), CORE_ORDERS, "staged_id", "_ingested_at")
-    apart = derive(per_load, _rejected_ord="if(rejected, _ord, NULL)")
+    # Counting the side rows takes a scan of them, which a batch that fits one task is spared.
+    tasks = _header_tasks(staged, sides) if task_count(staged.sparkSession, staged.count()) > 1 else 1
+    checked = weekly_orders(staged, sides, "_ingested_at", tasks=tasks)
+    per_load = conform(checked, CORE_ORDERS, "staged_id", "_ingested_at")
+    apart = spread(derive(per_load, _rejected_ord="if(rejected, _ord, NULL)"), tasks, "order_id")
     return keep_first(apart, "order_id", "_rejected_ord", by="_ingested_at").drop("_rejected_ord")

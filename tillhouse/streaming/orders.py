@@ -12,10 +12,10 @@ from tillhouse.jobs.star import load_calendar, load_order_facts, load_sales_fact
 from tillhouse.operators.constraints import accepted, conform
 from tillhouse.operators.projection import project
 from tillhouse.operators.skew import HotKeys, hot_among
-from tillhouse.plans.line_items import hot_line_ids, weekly_line_items
+from tillhouse.plans.line_items import hot_line_ids, pairing_tasks, weekly_line_items
 from tillhouse.plans.orders import first_landed_orders
 from tillhouse.rules import Rules
-from tillhouse.runtime import materialize, run_each
+from tillhouse.runtime import materialize, materialize_for_tasks, run_each
 from tillhouse.sources.views import near_orders
 from tillhouse.store import Store
 from tillhouse.streaming.batches import start_stream
@@ -61,8 +61,9 @@ class OrderLoader:
     def _store_sales(self, orders: DataFrame) -> None:
         ids = project(orders, "order_id", "staged_id")
         staging = near_orders(self.staging, project(ids, order_id="staged_id"), RAW_LINE_PRICES, RAW_LINE_PRODUCTS)
-        paired = weekly_line_items(staging, ids, hot_among(ids, "order_id", self._hot_orders))
-        lines = materialize(conform(paired, CORE_LINE_ITEMS))
+        tasks = pairing_tasks(staging)
+        paired = weekly_line_items(staging, ids, hot_among(ids, "order_id", self._hot_orders), tasks)
+        lines = materialize_for_tasks(conform(paired, CORE_LINE_ITEMS), tasks)
         self.store.append(CORE_LINE_ITEMS, self.store.absent(CORE_LINE_ITEMS, lines))
         sold = conform(accepted(lines), CORE_LINE_ITEMS)
         load_sales_facts(self.store, sold, conform(orders, CORE_ORDERS), Rules.WEEKLY)
