@@ -138,3 +138,9 @@ def test_a_large_batch_of_a_stream_builds_its_orders_in_small_tasks(spark, shop,
     sizes = watch(order_stream, "first_landed_orders")
     assert_matches_sql(streams.stream_sales_facts(spark, shop), "stream_sales_facts", shop)
     assert_small(sizes)
+
+
+def test_campaign_orders_meet_their_totals_and_discounts_in_small_tasks(spark, shop, watch):
+    sizes = watch(facts, "with_order_totals", "response_facts")
+    assert_matches_sql(business.campaign_performance(spark, shop), "campaign_performance", shop)
+    assert_small(sizes)

@@ -71,16 +71,21 @@ def sales_facts(
 
 
 def response_facts(
-    orders: DataFrame, lines: DataFrame, campaigns: DataFrame, calendar: Calendar, hot_campaigns: HotKeys
+    orders: DataFrame,
+    lines: DataFrame,
+    campaigns: DataFrame,
+    calendar: Calendar,
+    hot_campaigns: HotKeys,
+    tasks: int = 1,
 ) -> DataFrame:
     """One checked fact per order attributed to a campaign, whether or not the discount was taken.
 
     Discount and net are rounded separately, so together they can exceed the total by a cent.
     """
     moments = {"transaction_date_key": "transaction_date"}
-    attributed = with_order_totals(orders.where("campaign_id IS NOT NULL"), lines)
+    attributed = with_order_totals(orders.where("campaign_id IS NOT NULL"), lines, tasks)
     percentages = project(campaigns, "campaign_id", percentage="discount")
-    offered = salted_join(attributed, percentages, "campaign_id", "left", hot_campaigns, "order_id")
+    offered = salted_join(attributed, percentages, "campaign_id", "left", hot_campaigns, "order_id", tasks)
     facts = derive(
         _with_date_keys(offered, calendar, **moments),
         order_total_amount=f"try_cast(order_total AS {MONEY})",

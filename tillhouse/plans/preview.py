@@ -21,4 +21,4 @@ def unkeyed_facts(core: CoreView, fact: Table) -> DataFrame:
     if fact is FACT_SALES:
         return accepted(facts.sales_facts(lines, orders, core.rules, core.rules.calendar, core.hot_orders, tasks))
     campaigns = core.read(CORE_CAMPAIGNS)
-    return accepted(facts.response_facts(orders, lines, campaigns, Rules.WEEKLY.calendar, core.hot_campaigns))
+    return accepted(facts.response_facts(orders, lines, campaigns, Rules.WEEKLY.calendar, core.hot_campaigns, tasks))
