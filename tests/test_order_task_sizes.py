@@ -144,3 +144,9 @@ def test_campaign_orders_meet_their_totals_and_discounts_in_small_tasks(spark, s
     sizes = watch(facts, "with_order_totals", "response_facts")
     assert_matches_sql(business.campaign_performance(spark, shop), "campaign_performance", shop)
     assert_small(sizes)
+
+
+def test_the_campaign_fact_is_built_from_stored_tables_in_small_tasks(spark, shop, watch):
+    sizes = watch(facts, "with_order_totals", "with_dimension_keys")
+    assert_matches_sql(star.fact_campaign_response(spark, shop), "fact_campaign_response", shop)
+    assert_small(sizes)

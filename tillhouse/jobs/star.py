@@ -78,7 +78,7 @@ def _hot_members(orders: DataFrame, fact: Table) -> dict[str, HotKeys]:
     return find_hot_keys(orders, *(dimension.key for dimension in _order_dimensions(fact)))
 
 
-def _keyed_orders(store: Store, orders: DataFrame, fact: Table, hot: dict[str, HotKeys], tasks: int = 1) -> DataFrame:
+def _keyed_orders(store: Store, orders: DataFrame, fact: Table, hot: dict[str, HotKeys], tasks: int) -> DataFrame:
     return facts.with_dimension_keys(orders, store, _order_dimensions(fact), hot, "order_id", tasks)
 
 
@@ -143,7 +143,9 @@ def load_response_facts(store: Store, core: TableSource) -> LoadReport:
     """Replace the campaign response fact; it is empty if no order has a campaign."""
     fact = FACT_CAMPAIGN_RESPONSE
     orders = core.read(CORE_ORDERS).where("campaign_id IS NOT NULL")
-    lines, campaigns, hot = core.read(CORE_LINE_ITEMS), core.read(CORE_CAMPAIGNS), _hot_members(orders, fact)
-    checked = facts.response_facts(orders, lines, campaigns, store.calendar(Rules.WEEKLY), hot["campaign_id"])
-    keyed = _keyed_orders(store, checked, fact, hot)
-    return _verified(store, fact, store.replace(fact, _numbered(keyed, fact)))
+    lines, campaigns = core.read(CORE_LINE_ITEMS), core.read(CORE_CAMPAIGNS)
+    hot, size = run_together(store.spark, lambda: _hot_members(orders, fact), lines.count)
+    tasks = task_count(store.spark, size)
+    checked = facts.response_facts(orders, lines, campaigns, store.calendar(Rules.WEEKLY), hot["campaign_id"], tasks)
+    keyed = _keyed_orders(store, checked, fact, hot, tasks)
+    return _verified(store, fact, store.replace(fact, _numbered(keyed, fact, tasks=tasks)))
