@@ -13,6 +13,7 @@ from tillhouse.operators.numbering import number_rows
 from tillhouse.plans import facts, line_items, orders
 from tillhouse.queries import business, core, loads, star, streams, verification
 from tillhouse.queries.setting import CUTOFF
+from tillhouse.reports import changes
 from tillhouse.streaming import orders as order_stream
 
 ORDERS = 200
@@ -150,3 +151,9 @@ def test_the_campaign_fact_is_built_from_stored_tables_in_small_tasks(spark, sho
     sizes = watch(facts, "with_order_totals", "with_dimension_keys")
     assert_matches_sql(star.fact_campaign_response(spark, shop), "fact_campaign_response", shop)
     assert_small(sizes)
+
+
+def test_two_builds_of_the_campaign_fact_are_compared_in_small_tasks(spark, shop, watch):
+    sizes = watch(changes, "salted_join")
+    assert_matches_sql(loads.late_campaign_restatement(spark, shop), "late_campaign_restatement", shop)
+    assert_small(sizes)

@@ -8,7 +8,7 @@ from tillhouse.functions.literals import literal
 from tillhouse.functions.numbers import total
 from tillhouse.operators.joins import salted_join
 from tillhouse.operators.projection import aggregate, project
-from tillhouse.operators.skew import find_hot_keys
+from tillhouse.operators.skew import find_hot_keys, spread, task_count
 from tillhouse.plans.line_items import with_order_totals
 from tillhouse.tables import (
     CORE_LINE_ITEMS,
@@ -66,8 +66,10 @@ def restated_responses(before: DataFrame, after: DataFrame, campaigns: DataFrame
     """The orders whose campaign was unknown in one build of the response fact and is known in the next."""
     unknown = project(before.where("campaign_key IS NULL"), "order_id", net_before="order_net_amount")
     hot = find_hot_keys(after, "campaign_key")["campaign_key"]
+    tasks = task_count(after.sparkSession, after.count())
+    restated = after.join(spread(unknown, tasks, "order_id"), "order_id")
     return project(
-        salted_join(after.join(unknown, "order_id"), campaigns, "campaign_key", "inner", hot, "order_id"),
+        salted_join(restated, campaigns, "campaign_key", "inner", hot, "order_id", tasks),
         *("order_id", "campaign_id", "campaign_key", "order_total_amount", "net_before"),
         discount_after="order_discount_amount",
         net_after="order_net_amount",
