@@ -157,3 +157,9 @@ def test_two_builds_of_the_campaign_fact_are_compared_in_small_tasks(spark, shop
     sizes = watch(changes, "salted_join")
     assert_matches_sql(loads.late_campaign_restatement(spark, shop), "late_campaign_restatement", shop)
     assert_small(sizes)
+
+
+def test_responses_are_held_against_the_known_campaigns_in_small_tasks(spark, shop, watch):
+    sizes = watch(verification, "salted_join")
+    assert_matches_sql(verification.campaign_response_stats(spark, shop), "campaign_response_stats", shop)
+    assert_small(sizes)

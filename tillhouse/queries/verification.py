@@ -57,7 +57,7 @@ def campaign_response_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     core = core_view(spark, data_dir)
     known = project(dimension_members(core, tables.DIM_CAMPAIGN), "campaign_id", known="campaign_id")
     responses = unkeyed_facts(core, tables.FACT_CAMPAIGN_RESPONSE)
-    marked = salted_join(responses, known, "campaign_id", "left", core.hot_campaigns, "order_id")
+    marked = salted_join(responses, known, "campaign_id", "left", core.hot_campaigns, "order_id", core.line_tasks)
     return verification.campaign_response_stats(marked, campaign="known")
 
 
