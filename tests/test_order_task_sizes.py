@@ -72,7 +72,7 @@ def test_orders_are_chosen_and_meet_their_side_rows_in_small_tasks(spark, shop,
     assert_small(sizes)
 
 
-@pytest.mark.parametrize("rules", [Rules.WEEKLY])
+@pytest.mark.parametrize("rules", Rules)
 def test_copies_of_a_hot_order_are_merged_before_they_are_spread(spark, exports, watch, rules):
     rows, spellings = shop_rows(), list(enumerate(["HOT", " HOT", None] * 150))
     copies = ((order_id, f"U{n}", f"2024-02-{n % 19 + 10}") for n, order_id in spellings)
@@ -163,3 +163,9 @@ def test_responses_are_held_against_the_known_campaigns_in_small_tasks(spark, sh
     sizes = watch(verification, "salted_join")
     assert_matches_sql(verification.campaign_response_stats(spark, shop), "campaign_response_stats", shop)
     assert_small(sizes)
+
+
+def test_batch_sales_build_their_orders_in_small_tasks(spark, shop, watch):
+    sizes = watch(orders, "attach_first_matches")
+    assert_matches_sql(star.fact_sales_batch(spark, shop), "fact_sales_batch", shop)
+    assert_small(sizes)

@@ -11,7 +11,7 @@ from tillhouse.functions.literals import Sql
 from tillhouse.functions.numbers import has_whole_part, is_nonzero, number, to_whole
 from tillhouse.functions.text import is_missing, null_tokens, optional_id, trim
 from tillhouse.operators.constraints import check, conform, overflow
-from tillhouse.operators.dedupe import keep_first, keep_latest
+from tillhouse.operators.dedupe import first_arrivals, keep_first, keep_latest
 from tillhouse.operators.joins import attach_first_matches, stack
 from tillhouse.operators.projection import aggregate, derive, derive_once, project
 from tillhouse.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, fixed_width, reduce_by_key, spread, task_count
@@ -104,7 +104,10 @@ def batch_orders(staged: DataFrame, staging: TableSource) -> DataFrame:
     complete = staged.where(f"NOT {is_missing('order_id')} AND NOT {is_missing('user_id')}")
     dates = ("transaction_date", "estimated_arrival")
     trimmed = project(complete, "_ord", *dates, order_id=trim("order_id"), user_id=trim("user_id"))
-    dated = derive_once(keep_first(trimmed, "order_id"), **{name: parse_timestamp(name) for name in dates})
+    tasks = _header_tasks(staged, staging)
+    hot = _hot_ids(_header_ids(staged, staging), tasks)
+    first = first_arrivals(trimmed, "order_id", hot, tasks)
+    dated = derive_once(first, **{name: parse_timestamp(name) for name in dates})
     delays, merchants, campaigns = _side_rows(staging, "order_id")
     orders = attach_first_matches(
         dated.where("transaction_date IS NOT NULL"),
@@ -112,6 +115,8 @@ def batch_orders(staged: DataFrame, staging: TableSource) -> DataFrame:
         delays.where("delay IS NOT NULL"),
         merchants,
         derive(campaigns, availed=has_whole_part("availed")),
+        hot=hot,
+        tasks=tasks,
     )
     ids = {name: null_tokens(trim(name), "nan", any_case=True) for name in OPTIONAL_IDS}
     return _check_delivery(orders, has_arrived="delay IS NOT NULL", **ids)
